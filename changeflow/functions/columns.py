@@ -23,11 +23,21 @@ def row_of(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0: the low 33 bits of its increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def none_null(names: Iterable[str]) -> Column:
     """True where all of the named columns have a value."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def cell_named(name: Column | str) -> Column:
+    """In a row given as aligned arrays ``names`` and ``cells``: the cell of that name, or null."""
+    return F.get("cells", F.array_position("names", name).cast("int") - 1)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 

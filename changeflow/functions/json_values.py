@@ -1,8 +1,8 @@
-"""JSON values: typing them, spelling them canonically, and making them from source text."""
+"""JSON values: reading them, spelling them canonically, and making them from source text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType
+from pyspark.sql.types import BooleanType, DataType
 
 from changeflow.functions.pg_types import (
     FLOAT_DTYPES,
@@ -21,56 +21,48 @@ STRICT_JSON = {
 }
 
 _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
+_STRING, _INTEGER, _NUMBER, _BOOLEAN, _DOCUMENT = range(5)
 
 
 def parse_document(text: Column, ddl: str) -> Column:
-    """Parse JSON text for ``whole_document``.
+    """JSON text as a Spark type, or null unless it is exactly one value of that type.
 
-    Spark stops reading after the first value, so the text is wrapped to expose anything that trails.
+    Spark stops reading after the first value, so the text is wrapped to expose whatever trails.
     """
     wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    return F.from_json(
-        wrapped, f"documents array<{ddl}>, closed boolean, broken string", STRICT_JSON
-    )
-
-
-def whole_document(parsed: Column) -> Column:
-    """The value that ``parse_document`` read, or null unless the text was exactly one value."""
-    documents = parsed["documents"]
-    is_whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(documents) == 1)
-    return F.when(is_whole, F.get(documents, 0))
+    schema = f"documents array<{ddl}>, closed boolean, broken string"
 
+    def only_document(parsed: Column) -> Column:
+        is_whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["documents"]) == 1)
+        return F.when(is_whole, F.get(parsed["documents"], 0))
 
-def scalar_text(value: Column) -> Column:
-    """A variant as text: a string without its quotes, anything else as JSON, null for JSON null."""
-    return value.try_cast("string")
+    # Binding the parsed value in a lambda keeps Spark from parsing once per use.
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, STRICT_JSON)), only_document), 0)
 
 
-def document_text(value: Column) -> Column:
-    """A variant as compact JSON text, or null for JSON null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+def field_text(value: Column, dtype: Column) -> Column:
+    """A variant as compact JSON, or null for JSON null. Only JSON columns keep outer quotes."""
+    document = F.when(~F.is_variant_null(value), F.to_json(value))
+    return F.when(dtype.isin(*JSON_DTYPES), document).otherwise(value.try_cast("string"))
 
 
-def typed_value(value: Column, data_type: DataType, is_document: bool = False) -> Column:
-    """A variant field of a change line in its stored type, or null if it does not fit."""
-    if is_document and data_type == StringType():
-        return document_text(value)
-    text = scalar_text(value)
+def parse_field(text: Column, data_type: DataType) -> Column:
+    """A ``field_text`` as a Spark type, or null if it does not fit."""
     if data_type == BooleanType():
         return F.when(text.isin("true", "false"), text == "true")
     return parse_text(text, data_type)
 
 
 def canonical_json(compact: Column) -> Column:
-    """Finish ``document_text`` into a spelling that equal documents share.
+    """Finish a JSON column's ``field_text`` into a spelling that equal documents share.
 
     Variants already drop spacing and trailing zeros and sort keys. Two rare cases need a second
     parse: a number read from an exponent prints as ``100.0``, and keys are sorted by UTF-16 unit,
     which puts emoji before U+E000..U+FFFF. Prefixing emoji with U+FFFF restores code point order.
     """
-    marked = F.regexp_replace(F.regexp_replace(compact, "\uffff", "\uffff "), _ASTRAL, "\uffff$0")
+    marked = F.regexp_replace(F.regexp_replace(compact, "￿", "￿ "), _ASTRAL, "￿$0")
     respelled = F.regexp_replace(
-        F.to_json(F.parse_json(marked)), f"(\uffff) |\uffff({_ASTRAL})", "$1$2"
+        F.to_json(F.parse_json(marked)), f"(￿) |￿({_ASTRAL})", "$1$2"
     )
     return F.when(compact.rlike(r"[\x{E000}-\x{FFFF}]|\.0\b"), respelled).otherwise(compact)
 
@@ -79,19 +71,29 @@ def json_string(text: Column) -> Column:
     """Text as a quoted JSON string."""
     escaped = F.regexp_extract(F.to_json(F.array(text)), r"(?s)\A\[(.*)\]\z", 1)
     quote = F.lit('"')
-    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(F.concat(quote, text, quote))
+    is_plain = spelled_as(text, r'[^"\\\x00-\x1f]*+')
+    return F.when(is_plain, F.concat(quote, text, quote)).otherwise(escaped)
 
 
-def json_literal(text: Column, dtype: Column) -> Column:
-    """Source text as one line of JSON. Text with no JSON form of its type, like NaN, is a string."""
-    is_document = F.exists(
-        F.array(parse_document(text, "variant")), lambda parsed: whole_document(parsed).isNotNull()
+def json_kind(dtype: Column) -> Column:
+    """The kind of JSON value that a source type is written as, for ``json_literal``."""
+    return (
+        F.when(dtype.isin(*INTEGER_DTYPES), _INTEGER)
+        .when(dtype.isin(*FLOAT_DTYPES), _NUMBER)
+        .when(dtype == "boolean", _BOOLEAN)
+        .when(dtype.isin(*JSON_DTYPES), _DOCUMENT)
+        .otherwise(_STRING)
     )
+
+
+def json_literal(text: Column, kind: Column) -> Column:
+    """Source text as one line of JSON. Text that is not of its kind, like NaN, becomes a string."""
+    is_document = parse_document(text, "variant").isNotNull()
     return (
         F.when(text.isNull(), "null")
-        .when(dtype.isin(*INTEGER_DTYPES) & spelled_as(text, JSON_INTEGER), text)
-        .when(dtype.isin(*FLOAT_DTYPES) & spelled_as(text, JSON_NUMBER), text)
-        .when((dtype == "boolean") & text.isin("t", "f"), (text == "t").cast("string"))
-        .when(dtype.isin(*JSON_DTYPES) & is_document, F.translate(text, "\r\n", "  "))
+        .when((kind == _INTEGER) & spelled_as(text, JSON_INTEGER), text)
+        .when((kind == _NUMBER) & spelled_as(text, JSON_NUMBER), text)
+        .when((kind == _BOOLEAN) & text.isin("t", "f"), (text == "t").cast("string"))
+        .when((kind == _DOCUMENT) & is_document, F.regexp_replace(text, r"[\r\n]", " "))
         .otherwise(json_string(text))
     )

@@ -13,14 +13,14 @@ from pyspark.sql.types import (
 )
 
 from changeflow.functions import pg_types
-from changeflow.functions.json_values import document_text, scalar_text, typed_value
+from changeflow.functions.json_values import parse_field
 from changeflow.functions.times import SECONDS_PER_DAY, wall_clock_seconds
 
 NUMERIC_FORM = DecimalType(38, 9)
 
 
 def numeric_form(value: Column, data_type: DataType) -> Column:
-    """A number as itself, a date or timestamp as epoch seconds, a flag as 0 or 1, text as length."""
+    """A number as itself, a date or time as epoch seconds, a flag as 0 or 1, text as length."""
     match data_type:
         case NumericType() | BooleanType():
             number = value
@@ -35,18 +35,16 @@ def numeric_form(value: Column, data_type: DataType) -> Column:
     return number.try_cast(NUMERIC_FORM.simpleString())
 
 
-def field_numeric_form(value: Column, dtype: Column) -> Column:
-    """The numeric form of a change line's variant field, by a source type that varies per row.
+def field_numeric_form(text: Column, dtype: Column) -> Column:
+    """The numeric form of a change line's ``field_text``, by a source type that varies per row.
 
-    Beyond ``numeric_form``, a time counts as hour + minute + second and JSON as its compact length.
+    Beyond ``numeric_form``, a time of day counts as hour + minute + second.
     """
-    text = scalar_text(value)
     number = pg_types.parse_text(text, NUMERIC_FORM)
     form = (
         F.when(dtype.isin(*pg_types.FLOAT_DTYPES), number)
         .when(dtype.startswith("numeric("), F.when(_fits_declared_size(number, dtype), number))
         .when(dtype.isin(*pg_types.TIME_DTYPES), _time_of_day_sum(text))
-        .when(dtype.isin(*pg_types.JSON_DTYPES), F.length(document_text(value)))
     )
     for dtypes in (
         pg_types.INTEGER_DTYPES,
@@ -56,7 +54,7 @@ def field_numeric_form(value: Column, dtype: Column) -> Column:
         (pg_types.ZONELESS_DTYPE,),
     ):
         stored = pg_types.stored_type(dtypes[0])
-        form = form.when(dtype.isin(*dtypes), numeric_form(typed_value(value, stored), stored))
+        form = form.when(dtype.isin(*dtypes), numeric_form(parse_field(text, stored), stored))
     return form.otherwise(F.length(text))
 
 

@@ -66,7 +66,14 @@ def whole_second_text(wall: Column) -> Column:
 
 def iso_text(wall: Column) -> Column:
     """A zoneless timestamp like ``2024-01-29T07:00:00.250000``."""
-    fraction = F.regexp_extract(wall.cast("string"), r"\.(\d+)", 1)
-    return F.concat(
-        F.translate(whole_second_text(wall), " ", "T"), F.lit("."), F.rpad(fraction, 6, "0")
-    )
+    fraction = F.rpad(F.regexp_extract(wall.cast("string"), r"\.(\d+)", 1), 6, "0")
+    return F.concat(_with_t(whole_second_text(wall)), F.lit("."), fraction)
+
+
+def utc_text(instant: Column) -> Column:
+    """An instant like ``2024-01-29T07:00:00.25+00:00``, its fraction as short as can be."""
+    return F.concat(_with_t(wall_clock(instant).cast("string")), F.lit("+00:00"))
+
+
+def _with_t(text: Column) -> Column:
+    return F.replace(text, F.lit(" "), F.lit("T"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import quoted, row_of
+from changeflow.functions.columns import none_null, quoted, row_of
 from changeflow.functions.times import MICROS_PER_DAY, periods_to_reach
 from changeflow.model import CHANGE_ID, COMMIT_TS, DAY, EPOCH, POSITION, SEND_TS, payload_columns
 from changeflow.operators.replay import (
@@ -28,7 +28,7 @@ def lost_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     image = row_of(payload_columns(log))
     outcome = F.struct(F.when(sets_row(), image).alias("row"), NEXT_TRUNCATE)
-    changes = keyed_changes(with_next_truncate(first_copies(log)), keys)
+    changes = with_next_truncate(keyed_changes(first_copies(log), keys), log)
     checked = OrderedScan.of(changes, keys, POSITION, like=log).previous("__before", outcome)
 
     live_row = F.expr(f"if(__before.{NEXT_TRUNCATE} <=> {NEXT_TRUNCATE}, __before.row, NULL)")
@@ -67,11 +67,15 @@ def late_changes(log: DataFrame, run_delay: timedelta, scope: Sequence[str] = ()
 
 
 def orphans(
-    children: DataFrame, parent_keys: DataFrame, foreign_key: str, like: DataFrame | None = None
+    children: DataFrame,
+    keys: Sequence[str],
+    foreign_key: str,
+    parent_keys: DataFrame,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """The children whose non-null foreign key is not in the one-column table of parent keys.
 
     ``like`` is a table that is cheaper to read than the children and has the same hot parents.
     """
-    pointing = children.where(f"{quoted(foreign_key)} IS NOT NULL")
-    return join_spread(pointing, parent_keys.toDF(foreign_key), [foreign_key], "left_anti", like)
+    pointing, parents = children.where(none_null([foreign_key])), parent_keys.toDF(foreign_key)
+    return join_spread(pointing, parents, [foreign_key], "left_anti", spread_by=keys, like=like)

@@ -12,10 +12,10 @@ from changeflow.runtime import materialize
 def follow_links(links: DataFrame, extend: Callable[[Column, Column], Column]) -> DataFrame:
     """Walk from every row to the end of its chain, folding the values on the way.
 
-    Each row has a unique ``node``, the ``next`` node (null at a chain's end) and a ``value``; other
-    columns pass through. ``extend(own, ahead)`` combines the values of two adjoining stretches, and
-    sees a null ``ahead`` where the next node has no row. In the result ``next`` is null, except on
-    rows that lead into a cycle.
+    Each row has a unique ``node``, the ``next`` node (null at a chain's end) and a ``value``.
+    Other columns pass through. ``extend(own, ahead)`` combines the values of two adjoining
+    stretches, and sees a null ``ahead`` where the next node has no row. In the result ``next`` is
+    null, except on rows that lead into a cycle.
 
     Every pass doubles the stretch that a row has covered and rewrites only unfinished rows. A pass
     in which no row finishes shows that only cycles are left.
@@ -28,7 +28,7 @@ def follow_links(links: DataFrame, extend: Callable[[Column, Column], Column]) -
             "node AS next", "next AS onward", "value AS ahead"
         )
         if remaining > min_hot_rows(links.sparkSession):
-            joined = join_spread(walking, targets, ["next"])
+            joined = join_spread(walking, targets, ["next"], "left", spread_by=["node"])
         else:
             joined = walking.join(targets, "next", "left")
         advanced = joined.withColumns(

@@ -28,7 +28,8 @@ def explode_paths(folders: DataFrame) -> DataFrame:
 def named_paths(folders: DataFrame) -> DataFrame:
     """``parents``: the names along each folder's path, ending with its own; null for a root."""
     names = folders.selectExpr("id AS ancestor_id", "name")
-    ancestors = join_spread(explode_paths(folders), names, ["ancestor_id"])
+    pieces = explode_paths(folders)
+    ancestors = join_spread(pieces, names, ["ancestor_id"], "left", spread_by=["id"])
     selves = folders.select("id", F.lit(_AFTER_ALL_ANCESTORS).alias("position"), "name")
     path = F.sort_array(F.collect_list(F.struct("position", "name")))["name"]
     return (

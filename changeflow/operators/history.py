@@ -33,8 +33,8 @@ from changeflow.runtime import materialize, union_all
 
 
 def row_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per version of a row, valid from its commit until the key's next change or truncate."""
-    changes = keyed_changes(with_next_truncate(first_copies(log)), keys)
+    """Each version of a row, valid from its commit until the key's next change or a truncate."""
+    changes = with_next_truncate(keyed_changes(first_copies(log), keys), log)
     versions = (
         OrderedScan.of(changes, keys, POSITION, like=log)
         .running_total("__version_no", sets_row().cast("bigint"))
@@ -65,14 +65,14 @@ def rows_across_cutoffs(
         number = periods_to_reach(instant, first, period)
         return F.when(number < 0, 0).otherwise(number)
 
-    changes = keyed_changes(with_next_truncate(slice_log(log, None, last)), keys)
-    changes = changes.withColumn("first_cutoff", cutoff_of(F.col(COMMIT_TS)))
+    known = slice_log(log, None, last)
+    changes = keyed_changes(known, keys).withColumn("first_cutoff", cutoff_of(F.col(COMMIT_TS)))
     superseded = F.lead("first_cutoff").over(
         Window.partitionBy(*map(quoted, keys)).orderBy("first_cutoff")
     )
     gone = F.least(superseded, cutoff_of(_next_truncate_ts()), F.lit((last - first) // period + 1))
     return (
-        last_per_key(changes, [*keys, "first_cutoff"], LOG_ORDER)
+        with_next_truncate(last_per_key(changes, [*keys, "first_cutoff"], LOG_ORDER), known)
         .withColumn("last_cutoff", gone - 1)
         .where(sets_row() & F.expr("first_cutoff <= last_cutoff"))
         .selectExpr(*map(quoted, payload_columns(log)), "first_cutoff", "last_cutoff")
@@ -82,10 +82,10 @@ def rows_across_cutoffs(
 def join_as_of(
     facts: DataFrame, log: DataFrame, *, key: str, foreign_key: str, time: str, name: str
 ) -> DataFrame:
-    """Add to each fact a struct ``name``: the log's row it points to, as it was at the fact's time.
+    """Add to each fact a struct ``name``: the row it points to, as it was at the fact's time.
 
-    Changes committed at that very time count. The struct is null if no such row was live. Facts and
-    changes share one timeline per key, so no fact is ever paired with more than one change.
+    Changes committed at that very time count. The struct is null if no such row was live. Facts
+    and changes share one timeline per key, so no fact is ever paired with more than one change.
     """
 
     def as_timeline(changes: DataFrame, *extra: Column) -> DataFrame:
@@ -103,9 +103,8 @@ def join_as_of(
         F.when(sets_row(), row_of(payload_columns(log))).alias("row"),
         _next_truncate_ts().alias("truncated_ts"),
     )
-    versions = last_per_key(
-        keyed_changes(with_next_truncate(log), [key]), [key, COMMIT_TS], LOG_ORDER
-    )
+    per_commit = last_per_key(keyed_changes(log, [key]), [key, COMMIT_TS], LOG_ORDER)
+    versions = with_next_truncate(per_commit, log)
     timeline = union_all([probes, as_timeline(versions, version.alias("version"))])
     return (
         OrderedScan.of(timeline, ["key"], ["time", "tie"], union_all([probes, as_timeline(log)]))

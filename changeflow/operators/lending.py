@@ -110,7 +110,7 @@ def daily_portfolio(loan_log: DataFrame, first: datetime, last: datetime) -> Dat
 
 
 def borrowers_at_origination(loan_log: DataFrame, user_log: DataFrame) -> DataFrame:
-    """Each loan's first insert with its borrower as they were then, and whether they could borrow."""
+    """Each loan's first insert with its borrower as they were then, and if they could borrow."""
     inserts = loan_log.where(f"{OP} = 'I' AND id IS NOT NULL")
     originations = first_per_key(inserts, ["id"], LOG_ORDER).selectExpr(
         "id AS loan_id", f"{COMMIT_TS} AS originated_ts", "user_id"

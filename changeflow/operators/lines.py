@@ -12,79 +12,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     DoubleType,
     FloatType,
     IntegralType,
     LongType,
+    StructField,
+    TimestampType,
 )
 
 from changeflow.functions import pg_types, times
-from changeflow.functions.columns import column, none_null, row_of
-from changeflow.functions.json_values import (
-    canonical_json,
-    document_text,
-    parse_document,
-    scalar_text,
-    typed_value,
-    whole_document,
-)
+from changeflow.functions.columns import cell_named, column, none_null
+from changeflow.functions.json_values import canonical_json, field_text, parse_document, parse_field
 from changeflow.functions.naming import log_table_name, main_table_name, table_of_file
 from changeflow.functions.numeric_form import field_numeric_form
 from changeflow.model import COMMIT_TS, ENVELOPE, OP, OPS, SEND_TS, payload_columns
 
 TABLE_FIELD = "__tb"
-_TABLE_DDL = "struct<fqn: string, columns: array<struct<name: string, dtype: string>>>"
-_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-}
+_TABLE_DDL = "struct<fqn: {0}, columns: array<struct<name: {0}, dtype: {0}>>>"
+# The start of a JSON value other than a string, after a line break.
+_NOT_A_STRING = r"\n([-\d\[{]|true|false)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line`` its envelope, ``table_fqn``, schema ``columns`` and variant ``fields``.
+    """Add to each ``line`` its envelope, its ``table_fqn`` and its row.
 
+    The row is ``names``, ``dtypes`` and ``cells``, with an entry per column of the line's schema.
+    A cell is its field's text, and null if the field is JSON null or not among ``field_names``.
     ``problem`` says why a line is invalid, and is null for valid lines.
     """
     # PostgreSQL's json type allows repeated keys, of which the last counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = F.col("fields")
-
-    def envelope_value(name: str, data_type: DataType) -> Column:
-        if data_type == LongType():
-            is_integer = F.schema_of_variant(fields[name]) == "BIGINT"
-            return F.when(is_integer, fields[name].try_cast("bigint"))
-        return typed_value(fields[name], data_type)
-
     header = F.struct(
-        *(envelope_value(field.name, field.dataType).alias(field.name) for field in ENVELOPE),
-        fields[TABLE_FIELD].try_cast(_TABLE_DDL).alias("table"),
-    )
-    problem = (
-        F.when(fields.isNull(), "not one complete JSON object")
-        .when(~none_null(ENVELOPE.names) | ~F.col(OP).isin(*OPS), "missing or unfit envelope field")
-        .when(F.expr("table.fqn IS NULL OR table.columns IS NULL"), "no table or schema")
-        .when(
-            F.expr(
-                "size(array_except(table.columns.name, array(NULL))) < size(table.columns) "
-                "OR array_contains(array_remove(table.columns.dtype, ''), '') IS NULL"
-            ),
-            "unnamed, untyped or repeated column",
-        )
+        *(_envelope_value(fields[field.name], field) for field in ENVELOPE),
+        fields[TABLE_FIELD].try_cast(_TABLE_DDL.format("string")).alias("table"),
     )
-    # Going through a generator keeps later filters from being rewritten to parse the line again.
+    cells = F.transform("table.columns", lambda c: field_text(fields[c["name"]], c["dtype"]))
     return (
-        lines.withColumn("parsed", parse_document(F.col("line"), "map<string, variant>"))
-        .withColumn("fields", whole_document(F.col("parsed")))
+        lines.withColumn("fields", parse_document(F.col("line"), "map<string, variant>"))
+        # Going through a generator keeps later filters from being rewritten to parse again.
         .select("*", F.inline(F.array(header)))
-        .select(
+        .withColumns({"cells": cells, "problem": _line_problem()})
+        .selectExpr(
             *lines.columns,
             *ENVELOPE.names,
-            F.col("table.fqn").alias("table_fqn"),
-            "table.columns",
-            "fields",
-            problem.alias("problem"),
+            "table.fqn AS table_fqn",
+            "table.columns.name AS names",
+            "table.columns.dtype AS dtypes",
+            "cells",
+            "map_keys(fields) AS field_names",
+            "problem",
         )
     )
 
@@ -92,14 +69,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def valid_lines(lines: DataFrame, table_fqn: str | None = None) -> DataFrame:
     """The parsed valid lines, of all tables or of one."""
     if table_fqn is None:
-        return parse_lines(lines).where("problem IS NULL")
+        return parse_lines(lines).where("problem IS NULL").drop("problem")
     # A line can name the table only literally or through escapes; the others need no parsing.
     candidates = lines.where(F.col("line").contains(table_fqn) | F.col("line").contains("\\"))
     return valid_lines(candidates).where(F.col("table_fqn") == table_fqn)
 
 
+def slim_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines to be stored for several passes: only the invalid ones keep their text."""
+    return parsed.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")).drop("field_names")
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NOT NULL").select("file_name", "line", "problem")
+    """The invalid lines with their file and ``problem``, gathered into few partitions."""
+    rejected = parsed.where("problem IS NOT NULL").select("file_name", "line", "problem")
+    return rejected.hint("rebalance")
 
 
 def typed_changes(
@@ -109,28 +93,23 @@ def typed_changes(
 
     A value is null if its line's schema lacks the column or if it does not fit the type.
     """
-
-    def value(name: str, dtype: str) -> Column:
-        field = F.when(F.array_contains("columns.name", name), F.col("fields")[name])
-        return typed_value(field, pg_types.stored_type(dtype), dtype in pg_types.JSON_DTYPES)
-
-    payload = (value(name, dtype).alias(name) for name, dtype in dtypes.items())
+    payload = (
+        parse_field(cell_named(name), pg_types.stored_type(dtype)).alias(name)
+        for name, dtype in dtypes.items()
+    )
     return parsed.select(*keep, *ENVELOPE.names, *payload)
 
 
-def assemble_lines(changes: DataFrame, table_json: Column, payload_json: Column) -> DataFrame:
-    """Write changes that have a ``table_fqn`` as lines, ready for ``publish_lines``.
+def assemble_lines(changes: DataFrame) -> DataFrame:
+    """Write changes as lines, ready for ``publish_lines``.
 
-    ``payload_json`` is the payload's fields without braces. Truncates get none.
+    Beside its envelope a change has a ``table_fqn`` and two JSON objects, ``table_json`` and
+    ``payload_json``. Truncates get no payload.
     """
-    envelope = F.rtrim(F.to_json(row_of(ENVELOPE.names), _JSON_OPTIONS), F.lit("}"))
-    members = F.concat_ws(
-        ",",
-        envelope,
-        F.concat(F.lit(f'"{TABLE_FIELD}":'), table_json),
-        F.when(F.col(OP) != "T", payload_json),
-    )
-    line = F.concat(F.rtrim(members, F.lit(",")), F.lit("}"))
+    envelope = (piece for field in ENVELOPE for piece in _envelope_member(field))
+    payload = f"if({OP} = 'T' OR payload_json = '{{}}', '}}', overlay(payload_json, ',', 1))"
+    table = (F.lit(f'"{TABLE_FIELD}":'), "table_json")
+    line = F.concat(F.lit("{"), *envelope, *table, F.expr(payload))
     return changes.select("table_fqn", COMMIT_TS, SEND_TS, line.alias("line"))
 
 
@@ -141,55 +120,53 @@ def log_lines(log: DataFrame, table_fqn: str, keys: Sequence[str]) -> DataFrame:
         {"pk": int(f.name in keys), "name": f.name, "dtype": pg_types.source_dtype(f.dataType)}
         for f in fields
     ]
-    table_json = json.dumps({"fqn": table_fqn, "columns": described}, separators=(",", ":"))
     values = (
         column(f.name)
         if isinstance(f.dataType, IntegralType | FloatType | DoubleType | BooleanType)
         else pg_types.format_text(column(f.name), f.dataType).alias(f.name)
         for f in fields
     )
-    payload = F.btrim(F.to_json(F.struct(*values), _JSON_OPTIONS), F.lit("{}"))
-    named = log.select(*ENVELOPE.names, F.lit(table_fqn).alias("table_fqn"), payload.alias("json"))
-    return assemble_lines(named, F.lit(table_json), F.col("json"))
+    table_json = json.dumps({"fqn": table_fqn, "columns": described}, separators=(",", ":"))
+    changes = log.select(
+        *ENVELOPE.names,
+        F.lit(table_fqn).alias("table_fqn"),
+        F.lit(table_json).alias("table_json"),
+        F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("payload_json"),
+    )
+    return assemble_lines(changes)
 
 
 def route_files(lines: DataFrame) -> DataFrame:
     """Per file, its line count and the source, main and log table that its name points to."""
     table_fqn = table_of_file(F.col("file_name"))
-    return (
-        lines.groupBy("file_name")
-        .agg(F.count("*").alias("line_count"))
-        .withColumns(
-            {
-                "is_routable": table_fqn.isNotNull(),
-                "table_fqn": table_fqn,
-                "main_table": main_table_name(table_fqn),
-                "log_table": log_table_name(table_fqn),
-            }
-        )
-    )
+    routes = {
+        "is_routable": table_fqn.isNotNull(),
+        "table_fqn": table_fqn,
+        "main_table": main_table_name(table_fqn),
+        "log_table": log_table_name(table_fqn),
+    }
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count")).withColumns(routes)
 
 
 def normalized_timestamps(parsed: DataFrame) -> DataFrame:
-    """Every timestamp field as ``epoch_micros`` (zoned), ``wall_text`` (zoneless) and ``iso_text``."""
-    text, is_zoned = scalar_text(F.col("value")), F.col("dtype") == pg_types.ZONED_DTYPE
+    """Every timestamp field as ``iso_text``, and as ``epoch_micros`` (zoned) or ``wall_text``."""
+    text, is_zoned = F.col("text"), F.col("dtype") == pg_types.ZONED_DTYPE
     instant, wall = (
         F.when(F.col("dtype") == dtype, pg_types.parse_text(text, pg_types.stored_type(dtype)))
         for dtype in (pg_types.ZONED_DTYPE, pg_types.ZONELESS_DTYPE)
     )
-    shown = F.coalesce(times.wall_clock(F.col("instant")), "wall")
+    shown = times.iso_text(F.coalesce(times.wall_clock(F.col("instant")), "wall"))
+    forms = {
+        "is_zoned": is_zoned,
+        "epoch_micros": F.unix_micros("instant"),
+        "iso_text": F.concat(shown, F.when(is_zoned, "+00:00").otherwise("")),
+        "wall_text": times.whole_second_text(F.col("wall")),
+    }
     return (
         _schema_fields(parsed, pg_types.ZONED_DTYPE, pg_types.ZONELESS_DTYPE)
         .where(text.isNotNull())
         .withColumns({"instant": instant, "wall": wall})
-        .withColumns(
-            {
-                "is_zoned": is_zoned,
-                "epoch_micros": F.unix_micros("instant"),
-                "iso_text": F.concat(times.iso_text(shown), F.when(is_zoned, "+00:00").otherwise("")),
-                "wall_text": times.whole_second_text(F.col("wall")),
-            }
-        )
+        .withColumns(forms)
     )
 
 
@@ -197,21 +174,57 @@ def normalized_documents(parsed: DataFrame) -> DataFrame:
     """Every json or jsonb field that is present, as canonical ``json_text``."""
     return (
         _schema_fields(parsed, *pg_types.JSON_DTYPES)
-        .where(F.map_contains_key("fields", F.col("column_name")))
-        .withColumn("compact", document_text(F.col("value")))
-        .withColumn("json_text", canonical_json(F.col("compact")))
+        .where("array_contains(field_names, column_name)")
+        .withColumn("json_text", canonical_json(F.col("text")))
     )
 
 
 def numeric_fields(parsed: DataFrame) -> DataFrame:
-    """Every column of every inserted or updated row as the ``numeric_value`` validation averages."""
+    """Every column of every inserted or updated row as the ``numeric_value`` to be averaged."""
     fields = _schema_fields(parsed.where(F.col(OP).isin("I", "U")))
-    return fields.withColumn("numeric_value", field_numeric_form(F.col("value"), F.col("dtype")))
+    return fields.withColumn("numeric_value", field_numeric_form(F.col("text"), F.col("dtype")))
+
+
+def _envelope_value(value: Column, field: StructField) -> Column:
+    if field.dataType == LongType():
+        typed = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    else:
+        typed = parse_field(value.try_cast("string"), field.dataType)
+    return typed.alias(field.name)
+
+
+def _envelope_member(field: StructField) -> list[Column]:
+    value = F.col(field.name).cast("string")
+    if field.dataType == LongType():
+        return [F.lit(f'"{field.name}":'), value, F.lit(",")]
+    if field.dataType == TimestampType():
+        value = times.utc_text(F.col(field.name))
+    return [F.lit(f'"{field.name}":"'), value, F.lit('",')]
+
+
+def _line_problem() -> Column:
+    # A cast to text accepts any JSON value, so names that may not have been strings are read again.
+    names = F.expr("concat_ws('\\n', '', table.fqn, table.columns.name, table.columns.dtype)")
+    all_strings = F.expr(
+        f"""forall(array(try_cast(fields.{TABLE_FIELD} AS {_TABLE_DDL.format("variant")})), t ->
+            forall(array(t.fqn) || t.columns.name || t.columns.dtype, name ->
+                schema_of_variant(name) = 'STRING'))"""
+    )
+    bad_columns = F.expr(
+        "exists(table.columns, c -> c.name IS NULL OR c.dtype IS NULL) "
+        "OR size(array_distinct(table.columns.name)) < size(table.columns)"
+    )
+    return (
+        F.when(F.col("fields").isNull(), "not one complete JSON object")
+        .when(~none_null(ENVELOPE.names) | ~F.col(OP).isin(*OPS), "missing or unfit envelope field")
+        .when(F.expr("table.fqn IS NULL OR table.columns IS NULL"), "no table or schema")
+        .when(bad_columns, "unnamed, untyped or repeated column")
+        .when(names.rlike(_NOT_A_STRING) & ~all_strings, "a name or type is not a string")
+    )
 
 
 def _schema_fields(parsed: DataFrame, *dtypes: str) -> DataFrame:
-    """One row per line and schema column, of the given types if any, with its variant ``value``."""
-    fields = parsed.selectExpr("*", "inline(columns) AS (column_name, dtype)")
-    if dtypes:
-        fields = fields.where(F.col("dtype").isin(*dtypes))
-    return fields.withColumn("value", F.col("fields")[F.col("column_name")])
+    """One row per line and schema column, of the given types if any, with the cell's ``text``."""
+    fields = parsed.selectExpr("*", "posexplode_outer(dtypes) AS (n, dtype)")
+    is_wanted = F.col("dtype").isin(*dtypes) if dtypes else F.col("dtype").isNotNull()
+    return fields.where(is_wanted).selectExpr("*", "names[n] AS column_name", "cells[n] AS text")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import differing_fields, no_names, quoted, row_of
 from changeflow.model import COMMIT_TS, OP, ORDINAL, SEND_TS, TX_ID, TX_LSN
-from changeflow.operators.replay import is_truncate, keyed_changes, last_per_key, live_rows
+from changeflow.operators.replay import is_truncate, keyed_changes, last_per_key
 
 LEGACY_ORDER = (COMMIT_TS, TX_ID, ORDINAL, TX_LSN, OP, SEND_TS)
 
@@ -18,13 +18,6 @@ def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFra
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
-def apply_net_changes(
-    stored: DataFrame, net: DataFrame, keys: Sequence[str], lineage: Sequence[str] = ()
-) -> DataFrame:
-    """Apply one change per key: I and U replace or add the row, B and D remove it if it is there."""
-    return replace_keys(stored, net.select(*map(quoted, keys)), live_rows(net, lineage))
-
-
 def apply_legacy_rules(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge as a plain SQL ``MERGE`` over the newest I, U or D per key does, flaws included.
 

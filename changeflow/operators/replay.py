@@ -6,26 +6,37 @@ removes every row. Only the last change of a key matters, so nothing here walks
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import none_null, quoted, row_of
+from changeflow.functions.times import utc_date
 from changeflow.model import (
     CHANGE_ID,
     COMMIT_DATE,
     COMMIT_TS,
     LOG_ORDER,
     OP,
+    ORDINAL,
     POSITION,
+    TX_LSN,
     payload_columns,
 )
-from changeflow.operators.skew import OrderedScan, SortedValues, sort_key
+from changeflow.operators.skew import OrderedScan, SortedValues, number_rows, sort_key
 from changeflow.runtime import materialize
 
 NEXT_TRUNCATE = "__next_truncate"
 MAX_LISTED_TRUNCATES = 10_000
-COPIES_PER_TASK = 10_000
+
+
+class Truncate(NamedTuple):
+    """Where in its log a truncate stands. Later ones compare greater."""
+
+    commit_micros: int
+    tx_lsn: int
+    ordinal: int
 
 
 def sets_row() -> Column:
@@ -80,7 +91,7 @@ def change_payload(log: DataFrame, ops: Sequence[str] = ("I", "U", "D")) -> Data
 
 def first_copies(log: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per change: its first delivery. ``scope`` tells the tables of a mixed log apart."""
-    return first_per_key(log, [*scope, *CHANGE_ID], LOG_ORDER)
+    return first_per_key(log, [*CHANGE_ID, *scope], LOG_ORDER)
 
 
 def keyed_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,35 +99,60 @@ def keyed_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.where(~is_truncate() & none_null(keys))
 
 
-def after_last_truncate(log: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows that follow the last truncate, which includes a reload in its own transaction.
+def last_truncate(log: DataFrame) -> Truncate | None:
+    """The newest truncate, found from the envelope columns alone."""
+    places = log.where(is_truncate()).selectExpr(f"unix_micros({COMMIT_TS}) AS at", TX_LSN, ORDINAL)
+    newest = places.orderBy(places.columns, ascending=False).first()
+    return Truncate(*newest) if newest else None
+
 
-    ``scope`` tells the tables of a mixed log apart.
+def after_truncate(log: DataFrame, truncate: Truncate | None) -> DataFrame:
+    """The rows that follow a truncate, which includes a reload in its own transaction.
+
+    The bound on the commit time reaches the scan, so the void part of a stored log is skipped.
     """
+    if truncate is None:
+        return log
+    committed = f"timestamp_micros({truncate.commit_micros})"
+    if COMMIT_DATE in log.columns:
+        log = log.where(F.col(COMMIT_DATE) >= utc_date(F.expr(committed)))
+    is_later = f"({TX_LSN}, {ORDINAL}, {OP}) > ({truncate.tx_lsn}L, {truncate.ordinal}L, 'T')"
+    return log.where(f"{COMMIT_TS} >= {committed} AND ({COMMIT_TS} > {committed} OR {is_later})")
+
+
+def after_last_truncate(log: DataFrame) -> DataFrame:
+    """The rows that no truncate has made void."""
+    return after_truncate(log, last_truncate(log))
+
+
+def after_own_truncates(mixed: DataFrame, table: str) -> DataFrame:
+    """``after_last_truncate`` for a log of many tables, told apart by the column ``table``."""
     position = row_of(POSITION)
-    barriers = log.where(is_truncate()).groupBy(*scope).agg(F.max(position).alias("__barrier"))
-    if not scope:
-        return log.where(F.coalesce(position > barriers.scalar(), F.lit(True)))
+    barriers = mixed.where(is_truncate()).groupBy(table).agg(F.max(position).alias("__barrier"))
     return (
-        log.join(materialize(barriers, "truncates"), list(scope), "left")
-        .where(F.coalesce(position > F.col("__barrier"), F.lit(True)))
+        mixed.join(materialize(barriers, "truncates"), table, "left")
+        .where(F.col("__barrier").isNull() | (position > F.col("__barrier")))
         .drop("__barrier")
     )
 
 
-def with_next_truncate(log: DataFrame) -> DataFrame:
-    """Add ``NEXT_TRUNCATE``, the position of the first later truncate, its time in microseconds.
+def with_next_truncate(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``NEXT_TRUNCATE`` to some of a log's changes: the position of its first later truncate.
 
-    Truncates are normally few enough to ship with the plan, which saves sorting the log.
+    The position's time is in microseconds. Truncates are normally few enough to ship with the plan,
+    which saves sorting the changes.
     """
     position = sort_key(log, POSITION)
-    truncates = log.where(is_truncate()).select(position.alias("position")).distinct()
-    found = [row.position for row in truncates.take(MAX_LISTED_TRUNCATES + 1)]
-    if len(found) > MAX_LISTED_TRUNCATES:
-        scan = OrderedScan.of(log, [], POSITION)
-        return scan.following(NEXT_TRUNCATE, F.when(is_truncate(), position)).result()
-    listed = SortedValues(found, truncates.schema["position"].dataType)
-    return log.withColumn(NEXT_TRUNCATE, listed.first_above(position))
+    truncates = log.where(is_truncate()).select(*POSITION).distinct()
+    places = truncates.select(position.alias("position"))
+    found = [row.position for row in places.take(MAX_LISTED_TRUNCATES + 1)]
+    if len(found) <= MAX_LISTED_TRUNCATES:
+        listed = SortedValues(found, places.schema["position"].dataType)
+        return changes.withColumn(NEXT_TRUNCATE, listed.first_above(position))
+    marks = truncates.withColumn("__mark", position)
+    scan = OrderedScan.of(changes.unionByName(marks, allowMissingColumns=True), [], POSITION)
+    marked = scan.following(NEXT_TRUNCATE, F.col("__mark")).result()
+    return marked.where("__mark IS NULL").drop("__mark")
 
 
 def latest_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,19 +160,14 @@ def latest_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_key(keyed_changes(log, keys), keys, LOG_ORDER)
 
 
-def net_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one change per key that decides its fate when the log is replayed."""
-    return latest_changes(after_last_truncate(log), keys)
-
-
-def live_rows(net: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
-    """The rows that net changes leave, followed by the ``lineage`` columns of the envelope."""
-    return net.where(sets_row()).selectExpr(*map(quoted, [*payload_columns(net), *lineage]))
+def live_rows(latest: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """The rows that ``latest_changes`` leave, followed by the envelope's ``lineage`` columns."""
+    return latest.where(sets_row()).selectExpr(*map(quoted, [*payload_columns(latest), *lineage]))
 
 
 def state_at(log: DataFrame, keys: Sequence[str], instant: datetime) -> DataFrame:
     """The table as it stood at an instant, rebuilt from its log alone."""
-    return live_rows(net_changes(slice_log(log, None, instant), keys))
+    return live_rows(latest_changes(after_last_truncate(slice_log(log, None, instant)), keys))
 
 
 def keyless_state(log: DataFrame) -> DataFrame:
@@ -151,32 +182,11 @@ def keyless_state(log: DataFrame) -> DataFrame:
 
 def compact(log: DataFrame, keys: Sequence[str], horizon: datetime) -> DataFrame:
     """The shortest log that has the same state at the horizon and the same changes after it."""
-    old = net_changes(first_copies(slice_log(log, None, horizon)), keys).where(sets_row())
-    return old.unionByName(first_copies(log.where(F.col(COMMIT_TS) > horizon)))
+    old = first_copies(after_last_truncate(slice_log(log, None, horizon)))
+    recent = first_copies(log.where(F.col(COMMIT_TS) > horizon))
+    return latest_changes(old, keys).where(sets_row()).unionByName(recent)
 
 
 def numbered_replay(log: DataFrame) -> DataFrame:
-    """Every row with ``replay_no``, its place in log order counted from 1 without gaps.
-
-    Identical copies cannot be told apart by any order. They are counted, numbered as a block and
-    then written out again, a very large block by many tasks.
-    """
-    columns = [quoted(name) for name in log.columns]
-    blocks = (
-        log.groupBy(*columns)
-        .agg(F.expr("count(*) AS __copies"))
-        .withColumn("__content", F.xxhash64(row_of(log.columns)))
-    )
-    like = log.selectExpr(*LOG_ORDER, "0L AS __content")
-    numbered = (
-        OrderedScan.of(blocks, [], [*LOG_ORDER, "__content"], like)
-        .running_total("__last", F.col("__copies"))
-        .result()
-        .selectExpr(
-            "*", f"explode(sequence(__last - __copies + 1, __last, {COPIES_PER_TASK})) AS __first"
-        )
-    )
-    return numbered.repartitionByRange("__first").sortWithinPartitions("__first").selectExpr(
-        f"explode(sequence(__first, least(__last, __first + {COPIES_PER_TASK - 1}))) AS replay_no",
-        *columns,
-    )
+    """Every row with ``replay_no``, its place in log order counted from 1 without gaps."""
+    return number_rows(log, LOG_ORDER, "replay_no")

@@ -66,7 +66,7 @@ def pad_range(grid: DataFrame, cells: CellRange) -> DataFrame:
     """A range as text columns ``col_0``.., with each export's ``width`` and each row's padding."""
     rows = cut_range(grid, cells)
     widths = rows.groupBy(*EXPORT).agg(F.max(F.size("cells")).alias("width"))
-    return join_spread(rows, widths, EXPORT).selectExpr(
+    return join_spread(rows, widths, EXPORT, "inner", spread_by=["row_no"]).selectExpr(
         *EXPORT,
         "row_no",
         "width",
@@ -81,7 +81,7 @@ def coerce(grid: DataFrame, schema: StructType) -> DataFrame:
     Blank cells are null. So are cells that are not of their column's type, and ``bad_columns``
     names those.
     """
-    values = (cell_value(place, field.dataType).alias(field.name) for place, field in enumerate(schema))
+    values = (cell_value(place, f.dataType).alias(f.name) for place, f in enumerate(schema))
     return grid.select(*EXPORT, "row_no", *values, _bad_columns(schema).alias("bad_columns"))
 
 
@@ -119,7 +119,7 @@ def newest_exports(exports: DataFrame) -> DataFrame:
 
 
 def rows_of_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
-    return join_spread(rows, exports, EXPORT, "left_semi")
+    return join_spread(rows, exports, EXPORT, "left_semi", spread_by=["row_no"])
 
 
 def exact_total(cell: Column, number: Column) -> Column:

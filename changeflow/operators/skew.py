@@ -1,20 +1,20 @@
 """Windows and joins that stay parallel when one key holds a large share of the rows.
 
-A key is *hot* if it has more rows than an even shuffle partition would, and more than the session's
+A key is *hot* if it has more rows than an even shuffle partition would, and more than the setting
 ``spark.changeflow.minHotRows``. Hot keys are found from a sample of bounded size. The sample only
 decides how work is spread, never what the result is.
 """
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, TimestampType
 
-from changeflow.functions.columns import all_of, column, quoted, row_of
+from changeflow.functions.columns import all_of, column, quoted, row_in_partition, row_of
 from changeflow.runtime import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.changeflow.minHotRows"
@@ -23,6 +23,7 @@ SAMPLES_PER_PARTITION = 128
 MAX_SAMPLES = 100_000
 
 _SLICE = "__slice"
+_CARRY = "__carry"
 _SALT = "__salt"
 
 
@@ -44,7 +45,7 @@ def sort_key(rows: DataFrame, order: Sequence[str]) -> Column:
 class SortedValues:
     """A short list of structs, shipped with the plan, in which each row looks up its place."""
 
-    def __init__(self, values: Sequence, data_type: DataType):
+    def __init__(self, values: Sequence[Row], data_type: DataType):
         text = json.dumps([value.asDict(recursive=True) for value in sorted(values)])
         self._array = F.from_json(F.lit(text), ArrayType(data_type))
         self._steps = [1 << power for power in range(len(values).bit_length(), -1, -1)]
@@ -68,7 +69,7 @@ class OrderedScan:
     """Looks back and ahead through each key's rows in order, as a window would.
 
     A window sorts all rows of a key in one task. Here a hot key is cut into slices of consecutive
-    rows. Each slice is scanned by itself, and what it hands on to the next slices comes from a small
+    rows. Each slice is scanned by itself, and what it hands on to the next ones comes from a small
     table of per-slice aggregates. Without hot keys this is a plain window. Chained steps share one
     shuffle.
     """
@@ -88,14 +89,15 @@ class OrderedScan:
     ) -> "OrderedScan":
         """Prepare a scan. The order columns must not be null, and few rows of a key may tie.
 
-        ``like`` is sampled instead of ``rows`` where it is spread alike and cheaper to read.
+        ``like`` is sampled instead of ``rows`` where it is spread alike and cheaper to read. Sliced
+        rows are stored, so that each step's per-slice aggregate reads just the columns it needs.
         """
         place = F.struct(_key_hash(keys).alias("key"), sort_key(rows, order).alias("order"))
         cuts = _slice_cuts(rows if like is None else like, place)
         if cuts:
             ladder = SortedValues(cuts, rows.select(place).schema[0].dataType)
-            is_hot = _key_hash(keys).isin({cut.key for cut in cuts})
-            rows = rows.withColumn(_SLICE, F.when(is_hot, ladder.rank(place) + 1).otherwise(0))
+            number = F.when(_is_hot(keys, cuts), ladder.rank(place) + 1).otherwise(0)
+            rows = materialize(rows.withColumn(_SLICE, number), "slices")
         return cls(rows, tuple(keys), tuple(order), bool(cuts))
 
     def previous(self, name: str, value: Column, within: Sequence[str] = ()) -> "OrderedScan":
@@ -109,23 +111,19 @@ class OrderedScan:
     def running_total(self, name: str, amount: Column) -> "OrderedScan":
         """Add the sum of a non-null amount over the rows up to this one and those tied with it."""
         local = F.sum(amount).over(self._inside_slice(self.keys, F.asc))
-        if not self.is_sliced:
-            return replace(self, rows=self.rows.withColumn(name, local))
-        rows = self._with_carry(self.keys, F.sum(amount), F.sum("__carry"), F.asc)
-        return replace(
-            self, rows=rows.withColumn(name, local + F.zeroifnull("__carry")).drop("__carry")
-        )
+        rows = self.rows.withColumn(name, local)
+        if self.is_sliced:
+            carried = self._with_carry(rows, self.keys, F.sum(amount), F.sum(_CARRY), F.asc)
+            rows = carried.withColumn(name, F.col(name) + F.zeroifnull(_CARRY)).drop(_CARRY)
+        return replace(self, rows=rows)
+
+    def where(self, condition: Column | str) -> "OrderedScan":
+        """Go on with only some of the rows."""
+        return replace(self, rows=self.rows.where(condition))
 
     def result(self) -> DataFrame:
         return self.rows.drop(_SLICE) if self.is_sliced else self.rows
 
-    def over_ties(self, name: str, aggregate: Column) -> "OrderedScan":
-        """Add an aggregate over the rows of the key that tie with this one in order."""
-        ties = self._inside_slice(self.keys, F.asc).rangeBetween(
-            Window.currentRow, Window.currentRow
-        )
-        return replace(self, rows=self.rows.withColumn(name, aggregate.over(ties)))
-
     def _nearest(
         self,
         name: str,
@@ -136,14 +134,13 @@ class OrderedScan:
     ) -> "OrderedScan":
         group = (*self.keys, *within)
         behind = self._inside_slice(group, direction).rowsBetween(Window.unboundedPreceding, -1)
-        local = F.last(value, ignorenulls=True).over(behind)
-        if not self.is_sliced:
-            return replace(self, rows=self.rows.withColumn(name, local))
-        at_edge = pick(value, F.when(value.isNotNull(), row_of(self.order)))
-        rows = self._with_carry(group, at_edge, F.last("__carry", ignorenulls=True), direction)
-        return replace(
-            self, rows=rows.withColumn(name, F.coalesce(local, "__carry")).drop("__carry")
-        )
+        rows = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(behind))
+        if self.is_sliced:
+            at_edge = pick(value, F.when(value.isNotNull(), row_of(self.order)))
+            nearest_edge = F.last(_CARRY, ignorenulls=True)
+            carried = self._with_carry(rows, group, at_edge, nearest_edge, direction)
+            rows = carried.withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
+        return replace(self, rows=rows)
 
     def _inside_slice(self, group: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
         partition = [*group, _SLICE] if self.is_sliced else group
@@ -153,12 +150,13 @@ class OrderedScan:
 
     def _with_carry(
         self,
+        scanned: DataFrame,
         group: Sequence[str],
         per_slice: Column,
         across_slices: Column,
         direction: Callable[[str], Column],
     ) -> DataFrame:
-        """The rows with ``__carry``: what the slices before their own hand on to it."""
+        """Add to rows that were scanned inside their slice what the slices before it hand on."""
         aliases = {f"__of_{number}": column(name) for number, name in enumerate([*group, _SLICE])}
         *group_aliases, slice_alias = aliases
         earlier_slices = (
@@ -169,38 +167,66 @@ class OrderedScan:
         carries = (
             self.rows.where(F.col(_SLICE) > 0)
             .groupBy(*(value.alias(alias) for alias, value in aliases.items()))
-            .agg(per_slice.alias("__carry"))
-            .withColumn("__carry", across_slices.over(earlier_slices))
+            .agg(per_slice.alias(_CARRY))
+            .withColumn(_CARRY, across_slices.over(earlier_slices))
         )
         same_slice = all_of(value.eqNullSafe(F.col(alias)) for alias, value in aliases.items())
-        return self.rows.join(materialize(carries, "carries"), same_slice, "left").drop(*aliases)
+        return scanned.join(materialize(carries, "carries"), same_slice, "left").drop(*aliases)
 
 
 def join_spread(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    how: str = "left",
+    how: str,
+    *,
+    spread_by: Sequence[str],
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a lookup with one row per key, salting the keys that are hot among the facts.
 
-    ``how`` must not keep unmatched lookup rows. ``like`` is sampled instead of the facts if given.
+    ``how`` must not keep unmatched lookup rows. The ``spread_by`` columns tell the facts of one key
+    apart. ``like`` is sampled instead of the facts if given.
     """
     cuts = _slice_cuts(facts if like is None else like, F.struct(_key_hash(on).alias("key")))
     if not cuts:
         return facts.join(lookup, list(on), how)
-    salts = F.when(_key_hash(on).isin({cut.key for cut in cuts}), len(cuts) + 1).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(row_of(facts.columns)), salts))
+    cuts_per_key = Counter(cut.key for cut in cuts)
+    pieces = ", ".join(f"{key}L, {count + 1}" for key, count in cuts_per_key.items())
+    salts = F.when(_is_hot(on, cuts), F.expr(f"map({pieces})")[_key_hash(on)]).otherwise(1)
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*map(quoted, spread_by)), salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Put in front of the rows their number in an order, from 1, without a single-task window.
+
+    Rows are range-sorted and numbered within each range; the sizes of the ranges before it give
+    the rest. Ties are split by the partition they came from, so even identical rows spread out.
+    """
+    ranges = rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*map(quoted, order), _SALT)
+    within = {"__range": F.spark_partition_id(), "__place": row_in_partition()}
+    placed = materialize(ranges.withColumns(within), "ranges")
+    ranges_before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per shuffle partition.
+    offsets = placed.groupBy("__range").agg(
+        F.zeroifnull(F.sum(F.count("*")).over(ranges_before)).alias("__offset")
+    )
+    return placed.join(F.broadcast(offsets), "__range").selectExpr(
+        f"__offset + __place + 1 AS {quoted(name)}", *map(quoted, rows.columns)
+    )
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(quoted, keys))
 
 
-def _slice_cuts(rows: DataFrame, place: Column) -> list:
+def _is_hot(keys: Sequence[str], cuts: Sequence[Row]) -> Column:
+    return _key_hash(keys).isin({cut.key for cut in cuts})
+
+
+def _slice_cuts(rows: DataFrame, place: Column) -> list[Row]:
     """Sampled values of ``place`` that cut each hot key into slices of a quarter partition.
 
     ``place`` is a struct that starts with the key's hash. At most ``MAX_SAMPLES`` are collected.

@@ -13,13 +13,14 @@ DEFAULT_PRECISION = 4
 
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its ``value_count`` and the ``average`` of its numeric form, from one scan."""
-    return _totals(rows, columns).select(
-        "column_name", "value_count", _average("total", "value_count").alias("average")
-    )
+    return _totals(rows, columns).select("column_name", "value_count", _average().alias("average"))
 
 
 def compare_averages(
-    source: DataFrame, replica: DataFrame, columns: Sequence[str], precision: int = DEFAULT_PRECISION
+    source: DataFrame,
+    replica: DataFrame,
+    columns: Sequence[str],
+    precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Per column, both averages and the finest scale at which they agree.
 
@@ -30,21 +31,19 @@ def compare_averages(
     def side(rows: DataFrame, name: str) -> DataFrame:
         return _totals(rows, columns).select(
             "column_name",
-            _average("total", "value_count").alias(f"{name}_avg"),
+            _average().alias(f"{name}_avg"),
             _roundable_average(precision).alias(f"{name}_exact"),
             F.col("row_count").alias(f"{name}_rows"),
         )
 
-    matched_scale = F.coalesce(
-        *(
-            F.when(F.bround("source_exact", scale) == F.bround("log_exact", scale), scale)
-            for scale in range(precision, -1, -1)
-        )
+    agreements = " ".join(
+        f"WHEN bround(source_exact, {scale}) = bround(log_exact, {scale}) THEN {scale}"
+        for scale in range(precision, -1, -1)
     )
     return (
         side(source, "source")
         .join(side(replica, "log"), "column_name")
-        .withColumn("matched_scale", matched_scale)
+        .withColumn("matched_scale", F.expr(f"CASE {agreements} END"))
         .selectExpr(
             "column_name",
             "source_avg",
@@ -66,23 +65,24 @@ def _totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.sum(form).alias("total"),
         )
 
-    summed = rows.agg(F.count("*").alias("row_count"), F.array(*map(summary, columns)).alias("all"))
-    return summed.selectExpr("inline(all)", "row_count")
+    summaries = F.array(*map(summary, columns)).alias("summaries")
+    summed = rows.agg(summaries, F.count("*").alias("row_count"))
+    return summed.selectExpr("inline(summaries)", "row_count")
 
 
-def _average(total: str, count: str) -> Column:
-    return F.try_divide(F.col(total).cast("double"), count)
+def _average() -> Column:
+    return F.expr("try_divide(double(total), value_count)")
 
 
 def _roundable_average(precision: int) -> Column:
     """A decimal that rounds like the exact ``total / value_count`` at every scale up to precision.
 
-    Decimal division would itself round, and could fake a tie. So the quotient is cut one digit after
-    ``precision``, and one more digit records whether anything was cut.
+    Decimal division would itself round, and could fake a tie. So the quotient is cut one digit
+    after ``precision``, and one more digit records whether anything was cut.
     """
-    count = F.expr("nullif(value_count, 0)")
-    remainder = F.pmod(F.col("total"), count)
-    whole = ((F.col("total") - remainder) / count).cast("decimal(25,0)")
-    scaled = remainder * 10 ** (precision + 1)
-    digits = F.call_function("div", scaled, count) * 10 + (scaled % count > 0).cast("int")
-    return whole + digits * F.expr(f"1E-{precision + 2}BD")
+    count = "nullif(value_count, 0)"
+    remainder = f"pmod(total, {count})"
+    whole = f"CAST((total - {remainder}) / {count} AS decimal(25,0))"
+    scaled = f"{remainder} * {10 ** (precision + 1)}"
+    digits = f"({scaled} div {count}) * 10 + int({scaled} % {count} > 0)"
+    return F.expr(f"{whole} + ({digits}) * 1E-{precision + 2}BD")

@@ -1,7 +1,13 @@
 """From captured PostgreSQL logical replication frames (``pgoutput``, version 1) to change events.
 
 A *frame* has ``source``, ``seq`` (capture order), ``data_start``, ``send_time``, ``data_size``,
-``wal_end`` and a binary ``payload``. The steps, in order, are ``frames.read_headers``,
-``context.locate_changes``, ``context.check_changes`` and ``events.change_events``. Payloads cross the
-one shuffle in their compact binary form, and their rows are decoded only afterwards.
+``wal_end`` and a binary ``payload``. A change frame means nothing by itself: its transaction and
+its table's columns are announced by earlier frames of the same source.
+
+1. ``frames.store_outline`` keeps the few bytes of each frame that matter to other frames.
+2. ``context.locate_changes`` goes through that outline in order. Payloads take no part in this.
+3. ``context.check_frames`` joins the result to the payloads, evenly over all tasks however
+   lopsided the sources are, and decodes their tuples.
+4. ``context.usable_changes`` adds the table's columns, and ``events.change_events`` expands each
+   frame into row images.
 """

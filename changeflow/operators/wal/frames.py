@@ -1,18 +1,17 @@
 """Reading single frames. The first byte is the tag; integers are big-endian."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.pg_types import sized_dtype
 from changeflow.functions.times import postgres_timestamp
 from changeflow.operators.wal.tuples import decode_tuples
+from changeflow.runtime import materialize
 
 FRAME_DDL = (
     "source string, seq bigint, data_start bigint, send_time timestamp, data_size bigint, "
     "wal_end bigint, payload binary"
 )
+FRAME_KEY = ("source", "seq")
 ROW_TAGS = ("I", "U", "D")
 CHANGE_TAGS = (*ROW_TAGS, "T")
 MARKER_TAGS = ("B", "C")
@@ -24,6 +23,12 @@ _RELATION = r"(?s)\AR.{4}([^\x00]*)\x00([^\x00]*)\x00.([\x00-\x7f].)(.*)"
 # Column: key flag, name, type OID and modifier.
 _RELATION_COLUMN = r"(?s)\G.[^\x00]*\x00.{8}"
 
+_HEADER_ERROR = """CASE
+    WHEN tag = 'B' AND begin IS NULL THEN 'Begin ends early or has an impossible time'
+    WHEN tag = 'R' AND relation IS NULL THEN 'unreadable Relation'
+    WHEN tag = 'T' AND oids IS NULL THEN 'Truncate ends early or has a negative count'
+END"""
+
 
 def frame_tag() -> Column:
     return F.expr("CAST(substring(payload, 1, 1) AS string)")
@@ -31,7 +36,7 @@ def frame_tag() -> Column:
 
 def begin_commit_ts() -> Column:
     """The commit time of a well-formed Begin, and null for every other frame."""
-    is_whole_begin = "substring(payload, 1, 1) = X'42' AND length(payload) >= 21"
+    is_whole_begin = "substring(payload, 1, 1) = binary('B') AND length(payload) >= 21"
     return postgres_timestamp(F.expr(f"if({is_whole_begin}, {_int64('payload', 10)}, NULL)"))
 
 
@@ -39,7 +44,8 @@ def read_headers(frames: DataFrame) -> DataFrame:
     """Keep the frames with a known ``tag`` and read all that does not need their tuples.
 
     ``begin`` and ``relation`` are filled for well-formed B and R frames. ``oids`` lists the tables
-    that an R, I, U, D or T frame names, and is null if the frame ends before them.
+    that an R, I, U, D or T frame names. ``changes`` is 1 for a change frame and otherwise 0.
+    ``error`` says what is wrong with a malformed B, R or T frame.
     """
     commit_ts = begin_commit_ts()
     begin = F.struct(
@@ -51,52 +57,45 @@ def read_headers(frames: DataFrame) -> DataFrame:
         "begin": F.when(commit_ts.isNotNull(), begin),
         "relation": F.expr(f"if(tag = 'R', {_relation()}, NULL)"),
         "oids": F.expr(_oids()),
+        "changes": F.expr(f"bigint(tag IN {CHANGE_TAGS})"),
     }
-    tagged = frames.withColumn("tag", frame_tag()).where(F.col("tag").isin(*KNOWN_TAGS))
-    return tagged.withColumns(headers)
+    tagged = frames.withColumn("tag", frame_tag()).where(f"tag IN {KNOWN_TAGS}")
+    return tagged.withColumns(headers).withColumn("error", F.expr(_HEADER_ERROR))
 
 
-def with_types(headers: DataFrame, type_names: Mapping[int, str]) -> DataFrame:
-    """Give each relation ``dtypes``, its columns' types as in ``numeric(10,2)``; text if unknown."""
-    names = F.map_from_arrays(
-        F.lit(list(type_names)).cast("array<bigint>"),
-        F.lit(list(type_names.values())).cast("array<string>"),
-    )
-    dtypes = F.zip_with(
-        "relation.type_oids",
-        "relation.modifiers",
-        lambda oid, modifier: sized_dtype(F.coalesce(names[oid], F.lit("text")), modifier),
-    )
-    return headers.withColumn("relation", F.col("relation").withField("dtypes", dtypes))
-
-
-def with_tuples(headers: DataFrame) -> DataFrame:
-    """Add the fields of ``decode_tuples``, with an ``error`` for malformed frames of every tag."""
-    tuples = decode_tuples(F.when(F.col("tag").isin(*ROW_TAGS), F.col("payload")))
-    error = F.expr(
-        """CASE
-            WHEN tag = 'B' AND begin IS NULL THEN 'Begin ends early or has an impossible time'
-            WHEN tag = 'R' AND relation IS NULL THEN 'unreadable Relation'
-            WHEN tag = 'T' AND oids IS NULL THEN 'Truncate ends early or has a negative count'
-            ELSE error
-        END"""
+def store_outline(frames: DataFrame) -> DataFrame:
+    """``read_headers`` without the payloads, stored so that they need not be read again."""
+    kept = (*FRAME_KEY, "tag", "begin", "relation", "oids", "changes", "error")
+    return materialize(read_headers(frames).selectExpr(*kept), "outline")
+
+
+def with_tuples(frames: DataFrame) -> DataFrame:
+    """Add the fields of ``decode_tuples`` to frames that have a ``tag`` and a header ``error``."""
+    tuples = decode_tuples(F.expr(f"if(tag IN {ROW_TAGS}, payload, NULL)"))
+    return (
+        frames.withColumnRenamed("error", "header_error")
+        .withColumn("tuples", tuples)
+        .select("*", "tuples.*")
+        .withColumn("error", F.coalesce("header_error", "error"))
+        .drop("header_error", "tuples")
     )
-    decoded = headers.withColumn("tuples", tuples).selectExpr(*headers.columns, "tuples.*")
-    return decoded.withColumn("error", error)
 
 
 def decode(frames: DataFrame) -> DataFrame:
     """Every frame with a known tag as a structured message, each read without its neighbours."""
 
-    def cells(side: str) -> str:
-        return (
-            f"CAST(arrays_zip(regexp_extract_all({side}_kinds, '.', 0), {side}_cells) "
-            f"AS array<struct<kind: string, value: string>>) AS {side}_cells"
-        )
+    def cells(side: str) -> Column:
+        kinds = F.expr(f"slice(split({side}_kinds, ''), 1, length({side}_kinds))")
+        return F.arrays_zip(kinds, f"{side}_cells").cast("array<struct<kind:string,value:string>>")
 
-    return with_tuples(read_headers(frames)).selectExpr(
-        "source",
-        "seq",
+    columns = F.arrays_zip(
+        "relation.key_flags", "relation.names", "relation.type_oids", "relation.modifiers"
+    ).cast("array<struct<is_key:boolean,name:string,type_oid:bigint,modifier:bigint>>")
+    messages = with_tuples(read_headers(frames)).withColumns(
+        {"relation_columns": columns, "old_cells": cells("old"), "new_cells": cells("new")}
+    )
+    return messages.selectExpr(
+        *FRAME_KEY,
         "tag",
         "error IS NOT NULL AS is_malformed",
         "error",
@@ -104,13 +103,11 @@ def decode(frames: DataFrame) -> DataFrame:
         "begin.commit_ts",
         "begin.xid",
         "if(error IS NULL, oids, NULL) AS relation_oids",
-        "concat(relation.schema_name, '.', relation.table_name) AS relation_name",
-        "CAST(arrays_zip(relation.key_flags, relation.names, relation.type_oids, relation.modifiers) "
-        "AS array<struct<is_key: boolean, name: string, type_oid: bigint, modifier: bigint>>) "
-        "AS relation_columns",
+        "relation.name AS relation_name",
+        "relation_columns",
         "old_kind",
-        cells("old"),
-        cells("new"),
+        "old_cells",
+        "new_cells",
     )
 
 
@@ -127,16 +124,19 @@ def _int64(data: str, start: int) -> str:
 
 
 def _oids() -> str:
-    first = _int32("payload", 2)
-    truncated = f"transform(array_repeat(0, int({first})), (_, n) -> {_int32('payload', '7 + 4 * n')})"
+    """The integer after the tag is the OID, or in a Truncate the number of OIDs that follow."""
+    first, nth = _int32("payload", 2), _int32("payload", "7 + 4 * n")
     return f"""CASE
-        WHEN tag IN ('B', 'C') OR length(payload) < 5 THEN NULL
+        WHEN tag IN {MARKER_TAGS} OR length(payload) < 5 THEN NULL
         WHEN tag != 'T' THEN array({first})
-        WHEN {first} >= 0 AND length(payload) >= 6 + 4 * {first} THEN {truncated}
+        WHEN {first} >= 0 AND length(payload) >= 6 + 4 * {first}
+            THEN transform(array_repeat(0, int({first})), (_, n) -> {nth})
     END"""
 
 
 def _relation() -> str:
+    """A table's ``schema.name`` and columns. Equal announcements share a ``version``."""
+
     def part(number: int) -> str:
         return f"regexp_extract(decode(payload, 'ISO-8859-1'), r'{_RELATION}', {number})"
 
@@ -146,21 +146,18 @@ def _relation() -> str:
     count = _unsigned(as_bytes(part(3)), 1, 2)
     columns = f"slice(regexp_extract_all({part(4)}, r'{_RELATION_COLUMN}', 0), 1, int({count}))"
     pieces = f"""struct(
-        string({as_bytes(part(1))}) AS schema_name,
-        string({as_bytes(part(2))}) AS table_name,
+        concat(string({as_bytes(part(1))}), '.', string({as_bytes(part(2))})) AS name,
         {count} AS width,
         transform({columns}, c -> {as_bytes("c")}) AS columns)"""
-    name = "string(substring(c, 2, length(c) - 10))"
+    column_name = "string(substring(c, 2, length(c) - 10))"
     is_well_formed = f"""size(r.columns) = r.width
-        AND is_valid_utf8(r.schema_name) AND is_valid_utf8(r.table_name)
-        AND forall(r.columns, c -> is_valid_utf8({name}))"""
+        AND is_valid_utf8(r.name)
+        AND forall(r.columns, c -> is_valid_utf8({column_name}))"""
     relation = f"""struct(
-        seq,
-        r.schema_name AS schema_name,
-        r.table_name AS table_name,
-        concat_ws('.', source, r.schema_name, r.table_name) AS table_fqn,
-        transform(r.columns, c -> {name}) AS names,
+        r.name AS name,
+        xxhash64(payload) AS version,
+        transform(r.columns, c -> {column_name}) AS names,
         transform(r.columns, c -> substring(c, 1, 1) != X'00') AS key_flags,
-        transform(r.columns, c -> int({_int32("c", -8)})) AS type_oids,
-        transform(r.columns, c -> int({_int32("c", -4)})) AS modifiers)"""
+        transform(r.columns, c -> {_int32("c", -8)}) AS type_oids,
+        transform(r.columns, c -> {_int32("c", -4)}) AS modifiers)"""
     return f"transform(array({pieces}), r -> if({is_well_formed}, {relation}, NULL))[0]"

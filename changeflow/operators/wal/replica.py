@@ -1,73 +1,66 @@
 """The current rows of all tables at once, as text, from their change events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.model import CHANGE_ID, COMMIT_TS, ENVELOPE, OP, ORDINAL, POSITION, TX_LSN
-from changeflow.operators.replay import after_last_truncate, first_per_key, last_per_key, sets_row
-from changeflow.operators.wal.events import cell_named
+from changeflow.operators.replay import after_own_truncates, first_per_key, last_per_key, sets_row
+from changeflow.operators.wal.frames import FRAME_KEY
 from changeflow.operators.wal.unchanged import inherit_values
 
 _MESSAGE_ORDER = (COMMIT_TS, TX_LSN, ORDINAL)
 
 
-def text_log(events: DataFrame, primary_keys: DataFrame) -> DataFrame:
-    """One log for all tables: each change once, with its ``key`` and the ``old_key`` it had.
+def with_key_places(relations: DataFrame, primary_keys: DataFrame) -> DataFrame:
+    """Add ``key_places``: where in each relation its table's primary key columns stand."""
+    places = F.expr("transform(key_columns, name -> int(array_position(names, name)) - 1)")
+    return relations.join(primary_keys, "table_fqn", "left").withColumn("key_places", places)
 
-    Keys are arrays of text, and null where the table has no primary key or a key cell has no text.
-    """
 
-    def key_in(cells: str) -> Column:
-        values = F.transform("key_columns", lambda name: cell_named(name, cells))
-        return F.get(F.filter(F.array(values), lambda key: F.forall(key, F.isnotnull)), 0)
+def text_log(events: DataFrame) -> DataFrame:
+    """One log for all tables: each event with ``key_places`` once, with the ``key`` it addresses.
 
-    old_cells = F.expr(
-        "if(old_kind = 'K', zip_with(old_cells, relation.key_flags, (c, flag) -> if(flag, c, NULL)), "
-        "coalesce(old_cells, new_cells))"
+    ``other_key`` is the key on the other side of an update: the new one for a B, the old one for a
+    U. Keys are arrays of text, and null for a table without a primary key.
+    """
+    other_side = f"CASE {OP} WHEN 'B' THEN after WHEN 'U' THEN coalesce(before, after) END"
+    keyed = events.withColumn("other_side", F.expr(other_side)).selectExpr(
+        *("table_fqn", *FRAME_KEY, *ENVELOPE.names, "names", "cells", "unchanged"),
+        "transform(key_places, place -> get(cells, place)) AS key",
+        "transform(key_places, place -> get(other_side, place)) AS other_key",
     )
-    keyed = (
-        events.join(primary_keys, "table_fqn", "left")
-        .withColumn("sent_before", old_cells)
-        .select(
+    return first_per_key(keyed, [*CHANGE_ID, "table_fqn"], ["seq"])
+
+
+def current_rows(log: DataFrame) -> DataFrame:
+    """Replay a ``text_log``: one row per live key, with left-out values from the row before."""
+    changes = after_own_truncates(log, "table_fqn").where("forall(key, part -> part IS NOT NULL)")
+    filled = "transform(cells, (cell, n) -> coalesce(cell, recovered[n + 1]))"
+    return (
+        last_per_key(changes, ["table_fqn", "key"], POSITION)
+        .where(sets_row())
+        .join(_recovered_cells(changes), ["table_fqn", *POSITION], "left")
+        .selectExpr(
             "table_fqn",
-            "source",
-            "seq",
-            *ENVELOPE.names,
-            "relation.names",
-            "cells",
-            "unchanged",
-            key_in("cells").alias("key"),
-            F.when(F.col(OP) == "U", key_in("sent_before")).alias("old_key"),
-            F.when(F.col(OP) == "B", key_in("new_cells")).alias("new_key"),
+            "key AS key_values",
+            "names AS column_names",
+            f"if(recovered IS NULL, cells, {filled}) AS cell_values",
         )
     )
-    return first_per_key(keyed, ["table_fqn", *CHANGE_ID], ["seq"])
 
 
-def current_rows(log: DataFrame) -> DataFrame:
-    """Replay a ``text_log``: one row per live key, with left-out values taken from the row before."""
-    changes = after_last_truncate(log, ["table_fqn"]).where("key IS NOT NULL")
+def _recovered_cells(changes: DataFrame) -> DataFrame:
+    """Per update that left values out, ``recovered``: a map from their positions to the values."""
     # A before-image only clears its key if the update moves the row elsewhere.
-    writes = changes.where("NOT key <=> new_key").withColumns(
+    events = changes.where(f"NOT ({OP} = 'B' AND key = other_key)").withColumns(
         {
+            "old_key": F.col("other_key"),
             "names": F.when(sets_row(), F.col("names")),
             "unchanged": F.expr(f"if({OP} = 'U', unchanged, array())"),
         }
     )
-    recovered = (
-        inherit_values(writes, _MESSAGE_ORDER)
-        .groupBy("table_fqn", *_MESSAGE_ORDER, F.lit("U").alias(OP))
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("recovered"))
-    )
     return (
-        last_per_key(changes, ["table_fqn", "key"], POSITION)
-        .where(sets_row())
-        .join(recovered, ["table_fqn", *POSITION], "left")
-        .selectExpr(
-            "table_fqn",
-            "key AS key_values",
-            "names AS column_names",
-            "if(recovered IS NULL, cells, transform(cells, (c, n) -> coalesce(c, recovered[n + 1]))) "
-            "AS cell_values",
-        )
+        inherit_values(events, _MESSAGE_ORDER)
+        .groupBy("table_fqn", *POSITION)
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("recovered"))
     )

@@ -7,54 +7,45 @@ from pyspark.sql import functions as F
 
 from changeflow.model import OP, ORDINAL, TX_LSN
 from changeflow.operators.chains import follow_links
-from changeflow.operators.replay import first_per_key
+from changeflow.operators.replay import first_per_key, sets_row
 from changeflow.operators.skew import OrderedScan
-from changeflow.operators.wal.events import cell_named, change_events
-from changeflow.runtime import materialize
+from changeflow.operators.wal.events import change_events
+from changeflow.operators.wal.frames import FRAME_KEY
+from changeflow.runtime import materialize, union_all
 
 
-def inherit_values(writes: DataFrame, order: Sequence[str]) -> DataFrame:
+def inherit_values(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """Find what each left-out cell held before its update.
 
-    ``writes`` has one row per event that sets or clears the row under ``key``: ``table_fqn``, the
-    ``order`` columns, its op, ``names`` and ``cells`` (empty to clear), the ``unchanged`` names, and
-    the ``old_key`` they are inherited from. The result has one row per such event and unchanged
+    Each event sets or clears the row under its ``key``. It has ``table_fqn``, the ``order``
+    columns, its op, ``names`` (null to clear) and ``cells``, the ``unchanged`` names, and the
+    ``old_key`` that those are inherited from. The result has one row per event and unchanged
     ``column_name``, with its ``position``, the ``value`` and whether any was ``found``.
 
-    Only columns that are ever left out are shuffled. Under one key, the value is the last one
-    written. An update that also changes the key writes a link instead, to be followed afterwards.
+    Reads and writes of a column under one key share a timeline, on which a read sees the last
+    write. An update that keeps its key only reads. One that changes the key also writes, under the
+    new key, a link to its own read; those links are followed afterwards.
     """
-    tracked = writes.selectExpr("table_fqn", "explode(unchanged) AS column_name").distinct()
-    cell = ["table_fqn", "column_name", *order]
-    node = f"struct({', '.join(cell)})"
-    inherits = "array_contains(unchanged, column_name)"
-    # An event reads under its old key (step '') before any event of the same message writes.
-    steps = f"""inline(array_compact(array(
-        if({inherits}, struct(old_key AS row_key, '' AS step), NULL),
-        if({inherits} AND key <=> old_key, NULL, struct(key AS row_key, {OP} AS step)))))"""
-    written = F.expr(
-        f"if(step = '', NULL, struct(if({inherits}, {node}, NULL) AS link, "
-        "struct(position > 0 AS found, text) AS value))"
+    column = ("table_fqn", "column_name")
+    node = f"struct({', '.join([*column, *order, OP])})"
+    cells = _cells_ever_left_out(events, order)
+    # The empty step sorts before every op, so a message reads before it writes.
+    reads = cells.where("is_left_out").selectExpr(
+        *column, "old_key AS key", *order, "'' AS step", f"{node} AS node", "position"
     )
-    timeline = (
-        writes.join(materialize(tracked, "unchanged-columns"), "table_fqn")
-        .withColumns(
-            {
-                "position": F.expr("int(array_position(names, column_name))"),
-                "text": cell_named(F.col("column_name"), names="names"),
-            }
-        )
-        .selectExpr("*", steps)
-        .select(*cell, "position", "row_key", "step", written.alias("written"))
+    value = "struct(position > 0 AS found, text)"
+    written = f"struct(if(is_left_out, {node}, NULL) AS next, {value} AS value)"
+    writes = cells.where("NOT (is_left_out AND key <=> old_key)").selectExpr(
+        *column, "key", *order, f"{OP} AS step", f"{written} AS written"
     )
-    reads = (
-        OrderedScan.of(timeline, ["table_fqn", "column_name", "row_key"], [*order, "step"])
+    links = (
+        OrderedScan.of(union_all([reads, writes]), [*column, "key"], [*order, "step"])
         .previous("seen", F.col("written"))
         .result()
         .where("step = ''")
-        .selectExpr(f"{node} AS node", "position", "seen.link AS next", "seen.value")
+        .select("node", "position", "seen.next", "seen.value")
     )
-    return follow_links(reads, lambda _, ahead: ahead).selectExpr(
+    return follow_links(links, lambda _, ahead: ahead).selectExpr(
         "node.*", "position", "value.found <=> true AS found", "value.text AS value"
     )
 
@@ -65,39 +56,43 @@ def fill_unchanged(changes: DataFrame) -> DataFrame:
     Rows are identified by the cells that their relation flags as key, so no catalog is needed.
     ``filled_from`` is 'old_tuple', 'earlier_change' or 'unknown'. Resent frames count once.
     """
-
-    def flagged(cells: str) -> str:
-        return f"filter({cells}, (_, n) -> relation.key_flags[n])"
-
-    supplied = """if(tag = 'U' AND old_kind = 'O' AND contains(new_kinds, 'u'), filter(
-        transform(cells, (value, n) -> struct(n + 1 AS position, relation.names[n] AS column_name, value)),
-        c -> substring(new_kinds, c.position, 1) = 'u' AND substring(old_kinds, c.position, 1) != 'u'
-    ), NULL)"""
     events = change_events(changes).where(f"{OP} != 'B'")
-    events = events.selectExpr(
-        "source",
-        "seq",
-        "table_fqn",
-        TX_LSN,
-        ORDINAL,
-        OP,
-        "relation.names",
-        "cells",
-        "unchanged",
-        f"{flagged('new_cells')} AS key",
-        f"{flagged('coalesce(old_cells, new_cells)')} AS old_key",
-        f"{supplied} AS supplied",
+    keyed = events.selectExpr(
+        *(*FRAME_KEY, "table_fqn", TX_LSN, ORDINAL, OP, "names", "cells", "unchanged", "new_kinds"),
+        "filter(new_cells, (_, n) -> key_flags[n]) AS key",
+        "if(size(unchanged) = 0, NULL, filter(nvl(old_cells, new_cells), (_, n) -> key_flags[n])) "
+        "AS old_key",
     )
-    once = first_per_key(events, ["source", TX_LSN, ORDINAL], ["seq"])
-    writes = materialize(once.where(f"{OP} IN ('I', 'U')"), "writes")
+    once = first_per_key(keyed, [TX_LSN, ORDINAL, "source"], ["seq"])
+    writes = materialize(once.where(sets_row()), "writes")
 
-    cell = ["source", "seq", "position", "column_name", "table_fqn", "value"]
-    from_old_tuple = writes.selectExpr("*", "inline(supplied)").selectExpr(
-        *cell, "'old_tuple' AS filled_from"
+    cell = (*FRAME_KEY, "position", "column_name", "table_fqn", "value")
+    from_old_tuple = (
+        writes.where(f"{OP} = 'U' AND contains(new_kinds, 'u')")
+        .selectExpr("*", "posexplode(names) AS (n, column_name)")
+        .where("substring(new_kinds, n + 1, 1) = 'u'")
+        .where("NOT array_contains(unchanged, column_name)")
+        .selectExpr("*", "n + 1 AS position", "cells[n] AS value")
+        .selectExpr(*cell, "'old_tuple' AS filled_from")
     )
     inherited = (
-        inherit_values(writes.withColumn("tag", F.col(OP)), ["source", "seq", "tag"])
-        .where("tag = 'U'")
+        inherit_values(writes, FRAME_KEY)
+        .where(f"{OP} = 'U'")
         .selectExpr(*cell, "if(found, 'earlier_change', 'unknown') AS filled_from")
     )
     return from_old_tuple.unionByName(inherited)
+
+
+def _cells_ever_left_out(events: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row per event and column, for just the columns that some event of the table left out."""
+    tracked = events.selectExpr("table_fqn", "explode(unchanged) AS column_name").distinct()
+    cells = (
+        events.join(materialize(tracked, "left-out-columns"), "table_fqn")
+        .withColumn("position", F.expr("int(array_position(names, column_name))"))
+        .selectExpr(
+            *("table_fqn", "column_name", "key", "old_key", *order, OP, "position"),
+            "get(cells, position - 1) AS text",
+            "array_contains(unchanged, column_name) AS is_left_out",
+        )
+    )
+    return materialize(cells, "cells")

@@ -1,7 +1,7 @@
 """A database's daily job: merge up to midnight, then validate."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime, time, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import no_names
 from changeflow.operators.catalog import REGISTRY_TABLE
-from changeflow.plans.merging import MergeOutcome, merge_tables
+from changeflow.plans.merging import NO_LOOKBACK, merge_table
 from changeflow.plans.registry import TableSpec
 from changeflow.plans.validating import validate_logs
 from changeflow.runtime import in_parallel, report_table
@@ -34,32 +34,35 @@ def run_daily(
     logs: TableLookup,
     warehouse: Warehouse,
     run_time: datetime,
+    lookback: timedelta = NO_LOOKBACK,
 ) -> DailyRun:
     """Merge tables up to the UTC midnight before ``run_time``, then validate their logs at it.
 
-    A failed merge raises before anything is validated, and a failed validation undoes no merge. Each
-    run's comparisons become a version of the report ``VALIDATIONS``.
+    A failed merge raises before anything is validated, and a failed validation undoes no merge.
+    Each run's comparisons become a version of the report ``VALIDATIONS``.
     """
-    spark = warehouse.spark
+    spark, report = warehouse.spark, warehouse.report(VALIDATIONS)
     midnight = datetime.combine(run_time.astimezone(UTC).date(), time(), UTC)
-    outcomes = merge_tables(specs, logs, warehouse, midnight)
 
-    report = warehouse.report(VALIDATIONS)
+    def merge(spec: TableSpec) -> tuple:
+        main = warehouse.main(spec.name.fqn)
+        outcome = merge_table(spec, logs(spec.name.fqn), main, midnight, lookback)
+        return (*spec.name, outcome.cutoff, main.read().count() if main.current() else None)
+
+    merged = report_table(spark, in_parallel(spark, merge, specs), _TABLES_DDL)
     validation = report.read(report.replace(validate_logs(spark, specs, sources, logs, run_time)))
+    return DailyRun(_verdict(merged, validation), validation)
 
-    def describe(outcome: MergeOutcome) -> tuple:
-        main = warehouse.main(outcome.name.fqn)
-        return (*outcome.name, outcome.cutoff, main.read().count() if main.current() else None)
 
+def _verdict(merged: DataFrame, validation: DataFrame) -> DataFrame:
     mismatched = (
         validation.where("NOT is_match")
         .groupBy(*REGISTRY_TABLE)
         .agg(F.sort_array(F.collect_set("column_name")).alias("mismatched_columns"))
     )
-    verdict = (
-        report_table(spark, in_parallel(spark, describe, outcomes), _TABLES_DDL)
-        .join(mismatched, list(REGISTRY_TABLE), "left")
-        .withColumn("run_ok", F.count("mismatched_columns").over(Window.partitionBy("db_name")) == 0)
+    failed_tables = F.count("mismatched_columns").over(Window.partitionBy("db_name"))
+    return (
+        merged.join(mismatched, list(REGISTRY_TABLE), "left")
+        .withColumn("run_ok", failed_tables == 0)
         .withColumn("mismatched_columns", F.coalesce("mismatched_columns", no_names()))
     )
-    return DailyRun(verdict, validation)

@@ -10,7 +10,7 @@ from changeflow.sources.warehouse import TableLookup, Warehouse
 
 
 def check_fit(target: Table, rows: DataFrame, layout: Layout) -> None:
-    """Refuse a load whose columns, types, partitioning or set of cluster columns is not the target's."""
+    """Refuse a load whose columns, types, partitioning or clustering differ from the target's."""
     stored = target.current()
     if stored is None:
         return

@@ -35,7 +35,8 @@ def load_sheets(
     layout = Layout(day_column, ["sheet", "row_no"])
     check_fit(target, coerce(in_range, schema).drop("bad_columns"), layout)
 
-    refused = refusals.read(refusals.replace(bad_cells(in_range, schema))).select(*EXPORT).distinct()
+    refusals.replace(bad_cells(in_range, schema).hint("rebalance"))
+    refused = refusals.read().select(*EXPORT).distinct()
     accepted = grid.select(*EXPORT).distinct().join(refused, list(EXPORT), "left_anti")
     newest = materialize(newest_exports(accepted), "exports")
     rows = coerce(rows_of_exports(in_range, newest), schema).drop("bad_columns")

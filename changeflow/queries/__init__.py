@@ -1,6 +1,6 @@
 """Ready-made runs of the library for a lending site, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the site's Parquet tables, which ``tables`` describes. Runs that store something use
-a new place under ``spark.checkpoint.dir`` and return what they read back from it. The ``*_sql`` modules
-state the same results in DuckDB's SQL, for the tests to compare with.
+``data_dir`` holds the site's Parquet tables, which ``tables`` describes. Runs that store something
+use a new place under ``spark.checkpoint.dir`` and return what they read back from it. The ``*_sql``
+modules state the same results in DuckDB's SQL, for the tests to compare with.
 """

@@ -1,104 +1,98 @@
 """Queries over captured replication frames."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.functions.pg_types import unsized_dtype
 from changeflow.model import COMMIT_TS, OP, ORDINAL, TX_ID, TX_LSN
 from changeflow.operators.catalog import type_names
 from changeflow.operators.wal import context, events
-from changeflow.operators.wal.frames import begin_commit_ts, decode, read_headers, with_types
+from changeflow.operators.wal.frames import FRAME_KEY, begin_commit_ts, decode, store_outline
 from changeflow.operators.wal.unchanged import fill_unchanged
 from changeflow.plans.replication import ALL_TABLES, replicate_frames
 from changeflow.queries.tables import WIDENED_LOAN, new_warehouse, read
+from changeflow.runtime import on_all_cores
 
 
 def wal_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary frames as structured messages, with the unreadable ones marked."""
-    return decode(read(spark, data_dir, "wal_frames"))
+    return decode(on_all_cores(_frames(spark, data_dir)))
 
 
 def pg_epoch_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit time of every well-formed Begin, converted from PostgreSQL's epoch."""
-    frames = read(spark, data_dir, "wal_frames")
-    commits = frames.select("source", "seq", begin_commit_ts().alias("commit_ts"))
+    commits = _frames(spark, data_dir).select(*FRAME_KEY, begin_commit_ts().alias("commit_ts"))
     return commits.where("commit_ts IS NOT NULL")
 
 
 def tx_context_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change frame with its transaction's position, commit time and id, and its ordinal."""
-    changes = context.transaction_context(_headers(spark, data_dir))
-    return changes.select("source", "seq", "tag", *context.TRANSACTION)
+    return context.transaction_context(_frames(spark, data_dir))
 
 
 def tx_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of every change frame within its transaction, for frames that have one."""
     numbered = tx_context_fill(spark, data_dir).where(f"{ORDINAL} IS NOT NULL")
-    return numbered.select("source", "seq", TX_LSN, ORDINAL)
+    return numbered.select(*FRAME_KEY, TX_LSN, ORDINAL)
 
 
 def tx_framing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames that break transaction framing: nested Begins, and changes outside a transaction."""
-    return context.framing_problems(_headers(spark, data_dir))
+    return context.framing_problems(_frames(spark, data_dir))
+
+
+def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames that a capture would set aside, each with the reason."""
+    frames = _frames(spark, data_dir)
+    checked = context.check_frames(frames, context.locate_changes(store_outline(frames)))
+    return context.rejected_frames(checked).drop("payload")
 
 
 def relation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row change with the table name, columns and types in force when it was sent."""
-    return context.relations_in_force(_typed_headers(spark, data_dir)).select(
-        "source",
-        "seq",
-        F.col("oid").alias("relation_oid"),
-        F.col("relation.seq").alias("relation_seq"),
-        "relation.table_fqn",
-        F.col("relation.names").alias("column_names"),
-        F.expr("filter(relation.names, (_, n) -> relation.key_flags[n]) AS key_columns"),
-        F.transform("relation.dtypes", unsized_dtype).alias("type_names"),
-        "width_ok",
-    )
+    changes = events.relations_in_force(_frames(spark, data_dir), _type_names(spark, data_dir))
+    relation = ("relation_seq", "table_fqn", "column_names", "key_columns", "type_names")
+    return changes.selectExpr(*FRAME_KEY, "oid AS relation_oid", *relation, "width_ok")
 
 
 def change_row_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes as before and after images with named columns."""
+    images = events.row_images(_frames(spark, data_dir))
     image = ("key_only", "column_names", "cell_values", "unchanged_columns")
-    images = events.row_images(_headers(spark, data_dir))
-    return images.select("source", "seq", OP, ORDINAL, "table_fqn", *image)
+    return images.select(*FRAME_KEY, OP, ORDINAL, "table_fqn", *image)
 
 
 def truncate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every truncate as one change per table that it empties."""
-    truncates = events.truncates(_headers(spark, data_dir))
-    return truncates.select("source", "seq", "table_fqn", OP, ORDINAL, TX_LSN, COMMIT_TS, TX_ID)
+    truncates = events.truncates(_frames(spark, data_dir))
+    return truncates.select(*FRAME_KEY, "table_fqn", OP, ORDINAL, TX_LSN, COMMIT_TS, TX_ID)
 
 
 def change_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan changes of all databases as one typed log."""
     columns = StructType.fromDDL(WIDENED_LOAN)
-    return events.typed_log(_headers(spark, data_dir), "public", "loan", columns)
+    return events.typed_log(_frames(spark, data_dir), "public.loan", columns)
 
 
 def pg_text_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text value that was inserted or updated, typed by its column's declared type."""
-    return events.typed_cells(_typed_headers(spark, data_dir))
+    return events.typed_cells(_frames(spark, data_dir), _type_names(spark, data_dir))
 
 
 def unchanged_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large values that updates left out as unchanged, recovered from earlier changes."""
-    return fill_unchanged(events.read_changes(_headers(spark, data_dir)))
+    return fill_unchanged(events.read_changes(_frames(spark, data_dir)))
 
 
 def wal_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of every keyed table of every database, rebuilt from raw frames."""
     warehouse = new_warehouse(spark)
-    catalog = read(spark, data_dir, "catalog_columns")
-    replicate_frames(read(spark, data_dir, "wal_frames"), catalog, warehouse)
+    replicate_frames(_frames(spark, data_dir), read(spark, data_dir, "catalog_columns"), warehouse)
     return warehouse.main(ALL_TABLES).read()
 
 
-def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_headers(read(spark, data_dir, "wal_frames"))
+def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "wal_frames")
 
 
-def _typed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = type_names(read(spark, data_dir, "catalog_columns"))
-    return with_types(_headers(spark, data_dir), names)
+def _type_names(spark: SparkSession, data_dir: str) -> dict[int, str]:
+    return type_names(read(spark, data_dir, "catalog_columns"))

@@ -39,7 +39,8 @@ def change_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes in each log that its last truncate did not make void."""
-    return _per_log(spark, data_dir, lambda _, log: replay.after_last_truncate(log).select(*POSITION, "id"))
+    kept = _per_log(spark, data_dir, lambda _, log: replay.after_last_truncate(log))
+    return kept.select("log_name", *POSITION, "id")
 
 
 def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +97,8 @@ def orphans_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     states = {name: replay.state_at(log, KEY, utc("2024-01-28")) for name, log in logs.items()}
 
     def check(child: str, foreign_key: str, parent: str) -> DataFrame:
-        parent_ids = states[f"{parent}_log"].select("id")
-        found = audits.orphans(states[f"{child}_log"], parent_ids, foreign_key, logs[f"{child}_log"])
+        children, parent_ids = states[f"{child}_log"], states[f"{parent}_log"].select("id")
+        found = audits.orphans(children, KEY, foreign_key, parent_ids, like=logs[f"{child}_log"])
         return found.selectExpr(f"'{child}' AS child_table", "id", f"{foreign_key} AS missing_id")
 
     return union_all([check("loan", "user_id", "user"), check("repayment", "loan_id", "loan")])

@@ -32,6 +32,12 @@ def sheet_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.coerce(rows, StructType.fromDDL(EXPENSE))
 
 
+def refused_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells for which a load would refuse their export, for the sheet's owner to correct."""
+    entries = sheets.cut_range(read(spark, data_dir, "sheet_rows"), ENTRIES)
+    return sheets.bad_cells(entries, StructType.fromDDL(EXPENSE))
+
+
 def sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date-partitioned expense table after loading each sheet's newest acceptable export."""
     expenses, refusals = new_table(spark, "expenses"), new_table(spark, "bad-cells")

@@ -20,6 +20,9 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,17 +47,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/changeflow-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also shows Spark the true size,
-    so that a later join broadcasts the rows only if they are small.
+    so that a later join broadcasts the rows only if they are small. A filter on the ``folders``
+    columns reads only the rows that it keeps.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to fill the cluster, ahead of costly work on each row.
+
+    Change text compresses so well that one split can hold minutes of parsing. Scans that are large
+    enough are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block runs several jobs on them."""
@@ -74,10 +88,11 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
 
 
 def report_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A job's per-table outcomes as a DataFrame. Arrow spares starting Python workers for it."""
+    """A job's per-table outcomes as one partition. Arrow spares starting Python workers for it."""
     schema = StructType.fromDDL(ddl)
     rows = [dict(zip(schema.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.times import iso_text, wall_clock
 from changeflow.model import COMMIT_TS, MICROSECOND, SEND_TS, Delivery
-from changeflow.operators.lines import parse_lines, rejected_lines, typed_changes
+from changeflow.operators.lines import parse_lines, rejected_lines, slim_lines, typed_changes
 from changeflow.operators.schemas import newest_schema
+from changeflow.runtime import materialize
 from changeflow.sources.files import Folder, escape_glob
 from changeflow.sources.table import Table
 
@@ -51,7 +52,7 @@ def read_changes(spark: SparkSession, folder: str, table_fqn: str, rejects: Tabl
 
     Invalid lines become a new version of ``rejects``.
     """
-    parsed = parse_lines(read_lines(spark, folder, table_fqn))
+    parsed = materialize(slim_lines(parse_lines(read_lines(spark, folder, table_fqn))), "lines")
     rejects.replace(rejected_lines(parsed))
     valid = parsed.where("problem IS NULL")
     return typed_changes(valid, newest_schema(valid), keep=["file_name"])
@@ -73,12 +74,15 @@ def watch_lines(
 
 
 def publish_lines(
-    lines: DataFrame, folder: str, limits: FileLimits = FileLimits(), delivery: Delivery | None = None
+    lines: DataFrame,
+    folder: str,
+    limits: FileLimits = FileLimits(),
+    delivery: Delivery | None = None,
 ) -> None:
     """Write lines, which come with ``table_fqn``, commit and send time, to bounded files per table.
 
     Tasks write drafts under ``_unpublished/``. The drafts of the task attempts that succeeded are
-    recorded in the table ``_published``, and only those are then renamed into the folder. So readers
+    recorded in the table ``_published``, and only those are then renamed into the folder. Readers
     never see half a file or a line twice, and repeating a ``delivery`` just finishes its renames.
     """
     spark = lines.sparkSession

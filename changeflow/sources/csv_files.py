@@ -1,6 +1,6 @@
 """Gzip CSV files in the dialect of PostgreSQL's ``COPY``.
 
-Null is an unquoted empty field and every other value is quoted, so no text can be mistaken for null.
+Null is an unquoted empty field and every other value is quoted, so no text is mistaken for null.
 """
 
 from collections.abc import Sequence
@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from changeflow.functions.columns import all_of, column
+from changeflow.functions.columns import all_of, column, row_in_partition
 from changeflow.functions.pg_types import format_text, parse_text
 from changeflow.model import UnknownTable
 from changeflow.sources.files import Folder
 
 DEFAULT_MAX_RECORDS = 1_000_000
-# The low bits of monotonically_increasing_id number the rows within a partition.
-_ROW_IN_PARTITION = (1 << 33) - 1
 # Spark reads a quoted empty field as null unless null is given some other spelling. PostgreSQL text
 # cannot hold a zero byte, and the noncharacter keeps other sources from colliding with it.
 _NEVER_A_VALUE = "\x00\uffff\x00null"
@@ -40,7 +38,7 @@ def export_csv(
 
     header_line = _record([F.lit(name) for name in header or rows.columns])
     record = _record([format_text(column(f.name), f.dataType, offset_hours) for f in rows.schema])
-    starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) % max_records == 0
+    starts_file = row_in_partition() % max_records == 0
     lines = rows.select(F.concat_ws("\n", F.when(starts_file, header_line), record))
     header_only = rows.sparkSession.range(1, numPartitions=1).select(header_line)
     header_only.union(lines).write.option("maxRecordsPerFile", max_records).text(
@@ -63,8 +61,8 @@ def read_csv(
 ) -> DataFrame:
     """Read files by position under a declared schema, skipping each file's header.
 
-    A record with the wrong number of fields or with an unfit value fails the read, whichever columns
-    are selected afterwards. ``file_column`` adds the name of each record's file.
+    A record with the wrong number of fields or with an unfit value fails the read, whichever
+    columns are selected afterwards. ``file_column`` adds the name of each record's file.
     """
     texts = spark.read.csv(
         path,

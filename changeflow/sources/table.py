@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet has no ``MERGE`` and no safe overwrite. So every write goes to a new folder under
-``data/``, and a numbered JSON file under ``_versions/`` then lists the folders that make up the table.
-A write that stops midway is never listed, and older versions stay readable. A table has one writer at
-a time.
+``data/``, and a numbered JSON file under ``_versions/`` then lists the folders that make up the
+table. A write that stops midway is never listed, and older versions stay readable. A table has one
+writer at a time.
 """
 
 import json
@@ -96,6 +96,13 @@ class Table:
         name = self._folder.find_last("_versions/*.json")
         return self._load(name) if name else None
 
+    def existing(self) -> Version:
+        """The current version of a table that must exist."""
+        version = self.current()
+        if version is None:
+            raise UnknownTable(f"no table at {self.path}")
+        return version
+
     def previous(self, version: Version) -> Version:
         """The version before this one; before the first, one without columns or rows."""
         return self._load(_version_file(version.number - 1)) if version.number > 1 else Version()
@@ -114,7 +121,7 @@ class Table:
         with_day: bool = False,
     ) -> DataFrame:
         """The rows of a version, by default the current one, or of some of its folders."""
-        version = version or self._existing()
+        version = version or self.existing()
         folders = list(version.folders if folders is None else folders)
         wanted = StructType(list(version.schema))
         if with_day and version.layout.day_column:
@@ -125,13 +132,17 @@ class Table:
 
     def read_days(self, first: date | None, last: date) -> DataFrame:
         """The rows of a span of days, with their day. Folders of other days are not even listed."""
-        version = self._existing()
+        version = self.existing()
         days = {folder: _labels(folder)[version.layout.day_name] for folder in version.folders}
         inside = (folder for folder, day in days.items() if str(first or "") <= day <= str(last))
         return self.read(version, folders=inside, with_day=True)
 
     def replace(
-        self, rows: DataFrame, layout: Layout = Layout(), delivery: Delivery | None = None, **properties
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        delivery: Delivery | None = None,
+        **properties,
     ) -> Version:
         """Make the rows, with their own schema, the whole table."""
         base = self.current() or Version()
@@ -140,7 +151,11 @@ class Table:
         return self._commit(base, rows, rows.schema, layout, [], delivery, properties)
 
     def append(
-        self, rows: DataFrame, layout: Layout = Layout(), delivery: Delivery | None = None, **properties
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        delivery: Delivery | None = None,
+        **properties,
     ) -> Version:
         """Add rows and leave stored files alone. ``layout`` applies only if the table is new.
 
@@ -163,7 +178,7 @@ class Table:
 
         ``revise`` gets all rows of those folders and returns what takes their place.
         """
-        base = self._existing()
+        base = self.existing()
         if base.has(delivery):
             return base
         touched = self._folders_holding(base, keys)
@@ -181,12 +196,6 @@ class Table:
         used = {f"data/{folder.split('/')[0]}" for version in newest for folder in version.folders}
         return [f"{self.path}/{name}" for name in self._folder.find("data/*") if name not in used]
 
-    def _existing(self) -> Version:
-        version = self.current()
-        if version is None:
-            raise UnknownTable(f"no table at {self.path}")
-        return version
-
     def _folders_holding(self, version: Version, keys: DataFrame) -> set[str]:
         if not version.folders:
             return set()
@@ -208,11 +217,13 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
-        """Write rows to new folders and name those. Rebalancing splits large days over many tasks."""
+        """Write rows to new folders and name those."""
         load = f"{_LOAD}={uuid.uuid4().hex}"
         if layout.day_column:
             rows = rows.withColumn(layout.day_name, layout.day_of(rows))
-        rows = rows.hint("rebalance", *layout.folder_columns)
+        if layout.folder_columns:
+            # Gathers a small folder's rows into one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *layout.folder_columns)
         if order := [*layout.folder_columns, *layout.cluster_columns]:
             rows = rows.sortWithinPartitions(*map(quoted, order))
         rows.write.partitionBy(layout.folder_columns).parquet(f"{self.path}/data/{load}")
@@ -260,9 +271,8 @@ def _labels(folder: str) -> dict[str, str]:
 
 
 def _widen(stored: StructType, arriving: StructType) -> StructType:
-    for new in arriving:
-        if new.name in stored.names:
-            old_type, new_type = stored[new.name].dataType.simpleString(), new.dataType.simpleString()
-            if old_type != new_type:
-                raise LoadRefused(f"column {new.name} is stored as {old_type}, not {new_type}")
+    for name in set(stored.names) & set(arriving.names):
+        old_type, new_type = (schema[name].dataType.simpleString() for schema in (stored, arriving))
+        if old_type != new_type:
+            raise LoadRefused(f"column {name} is stored as {old_type}, not {new_type}")
     return StructType(stored.fields + [new for new in arriving if new.name not in stored.names])

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
-Each ``start_*`` function takes a streaming DataFrame and a ``progress`` folder, and returns the running
-query. With an ``interval`` it runs a batch that often until stopped; without one it drains what is
-available and ends. Started again on the same folder, it resumes without losing or repeating a row.
+Each ``start_*`` function takes a streaming DataFrame and a ``progress`` folder, and returns the
+running query. With an ``interval`` it runs a batch that often until stopped; without one it drains
+what is available and ends. Started again on the same folder, it resumes without losing or repeating
+a row.
 """

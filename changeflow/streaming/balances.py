@@ -29,7 +29,7 @@ def start_balances(
 ) -> StreamingQuery:
     """Publish ``open_balances`` after every batch, whatever the order and interleaving of changes.
 
-    Both streams feed live tables in the progress folder. Balances are derived from those rather than
+    Both streams feed live tables in the progress folder. Balances are derived from those, not
     added up from changes, so corrections are taken back and copies count once. Unless a table was
     truncated, only the loans that a batch concerns are worked out again.
     """
@@ -52,7 +52,7 @@ def start_balances(
         concerned = _concerned_loans(changes["loan"], changes["repayment"], live["repayment"])
         fresh = open_balances(
             loans.join(concerned.toDF("id"), "id", "left_semi"),
-            join_spread(repayments, concerned, ["loan_id"], "left_semi"),
+            join_spread(repayments, concerned, ["loan_id"], "left_semi", spread_by=["id"]),
         )
         balances.update(concerned, lambda rows: replace_keys(rows, concerned, fresh), delivery)
 

@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.model import Delivery
 from changeflow.operators.lines import valid_lines
 from changeflow.plans.landing import land_lines
+from changeflow.runtime import on_all_cores
 from changeflow.sources.change_files import FileLimits, publish_lines
 from changeflow.sources.warehouse import Warehouse
 from changeflow.streaming.runner import start_batches
@@ -34,9 +36,8 @@ def start_rolling_sink(
 
     Every batch closes all its files, so nothing is held back when the stream goes idle.
     """
-    return start_batches(
-        lines,
-        progress,
-        lambda batch, delivery: publish_lines(valid_lines(batch), output, limits, delivery),
-        interval,
-    )
+
+    def publish(batch: DataFrame, delivery: Delivery) -> None:
+        publish_lines(valid_lines(on_all_cores(batch.select("line"))), output, limits, delivery)
+
+    return start_batches(lines, progress, publish, interval)

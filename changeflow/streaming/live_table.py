@@ -5,15 +5,19 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.columns import quoted
-from changeflow.model import LOG_ORDER, POSITION, Delivery, payload_columns
+from changeflow.model import LOG_ORDER, Delivery, payload_columns
 from changeflow.operators.merge import replace_keys
-from changeflow.operators.replay import is_truncate, latest_changes, live_rows
-from changeflow.operators.skew import sort_key
-from changeflow.runtime import cached, union_all
+from changeflow.operators.replay import (
+    Truncate,
+    after_truncate,
+    last_truncate,
+    latest_changes,
+    live_rows,
+)
+from changeflow.runtime import materialize, union_all
 from changeflow.sources.table import Layout, Table, Version
 from changeflow.streaming.runner import start_batches
 
@@ -39,40 +43,32 @@ class LiveTable:
 
     def was_reset(self) -> bool:
         """Whether the last ``apply`` created the table or brought a newer truncate."""
-        current = self.table.current()
-        return current.properties["truncate"] != self.table.previous(current).properties.get("truncate")
+        current = self.table.existing()
+        previous = self.table.previous(current)
+        return previous.number == 0 or _truncate_of(current) != _truncate_of(previous)
 
     def apply(self, changes: DataFrame, delivery: Delivery | None = None) -> Version:
         """Publish a version with the changes. Only a newer truncate rewrites untouched folders."""
-        stored = self.table.current()
-        if stored and stored.has(delivery):
+        stored = self.table.current() or Version()
+        if stored.has(delivery):
             return stored
-        position = sort_key(changes, POSITION)
-        known = stored.properties["truncate"] if stored else []
-        arrived = changes.where(is_truncate()).agg(F.max(position)).first()[0]
-        truncate = max(known, list(arrived or ()))
-
-        def surviving(rows: DataFrame) -> DataFrame:
-            if not truncate:
-                return rows
-            barrier = F.struct(*(F.lit(value).alias(name) for name, value in zip(POSITION, truncate)))
-            return rows.where(position > barrier)
-
+        truncate = max(filter(None, [_truncate_of(stored), last_truncate(changes)]), default=None)
         slim = changes.selectExpr(*map(quoted, payload_columns(changes)), *LOG_ORDER)
-        newest = latest_changes(surviving(slim), self.keys)
-        if stored is None:
+        newest = latest_changes(after_truncate(slim, truncate), self.keys)
+        if stored.number == 0:
             return self.table.replace(newest, self.layout, delivery, truncate=truncate)
-        with cached(newest):
-            keys = newest.select(*map(quoted, self.keys))
 
-            def revise(rows: DataFrame) -> DataFrame:
-                rivals = union_all([rows.join(keys, list(self.keys), "left_semi"), newest])
-                return replace_keys(rows, keys, latest_changes(rivals, self.keys))
+        newest = materialize(newest, "latest-changes")
+        keys = newest.select(*map(quoted, self.keys))
+
+        def revise(rows: DataFrame) -> DataFrame:
+            rivals = union_all([rows.join(keys, list(self.keys), "left_semi"), newest])
+            return replace_keys(rows, keys, latest_changes(rivals, self.keys))
 
-            if truncate == known:
-                return self.table.update(keys, revise, delivery)
-            rows = revise(surviving(self.table.read(stored)))
-            return self.table.replace(rows, stored.layout, delivery, truncate=truncate)
+        if truncate == _truncate_of(stored):
+            return self.table.update(keys, revise, delivery)
+        rows = revise(after_truncate(self.table.read(stored), truncate))
+        return self.table.replace(rows, stored.layout, delivery, truncate=truncate)
 
 
 def start_merge(
@@ -80,3 +76,8 @@ def start_merge(
 ) -> StreamingQuery:
     """Keep a live table current with a stream of typed changes."""
     return start_batches(changes, progress, target.apply, interval)
+
+
+def _truncate_of(version: Version) -> Truncate | None:
+    position = version.properties.get("truncate")
+    return Truncate(*position) if position else None

@@ -11,7 +11,7 @@ from changeflow.functions.times import periods_to_reach, seconds_between
 from changeflow.model import EPOCH, MICROSECOND, Delivery
 from changeflow.operators.replay import last_per_key
 from changeflow.operators.wal.frames import begin_commit_ts
-from changeflow.runtime import cached, union_all
+from changeflow.runtime import materialize, union_all
 from changeflow.sources.table import Layout, Table
 from changeflow.streaming.runner import start_batches, start_updates
 
@@ -65,8 +65,8 @@ def frame_activity(frames: DataFrame) -> DataFrame:
 def file_activity(lines: DataFrame) -> DataFrame:
     """The lines of change files as input for the silence monitor, with databases as sources."""
     database = F.substring_index(table_of_file(F.col("file_name")), ".", 1)
-    arrivals = lines.select(database.alias("source"), F.col("arrived_at").alias("time"), "file_name")
-    return arrivals.where("source IS NOT NULL")
+    arrivals = lines.withColumn("source", database).where("source IS NOT NULL")
+    return arrivals.selectExpr("source", "arrived_at AS time", "file_name")
 
 
 def start_silence_monitor(
@@ -78,47 +78,61 @@ def start_silence_monitor(
 ) -> StreamingQuery:
     """Record each gap longer than ``threshold`` in a stream of ``source`` and ascending ``time``.
 
-    If the stream has a ``file_name``, there is a row per file that ended a gap. Activity is first
-    reduced to the earliest and latest time per source and period of that length, since such a gap can
-    only lie between periods. The newest period of each source is carried into the next batch.
+    If the stream has a ``file_name``, there is a row per file that ended a gap. The times around
+    each source's newest period are carried into the next batch, which may bring more such files.
     """
     carried = Table(activity.sparkSession, f"{progress}/last-seen")
-    in_order = Window.partitionBy("source").orderBy("period")
+    length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         if carried.has(delivery):
             return
         times = batch.selectExpr("source", "time", "time AS new_time")
-        periods = (
-            (union_all([times, carried.read()]) if carried.current() else times)
-            .groupBy("source", periods_to_reach(F.col("time"), EPOCH, threshold).alias("period"))
-            .agg(
-                F.min("time").alias("silent_until"),
-                F.min("new_time").alias("first_new"),
-                F.max("time").alias("latest"),
-            )
-            .withColumn("silent_from", F.lag("latest").over(in_order))
+        if carried.current():
+            times = union_all([times, carried.read()])
+        periods = materialize(_active_periods(times, threshold), "periods")
+
+        gaps = (
+            periods.where(length > threshold // MICROSECOND)
+            .where("silent_until = first_new")
+            .select("source", "silent_from", "silent_until")
+        )
+        if "file_name" in batch.columns:
+            files = batch.withColumnRenamed("time", "silent_until").distinct()
+            gaps = gaps.join(files, ["source", "silent_until"])
+        target.append(gaps, delivery=delivery)
+
+        newest = last_per_key(periods, ["source"], ["period"]).selectExpr(
+            "source", "explode(array_compact(array(silent_from, silent_until, latest))) AS time"
         )
-        with cached(periods):
-            length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
-            gaps = periods.where((length > threshold // MICROSECOND) & F.expr("silent_until = first_new"))
-            gaps = gaps.select("source", "silent_from", "silent_until")
-            if "file_name" in batch.columns:
-                files = batch.withColumnRenamed("time", "silent_until").distinct()
-                gaps = gaps.join(files, ["source", "silent_until"])
-            target.append(gaps, delivery=delivery)
-            newest = last_per_key(periods, ["source"], ["period"]).selectExpr(
-                "source", "explode(array_compact(array(silent_from, silent_until, latest))) AS time"
-            )
-            carried.replace(newest, delivery=delivery)
+        carried.replace(newest, delivery=delivery)
 
     return start_batches(activity, progress, handle, interval)
 
 
 def read_silences(target: Table) -> DataFrame:
-    """One row per gap, with ``gap_seconds`` and, for files, how many ended it as ``files_after``."""
+    """One row per gap, with ``gap_seconds`` and, for files, how many ended it: ``files_after``."""
     gaps = target.read()
     if "file_name" in gaps.columns:
         files_after = F.count_distinct("file_name").alias("files_after")
         gaps = gaps.groupBy("source", "silent_from", "silent_until").agg(files_after)
-    return gaps.withColumn("gap_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))
+    length = seconds_between(F.col("silent_from"), F.col("silent_until"))
+    return gaps.withColumn("gap_seconds", length)
+
+
+def _active_periods(times: DataFrame, length: timedelta) -> DataFrame:
+    """Per source and period with activity: the gap before it, and its first new and latest time.
+
+    A gap longer than a period can only lie between two. So the window sees one row per period,
+    however many messages a source sends.
+    """
+    in_order = Window.partitionBy("source").orderBy("period")
+    return (
+        times.groupBy("source", periods_to_reach(F.col("time"), EPOCH, length).alias("period"))
+        .agg(
+            F.min("time").alias("silent_until"),
+            F.min("new_time").alias("first_new"),
+            F.max("time").alias("latest"),
+        )
+        .withColumn("silent_from", F.lag("latest").over(in_order))
+    )
