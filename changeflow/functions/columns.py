@@ -1,6 +1,6 @@
 """Helpers for working with columns whose names come from source databases."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,11 @@ def cell_named(name: Column | str) -> Column:
     return F.get("cells", F.array_position("names", name).cast("int") - 1)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; Spark would compute it wherever it appears."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
 
+from changeflow.functions.columns import let
 from changeflow.functions.pg_types import (
     FLOAT_DTYPES,
     INTEGER_DTYPES,
@@ -21,6 +22,7 @@ STRICT_JSON = {
 }
 
 _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
+_LAST_UNIT = chr(0xFFFF)
 _STRING, _INTEGER, _NUMBER, _BOOLEAN, _DOCUMENT = range(5)
 
 
@@ -36,13 +38,12 @@ def parse_document(text: Column, ddl: str) -> Column:
         is_whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["documents"]) == 1)
         return F.when(is_whole, F.get(parsed["documents"], 0))
 
-    # Binding the parsed value in a lambda keeps Spark from parsing once per use.
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, STRICT_JSON)), only_document), 0)
+    return let(F.from_json(wrapped, schema, STRICT_JSON), only_document)
 
 
 def field_text(value: Column, dtype: Column) -> Column:
-    """A variant as compact JSON, or null for JSON null. Only JSON columns keep outer quotes."""
-    document = F.when(~F.is_variant_null(value), F.to_json(value))
+    """A variant as text, or null for JSON null. In a JSON column that is ``canonical_json``."""
+    document = F.when(~F.is_variant_null(value), canonical_json(value))
     return F.when(dtype.isin(*JSON_DTYPES), document).otherwise(value.try_cast("string"))
 
 
@@ -53,18 +54,22 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     return parse_text(text, data_type)
 
 
-def canonical_json(compact: Column) -> Column:
-    """Finish a JSON column's ``field_text`` into a spelling that equal documents share.
+def canonical_json(value: Column) -> Column:
+    """A variant in a spelling that equal documents share.
 
     Variants already drop spacing and trailing zeros and sort keys. Two rare cases need a second
     parse: a number read from an exponent prints as ``100.0``, and keys are sorted by UTF-16 unit,
     which puts emoji before U+E000..U+FFFF. Prefixing emoji with U+FFFF restores code point order.
     """
-    marked = F.regexp_replace(F.regexp_replace(compact, "￿", "￿ "), _ASTRAL, "￿$0")
-    respelled = F.regexp_replace(
-        F.to_json(F.parse_json(marked)), f"(￿) |￿({_ASTRAL})", "$1$2"
-    )
-    return F.when(compact.rlike(r"[\x{E000}-\x{FFFF}]|\.0\b"), respelled).otherwise(compact)
+
+    def respell(compact: Column) -> Column:
+        escaped = F.regexp_replace(compact, _LAST_UNIT, f"{_LAST_UNIT} ")
+        marked = F.regexp_replace(escaped, _ASTRAL, f"{_LAST_UNIT}$0")
+        marks = f"({_LAST_UNIT}) |{_LAST_UNIT}({_ASTRAL})"
+        respelled = F.regexp_replace(F.to_json(F.parse_json(marked)), marks, "$1$2")
+        return F.when(compact.rlike(r"[\x{E000}-\x{FFFF}]|\.0\b"), respelled).otherwise(compact)
+
+    return let(F.to_json(value), respell)
 
 
 def json_string(text: Column) -> Column:

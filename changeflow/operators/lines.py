@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from changeflow.functions import pg_types, times
 from changeflow.functions.columns import cell_named, column, none_null
-from changeflow.functions.json_values import canonical_json, field_text, parse_document, parse_field
+from changeflow.functions.json_values import field_text, parse_document, parse_field
 from changeflow.functions.naming import log_table_name, main_table_name, table_of_file
 from changeflow.functions.numeric_form import field_numeric_form
 from changeflow.model import COMMIT_TS, ENVELOPE, OP, OPS, SEND_TS, payload_columns
@@ -46,6 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header = F.struct(
         *(_envelope_value(fields[field.name], field) for field in ENVELOPE),
         fields[TABLE_FIELD].try_cast(_TABLE_DDL.format("string")).alias("table"),
+        F.map_keys(fields).alias("field_names"),
     )
     cells = F.transform("table.columns", lambda c: field_text(fields[c["name"]], c["dtype"]))
     return (
@@ -60,7 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "table.columns.name AS names",
             "table.columns.dtype AS dtypes",
             "cells",
-            "map_keys(fields) AS field_names",
+            "field_names",
             "problem",
         )
     )
@@ -175,7 +176,7 @@ def normalized_documents(parsed: DataFrame) -> DataFrame:
     return (
         _schema_fields(parsed, *pg_types.JSON_DTYPES)
         .where("array_contains(field_names, column_name)")
-        .withColumn("json_text", canonical_json(F.col("text")))
+        .withColumnRenamed("text", "json_text")
     )
 
 

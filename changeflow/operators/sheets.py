@@ -22,6 +22,7 @@ from changeflow.functions.pg_types import parse_finite, parse_text
 from changeflow.functions.times import date_from_days
 from changeflow.operators.skew import join_spread
 
+GRID_DDL = "sheet string, exported_at timestamp, row_no int, cells array<string>"
 EXPORT = ("sheet", "exported_at")
 # Spreadsheets count dates in days from here.
 SERIAL_EPOCH = date(1899, 12, 30)

@@ -45,6 +45,14 @@ def append_rows(target: Table, rows: DataFrame, layout: Layout = Layout()) -> Ve
     return target.append(rows, layout)
 
 
+def source_table(sources: TableLookup, table_fqn: str) -> DataFrame:
+    """A table that the source must have, in the source's own schema."""
+    rows = sources(table_fqn)
+    if rows is None:
+        raise UnknownTable(f"the source has no table {table_fqn}")
+    return rows
+
+
 def bootstrap(
     sources: TableLookup,
     warehouse: Warehouse,
@@ -57,8 +65,5 @@ def bootstrap(
     The replaced table stays readable as the previous version, and lends its layout unless one is
     given.
     """
-    copy = sources(table_fqn)
-    if copy is None:
-        raise UnknownTable(f"the source has no table {table_fqn}")
-    main = warehouse.main(table_fqn)
+    copy, main = source_table(sources, table_fqn), warehouse.main(table_fqn)
     return main.replace(copy, layout or (main.current() or Version()).layout, cutoff=copied_at)

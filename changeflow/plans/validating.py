@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import conform
+from changeflow.functions.times import utc_text
 from changeflow.operators.replay import state_at
 from changeflow.operators.validation import compare_averages
 from changeflow.plans.registry import TableSpec
@@ -62,7 +63,8 @@ def validate_logs(
 
 def require_match(report: DataFrame) -> None:
     """Log every mismatch in a ``validate_logs`` report, then fail if there was any."""
-    mismatches = collect_metadata(report.where("NOT is_match"), "mismatched columns")
+    failed = report.where("NOT is_match").withColumn("as_of", utc_text(F.col("as_of")))
+    mismatches = collect_metadata(failed, "mismatched columns")
     for found in mismatches:
         logger.error(
             "%(db_name)s.%(schema_name)s.%(table_name)s.%(column_name)s averages %(source_avg)s in "

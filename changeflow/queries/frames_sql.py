@@ -28,11 +28,14 @@ SELECT source, seq, opens.commit_ts FROM begun WHERE opens IS NOT NULL
 
 TX_CONTEXT_FILL = f"""{_MARKED}
 SELECT source, seq, tag, tx.lsn AS __tx_lsn, tx.commit_ts AS __tx_commit_ts, tx.xid AS __tx_id,
-       if(tx IS NULL, NULL, row_number() OVER (PARTITION BY source, marker_seq ORDER BY seq)) AS __m_ord
+       if(tx IS NULL, NULL, row_number() OVER (PARTITION BY source, marker_seq ORDER BY seq))
+           AS __m_ord
 FROM marked WHERE tag IN ('I', 'U', 'D', 'T')
 """
 
-TX_ORDINAL = f"SELECT source, seq, __tx_lsn, __m_ord FROM ({TX_CONTEXT_FILL}) WHERE __m_ord IS NOT NULL"
+TX_ORDINAL = f"""
+SELECT source, seq, __tx_lsn, __m_ord FROM ({TX_CONTEXT_FILL}) WHERE __m_ord IS NOT NULL
+"""
 
 TX_FRAMING_AUDIT = f"""{_MARKED}
 SELECT source, seq, tag, if(tag = 'B', 'nested_begin', 'outside_transaction') AS problem, marker_seq

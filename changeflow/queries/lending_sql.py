@@ -2,7 +2,9 @@
 
 from changeflow.queries.replay_sql import COPIED_AT, LOG_ORDER, at, state
 
-ELIGIBLE_USERS = "SELECT id, username, last_login FROM app_users WHERE is_active AND last_login IS NOT NULL"
+ELIGIBLE_USERS = """
+SELECT id, username, last_login FROM app_users WHERE is_active AND last_login IS NOT NULL
+"""
 
 RANDOM_K_SAMPLE = """
 SELECT CAST(row_number() OVER (ORDER BY md5('42:' || id), id) AS INT) AS pick_no, id, username
@@ -41,7 +43,8 @@ LOAN_TERMS = """
 SELECT id,
        TRY_CAST(round(CAST(amount AS DECIMAL(34,2)) * interest_rate * 0.01, 2) AS DECIMAL(10,2))
            AS expected_interest,
-       CASE WHEN duration BETWEEN DATE '0001-01-01' - first_due_date AND DATE '9999-12-31' - first_due_date
+       CASE WHEN duration BETWEEN DATE '0001-01-01' - first_due_date
+                              AND DATE '9999-12-31' - first_due_date
             THEN first_due_date + CAST(duration AS INT) END AS expected_last_due_date,
        coalesce(interest = expected_interest, false) AS interest_ok,
        coalesce(last_due_date = expected_last_due_date, false) AS due_date_ok
@@ -88,7 +91,8 @@ versions AS (
     SELECT * FROM changes QUALIFY row_number() OVER (
         PARTITION BY user_id, __tx_commit_ts ORDER BY ({LOG_ORDER}) DESC) = 1)
 SELECT o.*, coalesce(__m_op IN ('I', 'U'), false) AS user_found,
-       if(user_found, v.is_active, NULL) AS is_active, if(user_found, v.last_login, NULL) AS last_login,
+       if(user_found, v.is_active, NULL) AS is_active,
+       if(user_found, v.last_login, NULL) AS last_login,
        coalesce(user_found AND v.is_active AND v.last_login IS NOT NULL, false) AS was_eligible
 FROM originations o
 ASOF LEFT JOIN versions v ON v.user_id = o.user_id AND v.__tx_commit_ts <= o.originated_ts

@@ -60,7 +60,8 @@ FROM ended WHERE __m_op IN ('I', 'U') AND id IS NOT NULL
 UPDATE_COLUMN_DIFF = f"""
 WITH changes AS {first_copies("loan_log")}
 SELECT u.__tx_lsn, u.__m_ord, b.id AS old_id, u.id AS new_id,
-       CASE WHEN b.__m_op = 'B' THEN {differing("b", "u", PAYLOADS["loan_log"])} END AS changed_columns
+       CASE WHEN b.__m_op = 'B' THEN {differing("b", "u", PAYLOADS["loan_log"])} END
+           AS changed_columns
 FROM changes u
 LEFT JOIN changes b ON b.__m_op = 'B' AND b.__tx_lsn = u.__tx_lsn AND b.__m_ord = u.__m_ord
 WHERE u.__m_op = 'U'
@@ -110,7 +111,8 @@ WITH dated AS (
     FROM {first_copies(log)})
 SELECT __tx_lsn, __m_ord, __m_op, id, __m_send_ts,
        make_timestamp(cutoff_us) AT TIME ZONE 'UTC' AS cutoff_ts,
-       CAST(ceil((epoch_us(__m_send_ts) - cutoff_us - 25200000000) / 86400e6) AS INT) AS lookback_days
+       CAST(ceil((epoch_us(__m_send_ts) - cutoff_us - 25200000000) / 86400e6) AS INT)
+           AS lookback_days
 FROM dated WHERE lookback_days > 0
 """
 )

@@ -5,14 +5,17 @@ from changeflow.queries.replay_sql import COPIED_AT, ENVELOPE, LAST_MIDNIGHT, at
 
 def _changed_between(log: str, earlier: str, later: str) -> str:
     return f"""
-    SELECT count(*) FILTER (old.id IS NULL) AS inserted, count(*) FILTER (new.id IS NULL) AS deleted,
+    SELECT count(*) FILTER (old.id IS NULL) AS inserted,
+           count(*) FILTER (new.id IS NULL) AS deleted,
            count(*) FILTER (old.id = new.id AND old IS DISTINCT FROM new) AS updated,
            count(new.id) AS row_count
     FROM {state(log, earlier)} old FULL JOIN {state(log, later)} new ON old.id = new.id
     """
 
 
-MAIN_TABLE_WRITE = "SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS partition_date FROM loans"
+MAIN_TABLE_WRITE = """
+SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS partition_date FROM loans
+"""
 
 CDC_MERGE = f"SELECT * FROM {state('loan_log', at('2024-01-24'))}"
 

@@ -29,8 +29,8 @@ LAST_MIDNIGHT = at("2024-02-01")
 
 
 def first_copies(log: str) -> str:
-    return f"""(SELECT * FROM {log}
-        QUALIFY row_number() OVER (PARTITION BY __tx_lsn, __m_ord, __m_op ORDER BY {LOG_ORDER}) = 1)"""
+    return f"""(SELECT * FROM {log} QUALIFY row_number() OVER (
+        PARTITION BY __tx_lsn, __m_ord, __m_op ORDER BY {LOG_ORDER}) = 1)"""
 
 
 def after_last_truncate(log: str) -> str:
@@ -40,8 +40,8 @@ def after_last_truncate(log: str) -> str:
 
 def last_per_key(log: str, *keys: str) -> str:
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    return f"""(SELECT * FROM {log} WHERE __m_op != 'T' AND {has_key}
-        QUALIFY row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY ({LOG_ORDER}) DESC) = 1)"""
+    return f"""(SELECT * FROM {log} WHERE __m_op != 'T' AND {has_key} QUALIFY row_number() OVER (
+        PARTITION BY {", ".join(keys)} ORDER BY ({LOG_ORDER}) DESC) = 1)"""
 
 
 def replayed(log: str, condition: str = "true", keys: tuple[str, ...] = ("id",)) -> str:

@@ -34,7 +34,8 @@ SELECT *, list_filter([{_BAD_COLUMNS}], lambda name: name IS NOT NULL) AS bad_co
     FROM sheet_rows))"""
 
 SHEET_RANGE_SCAN = """
-SELECT sheet, exported_at, row_no, cells[1:10] AS cells FROM sheet_rows WHERE row_no BETWEEN 2 AND 1000
+SELECT sheet, exported_at, row_no, cells[1:10] AS cells
+FROM sheet_rows WHERE row_no BETWEEN 2 AND 1000
 """
 
 RAGGED_PAD = f"""
@@ -47,6 +48,12 @@ FROM ({SHEET_RANGE_SCAN})
 
 SHEET_COERCE = f"SELECT * EXCLUDE (cells) FROM {_TYPED} WHERE row_no >= 2"
 
+REFUSED_CELLS = " UNION ALL ".join(
+    f"""SELECT sheet, exported_at, row_no, '{name}' AS column_name, cells[{place}] AS cell
+    FROM {_TYPED} WHERE row_no BETWEEN 2 AND 1000 AND list_contains(bad_columns, '{name}')"""
+    for name, place in _CHECKED.items()
+)
+
 SHEET_LOAD = f"""
 WITH accepted AS (
     SELECT sheet, exported_at FROM {_TYPED} GROUP BY sheet, exported_at

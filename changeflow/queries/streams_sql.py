@@ -22,7 +22,8 @@ SELECT __tx_lsn, __m_ord, __m_op, __tx_commit_ts, __tx_id, id, updated_at FROM {
 
 STREAM_IDLE_GAPS = """
 SELECT source, lag(send_time) OVER (PARTITION BY source ORDER BY send_time) AS silent_from,
-       send_time AS silent_until, (epoch_us(silent_until) - epoch_us(silent_from)) / 1e6 AS gap_seconds
+       send_time AS silent_until,
+       (epoch_us(silent_until) - epoch_us(silent_from)) / 1e6 AS gap_seconds
 FROM wal_frames QUALIFY gap_seconds > 60
 """
 

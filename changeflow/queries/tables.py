@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changeflow.model import ENVELOPE
+from changeflow.operators.sheets import GRID_DDL
 from changeflow.operators.wal.frames import FRAME_DDL
 from changeflow.runtime import scratch_path
 from changeflow.sources.table import Table
@@ -40,7 +41,7 @@ SCHEMAS = {
     "app_users": USER,
     "loans": LOAN,
     "repayments": REPAYMENT,
-    "sheet_rows": "sheet string, exported_at timestamp, row_no int, cells array<string>",
+    "sheet_rows": GRID_DDL,
     "bi_collections": "id bigint, location string, name string, description string",
     "catalog_columns": (
         "table_catalog string, table_schema string, table_name string, table_type string, "

@@ -31,12 +31,15 @@ def _half_even(side: str, scale: int) -> str:
 
 
 COLUMN_FINGERPRINT = " UNION ALL ".join(
-    f"""SELECT '{copy}' AS table_name, column_name, value_count, cents / 100 / value_count AS average
+    f"""SELECT '{copy}' AS table_name, column_name, value_count,
+        cents / 100 / value_count AS average
     FROM ({_totals(table, copy)})"""
     for table, copy in _COPIES.items()
 )
 
-_ACTIVE = "SELECT * FROM merge_registry WHERE is_active AND db_name = 'lending' AND schema_name = 'public'"
+_ACTIVE = """
+SELECT * FROM merge_registry WHERE is_active AND db_name = 'lending' AND schema_name = 'public'
+"""
 _MATCHED_SCALE = " ".join(
     f"WHEN {_half_even('s', scale)} = {_half_even('l', scale)} THEN {scale}"
     for scale in (4, 3, 2, 1, 0)
@@ -72,7 +75,8 @@ FROM cutoffs JOIN ({_MAIN_ROWS}) USING (table_name) LEFT JOIN failures USING (ta
 
 REPLICA_ROW_DIFF = f"""
 SELECT coalesce(s.id, r.id) AS id,
-       CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra' ELSE 'different' END AS issue,
+       CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra' ELSE 'different' END
+           AS issue,
        if(s.id = r.id, {differing("s", "r", PAYLOADS["loan_log"])}, []) AS differing_columns
 FROM loans s FULL JOIN {state("loan_log", COPIED_AT)} r ON s.id = r.id
 WHERE issue != 'different' OR len(differing_columns) > 0
@@ -85,7 +89,8 @@ TABLE_SPEC_DEFAULTS = f"""
 SELECT table_catalog, table_schema, table_name,
        first(column_name ORDER BY ordinal_position, column_name)
            FILTER (NOT in_primary_key AND data_type = 'timestamp with time zone') AS partition_col,
-       list(column_name ORDER BY ordinal_position, column_name) FILTER (in_primary_key) AS cluster_cols,
+       list(column_name ORDER BY ordinal_position, column_name) FILTER (in_primary_key)
+           AS cluster_cols,
        coalesce(list(column_name ORDER BY ordinal_position, column_name)
            FILTER (NOT in_primary_key), [])[1:3] AS validate_cols,
        NOT bool_or(in_primary_key) AS is_keyless
@@ -100,7 +105,8 @@ WITH known AS (
 matched AS (
     SELECT * FROM merge_registry FULL JOIN known USING (db_name, schema_name, table_name)),
 named AS (
-    SELECT *, unnest(list_concat([partition_col], cluster_cols, validate_cols)) AS name FROM matched)
+    SELECT *, unnest(list_concat([partition_col], cluster_cols, validate_cols)) AS name
+    FROM matched)
 SELECT db_name, schema_name, table_name,
        CASE WHEN id IS NULL THEN 'unregistered' WHEN names IS NULL THEN 'missing_table'
             ELSE 'no_key' END AS issue,

@@ -30,7 +30,6 @@ def export_csv(
     """Write rows to a new numbered subfolder, each file with a header, and return its path.
 
     Spark's CSV writer would quote nulls too, so records are formatted here and written as text.
-    The first file holds just the header, so that an empty table still shows its columns.
     """
     exports = Folder(rows.sparkSession, folder)
     last = exports.find_last("export-*")
@@ -38,12 +37,12 @@ def export_csv(
 
     header_line = _record([F.lit(name) for name in header or rows.columns])
     record = _record([format_text(column(f.name), f.dataType, offset_hours) for f in rows.schema])
+    # The first task writes a file even if it has no rows; a null record gives that one its header.
+    no_record = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS record")
+    records = no_record.union(rows.select(record))
     starts_file = row_in_partition() % max_records == 0
-    lines = rows.select(F.concat_ws("\n", F.when(starts_file, header_line), record))
-    header_only = rows.sparkSession.range(1, numPartitions=1).select(header_line)
-    header_only.union(lines).write.option("maxRecordsPerFile", max_records).text(
-        path, compression="gzip", lineSep="\n"
-    )
+    lines = records.select(F.concat_ws("\n", F.when(starts_file, header_line), "record"))
+    lines.write.option("maxRecordsPerFile", max_records).text(path, "gzip", lineSep="\n")
     return path
 
 

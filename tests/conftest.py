@@ -9,6 +9,12 @@ from changeflow.runtime import session_builder
 from changeflow.sources.table import Table
 from changeflow.sources.warehouse import Warehouse
 
+# Runs this short gain nothing from the optimizing compiler, and Derby need not leave a log file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +24,9 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -30,21 +38,18 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def eager_slicing(spark):
-    """Treat keys with just a few rows as hot, so that small inputs take the skew paths."""
-    spark.conf.set(MIN_HOT_ROWS_SETTING, "4")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    yield
-    spark.conf.unset(MIN_HOT_ROWS_SETTING)
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
+@pytest.fixture(scope="session")
+def slicing_spark(spark):
+    """A session that treats keys with a few rows as hot, so small inputs take the skew paths."""
+    session = spark.newSession()
+    session.conf.set(MIN_HOT_ROWS_SETTING, "4")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
 
 
-@pytest.fixture(params=["plain", "sliced"])
-def either_path(request):
-    """Run a test once as it is and once with ``eager_slicing``."""
-    if request.param == "sliced":
-        request.getfixturevalue("eager_slicing")
+@pytest.fixture(params=["spark", "slicing_spark"], ids=["plain", "sliced"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +57,7 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data_dir(request, data_root):
     """The site's tables, ordinary and with extra nulls and repeats."""
     folder = os.path.join(data_root, request.param)
@@ -61,7 +66,7 @@ def data_dir(request, data_root):
     return folder
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def duck(data_dir):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

@@ -2,9 +2,13 @@
 
 import math
 import os
+import random
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,7 +29,22 @@ def hour(number: float) -> datetime:
 
 
 def rows_of(source) -> list[dict]:
-    return source.toArrow().to_pylist() if isinstance(source, DataFrame) else list(source)
+    table = source.toArrow() if isinstance(source, DataFrame) else source
+    return table.to_pylist() if isinstance(table, pa.Table) else list(table)
+
+
+def run_queries(request, spark, folder: str) -> dict[Callable, Future]:
+    """For a fixture: the rows of every ``query`` that the selected tests using it are given.
+
+    On inputs this small one query leaves most cores idle, so they run side by side.
+    """
+    queries = {
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    }
+    with ThreadPoolExecutor(6) as pool:
+        return {q: pool.submit(lambda query: query(spark, folder).toArrow(), q) for q in queries}
 
 
 def tuples_of(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -60,10 +79,10 @@ def assert_same_rows(actual, expected) -> None:
         raise AssertionError(problem[:4000])
 
 
-def assert_matches_sql(actual: DataFrame, duck, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, duck, sql: str) -> None:
     expected = pa.table(duck.sql(sql))
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected.to_pylist())
+    assert actual.schema.names == expected.column_names
+    assert_same_rows(actual, expected)
 
 
 def change(op: str, tx: int, ordinal: int = 1, *, at=None, sent=None, xid=None, **payload) -> dict:
@@ -83,9 +102,36 @@ def change(op: str, tx: int, ordinal: int = 1, *, at=None, sent=None, xid=None,
     }
 
 
+def unruly_changes(seed: int) -> list[dict]:
+    """Changes to ``id``, ``value`` and ``created_at`` in which key 0 is hot.
+
+    They include key changes, null keys, truncates inside transactions, equal commit times, lost
+    changes and late copies.
+    """
+    rng, changes = random.Random(seed), []
+
+    def row() -> dict:
+        key = rng.choice([0, 0, 0, 0, None, *rng.sample(range(40), 7)])
+        return {"id": key, "value": rng.choice("abc"), "created_at": hour(rng.randrange(72))}
+
+    for tx in range(200):
+        for ordinal in (1, 2, 3):
+            ops = "T" if (tx, ordinal) in ((40, 2), (90, 2)) else rng.choice(["I", "BU", "U", "D"])
+            for op in ops:
+                payload = dict.fromkeys(row()) if op == "T" else row()
+                for sent in rng.choice([[None], [None], [None], [None, None], [None, 300]]):
+                    changes.append(change(op, tx, ordinal, at=tx // 2, sent=sent, **payload))
+    return rng.sample(changes, len(changes))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, except that any job that reads one fails."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'stopped on purpose') IS NULL")
+
+
 def frame_of(spark, rows, ddl: str) -> DataFrame:
     """A DataFrame of tuples, or of dicts whose missing entries are null."""
-    names = report_table(spark, [], ddl).columns
+    names = StructType.fromDDL(ddl).names
     records = [tuple(map(row.get, names)) if isinstance(row, dict) else row for row in rows]
     return report_table(spark, records, ddl)
 
@@ -112,23 +158,25 @@ def replay_slowly(changes, keys=("id",)) -> dict[tuple, dict]:
     return live
 
 
-def deliver(folder: Path, rows: pa.Table) -> None:
+def deliver(folder: Path, rows: list[dict], ddl: str) -> None:
     """Add a Parquet file that a stream will take after all those already in the folder."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"{number:04d}.parquet"
-    pq.write_table(rows, path)
+    _write_parquet(path, rows, ddl)
     os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
 
 
-def split(rows: pa.Table, parts: int) -> list[pa.Table]:
-    size = math.ceil(len(rows) / parts)
-    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+def split(rows: list, parts: int) -> list[list]:
+    return [list(batch) for batch in batched(rows, math.ceil(len(rows) / parts))]
 
 
 def write_site(folder: Path, **tables: list[dict]) -> str:
     """Store rows as some of the site's tables, for the ready-made queries to read."""
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        _write_parquet(folder / f"{name}.parquet", rows, SCHEMAS[name])
     return str(folder)
+
+
+def _write_parquet(path: Path, rows: list[dict], ddl: str) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl))), path)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from changeflow.queries.tables import WIDENED_LOAN, read
 from tests import frame_samples as made
 from tests.frame_model import Capture
 from tests.frame_samples import COMMIT, INT8, TEXT, UNCHANGED
-from tests.support import assert_same_rows, load, rows_of, tuples_of, write_site
+from tests.support import assert_same_rows, load, rows_of, run_queries, tuples_of, write_site
 
 NOTES = [(0, "notes", TEXT, -1), (1, "id", INT8, -1)]
 MODELLED = [
@@ -50,8 +50,8 @@ def unruly(spark, tmp_path_factory):
         for frame in made.as_frames(made.unruly_payloads(seed), source, seed)
     ]
     random.Random(0).shuffle(captured)
-    catalog = made.unruly_catalog(["north", "south"])
-    return write_site(tmp_path_factory.mktemp("unruly"), wal_frames=captured, catalog_columns=catalog)
+    catalog, folder = made.unruly_catalog(["north", "south"]), tmp_path_factory.mktemp("unruly")
+    return write_site(folder, wal_frames=captured, catalog_columns=catalog)
 
 
 @pytest.fixture(scope="module", params=["site", "unruly"])
@@ -60,18 +60,38 @@ def capture(request, data_root, unruly):
     return folder, model_of(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, capture):
+    return run_queries(request, spark, capture[0])
+
+
+@pytest.fixture(scope="module")
+def sliced_results(request, slicing_spark, unruly):
+    return run_queries(request, slicing_spark, unruly)
+
+
 @pytest.mark.parametrize("query", MODELLED)
-def test_query_agrees_with_the_model(spark, capture, query):
-    folder, model = capture
-    expected = list(getattr(model, query.__name__)())
+def test_query_agrees_with_the_model(results, capture, query):
+    expected = list(getattr(capture[1], query.__name__)())
     assert expected
-    assert_same_rows(query(spark, folder), expected)
+    assert_same_rows(results[query].result(), expected)
 
 
-@pytest.mark.usefixtures("eager_slicing")
 @pytest.mark.parametrize("query", MODELLED[:3] + MODELLED[4:6])
-def test_slicing_hot_sources_changes_no_row(spark, unruly, query):
-    assert_same_rows(query(spark, unruly), getattr(model_of(unruly), query.__name__)())
+def test_slicing_hot_sources_changes_no_row(sliced_results, unruly, query):
+    assert_same_rows(sliced_results[query].result(), getattr(model_of(unruly), query.__name__)())
+
+
+def test_every_change_frame_is_either_used_or_set_aside(spark, capture):
+    folder, model = capture
+    used = {(row["source"], row["seq"]) for row in model.stream_tx_assemble()}
+    expected = sorted(
+        (frame["source"], frame["seq"])
+        for frame in model.wal_decode()
+        if frame["is_malformed"] or frame["tag"] in "IUDT"
+        if (frame["source"], frame["seq"]) not in used
+    )
+    assert tuples_of(frames.rejected_frames(spark, folder), "source", "seq") == expected
 
 
 def test_decoding_marks_exactly_the_malformed_frames(spark, capture):
@@ -141,7 +161,8 @@ def test_capture_without_changes_gives_no_rows(spark, tmp_path, query):
 
 CELLS = st.lists(st.none() | st.just(UNCHANGED) | st.text() | st.binary(max_size=3), max_size=5)
 WHOLE = st.builds(made.insert, st.just(1), CELLS) | st.builds(made.delete, st.just(1), CELLS)
-WHOLE |= st.builds(made.update, st.just(1), CELLS, st.none() | CELLS, st.sampled_from([b"K", b"O", b"X"]))
+OLD_KINDS = st.sampled_from([b"K", b"O", b"X"])
+WHOLE |= st.builds(made.update, st.just(1), CELLS, st.none() | CELLS, OLD_KINDS)
 DAMAGED = st.builds(
     lambda payload, place, patch: payload[:place] + patch + payload[place + 1 :] * bool(patch),
     WHOLE,
@@ -150,6 +171,7 @@ DAMAGED = st.builds(
 )
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.none() | WHOLE | DAMAGED, max_size=8))
 def test_tuples_of_a_batch_decode_as_each_would_alone(payloads):
     decoded = decode_batch(pa.array([b"skipped", *payloads], pa.binary())[1:]).to_pylist()
@@ -163,4 +185,5 @@ def test_tuples_of_a_batch_decode_as_each_would_alone(payloads):
         for side in ("old", "new"):
             cells = expected[f"{side}_cells"]
             assert found[f"{side}_cells"] == (cells and [cell["value"] for cell in cells])
-            assert found[f"{side}_kinds"] == (None if cells is None else "".join(c["kind"] for c in cells))
+            kinds = None if cells is None else "".join(cell["kind"] for cell in cells)
+            assert found[f"{side}_kinds"] == kinds

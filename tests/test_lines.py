@@ -49,7 +49,8 @@ def files(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query", [lines.schema_history, lines.timestamp_normalize, lines.json_normalize, lines.numeric_repr]
+    "query",
+    [lines.schema_history, lines.timestamp_normalize, lines.json_normalize, lines.numeric_repr],
 )
 def test_query_agrees_with_the_model(spark, files, query):
     folder, model = files
@@ -61,9 +62,15 @@ def test_every_kind_of_invalid_line_gets_a_reason(spark):
     assert tuples_of(parse_lines(texts).where("problem IS NULL").select("line")) == []
 
 
+def test_exactly_the_invalid_lines_are_set_aside(spark, files):
+    folder, model = files
+    expected = sorted((row["file_name"], row["line_no"]) for row in model.invalid)
+    assert tuples_of(lines.rejected_lines(spark, folder), "file_name", "line_no") == expected
+
+
 def test_normalizing_json_twice_changes_nothing(spark, files):
     once = lines.json_normalize(spark, files[0])
-    twice = canonical_json(F.to_json(F.parse_json("json_text")))
+    twice = canonical_json(F.parse_json("json_text"))
     assert once.where(~twice.eqNullSafe(F.col("json_text"))).count() == 0
 
 
@@ -85,7 +92,8 @@ def test_widened_main_table_equals_the_replayed_state(spark, files):
     folder, model = files
     dtypes = dtypes_of(tables.SAVED_QUESTION)
     live = replay(model.of(made.QUESTIONS), ["id"], LAST_MIDNIGHT).values()
-    assert_same_rows(lines.main_schema_evolve(spark, folder), [line.values(dtypes) for line in live])
+    expected = [line.values(dtypes) for line in live]
+    assert_same_rows(lines.main_schema_evolve(spark, folder), expected)
 
 
 def test_registered_keyed_tables_are_replicated(spark, files):
@@ -93,7 +101,7 @@ def test_registered_keyed_tables_are_replicated(spark, files):
     keys = Capture([], load(folder, "catalog_columns")).keys
     entries = (entry for entry in load(folder, "merge_registry") if entry["is_active"])
     active = ("{db_name}.{schema_name}.{table_name}".format(**entry) for entry in entries)
-    expected = model.change_files_to_replica({table: keys[table] for table in active}, LAST_MIDNIGHT)
+    expected = model.change_files_to_replica({name: keys[name] for name in active}, LAST_MIDNIGHT)
     assert_same_rows(lines.change_files_to_replica(spark, folder), expected)
 
 
@@ -130,6 +138,5 @@ def test_only_well_formed_file_names_are_routed(spark, tmp_path):
     spoiled = [good + ".tmp", good + "\n", good[1:], good.upper(), good.replace("public", "a.b")]
     rows = [{"file_name": name, "line_no": 1} for name in [good, *spoiled]]
     routes = lines.table_routing(spark, write_site(tmp_path, change_lines=rows))
-    assert tuples_of(routes.where("is_routable OR log_table IS NOT NULL"), "file_name", "log_table") == [
-        (good, "log__my-db.public__result-set")
-    ]
+    routed = routes.where("is_routable OR log_table IS NOT NULL")
+    assert tuples_of(routed, "file_name", "log_table") == [(good, "log__my-db.public__result-set")]
