@@ -2,10 +2,10 @@
 
 import struct
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from io import BytesIO
-from itertools import groupby
+from itertools import compress, groupby
 
 from tests.value_model import INTEGERS, rounded, typed
 
@@ -42,12 +42,12 @@ class Payload(BytesIO):
     def name(self) -> str:
         return b"".join(iter(lambda: self.number("c"), b"\0")).decode()
 
+    def text(self) -> str:
+        return self.number(f"{self.size('i')}s").decode()
+
     def cells(self) -> list[dict]:
         kinds = (self.marker("nut") for _ in range(self.size("h")))
-        return [
-            {"kind": kind, "value": self.number(f"{self.size('i')}s").decode() if kind == "t" else None}
-            for kind in kinds
-        ]
+        return [{"kind": kind, "value": self.text() if kind == "t" else None} for kind in kinds]
 
 
 def parse(tag: str, body: Payload) -> dict:
@@ -102,7 +102,8 @@ class Event:
             return {}
         cells = self.frame["old_cells" if self.op in "BD" else "new_cells"]
         if self.frame["old_kind"] == "O":
-            cells = [old if new["kind"] == "u" else new for new, old in zip(cells, self.frame["old_cells"])]
+            pairs = zip(cells, self.frame["old_cells"])
+            cells = [old if new["kind"] == "u" else new for new, old in pairs]
         return {
             column["name"]: cell
             for column, cell in zip(self.columns, cells)
@@ -196,8 +197,8 @@ class Capture:
                 "relation_seq": relation and relation["seq"],
                 "table_fqn": relation and f"{frame['source']}.{relation['relation_name']}",
                 "column_names": columns and [column["name"] for column in columns],
-                "key_columns": columns and [column["name"] for column in columns if column["is_key"]],
-                "type_names": columns and [self.type_names[column["type_oid"]] for column in columns],
+                "key_columns": columns and [c["name"] for c in columns if c["is_key"]],
+                "type_names": columns and [self.type_names[c["type_oid"]] for c in columns],
                 "width_ok": relation and self._fits(frame, relation),
             }
 
@@ -213,7 +214,9 @@ class Capture:
 
     def truncate_fanout(self):
         return [
-            event.pick("source", "seq") | event.transaction | {"table_fqn": event.table, "__m_op": "T"}
+            event.pick("source", "seq")
+            | event.transaction
+            | {"table_fqn": event.table, "__m_op": "T"}
             for event in self.events
             if event.op == "T"
         ]
@@ -243,7 +246,8 @@ class Capture:
                 if cell["kind"] != "t":
                     continue
                 type_name = self.type_names[column["type_oid"]]
-                target, value = VALUE_COLUMNS.get(type_name, "text_value"), typed(cell["value"], type_name)
+                target = VALUE_COLUMNS.get(type_name, "text_value")
+                value = typed(cell["value"], type_name)
                 if type_name == "numeric" and column["modifier"] != -1:
                     target, value = "decimal_value", rounded(cell["value"], 38, 9)
                 yield (
@@ -272,8 +276,9 @@ class Capture:
             if is_resent or event.op not in "IU":
                 continue
             new, old = event.frame["new_cells"], event.frame["old_cells"]
+            flags = [column["is_key"] for column in event.columns]
             key, old_key = (
-                (event.table, *(cell["value"] for c, cell in zip(event.columns, cells) if c["is_key"]))
+                (event.table, *(cell["value"] for cell in compress(cells, flags)))
                 for cells in (new, old or new)
             )
             before, known = newest.get(old_key, {}), {}
@@ -295,7 +300,8 @@ class Capture:
         once = {}
         for event in self.events:
             if self.keys[event.table]:
-                once.setdefault((event.table, *event.pick("__tx_lsn", "__m_ord").values(), event.op), event)
+                place = event.pick("__tx_lsn", "__m_ord").values()
+                once.setdefault((event.table, *place, event.op), event)
 
         def message_order(event: Event) -> tuple:
             return (event.table, *event.pick("__tx_commit_ts", "__tx_lsn", "__m_ord").values())
@@ -313,7 +319,7 @@ class Capture:
                 elif event.op in "BD":
                     removed[key_of(event)] = rows.pop(key_of(event), {})
                 elif None not in key_of(event):
-                    old = Event(event.frame, "B", table, event.columns) if event.frame["old_kind"] else event
+                    old = replace(event, op="B") if event.frame["old_kind"] else event
                     before = removed.get(key_of(old)) or rows.get(key_of(old), {})
                     rows[key_of(event)] = {
                         name: before.get(name) if cell["kind"] + event.op == "uU" else cell["value"]
@@ -332,7 +338,8 @@ class Capture:
         for frame in self.frames:
             ticks[frame["source"], frame["send_time"].replace(microsecond=0)].append(frame)
         for (source, start), frames in ticks.items():
-            newest = max(filter(None, (commits.get((source, f["seq"])) for f in frames)), default=None)
+            times = (commits.get((source, frame["seq"])) for frame in frames)
+            newest = max(filter(None, times), default=None)
             yield {
                 "source": source,
                 "tick_start": start,

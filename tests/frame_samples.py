@@ -33,6 +33,7 @@ TEXTS = {
     NUMERIC: ["12.50", "-0.0000000005", "NaN", "123456789.005", "1e40"],
 }
 COMMIT = b"C" + bytes(25)
+NEGATIVE_TRUNCATE = b"T\xff\xff\xff\xff\0"
 
 
 def begin(lsn: int, micros: int = 760_000_000_000_000, xid: int = 7) -> bytes:
@@ -41,12 +42,12 @@ def begin(lsn: int, micros: int = 760_000_000_000_000, xid: int = 7) -> bytes:
 
 def relation(oid: int, name: str, columns, schema: str = "public") -> bytes:
     """``columns`` are (is_key, name, type OID, modifier)."""
-    head = struct.pack(">i", oid) + f"{schema}\0{name}\0d".encode() + struct.pack(">h", len(columns))
+    head = struct.pack(">i", oid) + f"{schema}\0{name}\0d".encode()
     described = (
         bytes([flag]) + f"{column}\0".encode() + struct.pack(">ii", type_oid, modifier)
         for flag, column, type_oid, modifier in columns
     )
-    return b"R" + head + b"".join(described)
+    return b"R" + head + struct.pack(">h", len(columns)) + b"".join(described)
 
 
 def _tuple(cells) -> bytes:
@@ -83,7 +84,7 @@ def as_frames(payloads, source: str = "db", seed: int = 0) -> list[dict]:
         seq += rng.choice([1, 1, 1, 2**45])
         sent += timedelta(microseconds=rng.choice([0, 1, 400_000, 60_000_000, 60_000_001]))
         sizes = {"data_start": seq % 9973, "data_size": len(payload or b""), "wal_end": seq % 9967}
-        frames.append({"source": source, "seq": seq, "send_time": sent, "payload": payload, **sizes})
+        frames.append(dict(sizes, source=source, seq=seq, send_time=sent, payload=payload))
     return frames
 
 
@@ -123,7 +124,8 @@ def unruly_payloads(seed: int, transactions: int = 120) -> list[bytes | None]:
         return cells[:-1] if rng.random() < 0.03 else cells
 
     def message(is_early: bool) -> bytes:
-        oid, kind, luck = rng.choice([1, 1, 1, -2, 3, 3, 4, 9]), rng.choice([b"K", b"O"]), rng.random()
+        oid = rng.choice([1, 1, 1, -2, 3, 3, 4, 9])
+        kind, luck = rng.choice([b"K", b"O"]), rng.random()
         if luck < 0.06 and oid in tables:
             return announce(oid)
         if luck < 0.14 and is_early:
@@ -141,12 +143,13 @@ def unruly_payloads(seed: int, transactions: int = 120) -> list[bytes | None]:
         if luck < 0.05 and payload[:1] != b"B":
             return payload[:place] + b"\xff" + payload[place + 1 :]
         if luck < 0.07:
-            return rng.choice([None, b"", b"M\x00", b"\xc3", begin(1, 2**62), b"T\xff\xff\xff\xff\0"])
+            return rng.choice([None, b"", b"M\x00", b"\xc3", begin(1, 2**62), NEGATIVE_TRUNCATE])
         return payload + b"tail" if luck < 0.1 else payload
 
     payloads = [announce(1), announce(3)]
     for number in range(transactions):
-        opening = begin(1000 - number, 760_000_000_000_000 + number // 2 * 10**10, 2**32 - number - 1)
+        committed = 760_000_000_000_000 + number // 2 * 10**10
+        opening = begin(1000 - number, committed, 2**32 - number - 1)
         body = [message(number < transactions / 2) for _ in range(rng.choice([0, 1, 2, 5, 30]))]
         if rng.random() < 0.1:
             payloads += [opening, *body[: len(body) // 2]]
@@ -158,14 +161,15 @@ def unruly_catalog(sources) -> list[dict]:
     keys = [("loan", "id", 1), ("pair", "id", 5), ("pair", "slot", 2)]
     shared = {"table_schema": "public", "table_type": "BASE TABLE"}
     key_columns = [
-        {"table_catalog": source, "table_name": table, "column_name": name, "ordinal_position": place}
+        {"table_catalog": source, "table_name": table, "column_name": name}
+        | {"ordinal_position": place}
         | {"data_type": "bigint", "type_oid": INT8, "in_primary_key": True}
         for source in sources
         for table, name, place in keys
     ]
     typed_columns = [
-        {"table_catalog": "other", "table_name": "types", "column_name": name, "ordinal_position": oid}
-        | {"data_type": name, "type_oid": oid, "in_primary_key": False}
+        {"table_catalog": "other", "table_name": "types", "column_name": name}
+        | {"ordinal_position": oid, "data_type": name, "type_oid": oid, "in_primary_key": False}
         for oid, name in TYPE_NAMES.items()
     ]
     return [shared | column for column in key_columns + typed_columns]

@@ -20,7 +20,8 @@ def _refuse(constant: str):
 def canonical(value) -> str:
     match value:
         case dict():
-            return "{" + ",".join(f"{canonical(k)}:{canonical(value[k])}" for k in sorted(value)) + "}"
+            members = (f"{canonical(key)}:{canonical(value[key])}" for key in sorted(value))
+            return "{" + ",".join(members) + "}"
         case list():
             return "[" + ",".join(map(canonical, value)) + "]"
         case Decimal():
@@ -67,7 +68,7 @@ class Line:
         return sorted(name for name, value in self.values(dtypes).items() if value is not None)
 
     def cell(self, name: str) -> dict:
-        return {"file_name": self.row["file_name"], "line_no": self.row["line_no"], "column_name": name}
+        return {key: self.row[key] for key in ("file_name", "line_no")} | {"column_name": name}
 
 
 def first_dtypes(lines) -> dict[str, str]:

@@ -29,6 +29,7 @@ FIELDS = {
         *('{"😀": 1, "\\uffff": 2, "\\uffff 😀": 3, "\\ufb01": "\\t\\/"}', "[]", "7", '"7"', "false"),
     ],
 }
+IDS = [*map(str, range(40)), "null"]
 SCHEMAS = {
     QUESTIONS: {
         "created_at": "timestamp with time zone",
@@ -78,7 +79,8 @@ def invalid_lines() -> list[str | None]:
         ('"', "'"),
     ]
     spoiled = [good.replace(old, new) for old, new in edits]
-    return [None, "", " ", "7", f"[{good}]", good[:-1], good + "}", good * 2, f"{good},{good}", *spoiled]
+    not_one_object = [f"[{good}]", good[:-1], good + "}", good * 2, f"{good},{good}"]
+    return [None, "", " ", "7", *not_one_object, *spoiled]
 
 
 def unruly_rows(seed: int = 0) -> list[dict]:
@@ -88,15 +90,15 @@ def unruly_rows(seed: int = 0) -> list[dict]:
         for tx in range(160):
             dtypes = {"id": "bigint"} | dict(list(schema.items())[: None if tx > 60 else -1])
             op = "T" if tx == 20 else rng.choice("IIUUBD")
-            fields = {name: rng.choice([*FIELDS[dtypes[name]], "null"]) for name in list(dtypes)[1:]}
+            fields = {n: rng.choice([*FIELDS[dtypes[n]], "null"]) for n in list(dtypes)[1:]}
             fields = {name: text for name, text in fields.items() if rng.random() < 0.95}
-            fields = {} if op == "T" else fields | {"id": rng.choice([*map(str, range(40)), "null"])}
+            fields = {} if op == "T" else fields | {"id": rng.choice(IDS)}
             for delay in rng.choice([[0], [0], [0], [0, 0], [0, 30]]):
                 envelope = change(op, tx, at=672 + tx / 2, sent=672 + tx / 2 + delay)
                 name = file_name(table, tx // 10 + delay, rng.choice([".json"] * 9 + [".JSON"]))
                 files.setdefault(name, []).append(line(table, dtypes, envelope, **fields))
     return [
-        {"file_name": name, "line_no": number, "arrived_at": hour(700 + int(name[:20])), "line": text}
+        {"file_name": name, "line_no": n, "arrived_at": hour(700 + int(name[:20])), "line": text}
         for name, texts in files.items()
-        for number, text in enumerate(texts, 1)
+        for n, text in enumerate(texts, 1)
     ]

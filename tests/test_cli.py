@@ -8,7 +8,6 @@ from changeflow.cli import COMMANDS, main
 from changeflow.operators.sheets import GRID_DDL
 from changeflow.operators.wal.frames import FRAME_DDL
 from changeflow.plans.replication import ALL_TABLES, REPLICATION_STATUS
-from changeflow.sources.table import Table
 from changeflow.sources.warehouse import Warehouse
 from changeflow.streaming.live_table import LiveTable
 from tests import frame_samples as made
