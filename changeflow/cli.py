@@ -14,7 +14,7 @@ from changeflow import commands
 from changeflow.model import LoadRefused, UnknownTable
 from changeflow.operators.sheets import CellRange
 from changeflow.plans.validating import ValidationFailed
-from changeflow.runtime import session_builder
+from changeflow.runtime import scratch_scope, session_builder
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ COMMANDS = (
     commands.load_csv,
     commands.export_csv,
     commands.compact,
+    commands.consolidate,
     commands.unused,
     commands.review_registry,
 )
@@ -108,8 +109,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    spark = spark or session_builder(f"changeflow {command.__name__}").getOrCreate()
     try:
-        command(spark or session_builder(f"changeflow {command.__name__}").getOrCreate(), **options)
+        with scratch_scope(spark):
+            command(spark, **options)
     except (LoadRefused, UnknownTable, ValidationFailed) as error:
         logger.error("%s", error)
         return 1

@@ -268,6 +268,12 @@ def compact(spark: SparkSession, log: str, keys: Sequence[str], cutoff: datetime
     compact_log(Table(spark, log), keys, cutoff)
 
 
+def consolidate(spark: SparkSession, target: str) -> None:
+    """Rewrite a stored table that many small appends have left in many folders."""
+    table = Table(spark, target)
+    table.replace(table.read(), table.existing().layout)
+
+
 def unused(spark: SparkSession, target: str) -> None:
     """Print the folders of a stored table that its two newest versions do not need."""
     for path in Table(spark, target).unused_folders():

@@ -1,6 +1,6 @@
 """JSON values: reading them, spelling them canonically, and making them from source text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
 
@@ -26,6 +26,11 @@ _LAST_UNIT = chr(0xFFFF)
 _STRING, _INTEGER, _NUMBER, _BOOLEAN, _DOCUMENT = range(5)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let variants take what PostgreSQL's json type does: repeated keys, the last one counting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column, ddl: str) -> Column:
     """JSON text as a Spark type, or null unless it is exactly one value of that type.
 

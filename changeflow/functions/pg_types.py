@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     IntegralType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -77,6 +78,12 @@ def source_dtypes(schema: StructType) -> dict[str, str]:
     return {field.name: source_dtype(field.dataType) for field in schema}
 
 
+def stored_schema(schema: StructType) -> StructType:
+    """A source table's columns in the types that its change log stores them in."""
+    dtypes = source_dtypes(schema)
+    return StructType([StructField(name, stored_type(dtype)) for name, dtype in dtypes.items()])
+
+
 def sized_dtype(type_name: Column, modifier: Column) -> Column:
     """A type name, with precision and scale added for a numeric that declares them."""
     packed = modifier - 4

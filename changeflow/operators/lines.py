@@ -22,7 +22,12 @@ from pyspark.sql.types import (
 
 from changeflow.functions import pg_types, times
 from changeflow.functions.columns import cell_named, column, none_null
-from changeflow.functions.json_values import field_text, parse_document, parse_field
+from changeflow.functions.json_values import (
+    allow_repeated_keys,
+    field_text,
+    parse_document,
+    parse_field,
+)
 from changeflow.functions.naming import log_table_name, main_table_name, table_of_file
 from changeflow.functions.numeric_form import field_numeric_form
 from changeflow.model import COMMIT_TS, ENVELOPE, OP, OPS, SEND_TS, payload_columns
@@ -40,8 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A cell is its field's text, and null if the field is JSON null or not among ``field_names``.
     ``problem`` says why a line is invalid, and is null for valid lines.
     """
-    # PostgreSQL's json type allows repeated keys, of which the last counts.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(lines.sparkSession)
     fields = F.col("fields")
     header = F.struct(
         *(_envelope_value(fields[field.name], field) for field in ENVELOPE),

@@ -29,6 +29,10 @@ class TableSpec:
     validate_columns: Sequence[str] = ()
     last_cutoff: datetime = EPOCH
 
+    def has_key_in(self, log: DataFrame | None) -> bool:
+        """Whether the table has a primary key, all of whose columns are in its log, if any."""
+        return bool(self.keys) and (log is None or set(self.keys) <= set(log.columns))
+
     def layout_for(self, schema: StructType) -> Layout:
         """The registered layout, less the columns that the table does not have or cannot use."""
         has_days = self.partition_column in (f.name for f in schema if f.dataType in DAY_TYPES)

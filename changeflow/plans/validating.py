@@ -42,13 +42,13 @@ def validate_logs(
     """
 
     def compare(spec: TableSpec) -> DataFrame | None:
-        source = sources(spec.name.fqn) if spec.keys else None
+        log = logs(spec.name.fqn)
+        source = sources(spec.name.fqn) if spec.has_key_in(log) else None
         if source is None:
             return None
         columns = [name for name in spec.validate_columns if name in source.columns]
         if not columns:
             return None
-        log = logs(spec.name.fqn)
         replica = source.limit(0) if log is None else state_at(log, spec.keys, as_of)
         labels = dict(zip(("db_name", "schema_name", "table_name", "as_of"), (*spec.name, as_of)))
         return (

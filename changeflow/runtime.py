@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from changeflow.sources.files import Folder
+
 MAX_METADATA_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 8
 
@@ -22,10 +25,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the recommended settings. The master comes from ``spark-submit``."""
@@ -33,18 +42,19 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder named by ``spark.checkpoint.dir``.
+    """A new path in the shared folder named by ``spark.checkpoint.dir``."""
+    return f"{_scratch_scope.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/changeflow-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block scratch space of its own, which ends with it, as do DataFrames that read it."""
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as path:
+        outer = _scratch_scope.set(path)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -103,5 +113,20 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one Spark job per item side by side. All run to the end before a failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [run.result() for run in runs]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/changeflow-{context.applicationId}"

@@ -1,4 +1,4 @@
 """Reading and writing: versioned Parquet tables, change files, CSV and JDBC.
 
-Nothing here deletes or overwrites a file.
+No stored file is ever deleted or overwritten.
 """

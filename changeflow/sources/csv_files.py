@@ -32,7 +32,7 @@ def export_csv(
     Spark's CSV writer would quote nulls too, so records are formatted here and written as text.
     """
     exports = Folder(rows.sparkSession, folder)
-    last = exports.find_last("export-*")
+    last = max(exports.find("export-*"), default=None)
     path = f"{exports.path}/export-{int(last.removeprefix('export-')) + 1 if last else 1:06d}"
 
     header_line = _record([F.lit(name) for name in header or rows.columns])
@@ -49,7 +49,7 @@ def export_csv(
 def latest_export(spark: SparkSession, folder: str) -> str:
     """The path of the newest export that finished."""
     exports = Folder(spark, folder)
-    marker = exports.find_last("export-*/_SUCCESS")
+    marker = max(exports.find("export-*/_SUCCESS"), default=None)
     if marker is None:
         raise UnknownTable(f"no finished export in {folder}")
     return f"{exports.path}/{marker.removesuffix('/_SUCCESS')}"

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +19,13 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._new_path(self.path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, ascending."""
-        return [self._name_of(status) for status in self._glob(pattern)]
-
-    def find_last(self, pattern: str) -> str | None:
-        matches = self._glob(pattern)
-        return self._name_of(matches[len(matches) - 1]) if matches else None
+        matches = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []
+        return [match.getPath().toString().removeprefix(f"{self.path}/") for match in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -44,15 +46,19 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name and give its path. It is removed when the block ends."""
+        subfolder = self._child(f"temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(subfolder)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._fs.delete(subfolder, True)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []
-
-    def _name_of(self, status) -> str:
-        return status.getPath().toString().removeprefix(f"{self.path}/")
-
 
 def escape_glob(text: str) -> str:
     """Text as a glob pattern that matches only itself."""

@@ -8,6 +8,7 @@ writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
@@ -93,8 +94,16 @@ class Table:
         self.path = self._folder.path
 
     def current(self) -> Version | None:
-        name = self._folder.find_last("_versions/*.json")
-        return self._load(name) if name else None
+        """The newest version, found by bisection: a stream leaves too many of them to list."""
+
+        def is_last(number: int) -> bool:
+            return not self._folder.has(_version_file(number + 1))
+
+        bound = 0
+        while not is_last(bound):
+            bound = 2 * bound + 1
+        last = bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_last)
+        return self._load(last) if last else None
 
     def existing(self) -> Version:
         """The current version of a table that must exist."""
@@ -105,10 +114,10 @@ class Table:
 
     def previous(self, version: Version) -> Version:
         """The version before this one; before the first, one without columns or rows."""
-        return self._load(_version_file(version.number - 1)) if version.number > 1 else Version()
+        return self._load(version.number - 1) if version.number > 1 else Version()
 
     def versions(self) -> list[Version]:
-        return [self._load(name) for name in self._folder.find("_versions/*.json")]
+        return [self._load(number + 1) for number in range((self.current() or Version()).number)]
 
     def has(self, delivery: Delivery | None) -> bool:
         return (self.current() or Version()).has(delivery)
@@ -192,7 +201,8 @@ class Table:
 
         A write that is still under way is listed too, so ask while no job is writing.
         """
-        newest = self.versions()[-max(keep_versions, 1) :]
+        numbers = range(1, self.existing().number + 1)
+        newest = map(self._load, numbers[-max(keep_versions, 1) :])
         used = {f"data/{folder.split('/')[0]}" for version in newest for folder in version.folders}
         return [f"{self.path}/{name}" for name in self._folder.find("data/*") if name not in used]
 
@@ -252,8 +262,8 @@ class Table:
         self._folder.create_text(_version_file(record["number"]), text)
         return _parse_version(text)
 
-    def _load(self, name: str) -> Version:
-        return _parse_version(self._folder.read_text(name))
+    def _load(self, number: int) -> Version:
+        return _parse_version(self._folder.read_text(_version_file(number)))
 
 
 def _version_file(number: int) -> str:

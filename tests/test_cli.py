@@ -50,7 +50,7 @@ def site(spark, tmp_path) -> str:
 
 def copy_source(folder: Path, rows: list[tuple]) -> None:
     records = [{"id": key, "notes": notes} for key, notes in rows]
-    deliver(folder / "copies" / f"{LOAN}.parquet", records, ROW)
+    deliver(folder / "copies" / f"{LOAN}.parquet", records, "id int, notes string")
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -102,16 +102,17 @@ def test_source_table_is_copied_directly_or_through_csv(run, warehouse, table, c
     assert run(f"{seed} --table db.public.absent") == 1
     assert run(f"{seed} --table {LOAN}") == 0
     assert warehouse.main(LOAN).current().cutoff == hour(5)
+    assert warehouse.main(LOAN).read().dtypes == [("id", "bigint"), ("notes", "string")]
 
     assert run(f"export-csv --source @copies --table {LOAN} --output @exports") == 0
     load = f"load-csv --input {capsys.readouterr().out} --target @table"
     assert run(f"{load} --schema", ROW) == 0
     assert run(f"{load} --mode append --schema", ROW) == 0
     assert run(f"{load} --schema", "id string, notes string") == 1
-    assert tuples_of(table.read()) == sorted(ROWS * 2)
+    assert run("consolidate --target @table") == 0
+    assert tuples_of(table.read()) == sorted(ROWS * 2) and len(table.current().folders) == 1
 
-    for _ in range(2):
-        assert run(f"{load} --mode replace --schema", "id string, notes string") == 0
+    assert run(f"{load} --mode replace --schema", "id string, notes string") == 0
     assert run("unused --target @table") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
 

@@ -1,4 +1,7 @@
-"""The frame queries against a frame-by-frame model, on the site's capture and on an unruly one."""
+"""The frame queries against a frame-by-frame model, on the site's capture and on an unruly one.
+
+The frames built here are made up for the tests, and some are damaged on purpose.
+"""
 
 import random
 from datetime import UTC, datetime

@@ -40,14 +40,17 @@ def test_merge_reports_each_table_and_a_second_run_changes_nothing(spark, wareho
         spec("ahead", last_cutoff=hour(99)),
         spec("behind", last_cutoff=hour(24), cluster_columns=["id", "gone"]),
         spec("keyless", keys=()),
+        spec("rekeyed", keys=("never_logged",)),
         spec("silent"),
     ]
-    logs, main = lookup(behind=log_of(spark, CHANGES)), warehouse.main("db.public.behind")
+    log, main = log_of(spark, CHANGES), warehouse.main("db.public.behind")
+    logs = lookup(behind=log, rekeyed=log)
     shown = ("table_name", "status", "inserted", "deleted", "updated", "row_count")
     assert tuples_of(merge_tables(specs, logs, warehouse, hour(48)), *shown) == [
         ("ahead", "up_to_date", None, None, None, None),
         ("behind", "merged", 1, 1, 1, 3),
         ("keyless", "no_key", None, None, None, None),
+        ("rekeyed", "no_key", None, None, None, None),
         ("silent", "no_log", None, None, None, None),
     ]
     merged = main.current()
@@ -134,6 +137,7 @@ def test_landing_widens_logs_reports_retyping_and_takes_a_delivery_once(spark, w
         lines = frame_of(spark, rows, "file_name string, arrived_at timestamp, line string")
         return land_lines(lines, warehouse, Delivery("test", number))
 
+    # The second line is made up for the test and cut off on purpose.
     assert deliver(0, narrow, narrow[:-9]) == [Notice(name, 1, ["id", "__n"], [])]
     assert deliver(1, wide) == [Notice(name, 1, ["note"], ["__n"])]
     deliver(1, wide)

@@ -32,7 +32,8 @@ from tests.support import (
     tuples_of,
 )
 
-TEXTS = [None, "", " ", " a ", "null", "\\N", '"', '""', "a,b", "\\", '\\"', "\r", "a\r\nb\n", "é😀"]
+TEXTS = [None, "", " ", " a ", "null", "\\N", '"', '""', "a,b", "\\", '\\"', "é😀"]
+TEXTS += ["\r", "a\r\nb\n", "\0a\0"]
 ALL_TYPES = (
     "id bigint, `odd name` string, at timestamp, wall timestamp_ntz, day date, "
     "price decimal(10,2), ratio double, flag boolean"
@@ -80,6 +81,7 @@ def test_only_the_newest_finished_export_is_read(spark, tmp_path):
 
 @pytest.mark.parametrize("record", ['"2"', '"2","t","more"', '"2.5","t"', '"2","yes"', '"2",""'])
 def test_bad_csv_record_fails_the_read_whatever_is_selected(spark, tmp_path, record):
+    # The records are made up for the test, and the last is broken on purpose.
     (tmp_path / "part.csv").write_text(f'any,names\n"1","t"\n{record}\n')
     with pytest.raises((PySparkException, Py4JJavaError), match="unfit value|MALFORMED"):
         read_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, ok boolean")).count()
@@ -91,6 +93,7 @@ def test_values_of_all_types_survive_change_files(spark, table, tmp_path):
     log, folder = log_of(spark, changes, ALL_TYPES), tmp_path / "files"
     publish_lines(log_lines(log, TABLE, ["id"]), str(folder))
     publish_lines(log_lines(log, "db.public.other", ["id"]), str(folder))
+    # A line made up for the test and cut off on purpose.
     (folder / f"0-0-{TABLE}.json").write_text('{"cut": \n')
     assert_same_rows(read_changes(spark, str(folder), TABLE, table).drop("file_name"), log)
     assert tuples_of(table.read(), "file_name", "line") == [(f"0-0-{TABLE}.json", '{"cut": ')]

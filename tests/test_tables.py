@@ -1,7 +1,9 @@
 """Stored tables and logs: layout, versions, refused loads and stopped writes."""
 
+import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from changeflow.model import Delivery, LoadRefused, UnknownTable
 from changeflow.operators.merge import replace_keys
 from changeflow.plans.loading import append_rows, bootstrap, overwrite_rows
 from changeflow.plans.logs import append_log, compact_log, read_slice
+from changeflow.runtime import in_parallel, materialize, scratch_scope
 from changeflow.sources.files import Folder
 from changeflow.sources.table import Layout
 from tests.support import change, failing, frame_of, hour, log_of, tuples_of
@@ -66,6 +69,25 @@ def test_update_rewrites_only_the_folders_that_hold_a_key(spark, table):
     assert kept.endswith("=2024-01-01")
 
 
+def test_newest_of_any_number_of_versions_is_found(spark, table, tmp_path):
+    table.replace(dated(spark, (1, 1)))
+    (first,) = tmp_path.glob("table/_versions/*.json")
+    for number in range(2, 20):
+        record = json.loads(first.read_text()) | {"number": number}
+        first.with_stem(f"{number:010d}").write_text(json.dumps(record))
+        assert table.current().number == number
+
+
+def test_scratch_scope_removes_its_own_files_and_no_others(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        (passing,) = in_parallel(spark, lambda size: materialize(spark.range(size), "passing"), [3])
+        files = [Path(urlparse(uri).path) for uri in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert ids(kept) == [0, 1, 2]
+
+
 def test_second_writer_of_a_version_is_turned_away(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("_versions/1.json", "first")
