@@ -55,7 +55,7 @@ COMMANDS = (
     commands.compact,
     commands.consolidate,
     commands.unused,
-    commands.review_registry,
+    commands.check_registry,
 )
 
 # A command takes the options that its parameters name; those without a default are required.

@@ -280,7 +280,7 @@ def unused(spark: SparkSession, target: str) -> None:
         print(path)
 
 
-def review_registry(spark: SparkSession, warehouse: str, registry: str, catalog: str) -> None:
+def check_registry(spark: SparkSession, warehouse: str, registry: str, catalog: str) -> None:
     """Report what the registry misses (registry_issues) and settings to add (default_settings)."""
     site, columns = Warehouse(spark, warehouse), spark.read.parquet(catalog)
     site.report("default_settings").replace(default_specs(columns))

@@ -33,11 +33,6 @@ def none_null(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def cell_named(name: Column | str) -> Column:
-    """In a row given as aligned arrays ``names`` and ``cells``: the cell of that name, or null."""
-    return F.get("cells", F.array_position("names", name).cast("int") - 1)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once; Spark would compute it wherever it appears."""
     return F.get(F.transform(F.array(value), use), 0)

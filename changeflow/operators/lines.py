@@ -3,6 +3,9 @@
 A line is one JSON object with the nine envelope fields, ``__tb`` and the payload fields. ``__tb``
 names the table (``fqn``) and lists its ``columns``, so every line describes itself and no type is
 ever guessed from a value.
+
+Checking a line skips over its payload. Payload fields are read by a second parse, and only by the
+jobs and for the lines that need them.
 """
 
 import json
@@ -12,16 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     DoubleType,
     FloatType,
     IntegralType,
     LongType,
+    MapType,
+    StringType,
     StructField,
+    StructType,
     TimestampType,
+    VariantType,
 )
 
 from changeflow.functions import pg_types, times
-from changeflow.functions.columns import cell_named, column, none_null
+from changeflow.functions.columns import column, none_null
 from changeflow.functions.json_values import (
     allow_repeated_keys,
     field_text,
@@ -34,40 +42,35 @@ from changeflow.model import COMMIT_TS, ENVELOPE, OP, OPS, SEND_TS, payload_colu
 
 TABLE_FIELD = "__tb"
 _TABLE_DDL = "struct<fqn: {0}, columns: array<struct<name: {0}, dtype: {0}>>>"
+_ENVELOPE_DDL = ", ".join(
+    f"{field.name}: {'bigint' if field.dataType == LongType() else 'string'}" for field in ENVELOPE
+)
+_HEADER_DDL = f"struct<{_ENVELOPE_DDL}, {TABLE_FIELD}: {_TABLE_DDL.format('string')}>"
 # The start of a JSON value other than a string, after a line break.
 _NOT_A_STRING = r"\n([-\d\[{]|true|false)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line`` its envelope, its ``table_fqn`` and its row.
+    """Add to each ``line`` its envelope, ``table_fqn``, and the columns' ``names`` and ``dtypes``.
 
-    The row is ``names``, ``dtypes`` and ``cells``, with an entry per column of the line's schema.
-    A cell is its field's text, and null if the field is JSON null or not among ``field_names``.
     ``problem`` says why a line is invalid, and is null for valid lines.
     """
-    allow_repeated_keys(lines.sparkSession)
-    fields = F.col("fields")
-    header = F.struct(
-        *(_envelope_value(fields[field.name], field) for field in ENVELOPE),
-        fields[TABLE_FIELD].try_cast(_TABLE_DDL.format("string")).alias("table"),
-        F.map_keys(fields).alias("field_names"),
-    )
-    cells = F.transform("table.columns", lambda c: field_text(fields[c["name"]], c["dtype"]))
+    header = F.col("header")
+    for name in (SEND_TS, COMMIT_TS):
+        instant = pg_types.parse_text(F.col("header")[name], TimestampType())
+        header = header.withField(name, instant)
     return (
-        lines.withColumn("fields", parse_document(F.col("line"), "map<string, variant>"))
+        lines.withColumn("header", parse_document(F.col("line"), _HEADER_DDL))
         # Going through a generator keeps later filters from being rewritten to parse again.
-        .select("*", F.inline(F.array(header)))
-        .withColumns({"cells": cells, "problem": _line_problem()})
+        .select("*", F.inline_outer(F.array(header)))
         .selectExpr(
             *lines.columns,
             *ENVELOPE.names,
-            "table.fqn AS table_fqn",
-            "table.columns.name AS names",
-            "table.columns.dtype AS dtypes",
-            "cells",
-            "field_names",
-            "problem",
+            f"{TABLE_FIELD}.fqn AS table_fqn",
+            f"{TABLE_FIELD}.columns.name AS names",
+            f"{TABLE_FIELD}.columns.dtype AS dtypes",
         )
+        .withColumn("problem", _line_problem())
     )
 
 
@@ -80,11 +83,6 @@ def valid_lines(lines: DataFrame, table_fqn: str | None = None) -> DataFrame:
     return valid_lines(candidates).where(F.col("table_fqn") == table_fqn)
 
 
-def slim_lines(parsed: DataFrame) -> DataFrame:
-    """Parsed lines to be stored for several passes: only the invalid ones keep their text."""
-    return parsed.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")).drop("field_names")
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The invalid lines with their file and ``problem``, gathered into few partitions."""
     rejected = parsed.where("problem IS NOT NULL").select("file_name", "line", "problem")
@@ -98,11 +96,24 @@ def typed_changes(
 
     A value is null if its line's schema lacks the column or if it does not fit the type.
     """
-    payload = (
-        parse_field(cell_named(name), pg_types.stored_type(dtype)).alias(name)
-        for name, dtype in dtypes.items()
-    )
-    return parsed.select(*keep, *ENVELOPE.names, *payload)
+
+    def value(name: str, stored: DataType) -> Column:
+        field = F.col("fields")[name]
+        place = F.array_position("names", name).cast("int")
+        if stored == StringType():
+            return F.when(place > 0, field_text(field, F.element_at("dtypes", place)))
+        return F.when(place > 0, parse_field(field.try_cast("string"), stored))
+
+    wanted = StructType([StructField(name, VariantType()) for name in dtypes])
+    payload = (value(name, pg_types.stored_type(dtypes[name])).alias(name) for name in dtypes)
+    return _with_fields(parsed, wanted).select(*keep, *ENVELOPE.names, *payload)
+
+
+def with_filled_columns(parsed: DataFrame) -> DataFrame:
+    """Add to valid lines ``filled_columns``: those whose field is there and is not JSON null."""
+    with_fields = _with_fields(parsed, MapType(StringType(), StringType()))
+    filled = F.expr("filter(names, name -> fields[name] IS NOT NULL)")
+    return with_fields.withColumn("filled_columns", filled).drop("fields")
 
 
 def assemble_lines(changes: DataFrame) -> DataFrame:
@@ -177,11 +188,8 @@ def normalized_timestamps(parsed: DataFrame) -> DataFrame:
 
 def normalized_documents(parsed: DataFrame) -> DataFrame:
     """Every json or jsonb field that is present, as canonical ``json_text``."""
-    return (
-        _schema_fields(parsed, *pg_types.JSON_DTYPES)
-        .where("array_contains(field_names, column_name)")
-        .withColumnRenamed("text", "json_text")
-    )
+    documents = _schema_fields(parsed, *pg_types.JSON_DTYPES).where("is_present")
+    return documents.withColumnRenamed("text", "json_text")
 
 
 def numeric_fields(parsed: DataFrame) -> DataFrame:
@@ -190,14 +198,6 @@ def numeric_fields(parsed: DataFrame) -> DataFrame:
     return fields.withColumn("numeric_value", field_numeric_form(F.col("text"), F.col("dtype")))
 
 
-def _envelope_value(value: Column, field: StructField) -> Column:
-    if field.dataType == LongType():
-        typed = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-    else:
-        typed = parse_field(value.try_cast("string"), field.dataType)
-    return typed.alias(field.name)
-
-
 def _envelope_member(field: StructField) -> list[Column]:
     value = F.col(field.name).cast("string")
     if field.dataType == LongType():
@@ -208,28 +208,56 @@ def _envelope_member(field: StructField) -> list[Column]:
 
 
 def _line_problem() -> Column:
-    # A cast to text accepts any JSON value, so names that may not have been strings are read again.
-    names = F.expr("concat_ws('\\n', '', table.fqn, table.columns.name, table.columns.dtype)")
-    all_strings = F.expr(
-        f"""forall(array(try_cast(fields.{TABLE_FIELD} AS {_TABLE_DDL.format("variant")})), t ->
-            forall(array(t.fqn) || t.columns.name || t.columns.dtype, name ->
-                schema_of_variant(name) = 'STRING'))"""
-    )
+    """Only lines that fail a quick check are parsed again to learn more."""
+    is_object = parse_document(F.col("line"), "map<string, string>").isNotNull()
+    bad_header = F.when(is_object, "missing or unfit envelope or schema field")
     bad_columns = F.expr(
-        "exists(table.columns, c -> c.name IS NULL OR c.dtype IS NULL) "
-        "OR size(array_distinct(table.columns.name)) < size(table.columns)"
+        "size(array_except(names, array(NULL))) < size(names) "
+        "OR exists(dtypes, dtype -> dtype IS NULL)"
     )
+    # Spark reads any JSON value into a string field.
+    any_doubtful = F.expr(r"concat_ws('\n', '', table_fqn, names, dtypes)").rlike(_NOT_A_STRING)
+    all_strings = F.expr(
+        f"""forall(
+            array(from_json(line, '{TABLE_FIELD} {_TABLE_DDL.format("variant")}').{TABLE_FIELD}),
+            t -> forall(
+                array(t.fqn) || t.columns.name || t.columns.dtype,
+                name -> schema_of_variant(name) = 'STRING'))"""
+    )
+    has_envelope = none_null(ENVELOPE.names) & F.col(OP).isin(*OPS)
     return (
-        F.when(F.col("fields").isNull(), "not one complete JSON object")
-        .when(~none_null(ENVELOPE.names) | ~F.col(OP).isin(*OPS), "missing or unfit envelope field")
-        .when(F.expr("table.fqn IS NULL OR table.columns IS NULL"), "no table or schema")
+        F.when(~has_envelope, bad_header.otherwise("not one complete JSON object"))
+        .when(F.expr("table_fqn IS NULL OR names IS NULL"), "no table or schema")
         .when(bad_columns, "unnamed, untyped or repeated column")
-        .when(names.rlike(_NOT_A_STRING) & ~all_strings, "a name or type is not a string")
+        .when(any_doubtful & ~all_strings, "a name or type is not a string")
     )
 
 
+def _with_fields(parsed: DataFrame, schema: StructType | MapType) -> DataFrame:
+    allow_repeated_keys(parsed.sparkSession)
+    # No column can have this name, so none is mistaken for the place to put a corrupt record.
+    options = {"columnNameOfCorruptRecord": TABLE_FIELD}
+    return parsed.withColumn("fields", F.from_json("line", schema, options))
+
+
 def _schema_fields(parsed: DataFrame, *dtypes: str) -> DataFrame:
-    """One row per line and schema column, of the given types if any, with the cell's ``text``."""
-    fields = parsed.selectExpr("*", "posexplode_outer(dtypes) AS (n, dtype)")
-    is_wanted = F.col("dtype").isin(*dtypes) if dtypes else F.col("dtype").isNotNull()
-    return fields.where(is_wanted).selectExpr("*", "names[n] AS column_name", "cells[n] AS text")
+    """One row per line and schema column, of the given types if any.
+
+    It has the ``column_name``, its ``dtype``, its ``field_text`` as ``text``, and ``is_present``.
+    """
+
+    def describe(entry: Column) -> Column:
+        name, dtype = entry["names"], entry["dtypes"]
+        return F.struct(
+            name.alias("column_name"),
+            dtype.alias("dtype"),
+            field_text(F.col("fields")[name], dtype).alias("text"),
+            F.map_contains_key("fields", name).alias("is_present"),
+        )
+
+    columns = F.arrays_zip("names", "dtypes")
+    if dtypes:
+        parsed = parsed.where(F.arrays_overlap("dtypes", F.lit(list(dtypes))))
+        columns = F.filter(columns, lambda entry: entry["dtypes"].isin(*dtypes))
+    with_fields = _with_fields(parsed, MapType(StringType(), VariantType()))
+    return with_fields.select("*", F.inline(F.transform(columns, describe)))

@@ -92,7 +92,7 @@ def test_whole_replications_and_reports(spark, run, site, warehouse, tmp_path):
     assert tuples_of(text, "cell_values") == [(["1", "changed"],), (["3", "third"],)]
 
     assert run("monitor --frames @frames --warehouse @warehouse --progress @monitoring") == 0
-    assert run(f"review-registry {site}") == 0
+    assert run(f"check-registry {site}") == 0
     assert not any(warehouse.report(name).read().isEmpty() for name in ("lag", "registry_issues"))
 
 

@@ -72,9 +72,9 @@ def test_payoff_scores_rank_newer_loans_better_than_chance(spark, data_root):
     assert scores.keys() == {loan["id"] for loan in newer}
     assert all(0 <= score <= 1 for score in scores.values())
 
-    judged = [loan for loan in newer if loan["created_at"] < utc("2024-01-25")]
-    paid = [scores[loan["id"]] for loan in judged if loan["is_paid_off"]]
-    unpaid = sorted(scores[loan["id"]] for loan in judged if not loan["is_paid_off"])
+    matured = [loan for loan in newer if loan["created_at"] < utc("2024-01-25")]
+    paid = [scores[loan["id"]] for loan in matured if loan["is_paid_off"]]
+    unpaid = sorted(scores[loan["id"]] for loan in matured if not loan["is_paid_off"])
     area_under_curve = sum(bisect_left(unpaid, score) for score in paid) / len(paid) / len(unpaid)
     assert area_under_curve >= 0.63
 

@@ -40,10 +40,15 @@ def test_days_before_a_truncate_and_after_the_instant_are_pruned(spark, warehous
     assert "<= 2024-01-03" in pruning and ">= 2024-01-02" in pruning
 
 
-@pytest.mark.parametrize("query", [lines.schema_history, lines.numeric_repr, lines.json_normalize])
-def test_each_line_is_parsed_once_and_without_python(plan_of, query):
+@pytest.mark.parametrize(
+    ("query", "payload_parses"),
+    [(lines.schema_history, 0), (lines.numeric_repr, 1), (lines.json_normalize, 1)],
+)
+def test_header_and_payload_are_parsed_at_most_once(plan_of, query, payload_parses):
     plan = plan_of(query)
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    assert plan.count("from_json(StructField(documents,ArrayType(StructType") == 1
+    assert plan.count("from_json(MapType") == payload_parses
+    assert "Python" not in plan
 
 
 def test_payloads_are_shuffled_once_evenly_and_decoded_once(plan_of):
