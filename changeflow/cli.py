@@ -63,6 +63,7 @@ OPTIONS = {
     "archive": {"help": "folder to move landed files to"},
     "as_of": {"type": instant, "help": "the instant that the source tables reflect"},
     "catalog": {"help": "Parquet dump of the source databases' columns"},
+    "cell_range": {"flag": "--range", "type": CellRange.parse, "help": "cells, like A2:J1000"},
     "cluster_by": {"nargs": "+", "help": "columns to sort each file by"},
     "copied_at": {"type": instant, "help": "the instant that the copy reflects"},
     "cutoff": {"type": instant, "help": "apply the changes committed up to this instant"},
@@ -72,8 +73,8 @@ OPTIONS = {
     "every": {"type": seconds, "help": "keep running, a batch this many seconds apart"},
     "file_format": {"choices": ["parquet", "json"], "help": "format of the input"},
     "frames": {"help": "folder of Parquet files with replication frames"},
+    "horizon": {"type": instant, "help": "the earliest instant whose state is still needed"},
     "input_path": {"flag": "--input", "help": "folder to read"},
-    "cell_range": {"flag": "--range", "type": CellRange.parse, "help": "cells, like A2:J1000"},
     "keys": {"flag": "--key", "nargs": "+", "help": "primary key columns"},
     "log": {"help": "a warehouse log, or any folder of Parquet files with typed changes"},
     "lookback": {"type": days, "help": "days before the last cutoff to read again"},

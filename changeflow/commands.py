@@ -17,7 +17,7 @@ from changeflow.operators.sheets import GRID_DDL, CellRange
 from changeflow.operators.wal.frames import FRAME_DDL
 from changeflow.plans import loading, replication, sheet_loading
 from changeflow.plans.daily import VALIDATIONS, run_daily
-from changeflow.plans.logs import compact_log
+from changeflow.plans.logs import compact_log, unmerged_changes
 from changeflow.plans.merging import NO_LOOKBACK, merge_tables
 from changeflow.plans.registry import TableSpec, active_specs, load_specs
 from changeflow.plans.validating import require_match, validate_logs
@@ -25,7 +25,7 @@ from changeflow.runtime import in_parallel
 from changeflow.sources import csv_files
 from changeflow.sources.change_files import read_lines, watch_lines
 from changeflow.sources.jdbc import jdbc_tables
-from changeflow.sources.table import Layout, Table
+from changeflow.sources.table import Layout, Table, Version
 from changeflow.sources.warehouse import TableLookup, Warehouse, parquet_copies
 from changeflow.streaming import monitors
 from changeflow.streaming.capture import start_capture
@@ -123,8 +123,9 @@ def merge(
     lookback: timedelta = NO_LOOKBACK,
 ) -> None:
     """Bring every active table of a database from its own last cutoff up to a new one."""
-    site, specs = Warehouse(spark, warehouse), _specs(spark, registry, catalog, database)
-    _show(merge_tables(specs, site.find_log, site.of_database(database), cutoff, lookback))
+    site = Warehouse(spark, warehouse).of_database(database)
+    specs = _specs(spark, registry, catalog, database)
+    _show(merge_tables(specs, unmerged_changes(site, cutoff, lookback), site, cutoff, lookback))
 
 
 def validate(
@@ -180,11 +181,12 @@ def bootstrap(
     copied_at: datetime,
     keys: Sequence[str] = (),
     day_column: str | None = None,
+    cluster_by: Sequence[str] = (),
     source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Seed or replace a main table from a full copy of its source, keeping the old version."""
     sources = _sources(spark, source, source_options, {table: keys})
-    layout = Layout(day_column, keys) if day_column else None
+    layout = Layout(day_column, cluster_by) if day_column or cluster_by else None
     loading.bootstrap(sources, Warehouse(spark, warehouse), table, copied_at, layout)
 
 
@@ -263,9 +265,15 @@ def export_csv(
     print(csv_files.export_csv(rows, output, max_records))
 
 
-def compact(spark: SparkSession, log: str, keys: Sequence[str], cutoff: datetime) -> None:
-    """Shrink a warehouse log without altering any state from the cutoff on."""
-    compact_log(Table(spark, log), keys, cutoff)
+def compact(
+    spark: SparkSession, warehouse: str, table: str, keys: Sequence[str], horizon: datetime
+) -> None:
+    """Shrink a table's log without altering any state from the horizon on."""
+    site = Warehouse(spark, warehouse)
+    reached = (site.main(table).current() or Version()).cutoff
+    if reached and reached < horizon:
+        raise LoadRefused(f"{table} is merged only up to {reached}, and would miss later deletes")
+    compact_log(site.log(table), keys, horizon)
 
 
 def consolidate(spark: SparkSession, target: str) -> None:

@@ -13,6 +13,7 @@ from changeflow.operators.replay import first_per_key
 from changeflow.runtime import materialize
 
 MONEY = "decimal(20,2)"
+AMOUNTS = ("total_amount", "paid_amount", "outstanding_amount")
 # A loan takes repayments once it is this old.
 REPAYMENT_DELAY = timedelta(hours=1)
 
@@ -33,13 +34,14 @@ def due_loans(loans: DataFrame, now: datetime) -> DataFrame:
 
 
 def open_balances(loans: DataFrame, repayments: DataFrame) -> DataFrame:
-    """Per loan not marked paid off: its borrower and what was owed, is paid and remains."""
+    """Per loan not marked paid off: its borrower and creation time, and the ``AMOUNTS``."""
     return (
         loans.where("NOT is_paid_off")
         .join(_paid_per_loan(repayments), "id", "left")
         .selectExpr(
             "id AS loan_id",
             "user_id",
+            "created_at",
             f"CAST(zeroifnull(amount) + zeroifnull(interest) AS {MONEY}) AS total_amount",
             f"CAST(zeroifnull(paid) AS {MONEY}) AS paid_amount",
         )
@@ -49,13 +51,12 @@ def open_balances(loans: DataFrame, repayments: DataFrame) -> DataFrame:
 
 def debt_per_borrower(balances: DataFrame, users: DataFrame) -> DataFrame:
     """Open balances added up per borrower, with the name of those who are still users."""
-    amounts = ("total_amount", "paid_amount", "outstanding_amount")
     return (
         balances.where("user_id IS NOT NULL")
         .groupBy("user_id")
-        .agg(F.count("*").alias("open_loans"), *(money_total(name).alias(name) for name in amounts))
+        .agg(F.count("*").alias("open_loans"), *(money_total(name).alias(name) for name in AMOUNTS))
         .join(users.selectExpr("id AS user_id", "username"), "user_id", "left")
-        .select("user_id", "username", "open_loans", *amounts)
+        .select("user_id", "username", "open_loans", *AMOUNTS)
     )
 
 

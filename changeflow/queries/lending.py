@@ -39,7 +39,8 @@ def keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is still owed on every open loan that is at least an hour old."""
     loans = lending.due_loans(read(spark, data_dir, "loans"), COPIED_AT)
-    return lending.open_balances(loans, read(spark, data_dir, "repayments")).drop("user_id")
+    balances = lending.open_balances(loans, read(spark, data_dir, "repayments"))
+    return balances.select("loan_id", *lending.AMOUNTS)
 
 
 def loan_settle(spark: SparkSession, data_dir: str) -> DataFrame:

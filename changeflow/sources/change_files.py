@@ -1,7 +1,7 @@
 """Folders of JSON-lines change files, named ``<commit time>-<writing time>-<table>.json``.
 
 Spark's own writers cannot name a file or bound it in bytes, so tasks write these files themselves,
-through ``pyarrow.fs``. That works on shared mounts, HDFS, S3, GCS and Azure.
+through ``pyarrow.fs``. The folder must be on a shared mount or a store that Arrow can reach.
 """
 
 import re

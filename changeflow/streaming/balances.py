@@ -14,6 +14,9 @@ from changeflow.sources.table import Layout, Table
 from changeflow.streaming.live_table import LiveTable
 from changeflow.streaming.runner import start_batches
 
+# Changes gather in recent rows, so a batch rewrites only a few days of creation.
+_LIVE = Layout("created_at", ["id"])
+_BALANCES = Layout("created_at", ["loan_id"])
 _NEEDED = {
     "loan": ("id", "created_at", "user_id", "amount", "interest", "is_paid_off"),
     "repayment": ("id", "created_at", "loan_id", "amount"),
@@ -35,10 +38,7 @@ def start_balances(
     """
     spark = loan_changes.sparkSession
     streams = {"loan": loan_changes, "repayment": repayment_changes}
-    live = {
-        name: LiveTable(Table(spark, f"{progress}/{name}"), ["id"], Layout("created_at", ["id"]))
-        for name in streams
-    }
+    live = {name: LiveTable(Table(spark, f"{progress}/{name}"), ["id"], _LIVE) for name in streams}
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         if balances.has(delivery):
@@ -47,7 +47,7 @@ def start_balances(
         in_parallel(spark, lambda name: live[name].apply(changes[name], delivery), live)
         loans, repayments = live["loan"].read(), live["repayment"].read()
         if balances.current() is None or any(table.was_reset() for table in live.values()):
-            balances.replace(open_balances(loans, repayments), Layout(None, ["loan_id"]), delivery)
+            balances.replace(open_balances(loans, repayments), _BALANCES, delivery)
             return
         concerned = _concerned_loans(changes["loan"], changes["repayment"], live["repayment"])
         fresh = open_balances(

@@ -64,13 +64,16 @@ def test_frames_become_a_validated_replica(run, site, warehouse, table, tmp_path
     assert run(f"capture --frames @frames {CATALOG} --output @files --progress @capturing") == 0
     assert run("ingest --input @files --warehouse @warehouse --progress @ingesting") == 0
     assert run(f"merge {site} --database db --cutoff 2024-01-20") == 0
+    compact = f"compact --warehouse @warehouse --table {LOAN} --key id --horizon 2024-02-02"
+    assert run(compact) == 1
+    assert run(f"merge {site} --database db --cutoff 2024-02-01 --lookback 1") == 0
     assert run(f"daily {site} --databases db --source @copies --run-time 2024-02-02T07:00") == 0
     assert tuples_of(warehouse.main(LOAN).read()) == ROWS
 
     log = warehouse.log(LOAN).path
     assert run(f"follow --log {log} --key id --target @table --progress @following") == 0
     assert tuples_of(LiveTable(table, ["id"]).read()) == ROWS
-    assert run(f"compact --log {log} --key id --cutoff 2024-02-02") == 0
+    assert run(compact) == 0
     assert tuples_of(warehouse.log(LOAN).read(), "id", "notes") == ROWS
 
     copy_source(tmp_path, [(4, "a row that was never captured")])

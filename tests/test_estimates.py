@@ -9,7 +9,7 @@ import pytest
 
 from changeflow.model import CHANGE_ID, MICROSECOND
 from changeflow.operators.payoff import score_payoff
-from changeflow.operators.workload import changed_keys, forecast_volume
+from changeflow.operators.workload import changed_keys, forecast_volume, lag_percentiles, mix_logs
 from changeflow.queries import lending, logs
 from changeflow.queries.tables import LOAN, LOGS, utc
 from tests.support import change, frame_of, hour, load, log_of, rows_of, tuples_of
@@ -38,6 +38,23 @@ def test_lag_percentiles_are_lags_near_their_rank(spark, data_dir, rows_per_day)
             assert lowest - slack <= percent / 100 * len(lags) <= highest + slack
 
 
+def test_lags_may_be_negative_and_copies_count(spark):
+    changes = [change("I", 1, sent=0), *[change("T", 2, sent=3)] * 3, change("D", 24, sent=26)]
+    days = lag_percentiles(mix_logs({"log": log_of(spark, changes)}), percents=[1, 50])
+    micros = 3_600_000_000
+    assert tuples_of(days, "row_count", "p1_lag_us", "p50_lag_us", "max_lag_us") == [
+        (1, 2 * micros, 2 * micros, 2 * micros),
+        (4, -micros, micros, micros),
+    ]
+
+
+def test_week_of_keys_spans_calendar_days_and_skips_rows_without_a_key(spark):
+    days_and_ids = [(0, 1), (0, 1), (0, 2), (3, None), (6, 3), (7, 3)]
+    changes = [change("U", 24 * day, id=key) for day, key in days_and_ids] + [change("T", 1)]
+    days = changed_keys(mix_logs({"log": log_of(spark, changes)}, ["id"]), "id")
+    assert [row[2:] for row in tuples_of(days)] == [(3, 2, 2), (1, 1, 3), (1, 1, 1)]
+
+
 def test_key_counts_of_small_logs_are_exact(spark, data_dir, rows_per_day):
     def ids(name, day, days: int) -> list[int]:
         span = (rows_per_day.get((name, day - timedelta(age)), []) for age in range(days))
@@ -79,6 +96,19 @@ def test_payoff_scores_rank_newer_loans_better_than_chance(spark, data_root):
     assert area_under_curve >= 0.63
 
 
+def test_payoff_model_learns_a_rule_and_scores_unseen_products(spark):
+    def loan(key: int, duration: int, product: int = 1) -> dict:
+        terms = {"product_id": product, "interest_rate": 5, "amount": Decimal(key % 3 - 1)}
+        return terms | {"id": key, "duration": duration, "is_paid_off": duration < 100}
+
+    history = frame_of(spark, [loan(number, number) for number in range(200)], LOAN)
+    mislabelled = loan(3, 20) | {"is_paid_off": False}
+    newer = frame_of(spark, [loan(0, 20), mislabelled, loan(6, 180), loan(9, 20, -(2**63))], LOAN)
+    scores = dict(tuples_of(score_payoff(history, newer)))
+    assert scores[0] == scores[3]
+    assert scores[6] < 0.5 < min(scores[0], scores[9])
+
+
 @pytest.mark.parametrize(("outcomes", "score"), [([], 0.5), ([True], 1), ([False, False], 0)])
 def test_history_without_both_outcomes_gives_a_constant_score(spark, outcomes, score):
     terms = {"id": 1, "product_id": 1, "interest_rate": 5, "amount": Decimal(9), "duration": 30}
