@@ -30,7 +30,9 @@ def follow_links(links: DataFrame, extend: Callable[[Column, Column], Column]) -
         if remaining > min_hot_rows(links.sparkSession):
             joined = join_spread(walking, targets, ["next"], "left", spread_by=["node"])
         else:
-            joined = walking.join(targets, "next", "left")
+            # So few rows are left that their targets can be picked out without shuffling the rest.
+            wanted = F.broadcast(walking.select("next"))
+            joined = walking.join(targets.join(wanted, "next", "left_semi"), "next", "left")
         advanced = joined.withColumns(
             {"next": F.col("onward"), "value": extend(F.col("value"), F.col("ahead"))}
         )

@@ -119,21 +119,6 @@ def newest_exports(exports: DataFrame) -> DataFrame:
     return exports.groupBy("sheet").agg(F.max("exported_at").alias("exported_at"))
 
 
-def rows_of_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
-    return join_spread(rows, exports, EXPORT, "left_semi", spread_by=["row_no"])
-
-
-def exact_total(cell: Column, number: Column) -> Column:
-    """The sum of number cells as written, as a double. ``number`` is the cell's own double.
-
-    Ordinary amounts are added as decimals; only very large or very fine ones are added as doubles.
-    """
-    written = F.trim(cell).try_cast("decimal(28,15)")
-    is_ordinary = written.cast("double").eqNullSafe(number)
-    ordinary = F.sum(F.when(is_ordinary, written).otherwise(0)).cast("double")
-    return ordinary + F.sum(F.when(is_ordinary, 0.0).otherwise(number))
-
-
 def _bad_columns(schema: StructType) -> Column:
     return names_where(
         {

@@ -11,8 +11,8 @@ from changeflow.operators.sheets import (
     coerce,
     cut_range,
     newest_exports,
-    rows_of_exports,
 )
+from changeflow.operators.skew import join_spread
 from changeflow.plans.loading import check_fit
 from changeflow.runtime import materialize
 from changeflow.sources.table import Layout, Table, Version
@@ -39,7 +39,8 @@ def load_sheets(
     refused = refusals.read().select(*EXPORT).distinct()
     accepted = grid.select(*EXPORT).distinct().join(refused, list(EXPORT), "left_anti")
     newest = materialize(newest_exports(accepted), "exports")
-    rows = coerce(rows_of_exports(in_range, newest), schema).drop("bad_columns")
+    chosen = join_spread(in_range, newest, EXPORT, "left_semi", spread_by=["row_no"])
+    rows = coerce(chosen, schema).drop("bad_columns")
     if target.current() is None:
         return target.replace(rows, layout)
     sheets = newest.select("sheet")

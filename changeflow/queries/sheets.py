@@ -1,79 +1,45 @@
 """Queries over exports of expense spreadsheets."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import sheets
+from changeflow.operators.expenses import ENTRIES, EXPENSE, monthly_spending
 from changeflow.plans.sheet_loading import load_sheets
 from changeflow.queries.tables import new_table, read
 
-# The entries of an expense sheet, and what its columns A to J hold.
-ENTRIES = sheets.CellRange.parse("A2:J1000")
-EXPENSE = (
-    "year bigint, month bigint, day bigint, date date, item string, category string, price double, "
-    "payment_method string, notes string, billed_on bigint"
-)
-
 
 def sheet_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry range of every export, its rows still ragged."""
-    return sheets.cut_range(read(spark, data_dir, "sheet_rows"), ENTRIES)
+    return sheets.cut_range(_grid(spark, data_dir), ENTRIES)
 
 
 def ragged_pad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry range of every export, padded to a rectangle of text columns."""
-    return sheets.pad_range(read(spark, data_dir, "sheet_rows"), ENTRIES)
+    return sheets.pad_range(_grid(spark, data_dir), ENTRIES)
 
 
 def sheet_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row below the header typed by position, naming the cells that would fail a load."""
-    rows = sheets.cut_range(read(spark, data_dir, "sheet_rows"), sheets.CellRange.parse("A2:J"))
-    return sheets.coerce(rows, StructType.fromDDL(EXPENSE))
+    rows = sheets.cut_range(_grid(spark, data_dir), sheets.CellRange.parse("A2:J"))
+    return sheets.coerce(rows, EXPENSE)
 
 
 def refused_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells for which a load would refuse their export, for the sheet's owner to correct."""
-    entries = sheets.cut_range(read(spark, data_dir, "sheet_rows"), ENTRIES)
-    return sheets.bad_cells(entries, StructType.fromDDL(EXPENSE))
+    return sheets.bad_cells(sheets.cut_range(_grid(spark, data_dir), ENTRIES), EXPENSE)
 
 
 def sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date-partitioned expense table after loading each sheet's newest acceptable export."""
     expenses, refusals = new_table(spark, "expenses"), new_table(spark, "bad-cells")
-    grid, schema = read(spark, data_dir, "sheet_rows"), StructType.fromDDL(EXPENSE)
-    load_sheets(grid, ENTRIES, schema, expenses, refusals, day_column="date")
-    return expenses.read().select("sheet", "row_no", "exported_at", *schema.names)
+    load_sheets(_grid(spark, data_dir), ENTRIES, EXPENSE, expenses, refusals, day_column="date")
+    return expenses.read().select("sheet", "row_no", "exported_at", *EXPENSE.names)
 
 
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spending in each sheet's newest export, by month, category and payment method.
-
-    A row counts if its date and price can be read, whatever is wrong elsewhere in the export.
-    """
-    grid, schema = read(spark, data_dir, "sheet_rows"), StructType.fromDDL(EXPENSE)
-
-    def value(name: str) -> Column:
-        return sheets.cell_value(schema.names.index(name), schema[name].dataType)
-
-    def label(name: str) -> Column:
-        return F.nullif(F.lower(F.trim(value(name))), F.lit("")).alias(name)
-
-    entries = sheets.rows_of_exports(sheets.cut_range(grid, ENTRIES), sheets.newest_exports(grid))
-    return (
-        entries.select(
-            "sheet",
-            F.trunc(value("date"), "month").alias("month"),
-            label("category"),
-            label("payment_method"),
-            value("price").alias("price"),
-            sheets.cell_text(schema.names.index("price")).alias("written"),
-        )
-        .where("month IS NOT NULL AND price IS NOT NULL")
-        .groupBy("month", "category", "payment_method")
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_distinct("sheet").alias("sheets"),
-            sheets.exact_total(F.col("written"), F.col("price")).alias("total_price"),
-        )
-    )
+    """The spending in each sheet's newest export, by month, category and payment method."""
+    return monthly_spending(_grid(spark, data_dir))
+
+
+def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "sheet_rows")

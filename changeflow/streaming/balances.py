@@ -67,7 +67,7 @@ def _concerned_loans(
     loan_changes: DataFrame, repayment_changes: DataFrame, repayments: LiveTable
 ) -> DataFrame:
     """Loans that changed, or that a changed repayment belongs to now or belonged to before."""
-    changed_ids = repayment_changes.select("id").distinct()
+    changed_ids = materialize(repayment_changes.select("id").distinct(), "changed-repayments")
     earlier = repayments.read_previous().join(changed_ids, "id", "left_semi")
     loan_ids = [
         loan_changes.selectExpr("id AS loan_id"),
