@@ -39,14 +39,15 @@ def monthly_spending(grid: DataFrame) -> DataFrame:
         _value("price").alias("price"),
         F.trim(_text("price")).try_cast("decimal(28,15)").alias("written"),
     )
+    # Filtering the entries first would make Spark read each date and price a second time.
     per_export = (
-        entries.where("month IS NOT NULL AND price IS NOT NULL")
-        .groupBy(*sheets.EXPORT, *_GROUP)
+        entries.groupBy(*sheets.EXPORT, *_GROUP)
         .agg(
-            F.count("*").alias("entries"),
+            F.expr("count(month, price) AS entries"),
             F.expr("sum(if(double(written) = price, written, 0)) AS exact"),
             F.expr("sum(if(double(written) = price, 0, price)) AS inexact"),
         )
+        .where("entries > 0")
     )
     return (
         per_export.join(sheets.newest_exports(grid), list(sheets.EXPORT), "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.model import CHANGE_ID, COMMIT_TS, ENVELOPE, OP, ORDINAL, POSITION, TX_LSN
 from changeflow.operators.replay import after_own_truncates, first_per_key, last_per_key, sets_row
+from changeflow.operators.wal.context import places_of
 from changeflow.operators.wal.frames import FRAME_KEY
 from changeflow.operators.wal.unchanged import inherit_values
 
@@ -13,7 +14,7 @@ _MESSAGE_ORDER = (COMMIT_TS, TX_LSN, ORDINAL)
 
 def with_key_places(relations: DataFrame, primary_keys: DataFrame) -> DataFrame:
     """Add ``key_places``: where in each relation its table's primary key columns stand."""
-    places = F.expr("transform(key_columns, name -> int(array_position(names, name)) - 1)")
+    places = places_of(F.col("key_columns"))
     return relations.join(primary_keys, "table_fqn", "left").withColumn("key_places", places)
 
 

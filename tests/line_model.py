@@ -164,6 +164,8 @@ class Files:
     @staticmethod
     def _number(line: Line, name: str, dtype: str):
         match value := line.value(name, dtype):
+            case bool():
+                return int(value)
             case float() | Decimal():
                 return rounded(line.value(name, "text"), 38, 9)
             case datetime():
