@@ -6,13 +6,15 @@ differently, it must do so consistently to count. Only DataFrame operations are
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.runtime import materialize
 
-# An index above this size is joined by a shuffle instead.
+# Of a larger index only the keys are broadcast, and if those are too many as well, nothing is.
 MAX_BROADCAST_BYTES = 64 << 20
 # A window needs this many tokens that are not slots, or any table of figures would match it.
 MIN_FIXED_TOKENS = 3
@@ -35,6 +37,7 @@ UNITS = """
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++){0,8}|\p{N}++|[%\p{Sc}]"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
+_LOWER_CASE = r"^\p{Ll}"
 
 
 def benchmark_matches(
@@ -51,11 +54,14 @@ def benchmark_matches(
     as one document or item. Documents are searched whole, however long.
     """
     index = materialize(_item_windows(benchmark, window), "item-windows")
-    size = F.sum(F.octet_length(F.to_json("slots")) + 64)
-    sizes = dict(index.groupBy("width").agg(size).collect())
-    if sum(sizes.values()) <= MAX_BROADCAST_BYTES:
+    size = F.sum(F.octet_length(F.to_json("slots")) + 64).alias("bytes")
+    widths = index.groupBy("width").agg(size, F.count("*").alias("keys")).collect()
+    windows = _document_windows(docs, [row.width for row in widths] or [window])
+    if sum(row.bytes for row in widths) <= MAX_BROADCAST_BYTES:
         index = F.broadcast(index)
-    hits = _document_windows(docs, sorted(sizes) or [window]).join(index, "key")
+    elif sum(8 * row["keys"] for row in widths) <= MAX_BROADCAST_BYTES:
+        windows = windows.join(F.broadcast(index.select("key")), "key", "left_semi")
+    hits = windows.join(index, "key")
 
     item = ["doc_id", "item_id", "reading", "item_tokens"]
     covered = (
@@ -95,18 +101,23 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and, token for token, its ``template``."""
+    """Replace ``text`` by its ``tokens`` and, token for token, its ``template``.
 
-    def canonical(token: Column, lowered: Column) -> Column:
+    A name is a capitalised word with a lower-case one nearby, so headings in title case have none.
+    """
+
+    def canonical(lowered: Column, at: Column) -> Column:
+        token = F.get("tokens", at)
+        nearby = (F.get("tokens", at + step).rlike(_LOWER_CASE) for step in (1, -1, 2, -2))
         return (
             F.when(lowered.isin(UNITS), _UNIT)
-            .when(lowered.isin(NUMBER_WORDS) | (token < ":"), _NUMBER)
-            .when((token != lowered) & token.rlike(_CAPITALISED), _NAME)
+            .when(lowered.isin(NUMBER_WORDS) | lowered.between("0", "9~"), _NUMBER)
+            .when((token != lowered) & token.rlike(_CAPITALISED) & reduce(or_, nearby), _NAME)
             .otherwise(lowered)
         )
 
     tokens = F.regexp_extract_all(F.col("text").cast("string"), F.lit(_TOKEN), 0)
-    template = F.zip_with("tokens", F.transform("tokens", lambda token: F.lower(token)), canonical)
+    template = F.transform(F.transform("tokens", lambda token: F.lower(token)), canonical)
     return rows.withColumn("tokens", tokens).withColumn("template", template).drop("text")
 
 
@@ -150,13 +161,22 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The ``key`` of each window that starts ``at`` a token, for the widths that items have."""
+    """The ``key`` of each window that starts ``at`` a token, for the widths that items have.
+
+    A window carries only its own ``wording``, so that its size does not depend on its document's.
+    """
+
+    def stretch(name: str, width: int) -> list[Column]:
+        return [F.get(name, F.col("at") + offset) for offset in range(width)]
 
     def key(width: int) -> Column:
-        return F.xxhash64(*(F.get("template", F.col("at") + offset) for offset in range(width)))
+        return F.xxhash64(*stretch("template", width))
 
-    starts = _with_template(docs.select("doc_id", "text"))
-    starts = starts.withColumn("at", _window_starts(F.lit(min(widths))))
+    starts = (
+        _with_template(docs.select("doc_id", "text"))
+        .withColumn("at", _window_starts(F.lit(min(widths))))
+        .withColumn("wording", F.concat_ws(" ", *stretch("tokens", max(widths))))
+    )
     if len(widths) == 1:
         return starts.withColumn("key", key(*widths))
     keys = (F.when(F.col("at") + width <= F.size("template"), key(width)) for width in widths)
@@ -175,7 +195,7 @@ def _consistent_windows(hits: DataFrame, item: Sequence[str]) -> DataFrame:
         lambda slot: F.struct(
             slot.kind.alias("kind"),
             slot.value.alias("value"),
-            F.lower(F.get("tokens", F.col("at") + slot.offset)).alias("stand_in"),
+            F.lower(F.split_part("wording", F.lit(" "), slot.offset + 1)).alias("stand_in"),
         ),
     )
     verbatim = F.forall("bindings", lambda binding: binding.value == binding.stand_in)
