@@ -73,25 +73,7 @@ def fit_toxicity_model(
         sizes = dict(known.groupBy("toxic").count().collect())
         sample = _draw_sample(docs, known, sample_rows, sample_bytes)
     prior_odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)
-
-    texts, toxic = Strings.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
-    words = Words.of(texts)
-    coded = words.spellings.lower().to_arrow().dictionary_encode()
-    sequences = Sequences(Strings.of(coded.dictionary), coded.indices.to_numpy(), words.bounds)
-    if "spans" in labels.columns:
-        marked = _words_in_spans(texts, words, sample["spans"].to_pylist())
-    else:
-        marked = label_tokens(sequences, toxic)
-    tagger = Tagger.fit(sequences, marked)
-
-    scores = tagger.word_scores(sequences.vocabulary)[sequences.tokens]
-    marginals, in_toxic = tagger.marginals(scores, words.bounds), toxic.repeat(np.diff(words.bounds))
-    toxic_rate = (marginals[in_toxic].sum() + 1) / (in_toxic.sum() + 1)
-    added = min(_UNSEEN_FALSE_MARKS, 0.01 * toxic_rate * (np.sum(~in_toxic) + 1))
-    clean_rate = (marginals[~in_toxic].sum() + added) / (np.sum(~in_toxic) + 1)
-    if not marked.any():
-        clean_rate = toxic_rate
-    return ToxicityModel(tagger, min(clean_rate, toxic_rate), toxic_rate, prior_odds)
+    return _fit_sample(sample, "spans" in labels.columns, prior_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -144,6 +126,27 @@ def _draw_sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: in
     )
 
 
+def _fit_sample(sample: pa.Table, has_spans: bool, prior_odds: float) -> ToxicityModel:
+    texts, toxic = Strings.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
+    words = Words.of(texts)
+    coded = words.spellings.lower().to_arrow().dictionary_encode()
+    sequences = Sequences(Strings.of(coded.dictionary), coded.indices.to_numpy(), words.bounds)
+    if has_spans:
+        marked = _words_in_spans(texts, words, sample["spans"].to_pylist())
+    else:
+        marked = label_tokens(sequences, toxic)
+    tagger = Tagger.fit(sequences, marked)
+
+    scores = tagger.word_scores(sequences.vocabulary)[sequences.tokens]
+    marginals, in_toxic = tagger.marginals(scores, words.bounds), toxic.repeat(np.diff(words.bounds))
+    toxic_rate = (marginals[in_toxic].sum() + 1) / (in_toxic.sum() + 1)
+    added = min(_UNSEEN_FALSE_MARKS, 0.01 * toxic_rate * (np.sum(~in_toxic) + 1))
+    clean_rate = (marginals[~in_toxic].sum() + added) / (np.sum(~in_toxic) + 1)
+    if not marked.any():
+        clean_rate = toxic_rate
+    return ToxicityModel(tagger, min(clean_rate, toxic_rate), toxic_rate, prior_odds)
+
+
 def _characters(texts: Strings, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Places among the bytes of all texts as offsets in characters within the owning texts."""
     continuations = np.flatnonzero(texts.data & 0xC0 == 0x80)
