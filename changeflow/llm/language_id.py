@@ -58,7 +58,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` by expectation maximisation, one Spark job per iteration.
 
-    A hash of the text draws about ``sample_documents`` rows per language; priors count all rows. Only
+    A hash draws about ``sample_documents`` distinct texts per language; priors count all rows. Only
     the expected count of each piece in each language is collected. Rows whose language is null are
     ignored. ``vocabulary`` is a ``.tiktoken`` rank file.
     """
@@ -70,7 +70,7 @@ def fit_language_model(
         language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
         draw = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language))
         sample = labelled.where(draw < sample_documents).select(language.alias("language"), "text")
-        words = sample.mapInArrow(_count_words, "language int, word binary, uses bigint")
+        words = sample.distinct().mapInArrow(_count_words, "language int, word binary, uses bigint")
         words = words.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
         with scratch_scope(labelled.sparkSession):
             words = materialize(words, "words")
