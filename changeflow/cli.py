@@ -14,7 +14,7 @@ from changeflow import commands
 from changeflow.model import LoadRefused, UnknownTable
 from changeflow.operators.sheets import CellRange
 from changeflow.plans.validating import ValidationFailed
-from changeflow.runtime import scratch_scope, session_builder
+from changeflow.runtime import prepared, scratch_scope, session_builder
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +47,10 @@ COMMANDS = (
     commands.validate,
     commands.daily,
     commands.bootstrap,
+    commands.replicate,
     commands.replicate_files,
     commands.replicate_frames,
+    commands.migrate,
     commands.load_sheets,
     commands.load_csv,
     commands.export_csv,
@@ -61,10 +63,11 @@ COMMANDS = (
 # A command takes the options that its parameters name; those without a default are required.
 OPTIONS = {
     "archive": {"help": "folder to move landed files to"},
-    "as_of": {"type": instant, "help": "the instant that the source tables reflect"},
+    "as_of": {"type": instant, "help": "the instant that copies reflect; a database gives its own"},
     "catalog": {"help": "Parquet dump of the source databases' columns"},
     "cell_range": {"flag": "--range", "type": CellRange.parse, "help": "cells, like A2:J1000"},
     "cluster_by": {"nargs": "+", "help": "columns to sort each file by"},
+    "column_types": {"type": json_file, "help": 'JSON file like {"tags": "ARRAY<STRING>"}'},
     "copied_at": {"type": instant, "help": "the instant that the copy reflects"},
     "cutoff": {"type": instant, "help": "apply the changes committed up to this instant"},
     "database": {"help": "source database, as named in the registry"},
@@ -72,6 +75,8 @@ OPTIONS = {
     "day_column": {"help": "date or timestamp column to partition by"},
     "every": {"type": seconds, "help": "keep running, a batch this many seconds apart"},
     "file_format": {"choices": ["parquet", "json"], "help": "format of the input"},
+    "file_silence": {"type": seconds, "help": "seconds without a change file that earn a warning"},
+    "frame_silence": {"type": seconds, "help": "seconds without a frame that earn a warning"},
     "frames": {"help": "folder of Parquet files with replication frames"},
     "horizon": {"type": instant, "help": "the earliest instant whose state is still needed"},
     "input_path": {"flag": "--input", "help": "folder to read"},
@@ -82,11 +87,13 @@ OPTIONS = {
     "max_files": {"type": int, "help": "how many input files to take per batch"},
     "max_records": {"type": int, "help": "records per file"},
     "mode": {"choices": ["overwrite", "append", "replace"], "help": "replace allows a new schema"},
+    "now": {"type": instant, "help": "warn up to this instant, instead of the present"},
     "output": {"help": "folder to write"},
     "progress": {"help": "folder in which a stream records how far it got"},
     "registry": {"help": "Parquet table of the tables set up for merging"},
     "run_time": {"type": instant, "help": "the instant that the source tables reflect"},
     "schema": {"help": "columns and types, like 'id bigint, name string'"},
+    "settling_time": {"type": seconds, "help": "seconds to wait for a live source's changes"},
     "sheets": {"nargs": "+", "help": "sheets to load, by default all"},
     "source": {"help": "JDBC URL, where {database} is filled in, or folder of Parquet copies"},
     "source_options": {"type": json_file, "help": "JSON file with JDBC credentials and options"},
@@ -110,7 +117,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = spark or session_builder(f"changeflow {command.__name__}").getOrCreate()
+    spark = prepared(spark or session_builder(f"changeflow {command.__name__}").getOrCreate())
     try:
         with scratch_scope(spark):
             command(spark, **options)

@@ -1,17 +1,20 @@
 """The jobs as functions of plain paths and settings, for ``cli`` and for any scheduler to call.
 
-Streaming jobs drain what is available and end, unless ``every`` keeps them running.
+Streaming jobs drain what is available and end, unless ``every`` keeps them running. Their batches
+are bounded, so that a backlog is worked off in steps.
 """
 
 import logging
+import time
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.model import ENVELOPE, Delivery, LoadRefused
+from changeflow.functions.pg_types import warehouse_schema
+from changeflow.model import ENVELOPE, LoadRefused
 from changeflow.operators.catalog import audit_registry, default_specs, type_names
 from changeflow.operators.sheets import GRID_DDL, CellRange
 from changeflow.operators.wal.frames import FRAME_DDL
@@ -19,8 +22,9 @@ from changeflow.plans import loading, replication, sheet_loading
 from changeflow.plans.daily import VALIDATIONS, run_daily
 from changeflow.plans.logs import compact_log, unmerged_changes
 from changeflow.plans.merging import NO_LOOKBACK, merge_tables
+from changeflow.plans.migrating import RETYPINGS, migrate_tables
 from changeflow.plans.registry import TableSpec, active_specs, load_specs
-from changeflow.plans.validating import require_match, validate_logs
+from changeflow.plans.validating import SETTLING_TIME, require_match, validate_logs
 from changeflow.runtime import in_parallel
 from changeflow.sources import csv_files
 from changeflow.sources.change_files import read_lines, watch_lines
@@ -30,12 +34,13 @@ from changeflow.sources.warehouse import TableLookup, Warehouse, parquet_copies
 from changeflow.streaming import monitors
 from changeflow.streaming.capture import start_capture
 from changeflow.streaming.files import start_ingest, start_rolling_sink
-from changeflow.streaming.live_table import LiveTable, start_merge
+from changeflow.streaming.live_table import LiveTable, start_following, start_merge
 from changeflow.streaming.runner import parquet_stream
 
 logger = logging.getLogger(__name__)
 
 SHOWN_ROWS = 200
+BATCH_BYTES = 4 << 30
 
 
 def capture(
@@ -45,10 +50,11 @@ def capture(
     output: str,
     progress: str,
     max_files: int | None = None,
+    max_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> None:
     """Turn replication frames into change files; unusable frames go to <output>/_rejected."""
-    stream = parquet_stream(spark, frames, FRAME_DDL, max_files)
+    stream = parquet_stream(spark, frames, FRAME_DDL, max_files, max_bytes)
     types, rejects = type_names(spark.read.parquet(catalog)), Table(spark, f"{output}/_rejected")
     start_capture(stream, types, output, rejects, progress, interval=every).awaitTermination()
 
@@ -59,19 +65,24 @@ def ingest(
     warehouse: str,
     progress: str,
     archive: str | None = None,
-    max_bytes: int | None = None,
+    max_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> None:
     """Land arriving change files in typed logs, creating tables and columns as they appear."""
-    lines = watch_lines(spark, input_path, archive, max_bytes)
-    start_ingest(lines, Warehouse(spark, warehouse), progress, every).awaitTermination()
+    site = Warehouse(spark, warehouse)
+    start_ingest(input_path, site, progress, archive, max_bytes, every).awaitTermination()
 
 
 def roll(
-    spark: SparkSession, input_path: str, output: str, progress: str, every: timedelta | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    progress: str,
+    max_bytes: int = BATCH_BYTES,
+    every: timedelta | None = None,
 ) -> None:
     """Rewrite a mixed feed of change lines as files per table, bounded in size and age."""
-    lines = watch_lines(spark, input_path)
+    lines = watch_lines(spark, input_path, max_bytes)
     start_rolling_sink(lines, output, progress, interval=every).awaitTermination()
 
 
@@ -83,34 +94,55 @@ def follow(
     progress: str,
     schema: str | None = None,
     day_column: str | None = None,
+    max_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> None:
     """Keep a table current as changes land. A plain folder of changes needs the table's schema."""
+    live = LiveTable(Table(spark, target), keys, Layout(day_column, keys))
     if schema:
         declared = StructType(ENVELOPE.fields + StructType.fromDDL(schema).fields)
+        changes = parquet_stream(spark, log, declared, max_bytes=max_bytes)
+        start_merge(changes, live, progress, every).awaitTermination()
     else:
-        declared = Table(spark, log).existing().schema
-    live = LiveTable(Table(spark, target), keys, Layout(day_column, keys))
-    start_merge(parquet_stream(spark, log, declared), live, progress, every).awaitTermination()
+        start_following(Table(spark, log), live, progress, every).awaitTermination()
 
 
 def monitor(
-    spark: SparkSession, frames: str, warehouse: str, progress: str, every: timedelta | None = None
+    spark: SparkSession,
+    frames: str,
+    warehouse: str,
+    progress: str,
+    input_path: str | None = None,
+    frame_silence: timedelta = monitors.FRAME_SILENCE,
+    file_silence: timedelta = monitors.FILE_SILENCE,
+    now: datetime | None = None,
+    max_bytes: int = BATCH_BYTES,
+    every: timedelta | None = None,
 ) -> None:
-    """Record each source's delay per second and its silences in the reports lag and silences."""
-    stream, site = parquet_stream(spark, frames, FRAME_DDL), Warehouse(spark, warehouse)
-    lag = monitors.start_lag_monitor(stream, site.report("lag"), f"{progress}/lag", interval=every)
-    silences = monitors.start_silence_monitor(
-        monitors.frame_activity(stream),
-        site.report("silences"),
-        f"{progress}/silences",
-        monitors.FRAME_SILENCE,
-        every,
-    )
-    if every:
-        spark.streams.awaitAnyTermination()
-    lag.awaitTermination()
-    silences.awaitTermination()
+    """Report each source's delay (lag) and its silences, past (silences) and ongoing (warnings).
+
+    A folder of change files is watched likewise, in file_silences and file_warnings.
+    """
+    stream, site = parquet_stream(spark, frames, FRAME_DDL, None, max_bytes), Warehouse(spark, warehouse)
+    feeds = {"": (monitors.frame_activity(stream), frame_silence)}
+    if input_path:
+        feeds["file_"] = (monitors.file_activity(watch_lines(spark, input_path, max_bytes)), file_silence)
+
+    def watch(prefix: str) -> None:
+        # The clock is read first, so that input which arrives meanwhile is not taken for silence.
+        (activity, limit), instant = feeds[prefix], now or datetime.now(UTC)
+        gaps, folder = site.report(f"{prefix}silences"), f"{progress}/{prefix}silences"
+        monitors.start_silence_monitor(activity, gaps, folder, limit).awaitTermination()
+        monitors.publish_warnings(gaps, folder, site.report(f"{prefix}warnings"), limit, instant)
+
+    # A stream runs no batch without input, so the clock has to drive the warnings from here.
+    while True:
+        lag = monitors.start_lag_monitor(stream, site.report("lag"), f"{progress}/lag")
+        in_parallel(spark, watch, feeds)
+        lag.awaitTermination()
+        if every is None:
+            return
+        time.sleep(every.total_seconds())
 
 
 def merge(
@@ -135,15 +167,17 @@ def validate(
     catalog: str,
     database: str,
     source: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
+    settling_time: timedelta = SETTLING_TIME,
     source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Compare a database's logs with its tables, and fail at the end if any column differs."""
     site = Warehouse(spark, warehouse).of_database(database)
     specs = _specs(spark, registry, catalog, database)
-    sources = _sources(spark, source, source_options, {spec.name.fqn: spec.keys for spec in specs})
-    report = site.report(VALIDATIONS)
-    report.replace(validate_logs(spark, specs, sources, site.find_log, as_of))
+    keys, report = {spec.name.fqn: spec.keys for spec in specs}, site.report(VALIDATIONS)
+    sources = _sources(spark, source, source_options, keys, with_clock=as_of is None)
+    compared = validate_logs(spark, specs, sources, site.find_log, as_of, settling_time=settling_time)
+    report.replace(compared)
     _show(report.read())
     require_match(report.read())
 
@@ -157,6 +191,7 @@ def daily(
     source: str,
     run_time: datetime,
     lookback: timedelta = NO_LOOKBACK,
+    settling_time: timedelta = SETTLING_TIME,
     source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Merge each database up to the UTC midnight before the run time, then validate its logs."""
@@ -165,8 +200,16 @@ def daily(
         site = Warehouse(spark, warehouse).of_database(database)
         specs = _specs(spark, registry, catalog, database)
         keys = {spec.name.fqn: spec.keys for spec in specs}
-        sources = _sources(spark, source, source_options, keys)
-        result = run_daily(specs, sources, site.find_log, site, run_time, lookback)
+        result = run_daily(
+            specs,
+            _sources(spark, source, source_options, keys, with_clock=True),
+            site.find_log,
+            site,
+            run_time,
+            lookback,
+            slices=unmerged_changes(site, run_time, lookback),
+            settling_time=settling_time,
+        )
         _show(result.verdict)
         require_match(result.validation)
 
@@ -187,7 +230,7 @@ def bootstrap(
     """Seed or replace a main table from a full copy of its source, keeping the old version."""
     sources = _sources(spark, source, source_options, {table: keys})
     layout = Layout(day_column, cluster_by) if day_column or cluster_by else None
-    loading.bootstrap(sources, Warehouse(spark, warehouse), table, copied_at, layout)
+    loading.bootstrap(sources, Warehouse(spark, warehouse), table, copied_at, layout, keys)
 
 
 def replicate_files(
@@ -198,13 +241,36 @@ def replicate_files(
     catalog: str,
     cutoff: datetime,
 ) -> None:
-    """Land a finished folder of change files once, and merge all its registered tables."""
+    """Land a folder's new change files, and merge all registered tables that have a log."""
     specs = load_specs(spark.read.parquet(registry), spark.read.parquet(catalog))
     site, lines = Warehouse(spark, warehouse), read_lines(spark, input_path)
-    replication.replicate_lines(lines, specs, site, cutoff, Delivery(input_path, 0))
+    replication.replicate_lines(lines, specs, site, cutoff)
     _show(site.report(replication.REPLICATION_STATUS).read())
 
 
+def replicate(
+    spark: SparkSession,
+    frames: str,
+    warehouse: str,
+    registry: str,
+    catalog: str,
+    cutoff: datetime,
+) -> None:
+    """Capture new frames to <warehouse>/change-files, land those, and merge the typed tables."""
+    files = f"{warehouse}/change-files"
+    capture(spark, frames, catalog, files, f"{warehouse}/progress/capture")
+    replicate_files(spark, files, warehouse, registry, catalog, cutoff)
+
+
+def migrate(
+    spark: SparkSession, input_path: str, warehouse: str, cutoff: datetime | None = None
+) -> None:
+    """Merge change files into tables that take on their source's newest column types and key."""
+    site = Warehouse(spark, warehouse)
+    migrate_tables(read_lines(spark, input_path), site, cutoff)
+    _show(site.report(RETYPINGS).read())
+
+
 def replicate_frames(spark: SparkSession, frames: str, warehouse: str, catalog: str) -> None:
     """Rebuild the current rows of every keyed table, as text, from a whole capture of frames."""
     captured = spark.read.schema(FRAME_DDL).parquet(frames)
@@ -236,14 +302,18 @@ def load_sheets(
 def load_csv(
     spark: SparkSession,
     input_path: str,
-    schema: str,
     target: str,
+    schema: str | None = None,
+    column_types: Mapping[str, str] | None = None,
     mode: str = "overwrite",
     day_column: str | None = None,
     cluster_by: Sequence[str] = (),
 ) -> None:
     """Load CSV files into a table by column position, refusing a different schema or layout."""
-    rows = csv_files.read_csv(spark, input_path, StructType.fromDDL(schema))
+    if (schema is None) == (column_types is None):
+        raise LoadRefused("give either a schema or column types")
+    columns = StructType.fromDDL(schema) if schema else warehouse_schema(column_types)
+    rows = csv_files.read_csv(spark, input_path, columns)
     table, layout = Table(spark, target), Layout(day_column, cluster_by)
     if mode == "append":
         loading.append_rows(table, rows, layout)
@@ -277,14 +347,13 @@ def compact(
 
 
 def consolidate(spark: SparkSession, target: str) -> None:
-    """Rewrite a stored table that many small appends have left in many folders."""
-    table = Table(spark, target)
-    table.replace(table.read(), table.existing().layout)
+    """Rewrite, one at a time, the days of a stored table that several writes have added to."""
+    Table(spark, target).consolidate()
 
 
 def unused(spark: SparkSession, target: str) -> None:
-    """Print the folders of a stored table that its two newest versions do not need."""
-    for path in Table(spark, target).unused_folders():
+    """Print the folders and files of a stored table that its two newest versions do not need."""
+    for path in Table(spark, target).unused_paths():
         print(path)
 
 
@@ -308,9 +377,10 @@ def _sources(
     source: str,
     options: Mapping[str, str] | None,
     keys: Mapping[str, Sequence[str]],
+    with_clock: bool = False,
 ) -> TableLookup:
     if source.startswith("jdbc:"):
-        return jdbc_tables(spark, source, options or {}, keys)
+        return jdbc_tables(spark, source, options or {}, keys, with_clock=with_clock)
     return parquet_copies(spark, source)
 
 

@@ -54,11 +54,6 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
-def filled_names(names: Iterable[str]) -> Column:
-    """The names of those columns that have a value, in the given order."""
-    return names_where({name: none_null([name]) for name in names})
-
-
 def differing_fields(left: str, right: str, names: Sequence[str]) -> Column:
     """The names of the fields in which two struct columns differ. Two nulls are equal."""
     return names_where(

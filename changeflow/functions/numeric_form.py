@@ -8,20 +8,31 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     NumericType,
+    StringType,
     TimestampNTZType,
     TimestampType,
 )
 
 from changeflow.functions import pg_types
-from changeflow.functions.json_values import parse_field
+from changeflow.functions.json_values import canonical_json, parse_field
 from changeflow.functions.times import SECONDS_PER_DAY, wall_clock_seconds
 
 NUMERIC_FORM = DecimalType(38, 9)
 
 
-def numeric_form(value: Column, data_type: DataType) -> Column:
-    """A number as itself, a date or time as epoch seconds, a flag as 0 or 1, text as length."""
+def numeric_form(value: Column, data_type: DataType, dtype: str | None = None) -> Column:
+    """A number as itself, a date or time as epoch seconds, a flag as 0 or 1, text as length.
+
+    Text that stands for another ``dtype`` is measured as that: JSON by its canonical spelling, a
+    time of day as hour + minute + second. NaN, infinities and numbers from 1e29 up have no form.
+    """
     match data_type:
+        case StringType() if dtype in pg_types.JSON_DTYPES:
+            number = F.length(canonical_json(F.try_parse_json(value)))
+        case StringType() if dtype in pg_types.TIME_DTYPES:
+            number = _time_of_day_sum(value)
+        case StringType() if dtype in ("real", "numeric"):
+            number = pg_types.parse_text(value, NUMERIC_FORM)
         case NumericType() | BooleanType():
             number = value
         case DateType():
@@ -36,10 +47,7 @@ def numeric_form(value: Column, data_type: DataType) -> Column:
 
 
 def field_numeric_form(text: Column, dtype: Column) -> Column:
-    """The numeric form of a change line's ``field_text``, by a source type that varies per row.
-
-    Beyond ``numeric_form``, a time of day counts as hour + minute + second.
-    """
+    """The ``numeric_form`` of a line's ``field_text``, by a source type that varies per row."""
     number = pg_types.parse_text(text, NUMERIC_FORM)
     form = (
         F.when(dtype.isin(*pg_types.FLOAT_DTYPES), number)

@@ -1,11 +1,13 @@
 """PostgreSQL types and their text form."""
 
 import re
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -21,6 +23,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from changeflow.functions.columns import let
 from changeflow.functions.times import wall_clock
 
 INTEGER_DTYPES = ("smallint", "integer", "bigint")
@@ -42,6 +45,20 @@ STORED_TYPES: dict[str, DataType] = {
 }
 MAX_DECIMAL_DIGITS = 38
 
+# The source type that each of the warehouse's type names stands for.
+WAREHOUSE_DTYPES = {
+    "INT64": "bigint",
+    "INTEGER": "bigint",
+    "FLOAT64": "double precision",
+    "DECIMAL": "numeric(38,9)",
+    "BOOL": "boolean",
+    "STRING": "text",
+    "JSON": "json",
+    "DATE": "date",
+    "DATETIME": ZONELESS_DTYPE,
+    "TIMESTAMP": ZONED_DTYPE,
+}
+
 # Spark's casts accept more than these forms, such as "2024" for a date or "1d" for a double.
 INTEGER_TEXT = r"[+-]?\d+"
 NUMBER_TEXT = r"[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?"
@@ -51,6 +68,8 @@ OFFSET_TEXT = r"(Z|[+-]\d\d(:?\d\d(:\d\d)?)?)"
 ZONELESS_TEXT = DATE_TEXT + r"[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
 ZONED_TEXT = ZONELESS_TEXT + OFFSET_TEXT
 TIME_TEXT = rf"(([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?|24:00:00){OFFSET_TEXT}?"
+# An element of an array like {1,"a \"b\"",NULL}: quoted, or free of the characters that need quotes.
+_ELEMENT_TEXT = r'"(?:[^"\\]++|\\[\s\S])*+"|[^,{}"\\]++'
 
 
 def stored_type(dtype: str) -> DataType:
@@ -80,8 +99,29 @@ def source_dtypes(schema: StructType) -> dict[str, str]:
 
 def stored_schema(schema: StructType) -> StructType:
     """A source table's columns in the types that its change log stores them in."""
-    dtypes = source_dtypes(schema)
-    return StructType([StructField(name, stored_type(dtype)) for name, dtype in dtypes.items()])
+
+    def logged(field: StructField) -> DataType:
+        # Only a real is read as a float. JDBC reads a bare numeric with another scale than it reports.
+        if field.dataType == FloatType():
+            return stored_type("real")
+        if field.dataType == DecimalType(38, 18) and field.metadata.get("scale", 0) != 18:
+            return stored_type("numeric")
+        return stored_type(source_dtype(field.dataType))
+
+    return StructType([StructField(field.name, logged(field)) for field in schema])
+
+
+def warehouse_schema(type_names: Mapping[str, str]) -> StructType:
+    """A schema from type names like ``DECIMAL`` or ``ARRAY<INT64>``. Each field notes its ``dtype``."""
+    schema = StructType()
+    for name, type_name in type_names.items():
+        array = re.fullmatch(r"ARRAY<(\w+)>", type_name.upper())
+        dtype = WAREHOUSE_DTYPES.get(array[1] if array else type_name.upper())
+        if dtype is None:
+            raise ValueError(f"column {name} has the unknown type {type_name}")
+        data_type = ArrayType(stored_type(dtype)) if array else stored_type(dtype)
+        schema.add(name, data_type, metadata={"dtype": dtype})
+    return schema
 
 
 def sized_dtype(type_name: Column, modifier: Column) -> Column:
@@ -127,6 +167,8 @@ def parse_text(text: Column, data_type: DataType) -> Column:
             return _cast_if_spelled(text, ZONED_TEXT, "timestamp_ltz")
         case TimestampNTZType():
             return _cast_if_spelled(text, ZONELESS_TEXT, target)
+        case ArrayType(elementType=element_type):
+            return _parse_array(text, element_type)
     raise TypeError(f"{target} has no text form")
 
 
@@ -138,8 +180,36 @@ def format_text(value: Column, data_type: DataType, offset_hours: int = 0) -> Co
         case TimestampType():
             wall = wall_clock(value, timedelta(hours=offset_hours))
             return F.concat(wall.cast("string"), F.lit(f"{offset_hours:+03d}"))
+        case ArrayType(elementType=element_type):
+
+            def in_quotes(element: Column) -> Column:
+                text = format_text(element, element_type, offset_hours)
+                return F.concat(F.lit('"'), F.regexp_replace(text, r'["\\]', r"\\$0"), F.lit('"'))
+
+            elements = F.array_join(F.transform(value, in_quotes), ",", null_replacement="NULL")
+            return F.concat(F.lit("{"), elements, F.lit("}"))
     return value.cast("string")
 
 
+def _parse_array(text: Column, element_type: DataType) -> Column:
+    """Null unless the text is an array of one dimension whose elements all fit the type."""
+
+    def parse(element: Column) -> Column:
+        unquoted = F.regexp_replace(element, r'\\([\s\S])|"', "$1")
+        is_null = F.upper(element) == "NULL"
+        value = F.when(~is_null, let(unquoted, lambda text: parse_text(text, element_type)))
+        return F.struct(is_null.alias("is_null"), value.alias("value"))
+
+    def values(parsed: Column) -> Column:
+        all_fit = F.forall(parsed, lambda element: element.is_null | element.value.isNotNull())
+        return F.when(all_fit, parsed["value"])
+
+    def checked(elements: Column) -> Column:
+        is_whole = F.concat(F.lit("{"), F.array_join(elements, ","), F.lit("}")) == text
+        return F.when(is_whole, let(F.transform(elements, parse), values))
+
+    return let(F.regexp_extract_all(text, F.lit(_ELEMENT_TEXT), 0), checked)
+
+
 def _cast_if_spelled(text: Column, pattern: str, target: str) -> Column:
     return F.when(spelled_as(text, pattern), text.try_cast(target))

@@ -22,6 +22,15 @@ COMMIT_TS = "__tx_commit_ts"
 TX_ID = "__tx_id"
 COMMIT_DATE = "__tx_commit_date"
 
+# All columns that the library adds beside a table's own start with this.
+OWN_PREFIX = "__cf_"
+# A landed log may have two: the names of the large values that an update left out, and a map with
+# the text of each value that its typed column cannot give back.
+UNCHANGED = "__cf_unchanged"
+AS_WRITTEN = "__cf_as_written"
+# Rows from a live source may have the time on its clock when they were read.
+READ_AT = "__cf_read_at"
+
 ENVELOPE = (
     StructType()
     .add(OP, StringType())
@@ -37,6 +46,7 @@ ENVELOPE = (
 
 OPS = ("I", "B", "U", "D", "T")
 CHANGE_ID = (TX_LSN, ORDINAL, OP)
+MESSAGE_ORDER = (COMMIT_TS, TX_LSN, ORDINAL)
 # "B" sorts before "U", so a before-image removes its key just before the update sets the new one.
 POSITION = (COMMIT_TS, *CHANGE_ID)
 LOG_ORDER = (*POSITION, SEND_TS)
@@ -80,6 +90,10 @@ class UnknownTable(LookupError):
     """No table of that name exists."""
 
 
+def is_payload(name: str) -> bool:
+    """Whether a change log's column is one of the table's own. Those may start with ``__`` too."""
+    return name not in (*ENVELOPE.names, COMMIT_DATE, UNCHANGED, AS_WRITTEN)
+
+
 def payload_columns(log: DataFrame) -> list[str]:
-    """The table's own columns in a change log. They may start with ``__`` too."""
-    return [name for name in log.columns if name not in ENVELOPE.names and name != COMMIT_DATE]
+    return list(filter(is_payload, log.columns))

@@ -29,9 +29,9 @@ def lost_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     image = row_of(payload_columns(log))
     outcome = F.struct(F.when(sets_row(), image).alias("row"), NEXT_TRUNCATE)
     changes = with_next_truncate(keyed_changes(first_copies(log), keys), log)
-    checked = OrderedScan.of(changes, keys, POSITION, like=log).previous("__before", outcome)
+    checked = OrderedScan.of(changes, keys, POSITION, like=log).previous("__cf_before", outcome)
 
-    live_row = F.expr(f"if(__before.{NEXT_TRUNCATE} <=> {NEXT_TRUNCATE}, __before.row, NULL)")
+    live_row = F.expr(f"if(__cf_before.{NEXT_TRUNCATE} <=> {NEXT_TRUNCATE}, __cf_before.row, NULL)")
     problem = (
         F.when(sets_row(), F.when(live_row.isNotNull(), "already_present"))
         .when(live_row.isNull(), "missing_row")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
+from changeflow.functions.exact_sums import digit_groups, total_of
 from changeflow.operators import sheets
 
 # The entries of an expense sheet, and what its columns A to J hold.
@@ -28,35 +29,38 @@ def monthly_spending(grid: DataFrame) -> DataFrame:
     """The spending in each sheet's newest export, by month, category and payment method.
 
     A row counts if its date and price can be read, whatever is wrong elsewhere in the export.
-    Prices are added exactly as written; only very large or very fine ones are added as doubles.
-    Every export is added up before the newest are picked, so no entry is shuffled.
+    Prices are added exactly as written, however large or fine. Every export is added up before the
+    newest are picked, so no entry is shuffled.
     """
     entries = sheets.cut_range(grid, ENTRIES).select(
         *sheets.EXPORT,
         F.trunc(_value("date"), "month").alias("month"),
         _label("category"),
         _label("payment_method"),
-        _value("price").alias("price"),
-        F.trim(_text("price")).try_cast("decimal(28,15)").alias("written"),
+        F.when(_value("price").isNotNull(), F.trim(_text("price"))).alias("price"),
     )
+    groups = entries.select("*", F.posexplode(digit_groups(F.col("price"))).alias("nth", "group"))
     # Filtering the entries first would make Spark read each date and price a second time.
     per_export = (
-        entries.groupBy(*sheets.EXPORT, *_GROUP)
+        groups.groupBy(*sheets.EXPORT, *_GROUP, "group.place")
         .agg(
-            F.expr("count(month, price) AS entries"),
-            F.expr("sum(if(double(written) = price, written, 0)) AS exact"),
-            F.expr("sum(if(double(written) = price, 0, price)) AS inexact"),
+            F.expr("count_if(nth = 0 AND month IS NOT NULL) AS entries"),
+            F.sum("group.digits").alias("digits"),
         )
-        .where("entries > 0")
+        .join(sheets.newest_exports(grid), list(sheets.EXPORT), "left_semi")
+    )
+    # Every price has a group in place 0, so that place sees each sheet once.
+    per_place = per_export.groupBy(*_GROUP, "place").agg(
+        F.sum("entries").alias("entries"), F.count("*").alias("sheets"), F.sum("digits").alias("digits")
     )
     return (
-        per_export.join(sheets.newest_exports(grid), list(sheets.EXPORT), "left_semi")
-        .groupBy(*_GROUP)
+        per_place.groupBy(*_GROUP)
         .agg(
             F.sum("entries").alias("entries"),
-            F.count("*").alias("sheets"),
-            (F.sum("exact").cast("double") + F.sum("inexact")).alias("total_price"),
+            F.max("sheets").alias("sheets"),
+            total_of(F.collect_list(F.struct("place", "digits"))).alias("total_price"),
         )
+        .where("entries > 0")
     )
 
 

@@ -37,14 +37,14 @@ def row_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     changes = with_next_truncate(keyed_changes(first_copies(log), keys), log)
     versions = (
         OrderedScan.of(changes, keys, POSITION, like=log)
-        .running_total("__version_no", sets_row().cast("bigint"))
-        .following("__next_change_ts", F.col(COMMIT_TS))
+        .running_total("__cf_version_no", sets_row().cast("bigint"))
+        .following("__cf_next_change_ts", F.col(COMMIT_TS))
         .result()
     )
-    valid_to = F.least("__next_change_ts", _next_truncate_ts())
+    valid_to = F.least("__cf_next_change_ts", _next_truncate_ts())
     return versions.where(sets_row()).select(
         *map(quoted, payload_columns(log)),
-        F.col("__version_no").alias("version_no"),
+        F.col("__cf_version_no").alias("version_no"),
         F.col(COMMIT_TS).alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),

@@ -29,19 +29,28 @@ from pyspark.sql.types import (
 )
 
 from changeflow.functions import pg_types, times
-from changeflow.functions.columns import column, none_null
-from changeflow.functions.json_values import (
-    allow_repeated_keys,
-    field_text,
-    parse_document,
-    parse_field,
+from changeflow.functions.columns import column, names_where, none_null
+from changeflow.functions.json_values import field_text, parse_document, parse_field
+from changeflow.functions.naming import (
+    log_table_name,
+    main_table_name,
+    storage_names,
+    table_of_file,
 )
-from changeflow.functions.naming import log_table_name, main_table_name, table_of_file
 from changeflow.functions.numeric_form import field_numeric_form
-from changeflow.model import COMMIT_TS, ENVELOPE, OP, OPS, SEND_TS, payload_columns
+from changeflow.model import (
+    AS_WRITTEN,
+    COMMIT_TS,
+    ENVELOPE,
+    OP,
+    OPS,
+    SEND_TS,
+    UNCHANGED,
+    payload_columns,
+)
 
 TABLE_FIELD = "__tb"
-_TABLE_DDL = "struct<fqn: {0}, columns: array<struct<name: {0}, dtype: {0}>>>"
+_TABLE_DDL = "struct<fqn {0}, columns array<struct<name {0}, dtype {0}>>, unchanged array<string>>"
 _ENVELOPE_DDL = ", ".join(
     f"{field.name}: {'bigint' if field.dataType == LongType() else 'string'}" for field in ENVELOPE
 )
@@ -53,7 +62,8 @@ _NOT_A_STRING = r"\n([-\d\[{]|true|false)"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line`` its envelope, ``table_fqn``, and the columns' ``names`` and ``dtypes``.
 
-    ``problem`` says why a line is invalid, and is null for valid lines.
+    ``unchanged`` names the values that the line left out, if any. ``problem`` says why a line is
+    invalid, and is null for valid lines.
     """
     header = F.col("header")
     for name in (SEND_TS, COMMIT_TS):
@@ -69,6 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             f"{TABLE_FIELD}.fqn AS table_fqn",
             f"{TABLE_FIELD}.columns.name AS names",
             f"{TABLE_FIELD}.columns.dtype AS dtypes",
+            f"{TABLE_FIELD}.unchanged",
         )
         .withColumn("problem", _line_problem())
     )
@@ -94,26 +105,95 @@ def typed_changes(
 ) -> DataFrame:
     """Valid lines as a change log with the named columns, each in the stored type of its dtype.
 
-    A value is null if its line's schema lacks the column or if it does not fit the type.
+    A value is null if its line's schema lacks the column or if it does not fit the type. Columns
+    have their ``storage_names``.
     """
+    stored = storage_names(dtypes).values()
+    payload = (F.col(f"value_{n}").alias(name) for n, name in enumerate(stored))
+    return _with_values(parsed, dtypes).select(*keep, *ENVELOPE.names, *payload)
 
-    def value(name: str, stored: DataType) -> Column:
-        field = F.col("fields")[name]
-        place = F.array_position("names", name).cast("int")
-        if stored == StringType():
-            return F.when(place > 0, field_text(field, F.element_at("dtypes", place)))
-        return F.when(place > 0, parse_field(field.try_cast("string"), stored))
 
-    wanted = StructType([StructField(name, VariantType()) for name in dtypes])
-    payload = (value(name, pg_types.stored_type(dtypes[name])).alias(name) for name in dtypes)
-    return _with_fields(parsed, wanted).select(*keep, *ENVELOPE.names, *payload)
+def landed_changes(
+    parsed: DataFrame, dtypes: Mapping[str, str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """``typed_changes`` with what typing would lose: ``UNCHANGED`` and ``AS_WRITTEN``.
+
+    The latter has the values that do not fit their type, and the ``keys`` that it spells otherwise.
+    """
+    stored = storage_names(dtypes)
+    is_lost = {}
+    for n, (name, data_type) in enumerate(zip(dtypes, map(pg_types.stored_type, dtypes.values()))):
+        if data_type != StringType():
+            is_lost[n] = F.expr(f"text_{n} IS NOT NULL AND value_{n} IS NULL")
+            if name in keys:
+                is_lost[n] |= F.col(f"text_{n}") != value_text(F.col(f"value_{n}"), data_type)
+    as_written = F.lit(None).cast("map<string, string>")
+    if is_lost:
+        labels = F.lit([name for n, name in enumerate(stored.values()) if n in is_lost])
+        texts = F.array(*(F.when(lost, F.col(f"text_{n}")) for n, lost in is_lost.items()))
+        lost = F.map_filter(F.map_from_arrays(labels, texts), lambda _, text: text.isNotNull())
+        as_written = F.when(F.array_contains(F.array(*is_lost.values()), True), lost)
+
+    stored_as = F.from_json(F.lit(json.dumps(stored)), "map<string, string>")
+    return _with_values(parsed, dtypes).select(
+        *ENVELOPE.names,
+        *(F.col(f"value_{n}").alias(name) for n, name in enumerate(stored.values())),
+        as_written.alias(AS_WRITTEN),
+        F.array_compact(F.transform("unchanged", lambda name: stored_as[name])).alias(UNCHANGED),
+    )
+
+
+def value_text(value: Column, data_type: DataType) -> Column:
+    """A typed value as a line would usually spell it, without JSON quotes."""
+    if data_type == BooleanType():
+        return value.cast("string")
+    return pg_types.format_text(value, data_type)
+
 
+def written_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The texts that landed rows had in the key columns of their lines."""
+    typed = {key: value_text(column(key), rows.schema[key].dataType) for key in keys}
+    return F.array(*(F.coalesce(F.col(AS_WRITTEN)[key], text) for key, text in typed.items()))
 
-def with_filled_columns(parsed: DataFrame) -> DataFrame:
-    """Add to valid lines ``filled_columns``: those whose field is there and is not JSON null."""
-    with_fields = _with_fields(parsed, MapType(StringType(), StringType()))
-    filled = F.expr("filter(names, name -> fields[name] IS NOT NULL)")
-    return with_fields.withColumn("filled_columns", filled).drop("fields")
+
+def filled_columns(stored: Mapping[str, str], *, as_written: bool = False) -> Column:
+    """Given their ``storage_names``, the columns that have a value, or had one in their line."""
+    filled = {name: column(stored[name]).isNotNull() for name in sorted(stored)}
+    if as_written:
+        filled = {n: has | F.col(AS_WRITTEN)[stored[n]].isNotNull() for n, has in filled.items()}
+    return names_where(filled)
+
+
+def with_fields(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named payload fields as variants, in a struct ``fields`` of ``_0``, ``_1`` and so on.
+
+    Numbers keep apart the names that differ only in case.
+    """
+    wanted = StructType([StructField(name, VariantType()) for name in names])
+    numbered = StructType([StructField(f"_{n}", VariantType()) for n in range(len(names))])
+    return parsed.withColumn("fields", payload_fields(wanted).cast(numbered))
+
+
+def payload_fields(schema: StructType | MapType | str) -> Column:
+    """The fields of a valid ``line``."""
+    # No column can have this name, so none is mistaken for the place to put a corrupt record.
+    return F.from_json("line", schema, {"columnNameOfCorruptRecord": "\0"})
+
+
+def published_summaries(lines: DataFrame) -> DataFrame:
+    """Table, envelope and ``filled_columns`` of lines from ``assemble_lines``, in one parse.
+
+    Such lines need no checking, and list their payload fields last and in the order of the schema.
+    """
+    fields = F.col("fields")
+    envelope = (pg_types.parse_text(fields[f.name], f.dataType).alias(f.name) for f in ENVELOPE)
+    before_columns = f"""concat(substring_index(fields.{TABLE_FIELD}, ',"columns":', 1), '}}')"""
+    filled = F.map_keys(F.map_filter(fields, lambda _, value: value.isNotNull()))
+    return lines.select(payload_fields("map<string, string>").alias("fields")).select(
+        F.get_json_object(F.expr(before_columns), "$.fqn").alias("table_fqn"),
+        *envelope,
+        F.slice(filled, len(ENVELOPE) + 2, F.size(fields)).alias("filled_columns"),
+    )
 
 
 def assemble_lines(changes: DataFrame) -> DataFrame:
@@ -233,11 +313,18 @@ def _line_problem() -> Column:
     )
 
 
-def _with_fields(parsed: DataFrame, schema: StructType | MapType) -> DataFrame:
-    allow_repeated_keys(parsed.sparkSession)
-    # No column can have this name, so none is mistaken for the place to put a corrupt record.
-    options = {"columnNameOfCorruptRecord": TABLE_FIELD}
-    return parsed.withColumn("fields", F.from_json("line", schema, options))
+def _with_values(parsed: DataFrame, dtypes: Mapping[str, str]) -> DataFrame:
+    """Add ``text_<n>`` and the typed ``value_<n>`` for each of the named columns."""
+    texts, values = {}, {}
+    for n, (name, dtype) in enumerate(dtypes.items()):
+        field, stored = F.col(f"fields._{n}"), pg_types.stored_type(dtype)
+        place = F.array_position("names", name).cast("int")
+        text = field.try_cast("string")
+        if stored == StringType():
+            text = field_text(field, F.element_at("dtypes", place))
+        texts[f"text_{n}"] = F.when(place > 0, text)
+        values[f"value_{n}"] = parse_field(F.col(f"text_{n}"), stored)
+    return with_fields(parsed, list(dtypes)).withColumns(texts).withColumns(values)
 
 
 def _schema_fields(parsed: DataFrame, *dtypes: str) -> DataFrame:
@@ -259,5 +346,5 @@ def _schema_fields(parsed: DataFrame, *dtypes: str) -> DataFrame:
     if dtypes:
         parsed = parsed.where(F.arrays_overlap("dtypes", F.lit(list(dtypes))))
         columns = F.filter(columns, lambda entry: entry["dtypes"].isin(*dtypes))
-    with_fields = _with_fields(parsed, MapType(StringType(), VariantType()))
-    return with_fields.select("*", F.inline(F.transform(columns, describe)))
+    by_name = parsed.withColumn("fields", payload_fields("map<string, variant>"))
+    return by_name.select("*", F.inline(F.transform(columns, describe)))

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructType
 
-from changeflow.functions.columns import differing_fields, no_names, quoted, row_of
-from changeflow.model import COMMIT_TS, OP, ORDINAL, SEND_TS, TX_ID, TX_LSN
+from changeflow.functions.columns import column, differing_fields, no_names, quoted, row_of
+from changeflow.model import AS_WRITTEN, COMMIT_TS, OP, ORDINAL, SEND_TS, TX_ID, TX_LSN
+from changeflow.operators.lines import value_text
 from changeflow.operators.replay import is_truncate, keyed_changes, last_per_key
 
 LEGACY_ORDER = (COMMIT_TS, TX_ID, ORDINAL, TX_LSN, OP, SEND_TS)
@@ -18,6 +20,40 @@ def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFra
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
+def with_outgrown_keys_as_text(
+    changes: DataFrame, keys: Sequence[str], stored: StructType
+) -> DataFrame:
+    """Changes in which a key column is text if its type cannot hold all keys, so no row is lost.
+
+    A key that is text in the ``stored`` table stays so.
+    """
+    typed = [key for key in keys if changes.schema[key].dataType != StringType()]
+    if not typed or AS_WRITTEN not in changes.columns:
+        return changes
+    written = {key: F.col(AS_WRITTEN)[key] for key in typed}
+    counts = changes.agg(*map(F.count, written.values())).first()
+    was_text = {field.name for field in stored if field.dataType == StringType()}
+    return changes.withColumns(
+        {
+            key: F.coalesce(written[key], value_text(column(key), changes.schema[key].dataType))
+            for key, count in zip(typed, counts)
+            if count or key in was_text
+        }
+    )
+
+
+def widenings(stored: StructType, logged: StructType) -> dict[str, Column]:
+    """Conversions for the stored columns that their log holds as text, or as a double if numeric."""
+    old_types, conversions = {field.name: field.dataType for field in stored}, {}
+    for field in logged:
+        old = old_types.get(field.name, field.dataType)
+        if old != field.dataType == StringType():
+            conversions[field.name] = value_text(column(field.name), old)
+        elif old != field.dataType == DoubleType() and isinstance(old, NumericType):
+            conversions[field.name] = column(field.name).cast("double")
+    return conversions
+
+
 def apply_legacy_rules(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge as a plain SQL ``MERGE`` over the newest I, U or D per key does, flaws included.
 
@@ -31,13 +67,13 @@ def apply_legacy_rules(stored: DataFrame, changes: DataFrame, keys: Sequence[str
     )
     row = row_of(stored.columns)
     newest = last_per_key(counted, keys, LEGACY_ORDER).select(
-        *map(quoted, keys), OP, row.alias("__new")
+        *map(quoted, keys), OP, row.alias("__cf_new")
     )
     return (
-        stored.select(*map(quoted, keys), row.alias("__old"))
+        stored.select(*map(quoted, keys), row.alias("__cf_old"))
         .join(newest, list(keys), "full")
-        .where(f"__old IS NULL OR NOT {OP} <=> 'D'")
-        .selectExpr(f"if(__old IS NULL OR {OP} <=> 'U', __new, __old) AS merged")
+        .where(f"__cf_old IS NULL OR NOT {OP} <=> 'D'")
+        .selectExpr(f"if(__cf_old IS NULL OR {OP} <=> 'U', __cf_new, __cf_old) AS merged")
         .select("merged.*")
     )
 
@@ -49,15 +85,15 @@ def diff_rows(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> Da
     which case ``differing_columns`` names the columns.
     """
     row = row_of(expected.columns)
-    pairs = expected.select(*map(quoted, keys), row.alias("__expected")).join(
-        actual.select(*map(quoted, keys), row.alias("__actual")), list(keys), "full"
+    pairs = expected.select(*map(quoted, keys), row.alias("__cf_expected")).join(
+        actual.select(*map(quoted, keys), row.alias("__cf_actual")), list(keys), "full"
     )
     issue = F.expr(
-        "CASE WHEN __actual IS NULL THEN 'missing' WHEN __expected IS NULL THEN 'extra' "
+        "CASE WHEN __cf_actual IS NULL THEN 'missing' WHEN __cf_expected IS NULL THEN 'extra' "
         "ELSE 'different' END"
     )
-    differing = differing_fields("__expected", "__actual", expected.columns)
-    return pairs.where("NOT __expected <=> __actual").select(
+    differing = differing_fields("__cf_expected", "__cf_actual", expected.columns)
+    return pairs.where("NOT __cf_expected <=> __cf_actual").select(
         *map(quoted, keys),
         issue.alias("issue"),
         F.when(issue == "different", differing).otherwise(no_names()).alias("differing_columns"),
@@ -66,9 +102,9 @@ def diff_rows(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> Da
 
 def update_keys(rows: DataFrame, keys: DataFrame, assignments: dict[str, object]) -> DataFrame:
     """Set columns on the rows whose key is listed, however often; unknown keys are ignored."""
-    listed = keys.distinct().withColumn("__listed", F.lit(True))
+    listed = keys.distinct().withColumn("__cf_listed", F.lit(True))
     values = {
-        name: F.when(F.col("__listed"), value).otherwise(F.col(quoted(name)))
+        name: F.when(F.col("__cf_listed"), value).otherwise(F.col(quoted(name)))
         for name, value in assignments.items()
     }
     updated = rows.join(listed, keys.columns, "left").withColumns(values)

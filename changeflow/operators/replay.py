@@ -24,10 +24,11 @@ from changeflow.model import (
     TX_LSN,
     payload_columns,
 )
+from changeflow.operators.left_out import fill_left_out
 from changeflow.operators.skew import OrderedScan, SortedValues, number_rows, sort_key
 from changeflow.runtime import materialize
 
-NEXT_TRUNCATE = "__next_truncate"
+NEXT_TRUNCATE = "__cf_next_truncate"
 MAX_LISTED_TRUNCATES = 10_000
 
 
@@ -63,7 +64,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
-    return rows.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
+    return rows.withColumn("__cf_rank", rank).where("__cf_rank = 1").drop("__cf_rank")
 
 
 def slice_log(log: DataFrame, after: datetime | None, until: datetime) -> DataFrame:
@@ -128,11 +129,11 @@ def after_last_truncate(log: DataFrame) -> DataFrame:
 def after_own_truncates(mixed: DataFrame, table: str) -> DataFrame:
     """``after_last_truncate`` for a log of many tables, told apart by the column ``table``."""
     position = row_of(POSITION)
-    barriers = mixed.where(is_truncate()).groupBy(table).agg(F.max(position).alias("__barrier"))
+    barriers = mixed.where(is_truncate()).groupBy(table).agg(F.max(position).alias("__cf_barrier"))
     return (
         mixed.join(materialize(barriers, "truncates"), table, "left")
-        .where(F.col("__barrier").isNull() | (position > F.col("__barrier")))
-        .drop("__barrier")
+        .where(F.col("__cf_barrier").isNull() | (position > F.col("__cf_barrier")))
+        .drop("__cf_barrier")
     )
 
 
@@ -149,10 +150,10 @@ def with_next_truncate(changes: DataFrame, log: DataFrame) -> DataFrame:
     if len(found) <= MAX_LISTED_TRUNCATES:
         listed = SortedValues(found, places.schema["position"].dataType)
         return changes.withColumn(NEXT_TRUNCATE, listed.first_above(position))
-    marks = truncates.withColumn("__mark", position)
+    marks = truncates.withColumn("__cf_mark", position)
     scan = OrderedScan.of(changes.unionByName(marks, allowMissingColumns=True), [], POSITION)
-    marked = scan.following(NEXT_TRUNCATE, F.col("__mark")).result()
-    return marked.where("__mark IS NULL").drop("__mark")
+    marked = scan.following(NEXT_TRUNCATE, F.col("__cf_mark")).result()
+    return marked.where("__cf_mark IS NULL").drop("__cf_mark")
 
 
 def latest_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,7 +168,8 @@ def live_rows(latest: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
 
 def state_at(log: DataFrame, keys: Sequence[str], instant: datetime) -> DataFrame:
     """The table as it stood at an instant, rebuilt from its log alone."""
-    return live_rows(latest_changes(after_last_truncate(slice_log(log, None, instant)), keys))
+    changes = after_last_truncate(slice_log(log, None, instant))
+    return live_rows(fill_left_out(latest_changes(changes, keys), changes, keys))
 
 
 def keyless_state(log: DataFrame) -> DataFrame:
@@ -184,7 +186,7 @@ def compact(log: DataFrame, keys: Sequence[str], horizon: datetime) -> DataFrame
     """The shortest log that has the same state at the horizon and the same changes after it."""
     old = first_copies(after_last_truncate(slice_log(log, None, horizon)))
     recent = first_copies(log.where(F.col(COMMIT_TS) > horizon))
-    return latest_changes(old, keys).where(sets_row()).unionByName(recent)
+    return fill_left_out(latest_changes(old, keys), old, keys).where(sets_row()).unionByName(recent)
 
 
 def numbered_replay(log: DataFrame) -> DataFrame:

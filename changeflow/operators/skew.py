@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DateType, TimestampType
 
 from changeflow.functions.columns import all_of, column, quoted, row_in_partition, row_of
 from changeflow.runtime import materialize
@@ -22,9 +22,9 @@ DEFAULT_MIN_HOT_ROWS = 50_000
 SAMPLES_PER_PARTITION = 128
 MAX_SAMPLES = 100_000
 
-_SLICE = "__slice"
-_CARRY = "__carry"
-_SALT = "__salt"
+_SLICE = "__cf_slice"
+_CARRY = "__cf_carry"
+_SALT = "__cf_salt"
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -33,10 +33,9 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 def sort_key(rows: DataFrame, order: Sequence[str]) -> Column:
     """The order columns as a struct of numbers and text, which Python sorts as Spark does."""
+    as_number = {TimestampType(): "unix_micros", DateType(): "unix_date"}
     fields = (
-        f"unix_micros({quoted(name)}) AS {quoted(name)}"
-        if rows.schema[name].dataType == TimestampType()
-        else quoted(name)
+        f"{as_number.get(rows.schema[name].dataType, '')}({quoted(name)}) AS {quoted(name)}"
         for name in order
     )
     return F.expr(f"struct({', '.join(fields)})")
@@ -157,7 +156,7 @@ class OrderedScan:
         direction: Callable[[str], Column],
     ) -> DataFrame:
         """Add to rows that were scanned inside their slice what the slices before it hand on."""
-        aliases = {f"__of_{number}": column(name) for number, name in enumerate([*group, _SLICE])}
+        aliases = {f"__cf_of_{number}": column(name) for number, name in enumerate([*group, _SLICE])}
         *group_aliases, slice_alias = aliases
         earlier_slices = (
             Window.partitionBy(*group_aliases)
@@ -206,15 +205,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     the rest. Ties are split by the partition they came from, so even identical rows spread out.
     """
     ranges = rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*map(quoted, order), _SALT)
-    within = {"__range": F.spark_partition_id(), "__place": row_in_partition()}
+    within = {"__cf_range": F.spark_partition_id(), "__cf_place": row_in_partition()}
     placed = materialize(ranges.withColumns(within), "ranges")
-    ranges_before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges_before = Window.orderBy("__cf_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition.
-    offsets = placed.groupBy("__range").agg(
-        F.zeroifnull(F.sum(F.count("*")).over(ranges_before)).alias("__offset")
+    offsets = placed.groupBy("__cf_range").agg(
+        F.zeroifnull(F.sum(F.count("*")).over(ranges_before)).alias("__cf_offset")
     )
-    return placed.join(F.broadcast(offsets), "__range").selectExpr(
-        f"__offset + __place + 1 AS {quoted(name)}", *map(quoted, rows.columns)
+    return placed.join(F.broadcast(offsets), "__cf_range").selectExpr(
+        f"__cf_offset + __cf_place + 1 AS {quoted(name)}", *map(quoted, rows.columns)
     )
 
 

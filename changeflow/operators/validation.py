@@ -1,36 +1,64 @@
 """Comparing a replica with its source by column averages, without moving either."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column
 from changeflow.functions.numeric_form import numeric_form
+from changeflow.functions.pg_types import JSON_DTYPES
+from changeflow.model import READ_AT
 
 DEFAULT_PRECISION = 4
 
 
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its ``value_count`` and the ``average`` of its numeric form, from one scan."""
-    return _totals(rows, columns).select("column_name", "value_count", _average().alias("average"))
+    totals = column_totals(rows, columns)
+    return totals.select("column_name", "value_count", _average().alias("average"))
 
 
-def compare_averages(
-    source: DataFrame,
-    replica: DataFrame,
-    columns: Sequence[str],
-    precision: int = DEFAULT_PRECISION,
+def column_totals(
+    rows: DataFrame, columns: Sequence[str], dtypes: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per column, both averages and the finest scale at which they agree.
+    """Per column, from one scan: the ``total`` and ``value_count`` of its numeric form by ``dtypes``.
+
+    ``unmeasured`` counts the values that have no such form. ``read_at`` is the latest ``READ_AT``.
+    """
+
+    def summary(name: str) -> Column:
+        value, dtype = column(name), (dtypes or {}).get(name)
+        if dtype in JSON_DTYPES:
+            # A change line cannot tell JSON's null from SQL's.
+            value = F.when(F.trim(value) != "null", value)
+        form = numeric_form(value, rows.schema[name].dataType, dtype)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(dtype).cast("string").alias("data_type"),
+            F.count(form).alias("value_count"),
+            (F.count(value) - F.count(form)).alias("unmeasured"),
+            F.sum(form).alias("total"),
+        )
+
+    summaries = F.array(*map(summary, columns)).alias("summaries")
+    read_at = F.max(READ_AT) if READ_AT in rows.columns else F.lit(None).cast("timestamp")
+    summed = rows.agg(summaries, F.count("*").alias("row_count"), read_at.alias("read_at"))
+    return summed.selectExpr("inline(summaries)", "row_count", "read_at")
+
+
+def compare_totals(source: DataFrame, log: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """From two ``column_totals``, both averages and the finest scale at which they agree.
 
     A column matches if its exact averages round, half to even, to the same value at any scale from
     ``precision`` down to 0, or if neither side has a value.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return _totals(rows, columns).select(
+    def side(totals: DataFrame, name: str) -> DataFrame:
+        return totals.select(
             "column_name",
+            "data_type",
+            F.col("unmeasured").alias(f"{name}_unmeasured"),
             _average().alias(f"{name}_avg"),
             _roundable_average(precision).alias(f"{name}_exact"),
             F.col("row_count").alias(f"{name}_rows"),
@@ -42,34 +70,23 @@ def compare_averages(
     )
     return (
         side(source, "source")
-        .join(side(replica, "log"), "column_name")
+        .join(side(log, "log").drop("data_type"), "column_name")
         .withColumn("matched_scale", F.expr(f"CASE {agreements} END"))
         .selectExpr(
             "column_name",
+            "data_type",
             "source_avg",
             "log_avg",
             "matched_scale",
             "matched_scale IS NOT NULL OR (source_avg IS NULL AND log_avg IS NULL) AS is_match",
             "source_rows",
             "log_rows",
+            "source_unmeasured",
+            "log_unmeasured",
         )
     )
 
 
-def _totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def summary(name: str) -> Column:
-        form = numeric_form(column(name), rows.schema[name].dataType)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(form).alias("value_count"),
-            F.sum(form).alias("total"),
-        )
-
-    summaries = F.array(*map(summary, columns)).alias("summaries")
-    summed = rows.agg(summaries, F.count("*").alias("row_count"))
-    return summed.selectExpr("inline(summaries)", "row_count")
-
-
 def _average() -> Column:
     return F.expr("try_divide(double(total), value_count)")
 

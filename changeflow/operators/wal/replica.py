@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.model import CHANGE_ID, COMMIT_TS, ENVELOPE, OP, ORDINAL, POSITION, TX_LSN
+from changeflow.model import CHANGE_ID, ENVELOPE, MESSAGE_ORDER, OP, POSITION
+from changeflow.operators.left_out import inherit_values
 from changeflow.operators.replay import after_own_truncates, first_per_key, last_per_key, sets_row
 from changeflow.operators.wal.context import places_of
 from changeflow.operators.wal.frames import FRAME_KEY
-from changeflow.operators.wal.unchanged import inherit_values
-
-_MESSAGE_ORDER = (COMMIT_TS, TX_LSN, ORDINAL)
 
 
 def with_key_places(relations: DataFrame, primary_keys: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def _recovered_cells(changes: DataFrame) -> DataFrame:
         }
     )
     return (
-        inherit_values(events, _MESSAGE_ORDER)
+        inherit_values(events, MESSAGE_ORDER)
         .groupBy("table_fqn", *POSITION)
         .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("recovered"))
     )

@@ -1,53 +1,13 @@
-"""Recovering the large values that PostgreSQL leaves out of an update that did not change them."""
-
-from collections.abc import Sequence
+"""The large values that update frames left out as unchanged, cell by cell."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changeflow.model import OP, ORDINAL, TX_LSN
-from changeflow.operators.chains import follow_links
+from changeflow.operators.left_out import inherit_values
 from changeflow.operators.replay import first_per_key, sets_row
-from changeflow.operators.skew import OrderedScan
 from changeflow.operators.wal.events import change_events
 from changeflow.operators.wal.frames import FRAME_KEY
-from changeflow.runtime import materialize, union_all
-
-
-def inherit_values(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Find what each left-out cell held before its update.
-
-    Each event sets or clears the row under its ``key``. It has ``table_fqn``, the ``order``
-    columns, its op, ``names`` (null to clear) and ``cells``, the ``unchanged`` names, and the
-    ``old_key`` that those are inherited from. The result has one row per event and unchanged
-    ``column_name``, with its ``position``, the ``value`` and whether any was ``found``.
-
-    Reads and writes of a column under one key share a timeline, on which a read sees the last
-    write. An update that keeps its key only reads. One that changes the key also writes, under the
-    new key, a link to its own read; those links are followed afterwards.
-    """
-    column = ("table_fqn", "column_name")
-    node = f"struct({', '.join([*column, *order, OP])})"
-    cells = _cells_ever_left_out(events, order)
-    # The empty step sorts before every op, so a message reads before it writes.
-    reads = cells.where("is_left_out").selectExpr(
-        *column, "old_key AS key", *order, "'' AS step", f"{node} AS node", "position"
-    )
-    value = "struct(position > 0 AS found, text)"
-    written = f"struct(if(is_left_out, {node}, NULL) AS next, {value} AS value)"
-    writes = cells.where("NOT (is_left_out AND key <=> old_key)").selectExpr(
-        *column, "key", *order, f"{OP} AS step", f"{written} AS written"
-    )
-    links = (
-        OrderedScan.of(union_all([reads, writes]), [*column, "key"], [*order, "step"])
-        .previous("seen", F.col("written"))
-        .result()
-        .where("step = ''")
-        .select("node", "position", "seen.next", "seen.value")
-    )
-    return follow_links(links, lambda _, ahead: ahead).selectExpr(
-        "node.*", "position", "value.found <=> true AS found", "value.text AS value"
-    )
+from changeflow.runtime import materialize
 
 
 def fill_unchanged(changes: DataFrame) -> DataFrame:
@@ -81,18 +41,3 @@ def fill_unchanged(changes: DataFrame) -> DataFrame:
         .selectExpr(*cell, "if(found, 'earlier_change', 'unknown') AS filled_from")
     )
     return from_old_tuple.unionByName(inherited)
-
-
-def _cells_ever_left_out(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per event and column, for just the columns that some event of the table left out."""
-    tracked = events.selectExpr("table_fqn", "explode(unchanged) AS column_name").distinct()
-    cells = (
-        events.join(materialize(tracked, "left-out-columns"), "table_fqn")
-        .withColumn("position", F.expr("int(array_position(names, column_name))"))
-        .selectExpr(
-            *("table_fqn", "column_name", "key", "old_key", *order, OP, "position"),
-            "get(cells, position - 1) AS text",
-            "array_contains(unchanged, column_name) AS is_left_out",
-        )
-    )
-    return materialize(cells, "cells")

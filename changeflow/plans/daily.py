@@ -11,7 +11,7 @@ from changeflow.functions.columns import no_names
 from changeflow.operators.catalog import REGISTRY_TABLE
 from changeflow.plans.merging import NO_LOOKBACK, merge_table
 from changeflow.plans.registry import TableSpec
-from changeflow.plans.validating import validate_logs
+from changeflow.plans.validating import SETTLING_TIME, validate_logs
 from changeflow.runtime import in_parallel, report_table
 from changeflow.sources.warehouse import TableLookup, Warehouse
 
@@ -35,22 +35,27 @@ def run_daily(
     warehouse: Warehouse,
     run_time: datetime,
     lookback: timedelta = NO_LOOKBACK,
+    *,
+    slices: TableLookup | None = None,
+    settling_time: timedelta = SETTLING_TIME,
 ) -> DailyRun:
     """Merge tables up to the UTC midnight before ``run_time``, then validate their logs at it.
 
     A failed merge raises before anything is validated, and a failed validation undoes no merge.
-    Each run's comparisons become a version of the report ``VALIDATIONS``.
+    Each run's comparisons become a version of the report ``VALIDATIONS``. Merges read ``slices`` if
+    given, in place of the whole logs. A live source is validated at its own instant.
     """
     spark, report = warehouse.spark, warehouse.report(VALIDATIONS)
     midnight = datetime.combine(run_time.astimezone(UTC).date(), time(), UTC)
 
     def merge(spec: TableSpec) -> tuple:
         main = warehouse.main(spec.name.fqn)
-        outcome = merge_table(spec, logs(spec.name.fqn), main, midnight, lookback)
+        outcome = merge_table(spec, (slices or logs)(spec.name.fqn), main, midnight, lookback)
         return (*spec.name, outcome.cutoff, main.read().count() if main.current() else None)
 
     merged = report_table(spark, in_parallel(spark, merge, specs), _TABLES_DDL)
-    validation = report.read(report.replace(validate_logs(spark, specs, sources, logs, run_time)))
+    compared = validate_logs(spark, specs, sources, logs, run_time, settling_time=settling_time)
+    validation = report.read(report.replace(compared))
     return DailyRun(_verdict(merged, validation), validation)
 
 

@@ -1,5 +1,7 @@
 """Bulk loads into warehouse tables, and seeding main tables from full copies."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -59,11 +61,14 @@ def bootstrap(
     table_fqn: str,
     copied_at: datetime,
     layout: Layout | None = None,
+    keys: Sequence[str] = (),
 ) -> Version:
     """Make a full copy of a source table its main table; merges carry on from ``copied_at``.
 
     The replaced table stays readable as the previous version, and lends its layout unless one is
-    given.
+    given. With ``keys``, even the first merge rewrites only the files that it changes.
     """
     copy, main = source_table(sources, table_fqn), warehouse.main(table_fqn)
-    return main.replace(copy, layout or (main.current() or Version()).layout, cutoff=copied_at)
+    layout = layout or (main.current() or Version()).layout
+    keyed = replace(layout, key_columns=keys or layout.key_columns)
+    return main.replace(copy, keyed, cutoff=copied_at)

@@ -1,8 +1,8 @@
 """The settings with which each registered table is merged and validated."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.model import EPOCH, MICROSECOND, TableName
-from changeflow.operators.catalog import REGISTRY_TABLE, primary_keys
+from changeflow.operators.catalog import REGISTRY_TABLE, described_tables
 from changeflow.runtime import collect_metadata
 from changeflow.sources.table import DAY_TYPES, Layout
 
@@ -19,7 +19,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One registry entry. ``keys`` is empty for a table without a primary key."""
+    """One registry entry. ``keys`` is empty for a table without a primary key.
+
+    ``data_types`` has the catalog's type of each column to validate, where it is known.
+    """
 
     name: TableName
     keys: Sequence[str]
@@ -28,6 +31,7 @@ class TableSpec:
     cluster_columns: Sequence[str] = ()
     validate_columns: Sequence[str] = ()
     last_cutoff: datetime = EPOCH
+    data_types: Mapping[str, str] = field(default_factory=dict)
 
     def has_key_in(self, log: DataFrame | None) -> bool:
         """Whether the table has a primary key, all of whose columns are in its log, if any."""
@@ -46,28 +50,32 @@ class TableSpec:
 
 
 def load_specs(registry: DataFrame, keys: DataFrame | Sequence[str]) -> list[TableSpec]:
-    """The entries of a registry; of several for one table, the newest.
+    """The entries of a registry. Of several for one table, the newest active one counts.
 
-    ``keys`` is the column catalog to take primary keys from, or the key that all the tables share.
+    It validates the columns of all active ones. ``keys`` is the column catalog to take primary keys
+    and types from, or the key that all the tables share.
     """
     entries = registry.withColumn("last_cutoff_ts", F.zeroifnull(F.unix_micros("last_cutoff_ts")))
     if isinstance(keys, DataFrame):
         named = entries.withColumn("table_fqn", F.concat_ws(".", *REGISTRY_TABLE))
-        entries = named.join(primary_keys(keys), "table_fqn", "left")
+        entries = named.join(described_tables(keys), "table_fqn", "left")
     else:
-        entries = entries.withColumn("key_columns", F.lit(list(keys)))
+        entries = entries.withColumns({"key_columns": F.lit(list(keys)), "data_types": F.lit(None)})
 
-    specs = {}
-    for entry in sorted(collect_metadata(entries, "registered tables"), key=lambda row: row.id):
+    specs, found = {}, collect_metadata(entries, "registered tables")
+    for entry in sorted(found, key=lambda entry: (entry.is_active, entry.id)):
         name = TableName(entry.db_name, entry.schema_name, entry.table_name)
+        earlier = specs[name].validate_columns if name in specs and specs[name].is_active else ()
+        validated = _distinct_names([*earlier, *(entry.validate_cols or ())])
         specs[name] = TableSpec(
             name=name,
             keys=_distinct_names(entry.key_columns),
             is_active=entry.is_active,
             partition_column=entry.partition_col,
             cluster_columns=_distinct_names(entry.cluster_cols),
-            validate_columns=_distinct_names(entry.validate_cols),
+            validate_columns=validated,
             last_cutoff=EPOCH + entry.last_cutoff_ts * MICROSECOND,
+            data_types={n: data_type for n, data_type in entry.data_types or () if n in validated},
         )
     return list(specs.values())
 

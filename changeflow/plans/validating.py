@@ -1,26 +1,34 @@
 """Validating change logs against their source tables."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+import time
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.columns import conform
 from changeflow.functions.times import utc_text
+from changeflow.model import EPOCH, MICROSECOND, READ_AT
 from changeflow.operators.replay import state_at
-from changeflow.operators.validation import compare_averages
+from changeflow.operators.validation import column_totals, compare_totals
+from changeflow.plans.loading import source_table
 from changeflow.plans.registry import TableSpec
-from changeflow.runtime import collect_metadata, in_parallel, report_table, union_all
+from changeflow.runtime import collect_metadata, in_parallel, materialize, report_table, union_all
 from changeflow.sources.warehouse import TableLookup
 
 logger = logging.getLogger(__name__)
 
+# How long a change may take from its commit into the log.
+SETTLING_TIME = timedelta(seconds=600)
+
 _REPORT_DDL = (
     "db_name string, schema_name string, table_name string, as_of timestamp, column_name string, "
-    "source_avg double, log_avg double, matched_scale int, is_match boolean, source_rows bigint, "
-    "log_rows bigint"
+    "data_type string, source_avg double, log_avg double, matched_scale int, is_match boolean, "
+    "source_rows bigint, log_rows bigint, source_unmeasured bigint, log_unmeasured bigint"
 )
 
 
@@ -28,47 +36,87 @@ class ValidationFailed(RuntimeError):
     """Some columns of a log disagree with the source."""
 
 
+class _Reading(NamedTuple):
+    """The totals of a source's columns at an instant."""
+
+    spec: TableSpec
+    schema: StructType
+    columns: list[str]
+    totals: DataFrame
+    instant: datetime
+
+
+def sleep_until(instant: datetime) -> None:
+    time.sleep(max(0.0, (instant - datetime.now(UTC)).total_seconds()))
+
+
 def validate_logs(
     spark: SparkSession,
     specs: Sequence[TableSpec],
     sources: TableLookup,
     logs: TableLookup,
-    as_of: datetime,
+    as_of: datetime | None = None,
+    *,
+    settling_time: timedelta = SETTLING_TIME,
+    wait_until: Callable[[datetime], None] = sleep_until,
 ) -> DataFrame:
-    """Compare sources, as copied at an instant, with the state of their logs at that instant.
+    """Compare each source with the state of its log at the instant that the source reflects.
+
+    A live source gives that instant itself, in the column ``READ_AT`` of the same reading. Logs are
+    then looked up only after ``settling_time`` has passed since. For a copy, ``as_of`` gives it.
 
-    There is one ``compare_averages`` row per registered column that the source has. Tables without
-    a key and missing or empty sources are skipped; a missing log counts as an empty one.
+    There is one ``compare_totals`` row per registered column that the source has. Tables without a
+    key and empty sources are skipped, and a missing log counts as empty. A missing source is an error.
     """
 
-    def compare(spec: TableSpec) -> DataFrame | None:
-        log = logs(spec.name.fqn)
-        source = sources(spec.name.fqn) if spec.has_key_in(log) else None
-        if source is None:
+    def read_source(spec: TableSpec) -> _Reading | None:
+        if not spec.keys or not spec.validate_columns:
             return None
+        source = source_table(sources, spec.name.fqn)
         columns = [name for name in spec.validate_columns if name in source.columns]
         if not columns:
             return None
-        replica = source.limit(0) if log is None else state_at(log, spec.keys, as_of)
-        labels = dict(zip(("db_name", "schema_name", "table_name", "as_of"), (*spec.name, as_of)))
+        totals, instant = column_totals(source, columns, spec.data_types), as_of
+        if READ_AT in source.columns:
+            totals = materialize(totals, "source-totals")
+            micros = totals.select(F.unix_micros("read_at")).first()[0]
+            instant = None if micros is None else EPOCH + micros * MICROSECOND
+        elif as_of is None:
+            raise ValueError(f"the copy of {spec.name.fqn} does not say when it was made")
+        return instant and _Reading(spec, source.schema, columns, totals, instant)
+
+    def compare(reading: _Reading) -> DataFrame | None:
+        spec, schema, columns, totals, instant = reading
+        log = logs(spec.name.fqn)
+        if not spec.has_key_in(log):
+            return None
+        replica = conform(spark.range(0) if log is None else state_at(log, spec.keys, instant), schema)
+        labels = dict(zip(("db_name", "schema_name", "table_name", "as_of"), (*spec.name, instant)))
         return (
-            compare_averages(source, conform(replica, source.schema), columns)
+            compare_totals(totals, column_totals(replica, columns, spec.data_types))
             .where("source_rows > 0")
             .withColumns({name: F.lit(value) for name, value in labels.items()})
         )
 
-    reports = [report for report in in_parallel(spark, compare, specs) if report is not None]
+    readings = list(filter(None, in_parallel(spark, read_source, specs)))
+    if live := [reading.instant for reading in readings if READ_AT in reading.schema.names]:
+        wait_until(max(live) + settling_time)
+    reports = [report for report in in_parallel(spark, compare, readings) if report is not None]
     return union_all([report_table(spark, [], _REPORT_DDL), *reports])
 
 
 def require_match(report: DataFrame) -> None:
-    """Log every mismatch in a ``validate_logs`` report, then fail if there was any."""
-    failed = report.where("NOT is_match").withColumn("as_of", utc_text(F.col("as_of")))
-    mismatches = collect_metadata(failed, "mismatched columns")
+    """Log every mismatch in a ``validate_logs`` report, then fail if there was any.
+
+    A column also fails if its two sides have unequally many values that no average can take in.
+    """
+    failed = report.where("NOT is_match OR source_unmeasured != log_unmeasured")
+    mismatches = collect_metadata(failed.withColumn("as_of", utc_text(F.col("as_of"))), "mismatches")
     for found in mismatches:
         logger.error(
             "%(db_name)s.%(schema_name)s.%(table_name)s.%(column_name)s averages %(source_avg)s in "
-            "the source but %(log_avg)s in the log as of %(as_of)s",
+            "the source but %(log_avg)s in the log as of %(as_of)s, apart from "
+            "%(source_unmeasured)s and %(log_unmeasured)s values that have no numeric form",
             found.asDict(),
         )
     if mismatches:

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 from changeflow.model import ENVELOPE
 from changeflow.operators.sheets import GRID_DDL
 from changeflow.operators.wal.frames import FRAME_DDL
-from changeflow.runtime import scratch_path
+from changeflow.runtime import prepared, scratch_path
 from changeflow.sources.table import Table
 from changeflow.sources.warehouse import TableLookup, Warehouse
 from changeflow.streaming.runner import parquet_stream
 
 _ENVELOPE = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in ENVELOPE)
+_LINES = "file_name string, line_no int, arrived_at timestamp, line string"
 _RECORD = "id bigint, created_at timestamp, updated_at timestamp"
 USER = (
     f"{_RECORD}, username string, email string, password string, last_login timestamp, "
@@ -34,7 +35,8 @@ SAVED_QUESTION = (
 
 SCHEMAS = {
     "wal_frames": FRAME_DDL,
-    "change_lines": "file_name string, line_no int, arrived_at timestamp, line string",
+    "change_lines": _LINES,
+    "drift_lines": _LINES,
     "user_log": f"{_ENVELOPE}, {USER}",
     "loan_log": f"{_ENVELOPE}, {LOAN}",
     "repayment_log": f"{_ENVELOPE}, {REPAYMENT}",
@@ -78,11 +80,11 @@ LAST_MIDNIGHT = utc("2024-02-01")
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return prepared(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return parquet_stream(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return parquet_stream(prepared(spark), f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

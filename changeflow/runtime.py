@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 from changeflow.sources.files import Folder
 
 MAX_METADATA_ROWS = 200_000
-MAX_CONCURRENT_JOBS = 8
+CONCURRENT_JOBS_SETTING = "spark.changeflow.concurrentJobs"
+MIN_CONCURRENT_JOBS = 8
 
+# PostgreSQL's json type allows repeated keys, of which the last one counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # Results do not depend on these settings; they make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,8 +42,16 @@ _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=Non
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
-    """A builder with the recommended settings. The master comes from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    """A builder with the library's settings. The master comes from ``spark-submit``."""
+    settings = RECOMMENDED_SETTINGS | REQUIRED_SETTINGS
+    return SparkSession.builder.appName(app_name).config(map=settings)
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give the required settings to a session that ``session_builder`` did not make."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -113,8 +124,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit one Spark job per item side by side. All run to the end before a failure is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Submit one Spark job per item side by side. All run to the end before a failure is raised.
+
+    ``spark.changeflow.concurrentJobs`` says how many at a time; by default, one per eight cores.
+    """
+    by_cores = max(MIN_CONCURRENT_JOBS, spark.sparkContext.defaultParallelism // 8)
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(by_cores)))) as pool:
         runs = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items

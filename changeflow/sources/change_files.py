@@ -25,7 +25,7 @@ from changeflow.model import COMMIT_TS, MICROSECOND, SEND_TS, Delivery
 from changeflow.operators.lines import parse_lines, rejected_lines, typed_changes
 from changeflow.operators.schemas import newest_schema
 from changeflow.runtime import materialize
-from changeflow.sources.files import Folder, escape_glob
+from changeflow.sources.files import Folder, escape_glob, file_stream
 from changeflow.sources.table import Table
 
 _DRAFTS_DDL = (
@@ -58,19 +58,31 @@ def read_changes(spark: SparkSession, folder: str, table_fqn: str, rejects: Tabl
     return typed_changes(valid, newest_schema(valid), keep=["file_name"])
 
 
-def watch_lines(
-    spark: SparkSession, folder: str, archive: str | None = None, max_bytes: int | None = None
-) -> DataFrame:
-    """``read_lines`` as a stream, oldest files first and about ``max_bytes`` per batch.
+def watch_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """``read_lines`` as a stream, oldest files first and about ``max_bytes`` per batch."""
+    return _lines(file_stream(spark, max_bytes=max_bytes), folder, None)
 
-    With an ``archive``, Spark moves a batch's files there when it starts on the next batch.
+
+def move_files(moves: DataFrame, source: str, target: str) -> None:
+    """Have tasks move each ``old_name`` in one folder to its ``new_name`` in another, or the same.
+
+    A file that is gone was moved by an earlier attempt. Both folders must be on one file system.
     """
-    reader = spark.readStream
-    if archive:
-        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return _lines(reader, folder, None)
+    spark = moves.sparkSession
+    source, target = Folder(spark, source).path, Folder(spark, target).path
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (fs, old_folder), (_, new_folder) = task_file_system(source), task_file_system(target)
+        for batch in batches:
+            fs.create_dir(new_folder)
+            for file in batch.to_pylist():
+                found = fs.get_file_info(f"{old_folder}/{file['old_name']}")
+                if found.is_file:
+                    fs.move(found.path, f"{new_folder}/{file['new_name']}")
+            yield pa.RecordBatch.from_pydict({"moved": [len(batch)]})
+
+    spread = moves.repartition(spark.sparkContext.defaultParallelism, "old_name")
+    spread.mapInArrow(move, "moved bigint").count()
 
 
 def publish_lines(
@@ -103,8 +115,8 @@ def publish_lines(
     )
     record = Table(spark, f"{root}/_published")
     version = record.replace(drafts.withColumn("file_name", _file_name()), delivery=delivery)
-    renames = record.read(version).repartition(spark.sparkContext.defaultParallelism, "draft")
-    renames.mapInArrow(partial(_rename_drafts, root), "renamed bigint").count()
+    renames = record.read(version).selectExpr("draft AS old_name", "file_name AS new_name")
+    move_files(renames, root, root)
 
 
 def task_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -174,14 +186,3 @@ def _cut_into_files(batch: pa.RecordBatch, limits: FileLimits) -> Iterator[pa.Re
                 count = sent[start : start + count].searchsorted(latest, "right")
             yield batch.slice(start, count)
             start += count
-
-
-def _rename_drafts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A draft that is gone was renamed by an earlier attempt."""
-    fs, path = task_file_system(root)
-    for batch in batches:
-        for file in batch.select(["draft", "file_name"]).to_pylist():
-            draft = fs.get_file_info(f"{path}/{file['draft']}")
-            if draft.is_file:
-                fs.move(draft.path, f"{path}/{file['file_name']}")
-        yield pa.RecordBatch.from_pydict({"renamed": [len(batch)]})

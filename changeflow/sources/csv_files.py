@@ -7,17 +7,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from changeflow.functions.columns import all_of, column, row_in_partition
-from changeflow.functions.pg_types import format_text, parse_text
+from changeflow.functions.json_values import parse_document
+from changeflow.functions.pg_types import JSON_DTYPES, format_text, parse_text
 from changeflow.model import UnknownTable
+from changeflow.runtime import union_all
 from changeflow.sources.files import Folder
 
 DEFAULT_MAX_RECORDS = 1_000_000
 # Spark reads a quoted empty field as null unless null is given some other spelling. PostgreSQL text
 # cannot hold a zero byte, and the noncharacter keeps other sources from colliding with it.
 _NEVER_A_VALUE = "\x00\uffff\x00null"
+_READ_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # Left unset, this is the zero byte, which would then vanish from fields that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": _NEVER_A_VALUE,
+    "mode": "FAILFAST",
+}
 
 
 def export_csv(
@@ -60,26 +71,41 @@ def read_csv(
 ) -> DataFrame:
     """Read files by position under a declared schema, skipping each file's header.
 
-    A record with the wrong number of fields or with an unfit value fails the read, whichever
-    columns are selected afterwards. ``file_column`` adds the name of each record's file.
+    Each file's records end as its header does, with LF or CRLF. A record with the wrong number of
+    fields or with an unfit value fails the read, whichever columns are selected afterwards.
+    ``file_column`` adds the name of each record's file.
     """
-    texts = spark.read.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in schema.names]),
-        header=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        nullValue=_NEVER_A_VALUE,
-        mode="FAILFAST",
-    )
-    values = {field.name: parse_text(column(field.name), field.dataType) for field in schema}
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    values = {field.name: _parse_field(field) for field in schema}
     fits = all_of(value.isNull() == column(name).isNull() for name, value in values.items())
     complaint = F.concat(F.lit("unfit value in "), F.col("_metadata.file_name"))
-    checked = texts.where(F.assert_true(fits, complaint).isNull())
     if file_column:
         values[file_column] = F.col("_metadata.file_name")
-    return checked.select(*(value.alias(name) for name, value in values.items()))
+    return union_all(
+        spark.read.csv(path, as_text, lineSep=line_end, **_READ_OPTIONS)
+        .where(files)
+        .where(F.assert_true(fits, complaint).isNull())
+        .select(*(value.alias(name) for name, value in values.items()))
+        for line_end, files in _files_by_line_end(spark, path).items()
+    )
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, Column]:
+    """A filter on files for each line end. Spark's own detection would alter quoted line breaks."""
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(path, lineSep="\n").withColumn("place", F.monotonically_increasing_id())
+    headers = lines.groupBy(file).agg(F.min_by(F.col("value").endswith("\r"), "place").alias("crlf"))
+    crlf = [name for name, _ in headers.where("crlf").collect()]
+    return {"\n": ~file.isin(crlf), "\r\n": file.isin(crlf)} if crlf else {"\n": F.lit(True)}
+
+
+def _parse_field(field: StructField) -> Column:
+    """Null if the text does not fit. A field that notes a JSON ``dtype`` must hold JSON."""
+    value = parse_text(column(field.name), field.dataType)
+    if field.metadata.get("dtype") not in JSON_DTYPES:
+        return value
+    texts = F.array_compact(value) if isinstance(field.dataType, ArrayType) else F.array(value)
+    return F.when(F.forall(texts, lambda text: parse_document(text, "variant").isNotNull()), value)
 
 
 def _record(texts: Sequence[Column]) -> Column:

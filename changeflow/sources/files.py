@@ -1,4 +1,4 @@
-"""Small metadata files, on whichever file system Spark itself is configured to use."""
+"""Small metadata files and streams of files, on whichever file system Spark is set to use."""
 
 import re
 import uuid
@@ -6,6 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default, a file stream passes over files a week older than the newest that it has seen.
+_ANY_AGE = "1000000d"
 
 
 class Folder:
@@ -60,6 +64,16 @@ class Folder:
         return self._new_path(f"{self.path}/{name}")
 
 
+def file_stream(
+    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every file, however old, in batches of so many files or else bytes."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
 def escape_glob(text: str) -> str:
     """Text as a glob pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)

@@ -1,19 +1,22 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet has no ``MERGE`` and no safe overwrite. So every write goes to a new folder under
-``data/``, and a numbered JSON file under ``_versions/`` then lists the folders that make up the
-table. A write that stops midway is never listed, and older versions stay readable. A table has one
-writer at a time.
+``data/``, and a version file then lists the parts that make up the table. A write that stops midway
+is never listed, and older versions stay readable. A table has one writer at a time.
+
+In a table with key columns, a part is a file of at most ``spark.changeflow.fileRows`` rows, and an
+update rewrites only the files that hold a changed key.
 """
 
-import json
 import uuid
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     StringType,
@@ -23,62 +26,17 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from changeflow.functions.columns import column, conform, quoted
-from changeflow.functions.times import utc_date
+from changeflow.functions.columns import conform, quoted
 from changeflow.model import Delivery, LoadRefused, UnknownTable
-from changeflow.runtime import collect_metadata
 from changeflow.sources.files import Folder, escape_glob
+from changeflow.sources.key_ranges import KeyRange, measure_ranges, parts_in_range
+from changeflow.sources.versions import Layout, Version, VersionFiles
 
 DAY_TYPES = (DateType(), TimestampType(), TimestampNTZType())
-_LOAD = "__load"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How rows are arranged.
-
-    There is a folder per value of ``group_column`` and per UTC day of ``day_column``, and each file
-    is sorted by ``cluster_columns``. All three are optional. ``day_name`` labels the day folders.
-    """
-
-    day_column: str | None = None
-    cluster_columns: Sequence[str] = ()
-    group_column: str | None = None
-    day_name: str = "__partition_date"
+FILE_ROWS_SETTING = "spark.changeflow.fileRows"
+DEFAULT_FILE_ROWS = 1_000_000
 
-    def __post_init__(self):
-        object.__setattr__(self, "cluster_columns", tuple(self.cluster_columns))
-
-    @property
-    def folder_columns(self) -> list[str]:
-        return [name for name in (self.group_column, self.day_column and self.day_name) if name]
-
-    def day_of(self, rows: DataFrame) -> Column:
-        value = column(self.day_column)
-        is_instant = rows.schema[self.day_column].dataType == TimestampType()
-        return utc_date(value) if is_instant else value.cast("date")
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. ``properties`` and ``deliveries`` carry over to the next version."""
-
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    layout: Layout = Layout()
-    folders: Sequence[str] = ()
-    properties: dict = field(default_factory=dict)
-    deliveries: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def cutoff(self) -> datetime | None:
-        """The commit time up to which a main table reflects its source."""
-        text = self.properties.get("cutoff")
-        return datetime.fromisoformat(text) if text else None
-
-    def has(self, delivery: Delivery | None) -> bool:
-        return delivery is not None and self.deliveries.get(delivery.sender, -1) >= delivery.number
+_LOAD = "__cf_load"
 
 
 class Table:
@@ -92,18 +50,11 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.version_files = VersionFiles(self._folder)
 
     def current(self) -> Version | None:
-        """The newest version, found by bisection: a stream leaves too many of them to list."""
-
-        def is_last(number: int) -> bool:
-            return not self._folder.has(_version_file(number + 1))
-
-        bound = 0
-        while not is_last(bound):
-            bound = 2 * bound + 1
-        last = bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_last)
-        return self._load(last) if last else None
+        number = self.version_files.newest()
+        return self.version_files.load(number) if number else None
 
     def existing(self) -> Version:
         """The current version of a table that must exist."""
@@ -114,10 +65,10 @@ class Table:
 
     def previous(self, version: Version) -> Version:
         """The version before this one; before the first, one without columns or rows."""
-        return self._load(version.number - 1) if version.number > 1 else Version()
+        return self.version_files.load(version.number - 1)
 
     def versions(self) -> list[Version]:
-        return [self._load(number + 1) for number in range((self.current() or Version()).number)]
+        return [self.version_files.load(n + 1) for n in range(self.version_files.newest())]
 
     def has(self, delivery: Delivery | None) -> bool:
         return (self.current() or Version()).has(delivery)
@@ -126,25 +77,31 @@ class Table:
         self,
         version: Version | None = None,
         *,
-        folders: Iterable[str] | None = None,
+        parts: Iterable[str] | None = None,
         with_day: bool = False,
     ) -> DataFrame:
-        """The rows of a version, by default the current one, or of some of its folders."""
+        """The rows of a version, by default the current one, or of some parts under its schema."""
         version = version or self.existing()
-        folders = list(version.folders if folders is None else folders)
+        parts = list(version.parts if parts is None else parts)
         wanted = StructType(list(version.schema))
         if with_day and version.layout.day_column:
             wanted.add(version.layout.day_name, DateType())
-        if not folders:
+        if not parts:
             return conform(self.spark.range(0).limit(0), wanted)
-        return self._scan(version, folders).selectExpr(*map(quoted, wanted.names))
+        return self._scan(version, parts).selectExpr(*map(quoted, wanted.names))
 
     def read_days(self, first: date | None, last: date) -> DataFrame:
-        """The rows of a span of days, with their day. Folders of other days are not even listed."""
+        """The rows of a span of days, with their day. Parts of other days are not even listed."""
         version = self.existing()
-        days = {folder: _labels(folder)[version.layout.day_name] for folder in version.folders}
-        inside = (folder for folder, day in days.items() if str(first or "") <= day <= str(last))
-        return self.read(version, folders=inside, with_day=True)
+        days = {part: day_of_part(part, version.layout) for part in version.parts}
+        inside = (part for part, day in days.items() if str(first or "") <= day <= str(last))
+        return self.read(version, parts=inside, with_day=True)
+
+    def read_keys(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows that have one of the keys. Files whose range holds none are not read."""
+        version = version or self.existing()
+        rows = self.read(version, parts=_candidates(version, keys))
+        return rows.join(keys, keys.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
 
     def replace(
         self,
@@ -157,7 +114,8 @@ class Table:
         base = self.current() or Version()
         if base.has(delivery):
             return base
-        return self._commit(base, rows, rows.schema, layout, [], delivery, properties)
+        blank = replace(base, schema=StructType(), layout=layout)
+        return self._commit(blank, rows, list(base.parts), delivery, properties)
 
     def append(
         self,
@@ -171,10 +129,7 @@ class Table:
         New columns go to the end of the schema and read null in older rows.
         """
         base = self.current() or Version(layout=layout)
-        if base.has(delivery):
-            return base
-        schema = _widen(base.schema, rows.schema)
-        return self._commit(base, rows, schema, base.layout, base.folders, delivery, properties)
+        return base if base.has(delivery) else self._commit(base, rows, [], delivery, properties)
 
     def update(
         self,
@@ -183,101 +138,122 @@ class Table:
         delivery: Delivery | None = None,
         **properties,
     ) -> Version:
-        """Rewrite only the folders that hold one of the keys; the others stay as they are.
+        """Rewrite only the parts that hold one of the keys; the others stay as they are.
 
-        ``revise`` gets all rows of those folders and returns what takes their place.
+        ``revise`` gets all rows of those parts and returns what takes their place.
         """
         base = self.existing()
         if base.has(delivery):
             return base
-        touched = self._folders_holding(base, keys)
-        rows = revise(self.read(base, folders=touched))
-        kept = [folder for folder in base.folders if folder not in touched]
-        schema = _widen(base.schema, rows.schema)
-        return self._commit(base, rows, schema, base.layout, kept, delivery, properties)
+        touched = self._parts_holding(base, keys)
+        keyed = replace(base.layout, key_columns=base.layout.key_columns or keys.columns)
+        rows = revise(self.read(base, parts=touched))
+        return self._commit(replace(base, layout=keyed), rows, touched, delivery, properties)
+
+    def consolidate(self) -> Version:
+        """Rewrite each day that several writes have added to, as one version per day."""
+        version, parts_by_day = self.existing(), defaultdict(list)
+        for part in version.parts:
+            parts_by_day[day_of_part(part, version.layout)].append(part)
+        for parts in parts_by_day.values():
+            if len({part.split("/")[0] for part in parts}) > 1:
+                version = self._commit(version, self.read(version, parts=parts), parts, None, {})
+        return version
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Paths of the writes that the newest versions do not need, for a retention job to expire.
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """The data and version files that the newest versions do not need, for a job to expire.
 
         A write that is still under way is listed too, so ask while no job is writing.
         """
-        numbers = range(1, self.existing().number + 1)
-        newest = map(self._load, numbers[-max(keep_versions, 1) :])
-        used = {f"data/{folder.split('/')[0]}" for version in newest for folder in version.folders}
-        return [f"{self.path}/{name}" for name in self._folder.find("data/*") if name not in used]
-
-    def _folders_holding(self, version: Version, keys: DataFrame) -> set[str]:
-        if not version.folders:
-            return set()
-        labels = [_LOAD, version.layout.day_name] if version.layout.day_column else [_LOAD]
-        hits = self._scan(version, version.folders).join(keys, keys.columns, "left_semi")
-        found = collect_metadata(hits.select(*labels).distinct(), "folders")
-        places = {tuple(str(label or _NO_DAY) for label in place) for place in found}
-        return {f for f in version.folders if tuple(map(_labels(f).get, labels)) in places}
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, together with the labels of their folder."""
+        kept = range(1, self.existing().number + 1)[-max(keep_versions, 1) :]
+        used = {f"data/{part}" for n in kept for part in self.version_files.load(n).parts}
+        above_used = {str(folder) for part in used for folder in PurePosixPath(part).parents}
+        unused, waiting = self.version_files.unused(kept), ["data"]
+        while waiting:
+            for name in self._folder.find(f"{escape_glob(waiting.pop())}/{{*=*,*.parquet}}"):
+                if name not in used:
+                    (waiting if name in above_used else unused).append(name)
+        return [f"{self.path}/{name}" for name in sorted(unused)]
+
+    def _parts_holding(self, version: Version, keys: DataFrame) -> list[str]:
+        candidates = _candidates(version, keys)
+        if not candidates:
+            return []
+        stored = self._scan(version, candidates).withColumn("__cf_file", _file_of_row())
+        hits = stored.join(keys, keys.columns, "left_semi").select("__cf_file").distinct()
+        files = [PurePosixPath(file) for (file,) in hits.collect()]
+        holding = {str(path) for file in files for path in (file, file.parent)}
+        return [part for part in candidates if part in holding]
+
+    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        """The rows in some parts, together with the labels of their folder."""
         labels = [StructField(_LOAD, StringType())]
         if version.layout.day_column:
             labels.append(StructField(version.layout.day_name, DateType()))
         return (
             self.spark.read.schema(StructType(version.schema.fields + labels))
             .option("basePath", f"{self.path}/data")
-            .parquet(*(escape_glob(f"{self.path}/data/{folder}") for folder in folders))
+            .parquet(*(escape_glob(f"{self.path}/data/{part}") for part in parts))
         )
 
-    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
-        """Write rows to new folders and name those."""
-        load = f"{_LOAD}={uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, KeyRange | None]:
+        """Write rows to new parts and describe those."""
+        load, written = f"{_LOAD}={uuid.uuid4().hex}", Version(0, rows.schema, layout)
+        folders, keys = layout.folder_columns, layout.key_columns
         if layout.day_column:
             rows = rows.withColumn(layout.day_name, layout.day_of(rows))
-        if layout.folder_columns:
+        if keys:
+            rows = rows.repartitionByRange(*map(quoted, [*folders, *keys]))
+        elif folders:
             # Gathers a small folder's rows into one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *layout.folder_columns)
-        if order := [*layout.folder_columns, *layout.cluster_columns]:
+            rows = rows.hint("rebalance", *folders)
+        if order := [*folders, *(layout.cluster_columns or keys)]:
             rows = rows.sortWithinPartitions(*map(quoted, order))
-        rows.write.partitionBy(layout.folder_columns).parquet(f"{self.path}/data/{load}")
-        leaves = "/".join(["data", load, *("*=*" for _ in layout.folder_columns)])
-        return [name.removeprefix("data/") for name in self._folder.find(leaves)]
+        file_rows = self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)) if keys else 0
+        writer = rows.write.option("maxRecordsPerFile", file_rows).partitionBy(folders)
+        writer.parquet(f"{self.path}/data/{load}")
+        if keys:
+            return measure_ranges(self._scan(written, [load]), _file_of_row(), keys)
+        leaves = self._folder.find("/".join(["data", load, *("*=*" for _ in folders)]))
+        return dict.fromkeys(name.removeprefix("data/") for name in leaves)
 
     def _commit(
         self,
         base: Version,
         rows: DataFrame,
-        schema: StructType,
-        layout: Layout,
-        kept: Sequence[str],
+        replaced: Sequence[str],
         delivery: Delivery | None,
         properties: dict,
     ) -> Version:
-        record = {
-            "number": base.number + 1,
-            "schema": schema.toNullable().jsonValue(),
-            "layout": asdict(layout),
-            "folders": [*kept, *self._write(rows, layout)],
-            "properties": base.properties | properties,
-            "deliveries": base.deliveries | dict([delivery] if delivery else []),
-        }
-        text = json.dumps(record, default=datetime.isoformat)
-        self._folder.create_text(_version_file(record["number"]), text)
-        return _parse_version(text)
-
-    def _load(self, number: int) -> Version:
-        return _parse_version(self._folder.read_text(_version_file(number)))
+        schema, gone = _widen(base.schema, rows.schema), set(replaced)
+        written = self._write(rows, base.layout)
+        following = Version(
+            number=base.number + 1,
+            schema=schema,
+            layout=base.layout,
+            parts={part: keys for part, keys in base.parts.items() if part not in gone} | written,
+            appended=[] if replaced else list(written),
+            properties=base.properties | properties,
+            deliveries=base.deliveries | dict([delivery] if delivery else []),
+        )
+        return self.version_files.store(following)
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def day_of_part(part: str, layout: Layout) -> str:
+    """The label of a part's day folder, like ``2024-01-29``; empty in a table without days."""
+    return part.partition(f"/{layout.day_name}=")[2].partition("/")[0]
 
 
-def _parse_version(text: str) -> Version:
-    record = json.loads(text)
-    typed = {"schema": StructType.fromJson(record["schema"]), "layout": Layout(**record["layout"])}
-    return Version(**record | typed)
+def _candidates(version: Version, keys: DataFrame) -> list[str]:
+    """Ranges say nothing about other columns than those they were measured on."""
+    if set(keys.columns) != set(version.layout.key_columns):
+        return list(version.parts)
+    return parts_in_range(version.parts, keys, version.layout.key_columns)
 
 
-def _labels(folder: str) -> dict[str, str]:
-    return dict(part.split("=", 1) for part in folder.split("/"))
+def _file_of_row() -> Column:
+    below_data = f"concat('{_LOAD}=', substring_index(_metadata.file_path, '/{_LOAD}=', -1))"
+    return F.expr(f"url_decode(replace({below_data}, '+', '%2B'))")
 
 
 def _widen(stored: StructType, arriving: StructType) -> StructType:

@@ -3,12 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.model import LOG_ORDER, Delivery
 from changeflow.operators.lending import open_balances
 from changeflow.operators.merge import replace_keys
-from changeflow.operators.skew import join_spread
 from changeflow.runtime import in_parallel, materialize, union_all
 from changeflow.sources.table import Layout, Table
 from changeflow.streaming.live_table import LiveTable
@@ -16,7 +16,8 @@ from changeflow.streaming.runner import start_batches
 
 # Changes gather in recent rows, so a batch rewrites only a few days of creation.
 _LIVE = Layout("created_at", ["id"])
-_BALANCES = Layout("created_at", ["loan_id"])
+_BALANCES = Layout("created_at", ["loan_id"], key_columns=["loan_id"])
+_PAID = Layout(key_columns=["loan_id"])
 _NEEDED = {
     "loan": ("id", "created_at", "user_id", "amount", "interest", "is_paid_off"),
     "repayment": ("id", "created_at", "loan_id", "amount"),
@@ -32,28 +33,34 @@ def start_balances(
 ) -> StreamingQuery:
     """Publish ``open_balances`` after every batch, whatever the order and interleaving of changes.
 
-    Both streams feed live tables in the progress folder. Balances are derived from those, not
-    added up from changes, so corrections are taken back and copies count once. Unless a table was
-    truncated, only the loans that a batch concerns are worked out again.
+    Both streams feed live tables in the progress folder. A third table there sums the repayments by
+    loan. It takes the difference between live rows before and after a batch, not the changes, so
+    corrections are taken back and copies count once. Unless a table was truncated, a batch reads
+    and rewrites only files that hold its keys.
     """
     spark = loan_changes.sparkSession
     streams = {"loan": loan_changes, "repayment": repayment_changes}
     live = {name: LiveTable(Table(spark, f"{progress}/{name}"), ["id"], _LIVE) for name in streams}
+    paid = Table(spark, f"{progress}/paid")
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         if balances.has(delivery):
             return
         changes = {name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in live}
         in_parallel(spark, lambda name: live[name].apply(changes[name], delivery), live)
-        loans, repayments = live["loan"].read(), live["repayment"].read()
+        loans, repayments = live["loan"], live["repayment"]
         if balances.current() is None or any(table.was_reset() for table in live.values()):
-            balances.replace(open_balances(loans, repayments), _BALANCES, delivery)
+            paid.replace(_sum_by_loan(repayments.read()), _PAID, delivery)
+            balances.replace(open_balances(loans.read(), paid.read()), _BALANCES, delivery)
             return
-        concerned = _concerned_loans(changes["loan"], changes["repayment"], live["repayment"])
-        fresh = open_balances(
-            loans.join(concerned.toDF("id"), "id", "left_semi"),
-            join_spread(repayments, concerned, ["loan_id"], "left_semi", spread_by=["id"]),
-        )
+        ids = materialize(changes["repayment"].select("id").distinct(), "changed-repayments")
+        taken_back = repayments.read_previous(ids).withColumn("amount", -F.col("amount"))
+        shifts = materialize(_sum_by_loan(repayments.read(ids), taken_back), "paid-shifts")
+        paid.update(shifts.select("loan_id"), lambda held: _sum_by_loan(held, shifts), delivery)
+
+        concerned = changes["loan"].selectExpr("id AS loan_id").union(shifts.select("loan_id"))
+        concerned = materialize(concerned.distinct(), "concerned-loans")
+        fresh = open_balances(loans.read(concerned.toDF("id")), paid.read_keys(concerned))
         balances.update(concerned, lambda rows: replace_keys(rows, concerned, fresh), delivery)
 
     both = union_all(
@@ -63,15 +70,6 @@ def start_balances(
     return start_batches(both, progress, handle, interval)
 
 
-def _concerned_loans(
-    loan_changes: DataFrame, repayment_changes: DataFrame, repayments: LiveTable
-) -> DataFrame:
-    """Loans that changed, or that a changed repayment belongs to now or belonged to before."""
-    changed_ids = materialize(repayment_changes.select("id").distinct(), "changed-repayments")
-    earlier = repayments.read_previous().join(changed_ids, "id", "left_semi")
-    loan_ids = [
-        loan_changes.selectExpr("id AS loan_id"),
-        repayment_changes.select("loan_id"),
-        earlier.select("loan_id"),
-    ]
-    return materialize(union_all(loan_ids).distinct(), "concerned-loans")
+def _sum_by_loan(*parts: DataFrame) -> DataFrame:
+    amounts = union_all(part.select("loan_id", "amount") for part in parts).dropna(subset="loan_id")
+    return amounts.groupBy("loan_id").agg(F.sum("amount").cast("decimal(28,2)").alias("amount"))

@@ -22,18 +22,19 @@ def first_deliveries(
     """An update-mode stream with the first copy of each change. ``scope`` tells tables apart.
 
     A change is remembered until one committed more than ``lateness`` after it has been seen; copies
-    that come later still are dropped. Unlike ``dropDuplicates``, an aggregate folds copies together
-    before the shuffle and picks the earliest. It is emitted only by the batch that created it.
+    that come later still are dropped, and ``dropped_as_late`` counts them. Unlike
+    ``dropDuplicates``, an aggregate folds copies together before the shuffle and picks the earliest.
+    It is emitted only by the batch that created it.
     """
     # A watermark also drops rows that are exactly as late as its delay.
     delay = lateness + timedelta(seconds=1)
     return (
         changes.withWatermark(COMMIT_TS, f"{delay.total_seconds()} seconds")
-        .withColumn("__batch_ts", F.current_timestamp())
+        .withColumn("__cf_batch_ts", F.current_timestamp())
         .groupBy(*scope, *POSITION)
         .agg(
             F.min_by(row_of(changes.columns), SEND_TS).alias("first"),
-            (F.min("__batch_ts") == F.max("__batch_ts")).alias("is_new"),
+            (F.min("__cf_batch_ts") == F.max("__cf_batch_ts")).alias("is_new"),
         )
         .where("is_new")
         .select("first.*")
@@ -51,3 +52,9 @@ def start_dedup(
     """Append ``first_deliveries`` to a log that consumers can read without meeting a copy."""
     unique = first_deliveries(changes, scope, lateness)
     return start_updates(unique, target, LOG_LAYOUT, progress, interval)
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How many changes the query's recent batches dropped for coming after their ``lateness``."""
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in states)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.model import Delivery
 from changeflow.operators.lines import valid_lines
-from changeflow.plans.landing import land_lines
+from changeflow.plans.landing import land_staged, stage_lines
 from changeflow.runtime import on_all_cores
-from changeflow.sources.change_files import FileLimits, publish_lines
+from changeflow.sources.change_files import FileLimits, move_files, publish_lines, watch_lines
 from changeflow.sources.warehouse import Warehouse
 from changeflow.streaming.runner import start_batches
 
@@ -17,12 +17,27 @@ ROLLING_LIMITS = FileLimits(max_span=timedelta(seconds=600))
 
 
 def start_ingest(
-    lines: DataFrame, warehouse: Warehouse, progress: str, interval: timedelta | None = None
+    inbox: str,
+    warehouse: Warehouse,
+    progress: str,
+    archive: str | None = None,
+    max_bytes: int | None = None,
+    interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Run ``land_lines`` on the files that ``watch_lines`` finds."""
-    return start_batches(
-        lines, progress, lambda batch, delivery: land_lines(batch, warehouse, delivery), interval
-    )
+    """Land the change files that appear in a folder.
+
+    With an ``archive``, each batch ends by moving its files to a folder of its own in there. Should
+    the batch run again, every table has it already, so the missing files are not missed.
+    """
+
+    def land(batch: DataFrame, delivery: Delivery) -> None:
+        staged = stage_lines(batch)
+        land_staged(staged, warehouse, delivery)
+        if archive:
+            files = staged.selectExpr("file_name AS old_name", "file_name AS new_name").distinct()
+            move_files(files, inbox, f"{archive}/{delivery.sender}-{delivery.number:010d}")
+
+    return start_batches(watch_lines(warehouse.spark, inbox, max_bytes), progress, land, interval)
 
 
 def start_rolling_sink(

@@ -1,15 +1,17 @@
 """Current-state tables that take changes in any order of arrival."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.columns import quoted
-from changeflow.model import LOG_ORDER, Delivery, payload_columns
-from changeflow.operators.merge import replace_keys
+from changeflow.model import LOG_ORDER, UNCHANGED, Delivery, payload_columns
+from changeflow.operators.left_out import fill_left_out
+from changeflow.operators.merge import replace_keys, widenings, with_outgrown_keys_as_text
 from changeflow.operators.replay import (
     Truncate,
     after_truncate,
@@ -18,9 +20,12 @@ from changeflow.operators.replay import (
     live_rows,
 )
 from changeflow.runtime import materialize, union_all
+from changeflow.sources.files import escape_glob, file_stream
 from changeflow.sources.table import Layout, Table, Version
 from changeflow.streaming.runner import start_batches
 
+VERSIONS_PER_BATCH = 16
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -34,12 +39,13 @@ class LiveTable:
     keys: Sequence[str]
     layout: Layout = Layout()
 
-    def read(self) -> DataFrame:
-        return live_rows(self.table.read())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All current rows, or those with one of the keys."""
+        return live_rows(self.table.read() if keys is None else self.table.read_keys(keys))
 
-    def read_previous(self) -> DataFrame:
-        """The rows as they were before the last ``apply``."""
-        return live_rows(self.table.read(self.table.previous(self.table.current())))
+    def read_previous(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys as they were before the last ``apply``."""
+        return live_rows(self.table.read_keys(keys, self.table.previous(self.table.existing())))
 
     def was_reset(self) -> bool:
         """Whether the last ``apply`` created the table or brought a newer truncate."""
@@ -48,26 +54,35 @@ class LiveTable:
         return previous.number == 0 or _truncate_of(current) != _truncate_of(previous)
 
     def apply(self, changes: DataFrame, delivery: Delivery | None = None) -> Version:
-        """Publish a version with the changes. Only a newer truncate rewrites untouched folders."""
-        stored = self.table.current() or Version()
+        """Publish a version with the changes.
+
+        Only a newer truncate or a wider column type rewrites files that hold no changed key.
+        """
+        stored = self.table.current() or Version(layout=replace(self.layout, key_columns=self.keys))
         if stored.has(delivery):
             return stored
         truncate = max(filter(None, [_truncate_of(stored), last_truncate(changes)]), default=None)
-        slim = changes.selectExpr(*map(quoted, payload_columns(changes)), *LOG_ORDER)
-        newest = latest_changes(after_truncate(slim, truncate), self.keys)
+        changes = with_outgrown_keys_as_text(changes, self.keys, stored.schema)
+        needed = [*payload_columns(changes), *LOG_ORDER, *{UNCHANGED} & {*changes.columns}]
+        changes = after_truncate(changes.selectExpr(*map(quoted, needed)), truncate)
+        newest = latest_changes(changes, self.keys)
         if stored.number == 0:
-            return self.table.replace(newest, self.layout, delivery, truncate=truncate)
+            newest = fill_left_out(newest, changes, self.keys)
+            return self.table.replace(newest, stored.layout, delivery, truncate=truncate)
 
         newest = materialize(newest, "latest-changes")
         keys = newest.select(*map(quoted, self.keys))
 
         def revise(rows: DataFrame) -> DataFrame:
-            rivals = union_all([rows.join(keys, list(self.keys), "left_semi"), newest])
-            return replace_keys(rows, keys, latest_changes(rivals, self.keys))
+            held = rows.join(keys, list(self.keys), "left_semi")
+            winners = latest_changes(union_all([held, newest]), self.keys)
+            filled = fill_left_out(winners, union_all([held, changes]), self.keys)
+            return replace_keys(rows, keys, filled)
 
-        if truncate == _truncate_of(stored):
+        conversions = widenings(stored.schema, changes.schema)
+        if truncate == _truncate_of(stored) and not conversions:
             return self.table.update(keys, revise, delivery)
-        rows = revise(after_truncate(self.table.read(stored), truncate))
+        rows = revise(after_truncate(self.table.read(stored).withColumns(conversions), truncate))
         return self.table.replace(rows, stored.layout, delivery, truncate=truncate)
 
 
@@ -78,6 +93,32 @@ def start_merge(
     return start_batches(changes, progress, target.apply, interval)
 
 
+def start_following(
+    log: Table, target: LiveTable, progress: str, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Keep a live table current with a stored log, by watching its version files.
+
+    So only committed changes are seen, each batch has the log's columns of its time, and rewrites of
+    the log are passed over. The live table itself records the last version that it has taken.
+    """
+
+    def take(files: DataFrame, _: Delivery) -> None:
+        taken = (target.table.current() or Version()).deliveries.get(log.path)
+        newest = files.agg(F.max("number")).first()[0] or 0
+        if taken is None:
+            version = log.existing()
+            target.apply(log.read(version), Delivery(log.path, version.number))
+        elif newest > taken:
+            parts = log.version_files.appended(taken, newest)
+            changes = log.read(log.version_files.load(newest), parts=parts)
+            target.apply(changes, Delivery(log.path, newest))
+
+    log.existing()
+    files = file_stream(log.spark, VERSIONS_PER_BATCH).text(escape_glob(log.version_files.path))
+    numbers = files.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS number")
+    return start_batches(numbers, progress, take, interval)
+
+
 def _truncate_of(version: Version) -> Truncate | None:
     position = version.properties.get("truncate")
     return Truncate(*position) if position else None

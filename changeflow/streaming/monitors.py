@@ -1,6 +1,6 @@
 """Watching a replication: how far behind each source is, and when one falls silent."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +11,11 @@ from changeflow.functions.times import periods_to_reach, seconds_between
 from changeflow.model import EPOCH, MICROSECOND, Delivery
 from changeflow.operators.replay import last_per_key
 from changeflow.operators.wal.frames import begin_commit_ts
-from changeflow.runtime import materialize, union_all
-from changeflow.sources.table import Layout, Table
-from changeflow.streaming.runner import start_batches, start_updates
+from changeflow.runtime import collect_metadata, materialize, report_table, union_all
+from changeflow.sources.table import Layout, Table, Version
+from changeflow.streaming.runner import start_batches
 
 TICK = timedelta(seconds=1)
-MAX_FRAME_LATENESS = timedelta(hours=1)
 FRAME_SILENCE = timedelta(seconds=60)
 FILE_SILENCE = timedelta(seconds=600)
 
@@ -30,31 +29,34 @@ def start_lag_monitor(
 ) -> StreamingQuery:
     """Record per source and tick the messages received, the newest position and the newest commit.
 
-    A tick is written as soon as it has a frame and again whenever it grows; see ``read_lag``.
+    Each batch appends its own share of a tick, and ``read_lag`` combines them. That takes no state
+    and no watermark, so a source is reported however far behind the others it is.
     """
-    ticks = (
-        frames.withWatermark("send_time", f"{MAX_FRAME_LATENESS.total_seconds()} seconds")
-        .groupBy("source", F.window("send_time", f"{tick.total_seconds()} seconds"))
-        .agg(
+
+    def append(batch: DataFrame, delivery: Delivery) -> None:
+        shares = batch.groupBy("source", F.window("send_time", f"{tick.total_seconds()} seconds")).agg(
             F.count("*").alias("message_count"),
             F.max("data_start").alias("max_lsn"),
             F.max(begin_commit_ts()).alias("newest_commit_ts"),
         )
-        .select(
-            "source",
-            F.col("window.start").alias("tick_start"),
-            "message_count",
-            "max_lsn",
-            "newest_commit_ts",
-            seconds_between(F.col("newest_commit_ts"), F.col("window.end")).alias("delay_seconds"),
-        )
-    )
-    return start_updates(ticks, target, Layout("tick_start"), progress, interval)
+        ticks = {"tick_start": F.col("window.start"), "tick_end": F.col("window.end")}
+        target.append(shares.withColumns(ticks).drop("window"), Layout("tick_start"), delivery)
+
+    return start_batches(frames, progress, append, interval)
 
 
 def read_lag(target: Table) -> DataFrame:
-    """The last word on every tick."""
-    return last_per_key(target.read(), ["source", "tick_start"], ["message_count"])
+    """One row per source and tick, with the ``delay_seconds`` at the tick's end."""
+    return (
+        target.read()
+        .groupBy("source", "tick_start")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.max("max_lsn").alias("max_lsn"),
+            F.max("newest_commit_ts").alias("newest_commit_ts"),
+            seconds_between(F.max("newest_commit_ts"), F.max("tick_end")).alias("delay_seconds"),
+        )
+    )
 
 
 def frame_activity(frames: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def start_silence_monitor(
     If the stream has a ``file_name``, there is a row per file that ended a gap. The times around
     each source's newest period are carried into the next batch, which may bring more such files.
     """
-    carried = Table(activity.sparkSession, f"{progress}/last-seen")
+    carried = _last_seen(target, progress)
     length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
@@ -120,6 +122,51 @@ def read_silences(target: Table) -> DataFrame:
     return gaps.withColumn("gap_seconds", length)
 
 
+def publish_warnings(
+    gaps: Table, progress: str, warnings: Table, threshold: timedelta, now: datetime
+) -> None:
+    """Warn of a source once for each ``threshold`` that it has been silent, up to ``now``.
+
+    This reads what a silence monitor has recorded so far, and needs no further input. So it also
+    reports silences that are still going on, even if all sources are dead. The time of each source's
+    last warning is stored with the warnings, so that none is lost or repeated.
+    """
+    stored, recorded = warnings.current() or Version(), gaps.current()
+    no_gaps = report_table(gaps.spark, [], "source string, silent_from timestamp")
+    silences, progress_made = [no_gaps.withColumn("silent_until", F.lit(now))], {}
+    if recorded:
+        unread = gaps.version_files.appended(stored.properties.get("gaps_read", 0), recorded.number)
+        silences.append(gaps.read(recorded, parts=unread).drop("file_name").distinct())
+        if silences[-1].where(F.col("silent_until") > now).isEmpty():
+            progress_made["gaps_read"] = recorded.number
+    if (last_seen := _last_seen(gaps, progress)).current():
+        silences.append(last_seen.read().groupBy("source").agg(F.max("time").alias("silent_from")))
+
+    warned = stored.properties.get("warned", {})
+    step, start = threshold // MICROSECOND, F.unix_micros("silent_from")
+    last = F.unix_micros(F.least("silent_until", F.lit(now))) - 1
+    since = F.greatest(start, "warned")
+    first = since + step - F.pmod(since - start, step)
+    due = (
+        union_all(silences)
+        .join(report_table(gaps.spark, warned.items(), "source string, warned bigint"), "source", "left")
+        .withColumn("due", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))))
+        .select(
+            "source",
+            F.timestamp_micros("due").alias("warned_at"),
+            F.col("silent_from").alias("last_seen"),
+            F.expr("(due - unix_micros(silent_from)) div 1000000 AS silent_seconds"),
+        )
+    )
+    newest = due.groupBy("source").agg(F.unix_micros(F.max("warned_at")))
+    if (newest := dict(collect_metadata(newest, "silent sources"))) or not stored.number:
+        warnings.append(due, warned=warned | newest, **progress_made)
+
+
+def _last_seen(gaps: Table, progress: str) -> Table:
+    return Table(gaps.spark, f"{progress}/last-seen")
+
+
 def _active_periods(times: DataFrame, length: timedelta) -> DataFrame:
     """Per source and period with activity: the gap before it, and its first new and latest time.
 

@@ -155,14 +155,14 @@ class Files:
 
     def numeric_repr(self):
         return [
-            line.cell(name) | {"dtype": dtype, "numeric_value": self._number(line, name, dtype)}
+            line.cell(name) | {"dtype": dtype, "numeric_value": self.number(line, name, dtype)}
             for line in self.lines
             if line.op in "IU"
             for name, dtype in line.dtypes.items()
         ]
 
     @staticmethod
-    def _number(line: Line, name: str, dtype: str):
+    def number(line: Line, name: str, dtype: str):
         match value := line.value(name, dtype):
             case bool():
                 return int(value)
@@ -192,14 +192,14 @@ class Files:
         return [dict(row) | {"occurrences": count} for row, count in counts.items() if count > 0]
 
     def change_files_to_replica(self, keys: dict[str, list[str]], cutoff: datetime):
-        for table, (lines, dtypes) in self.landed().items():
+        for table, (lines, _) in self.landed().items():
             for key, line in replay(lines, keys[table], cutoff).items() if keys.get(table) else ():
                 yield {
                     "main_table": "{}.{}__{}".format(*table.split(".")),
                     "key_values": key,
                     "__tx_lsn": line.envelope["__tx_lsn"],
                     "__m_ord": line.envelope["__m_ord"],
-                    "filled_columns": line.filled(dtypes),
+                    "filled_columns": line.filled(dict.fromkeys(line.dtypes, "text")),
                 }
 
     def stream_ingest(self):

@@ -94,9 +94,34 @@ def test_whole_replications_and_reports(spark, run, site, warehouse, tmp_path):
     text = Warehouse(spark, str(tmp_path / "text")).main(ALL_TABLES).read()
     assert tuples_of(text, "cell_values") == [(["1", "changed"],), (["3", "third"],)]
 
-    assert run("monitor --frames @frames --warehouse @warehouse --progress @monitoring") == 0
+    monitor = "monitor --frames @frames --input @files --warehouse @warehouse --progress @monitoring"
+    assert run(f"{monitor} --now 2024-01-01T01:00") == 0
     assert run(f"check-registry {site}") == 0
-    assert not any(warehouse.report(name).read().isEmpty() for name in ("lag", "registry_issues"))
+    reports = ("lag", "warnings", "registry_issues")
+    assert not any(warehouse.report(name).read().isEmpty() for name in reports)
+
+
+def test_values_that_updates_leave_out_survive_the_whole_route(run, site, warehouse, table, tmp_path):
+    def day(number: int, *messages: bytes) -> list[bytes]:
+        return [made.begin(number, 760_000_000_000_000 + number * 86_400 * 10**6), *messages]
+
+    def touch(key: str, old_key: str | None = None) -> bytes:
+        return made.update(1, [key, made.UNCHANGED], old_key and [old_key, None])
+
+    announcement = made.relation(1, "loan", [(1, "id", made.INT8, -1), (0, "notes", made.TEXT, -1)])
+    inserts = (made.insert(1, [key, f"big {key}"]) for key in "123")
+    first = [announcement, *day(1, *inserts, touch("1"), touch("7"))]
+    second = day(2, touch("1"), touch("4", "2"), touch("5", "4"), made.update(1, ["3", None]), touch("3"))
+    frames = made.as_frames(first + second)
+    follow = f"follow --log {warehouse.log(LOAN).path} --key id --target @table --progress @following"
+    for batch, cutoff, expected in [
+        (frames[: len(first)], "02", [(1, "big 1"), (2, "big 2"), (3, "big 3"), (7, None)]),
+        (frames[len(first) :], "03", [(1, "big 1"), (3, None), (5, "big 2"), (7, None)]),
+    ]:
+        deliver(tmp_path / "more", batch, FRAME_DDL)
+        assert run(f"replicate --frames @more {site} --cutoff 2024-02-{cutoff}") == run(follow) == 0
+        assert tuples_of(warehouse.main(LOAN).read(), "id", "notes") == expected
+        assert tuples_of(LiveTable(table, ["id"]).read()) == expected
 
 
 @pytest.mark.usefixtures("site")
@@ -113,11 +138,11 @@ def test_source_table_is_copied_directly_or_through_csv(run, warehouse, table, c
     assert run(f"{load} --mode append --schema", ROW) == 0
     assert run(f"{load} --schema", "id string, notes string") == 1
     assert run("consolidate --target @table") == 0
-    assert tuples_of(table.read()) == sorted(ROWS * 2) and len(table.current().folders) == 1
+    assert tuples_of(table.read()) == sorted(ROWS * 2) and len(table.current().parts) == 1
 
     assert run(f"{load} --mode replace --schema", "id string, notes string") == 0
     assert run("unused --target @table") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert capsys.readouterr().out.count("/data/") == 2
 
 
 def test_chosen_sheets_are_loaded_and_bad_cells_fail_the_command(run, table, tmp_path):

@@ -153,7 +153,7 @@ def test_replication_sets_frames_aside_and_can_be_run_again(spark, tmp_path, war
         (b"B\0", "malformed"),
     ]
     assert tuples_of(warehouse.main(ALL_TABLES).read(), "cell_values") == [(["kept", "1"],)]
-    (log_folder,) = warehouse.log(ALL_TABLES).current().folders
+    (log_folder,) = warehouse.log(ALL_TABLES).current().parts
     assert log_folder.endswith("/table_fqn=db.public.loan/__tx_commit_date=2024-01-31")
 
 

@@ -6,15 +6,26 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from changeflow.model import Delivery, LoadRefused, TableName
+from changeflow.model import (
+    AS_WRITTEN,
+    READ_AT,
+    UNCHANGED,
+    Delivery,
+    LoadRefused,
+    TableName,
+    UnknownTable,
+    payload_columns,
+)
+from changeflow.operators.replay import compact, state_at
 from changeflow.operators.sheets import GRID_DDL, CellRange
-from changeflow.operators.validation import compare_averages
+from changeflow.operators.validation import column_totals, compare_totals
 from changeflow.plans.daily import VALIDATIONS, run_daily
 from changeflow.plans.landing import MERGE_NOTICES, REJECTED_LINES, Notice, land_lines
 from changeflow.plans.merging import backfill, merge_slice, merge_tables
 from changeflow.plans.registry import TableSpec
+from changeflow.plans.replication import replicate_lines
 from changeflow.plans.sheet_loading import load_sheets
-from changeflow.plans.validating import ValidationFailed, require_match, validate_logs
+from changeflow.plans.validating import SETTLING_TIME, ValidationFailed, require_match, validate_logs
 from changeflow.sources.table import Layout
 from tests.line_samples import line
 from tests.support import change, failing, frame_of, hour, log_of, tuples_of
@@ -54,7 +65,7 @@ def test_merge_reports_each_table_and_a_second_run_changes_nothing(spark, wareho
         ("silent", "no_log", None, None, None, None),
     ]
     merged = main.current()
-    assert (merged.cutoff, merged.layout) == (hour(48), Layout(None, ["id"]))
+    assert (merged.cutoff, merged.layout) == (hour(48), Layout(None, ["id"], key_columns=["id"]))
     again = merge_tables(specs[1:2], logs, warehouse, hour(48))
     assert tuples_of(again, "status", "cutoff_ts") == [("up_to_date", hour(48))]
     assert main.current() == merged
@@ -100,8 +111,66 @@ def test_daily_job_validates_only_after_all_merges_and_keeps_them(spark, warehou
 def test_validation_skips_empty_sources_and_takes_a_missing_log_as_empty(spark):
     specs = [spec(name, validate_columns=["id"]) for name in ("empty", "unlogged", "uncopied")]
     sources = lookup(empty=frame_of(spark, [], ROW), unlogged=frame_of(spark, [(1, "a")], ROW))
-    report = validate_logs(spark, specs, sources, lookup(empty=log_of(spark, CHANGES)), hour(9))
+    logs = lookup(empty=log_of(spark, CHANGES))
+    report = validate_logs(spark, specs[:2], sources, logs, hour(9))
     assert tuples_of(report, "table_name", "is_match", "log_rows") == [("unlogged", False, 0)]
+    with pytest.raises(UnknownTable, match="uncopied"):
+        validate_logs(spark, specs, sources, logs, hour(9))
+
+
+def test_live_source_gives_the_instant_and_is_measured_by_its_types(spark):
+    types = {"document": "jsonb", "clock": "time without time zone", "ratio": "double precision"}
+    ddl = "id bigint, document string, clock string, ratio double"
+    row = (1, '{"a": 1.50, "b": 2}', "01:02:03", float("nan"), hour(5))
+    sources = lookup(t=frame_of(spark, [row], f"{ddl}, {READ_AT} timestamp"))
+    logged = {"id": 1, "document": '{"a":1.5,"b":2}', "clock": "23:59:59"}
+    log, waited = log_of(spark, [change("I", 5, **logged), change("D", 6, id=1)], ddl), []
+
+    def logs(_: str):
+        assert waited == [hour(5) + SETTLING_TIME]
+        return log
+
+    specs = [spec("t", validate_columns=list(types), data_types=types)]
+    report = validate_logs(spark, specs, sources, logs, wait_until=waited.append).cache()
+    assert tuples_of(report, "column_name", "as_of", "source_avg", "log_avg", "is_match") == [
+        ("clock", hour(5), 6, 141, False),
+        ("document", hour(5), 15, 15, True),
+        ("ratio", hour(5), None, None, True),
+    ]
+    with pytest.raises(ValidationFailed, match="2 column"):
+        require_match(report)
+
+
+def test_left_out_value_survives_time_travel_compaction_and_a_lookback(spark, table):
+    left_out = {UNCHANGED: ["value"]}
+    changes = [change("I", 1, id=1, value="big"), change("B", 30, id=1)]
+    changes += [change("U", 30, id=2, **left_out), change("U", 50, id=2, **left_out)]
+    log = log_of(spark, changes, f"{ROW}, {UNCHANGED} array<string>")
+    assert tuples_of(state_at(compact(log, ["id"], hour(40)), ["id"], hour(72))) == [(2, "big")]
+    merge_slice(table, log, ["id"], hour(48))
+    merge_slice(table, log, ["id"], hour(72), lookback=hour(24) - hour(0))
+    assert tuples_of(table.read()) == [(2, "big")]
+
+
+def test_replication_takes_new_files_once_and_loses_no_odd_column_or_retyped_key(spark, warehouse):
+    name, odd = "db.public.t", ["__load", "__rank", "name", "Name", "__tx_commit_date", "__cf_rank"]
+
+    def file(tx: int, dtype: str, key: str) -> tuple:
+        dtypes, values = dict.fromkeys(odd, "text"), {column: f'"{column}"' for column in odd}
+        text = line(name, {"id": dtype} | dtypes, change("I", tx), id=key, **values)
+        return f"{tx}.json", hour(tx), text
+
+    def replicate(files: list[tuple], cutoff: int) -> None:
+        lines = frame_of(spark, files, "file_name string, arrived_at timestamp, line string")
+        replicate_lines(lines, [spec("t")], warehouse, hour(cutoff))
+
+    first, late, retyped = file(30, "integer", "7"), file(1, "integer", "8"), file(60, "text", '"A7"')
+    replicate([first], 48)
+    replicate([first, late, retyped], 72)
+    assert warehouse.log(name).read().count() == 3
+    stored = ["id", *odd[:3], *(f"{column}__2" for column in odd[3:])]
+    expected = [(key, *odd) for key in ("7", "8", "A7")]
+    assert tuples_of(warehouse.main(name).read(), *stored) == expected
 
 
 def test_averages_match_at_the_finest_scale_where_they_round_alike(spark):
@@ -121,7 +190,7 @@ def test_averages_match_at_the_finest_scale_where_they_round_alike(spark):
         columns = [[*map(Decimal, case[number]), None, None, None][:3] for case in cases.values()]
         return frame_of(spark, zip(*columns), ", ".join(f"{name} decimal(20,9)" for name in cases))
 
-    compared = compare_averages(side(0), side(1), list(cases))
+    compared = compare_totals(*(column_totals(side(n), list(cases)) for n in (0, 1)))
     expected = sorted((name, *case[2:]) for name, case in cases.items())
     assert tuples_of(compared, "column_name", "matched_scale", "is_match") == expected
 
@@ -143,7 +212,8 @@ def test_landing_widens_logs_reports_retyping_and_takes_a_delivery_once(spark, w
     deliver(1, wide)
     assert warehouse.logged_tables() == [name]
     log = warehouse.log(name).read()
-    assert tuples_of(log, *log.columns[9:]) == [(1, 7, None), (2, None, "new")]
+    assert tuples_of(log, *payload_columns(log)) == [(1, 7, None), (2, None, "new")]
+    assert tuples_of(log, "id", AS_WRITTEN) == [(1, None), (2, [("__n", "many")])]
     assert tuples_of(warehouse.report(REJECTED_LINES).read()) == [
         ("file.json", narrow[:-9], "not one complete JSON object")
     ]

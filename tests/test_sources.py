@@ -3,7 +3,7 @@
 import gzip
 import re
 import uuid
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.naming import CHANGE_FILE_NAME
-from changeflow.model import Delivery, UnknownTable
+from changeflow.functions.pg_types import warehouse_schema
+from changeflow.model import READ_AT, Delivery, UnknownTable
 from changeflow.operators.lines import log_lines
+from changeflow.plans.loading import bootstrap
+from changeflow.plans.merging import merge_slice
 from changeflow.queries import folders
 from changeflow.sources.change_files import FileLimits, publish_lines, read_changes
 from changeflow.sources.csv_files import export_csv, latest_export, read_csv
@@ -87,6 +90,31 @@ def test_bad_csv_record_fails_the_read_whatever_is_selected(spark, tmp_path, rec
         read_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, ok boolean")).count()
 
 
+def test_csv_files_may_end_their_lines_either_way(spark, tmp_path):
+    (tmp_path / "a b.csv").write_bytes(b'id,text\r\n1,xyz\r\n2,"a\r\nb\n\r"\r\n3,\r\n')
+    (tmp_path / "c.csv").write_bytes(b'id,text\n4,"c\r\n"\n')
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, text string"))
+    assert tuples_of(rows) == [(1, "xyz"), (2, "a\r\nb\n\r"), (3, None), (4, "c\r\n")]
+
+
+def test_arrays_survive_a_csv_export(spark, tmp_path):
+    texts, times = [*TEXTS, "NULL", "{a}"], [SPRING_FORWARD, None]
+    ddl = "id bigint, texts array<string>, times array<timestamp>"
+    rows = frame_of(spark, [(1, texts, times), (2, [], None), (3, [None], [])], ddl)
+    schema = warehouse_schema({"id": "INT64", "texts": "ARRAY<STRING>", "times": "array<timestamp>"})
+    assert_same_rows(read_csv(spark, export_csv(rows, str(tmp_path)), schema), rows)
+
+
+@pytest.mark.parametrize(
+    ("element", "field"), [("INT64", "{1,x}"), ("INT64", "{1,,2}"), ("JSON", "{1,[}"), ("BOOL", "t")]
+)
+def test_unfit_array_fails_the_read(spark, tmp_path, element, field):
+    # The records are made up for the test, and are broken on purpose.
+    (tmp_path / "part.csv").write_text(f'items\n"{field}"\n')
+    with pytest.raises(PySparkException, match="unfit value"):
+        read_csv(spark, str(tmp_path), warehouse_schema({"items": f"ARRAY<{element}>"})).count()
+
+
 def test_values_of_all_types_survive_change_files(spark, table, tmp_path):
     names = StructType.fromDDL(ALL_TYPES).names
     changes = [change("I", row[0]) | dict(zip(names, row)) for row in ROWS] + [change("T", 100)]
@@ -142,3 +170,30 @@ def test_database_table_is_read_once_in_even_ranges(spark):
     tables = jdbc_tables(spark, "jdbc:derby:memory:{database}", {}, {})
     assert tables(f"{name}.APP.odd name").count() == len(keys)
     assert tables(f"{name}.absent.absent") is None
+
+
+def test_text_keyed_table_is_split_by_its_own_key_and_then_takes_merges(spark, warehouse):
+    name = f"db{uuid.uuid4().hex}"
+    connection = spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:memory:{name};create=true")
+    rows = ", ".join(f"('it''s {n}', 0.1, '01:02:03', 2.5)" for n in range(40))
+    for statement in (
+        'CREATE TABLE "t" ("code" VARCHAR(9) PRIMARY KEY, "ratio" REAL, "at" TIME, "n" NUMERIC(9,2))',
+        f'INSERT INTO "t" VALUES {rows}',
+    ):
+        connection.createStatement().execute(statement)
+    connection.close()
+
+    source, table_fqn = (spark, "jdbc:derby:memory:{database}", {"numPartitions": "4"}, {}), f"{name}.APP.t"
+    live = jdbc_tables(*source, with_clock=True)(table_fqn)
+    ranges = tuples_of(live.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(READ_AT)))
+    assert [size for _, size, _ in ranges] == [10, 11, 11, 8]
+    assert all(abs(instant - datetime.now(UTC)) < timedelta(minutes=5) for *_, instant in ranges)
+
+    bootstrap(jdbc_tables(*source), warehouse, table_fqn, hour(1))
+    changed = change("U", 2, code="it's 1", ratio="0.2", n=0.5) | {"at": "04:05:06"}
+    log = log_of(spark, [changed], "code string, ratio string, at string, n double")
+    main = warehouse.main(table_fqn)
+    assert tuples_of(main.read(merge_slice(main, log, ["code"], hour(3))))[:2] == [
+        ("it's 0", "0.1", "01:02:03", 2.5),
+        ("it's 1", "0.2", "04:05:06", 0.5),
+    ]

@@ -1,6 +1,6 @@
 """Stored tables and logs: layout, versions, refused loads and stopped writes."""
 
-import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,9 +13,10 @@ from changeflow.model import Delivery, LoadRefused, UnknownTable
 from changeflow.operators.merge import replace_keys
 from changeflow.plans.loading import append_rows, bootstrap, overwrite_rows
 from changeflow.plans.logs import append_log, compact_log, read_slice
+from changeflow.plans.merging import merge_slice
 from changeflow.runtime import in_parallel, materialize, scratch_scope
 from changeflow.sources.files import Folder
-from changeflow.sources.table import Layout
+from changeflow.sources.table import FILE_ROWS_SETTING, Layout, Table
 from tests.support import change, failing, frame_of, hour, log_of, tuples_of
 
 ROW = "id bigint, at timestamp"
@@ -49,7 +50,8 @@ def test_stopped_write_leaves_the_table_as_it_was(spark, table):
         (hour(1), [1]),
         (hour(3), [3]),
     ]
-    assert [len(table.unused_folders(kept)) for kept in (2, 1)] == [1, 2]
+    unused = [[path.split("/")[-2] for path in table.unused_paths(kept)] for kept in (2, 1)]
+    assert unused == [["data"], ["_versions", "data", "data"]]
 
 
 def test_delivery_is_taken_once_per_sender(spark, table):
@@ -65,17 +67,58 @@ def test_update_rewrites_only_the_folders_that_hold_a_key(spark, table):
     assert tuples_of(table.read()) == tuples_of(
         dated(spark, (1, 1), (2, 2), (3, 31), (4, 60), (5, None))
     )
-    (kept,) = set(before.folders) & set(after.folders)
+    (kept,) = set(before.parts) & set(after.parts)
     assert kept.endswith("=2024-01-01")
 
 
-def test_newest_of_any_number_of_versions_is_found(spark, table, tmp_path):
-    table.replace(dated(spark, (1, 1)))
-    (first,) = tmp_path.glob("table/_versions/*.json")
-    for number in range(2, 20):
-        record = json.loads(first.read_text()) | {"number": number}
-        first.with_stem(f"{number:010d}").write_text(json.dumps(record))
-        assert table.current().number == number
+@pytest.mark.parametrize(
+    ("layout", "key"), [(Layout(), "id"), (BY_DAY, "id"), (Layout(None, ["name"]), "name")]
+)
+def test_merge_reads_and_rewrites_only_the_files_of_changed_keys(spark, tmp_path, layout, key):
+    session = spark.newSession()
+    session.conf.set(FILE_ROWS_SETTING, "10")
+    table = Table(session, str(tmp_path / "odd name+100%"))
+
+    def row(op: str, tx: int, number: int) -> dict:
+        return change(op, tx, number, id=number, name=f"é{number:03}") | {"at": hour(number)}
+
+    changes = [*(row("I", 1, n) for n in range(120)), row("D", 30, 5), row("U", 30, 77)]
+    log = log_of(session, [*changes, row("I", 30, 500)], f"{ROW}, name string")
+    before = merge_slice(table, log, [key], hour(24), layout=layout)
+    holding = {part for part in before.parts if {5, 77} & {*ids(table.read(parts=[part]))}}
+    changed = log.where("__tx_lsn = 30").select(key)
+    assert len(before.parts) >= 12 and len(table.read_keys(changed).inputFiles()) <= 3
+
+    after = merge_slice(table, log, [key], hour(48))
+    assert before.parts.keys() - after.parts.keys() == holding
+    assert ids(table.read()) == [*range(5), *range(6, 120), 500]
+    assert ids(table.read(before)) == list(range(120))
+    assert {f"{table.path}/data/{part}" for part in holding} < set(table.unused_paths(1))
+
+
+def test_version_files_stay_small_and_old_ones_can_expire(spark, table, tmp_path):
+    version = table.replace(dated(spark, (1, 1)))
+    for number in range(2, 151):
+        parts = version.parts | {f"part-{number}": None}
+        version = table.version_files.store(replace(version, number=number, parts=parts))
+        assert number > 20 or table.current() == version
+    files = list(tmp_path.glob("table/_versions/*.json"))
+    assert sum(file.read_text().count('"part-') for file in files) < 5 * len(files)
+
+    for path in table.unused_paths():
+        Path(urlparse(path).path).unlink()
+    assert sum(file.exists() for file in files) == 5
+    reopened = Table(spark, table.path)
+    assert reopened.current() == version and len(reopened.previous(version).parts) == 149
+    assert [len(reopened.append(dated(spark, (2, 2))).parts) for _ in range(2)] == [151, 152]
+
+
+def test_consolidation_rewrites_one_day_at_a_time_and_leaves_tidy_days(spark, table):
+    table.append(dated(spark, (1, 1), (2, 30), (3, 60)), BY_DAY)
+    before = table.append(dated(spark, (4, 2), (5, 61)))
+    after = table.consolidate()
+    assert (after.number, len(after.parts), ids(table.read())) == (4, 3, [1, 2, 3, 4, 5])
+    assert [part[-10:] for part in after.parts if part in before.parts] == ["2024-01-02"]
 
 
 def test_scratch_scope_removes_its_own_files_and_no_others(spark):
@@ -135,7 +178,7 @@ def test_log_widens_at_the_end_and_refuses_unfit_deliveries(spark, table):
     wider = log_of(spark, [change("I", 2, id=2, note="new")], "note string, id bigint")
     second = append_log(table, wider)
     assert second.schema.names[-2:] == ["id", "note"]
-    assert set(first.folders) < set(second.folders)
+    assert set(first.parts) < set(second.parts)
     for unfit in (
         log_of(spark, [change("I", 3, id=3), change("I", 4) | {"__tx_id": None}], "id bigint"),
         log_of(spark, [change("I", 5, id="5")], "id string"),
