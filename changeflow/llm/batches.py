@@ -55,7 +55,7 @@ class Strings:
 
 @dataclass(frozen=True)
 class Words:
-    """The runs of letters in some texts. Text ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The runs of letters in some texts. ``bounds`` says where each text's words begin."""
 
     spellings: Strings
     starts: np.ndarray
@@ -105,7 +105,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of the rows between consecutive bounds, which span all rows; zero where two are equal."""
+    """Sums of the rows between consecutive bounds, which span all rows. An empty sum is zero."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)
     filled = bounds[1:] > bounds[:-1]
     sums[filled] = np.add.reduceat(values, bounds[:-1][filled])

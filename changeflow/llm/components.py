@@ -30,7 +30,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node one link, to its smallest root, and link its other roots to that one."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("least"), F.max("moved").alias("moved"))
+    smallest = links.groupBy("node").agg(
+        F.min("root").alias("least"), F.bool_or("moved").alias("moved")
+    )
     others = join_spread(links, smallest.drop("moved"), ["node"], "inner", spread_by=["root"])
     return smallest.toDF("node", "root", "moved").union(
         others.where("root > least").selectExpr("root", "least", "true")

@@ -111,8 +111,8 @@ def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> tuple[np.ndar
 def _filtered_odds(odds: np.ndarray, ties: np.ndarray) -> np.ndarray:
     """The odds that each token is marked, given the tokens up to it.
 
-    The chain is cut into lanes that advance side by side. A first pass finds what each lane makes of
-    either tag before it. That gives every lane its true start, from which a second pass runs.
+    The chain is cut into lanes that advance side by side. A first pass finds what each lane makes
+    of either tag before it. That gives every lane its true start, from which a second pass runs.
     """
     count = len(odds)
     odds, ties = (
@@ -126,7 +126,8 @@ def _filtered_odds(odds: np.ndarray, ties: np.ndarray) -> np.ndarray:
         plain, marked = plain * scale, marked * scale
 
     entering, before = [], 0.0
-    for plain_if_plain, plain_if_marked, if_plain, if_marked in np.vstack([plain, marked]).T.tolist():
+    for lane in np.vstack([plain, marked]).T.tolist():
+        plain_if_plain, plain_if_marked, if_plain, if_marked = lane
         entering.append(before)
         before = (if_plain + if_marked * before) / (plain_if_plain + plain_if_marked * before)
 

@@ -45,9 +45,10 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that has leaked into it.
 
-    An item has leaked if shared windows cover ``min_tokens`` of its tokens, or half of them. An item
-    shorter than ``window`` must appear whole. ``matched_tokens`` and ``item_share`` say how much was
-    found, and ``reparameterised`` that some of it matched only with other values in its slots.
+    An item has leaked if shared windows cover ``min_tokens`` of its tokens, or half of them. An
+    item shorter than ``window`` must appear whole. ``matched_tokens`` and ``item_share`` say how
+    much was found, and ``reparameterised`` that some of it matched only with other values in its
+    slots.
 
     Case, punctuation and spacing are ignored. Null and empty texts match nothing, nor do items with
     fewer than ``MIN_FIXED_TOKENS`` fixed tokens. Rows that share an id, null included, are judged

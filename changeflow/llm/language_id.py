@@ -154,7 +154,9 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from uses.rename_columns({"count_all": "uses"}).to_batches()
 
 
-def _expected_counts(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray
+) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in rebatch(batches, "word", _LATTICE_CELLS):

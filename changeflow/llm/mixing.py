@@ -58,8 +58,8 @@ def mix_sources(
     goes to the others by weight. Each source gives its target to the nearest word, since its last
     block is cut short. The result depends on the rows and the seed, not on their partitioning.
 
-    Null is a source like any other. Null and blank texts have size 0 and give nothing. Repeated rows
-    and rows without an id are documents of their own. One row per source is collected and
+    Null is a source like any other. Null and blank texts have size 0 and give nothing. Repeated
+    rows and rows without an id are documents of their own. One row per source is collected and
     broadcast, within the bound of ``collect_metadata``.
     """
     spark, text = docs.sparkSession, F.col("text").cast("string")
@@ -164,7 +164,8 @@ def _slots(spark: SparkSession, blocks_per_source: Sequence[int]) -> DataFrame:
     count = sum(blocks_per_source)
     ends = [Row(end=end) for end in accumulate(blocks_per_source)]
     cumulative = SortedValues(ends, StructType.fromDDL("end bigint"))
-    point = (F.col("id").cast("decimal(19,0)") * golden_stride(count) % max(count, 1)).cast("bigint")
+    travelled = F.col("id").cast("decimal(19,0)") * golden_stride(count)
+    point = (travelled % max(count, 1)).cast("bigint")
     slots = spark.range(count).select(
         F.col("id").alias("slot"),
         cumulative.rank(F.struct(point.alias("end"))).alias("source_no"),

@@ -60,7 +60,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the group of documents that are linked within three bits."""
-    components = near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    docs = read(spark, data_dir, "documents")
+    components = near_duplicates(docs, shingle_words=3, max_distance=3)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -105,12 +106,12 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighing 3, 1, 2, ... and read twice at most."""
+    """150% of the corpus, with sources weighing 3, 1, 2, 3, ... and read twice at most."""
     return mix_sources(docs, (3, 1, 2), volume=1.5, max_epochs=2)
 
 
 def export_tokens(docs: DataFrame, path: str) -> DataFrame:
-    """Write token files, and give ``start``, ``n_tokens`` and ``ids_crc32`` from reading them back."""
+    """Write token files, and read back each row's ``start``, ``n_tokens`` and ``ids_crc32``."""
     write_token_files(docs, path, end_id=END_ID)
     stored = read_token_files(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -26,8 +26,8 @@ def near_duplicates(
     """For every row: ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named by
-    the smallest id that links reach. Equal fingerprints are collapsed before the search, and no task
-    searches a part of the trie that holds more than ``max_pair_rows``.
+    the smallest id that links reach. Equal fingerprints are collapsed before the search, and no
+    task searches a part of the trie that holds more than ``max_pair_rows``.
 
     Null and blank texts have fingerprint 0, which links like any other. Texts of any length are
     read whole. Repeated rows share their result. A row without an id links nothing; it takes the

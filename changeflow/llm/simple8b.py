@@ -70,7 +70,7 @@ def _pack(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _choose_words(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and its selector: the densest that fits. All blocks advance at once."""
+    """Where each word starts, and the densest selector that fits. All blocks advance at once."""
     counts = np.array(COUNTS)
     densest_within = np.searchsorted(-counts, -np.arange(COUNTS[0] + 1))
     selectors, is_start = _densest_selectors(values), np.zeros(len(values), bool)

@@ -50,10 +50,10 @@ Batches = Iterable[pa.RecordBatch]
 def remove_repeats(docs: DataFrame, *, width: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
     """Cut out each byte that lies in a string of ``width`` bytes which also starts earlier.
 
-    Earlier means a smaller ``doc_id``, or a smaller offset in the same document. Matches may overlap
-    but never cross documents. The result has per document ``doc_id``, ``n_bytes``, the maximal
-    ``removed`` spans (``start`` and ``end`` in UTF-8 bytes) and the ``kept`` bytes. These are binary,
-    since a cut may fall inside a character.
+    Earlier means a smaller ``doc_id``, or a smaller offset in the same document. Matches may
+    overlap but never cross documents. The result has per document ``doc_id``, ``n_bytes``, the
+    maximal ``removed`` spans (``start`` and ``end`` in UTF-8 bytes) and the ``kept`` bytes. These
+    are binary, since a cut may fall inside a character.
 
     A null text is empty, and texts of any length are searched whole. Rows that share an id are one
     document, with the greatest of their texts. Rows without an id are returned uncut.
@@ -73,10 +73,11 @@ def remove_repeats(docs: DataFrame, *, width: int = 100, shard_bytes: int = 1 <<
     findings = _store(dealt.mapInArrow(search_shards, _FINDINGS), "findings")
     spans = findings.select("doc_id", "start", "end").dropna()
     spans = spans.union(_repeats_between_shards(findings, width, _SHARDS_PER_MERGE * shard_bytes))
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    return texts.join(per_document, "doc_id", "left").mapInArrow(
+    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    return texts.join(cuts, "doc_id", "left").mapInArrow(
         lambda batches: map(_apply_cuts, rebatch(batches, "text")),
-        "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary",
+        "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, "
+        "kept binary",
     )
 
 
@@ -102,7 +103,7 @@ def _store(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _passages_that_may_repeat(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """Passages with their bytes. ``salt`` is 0 unless their anchor has more than a shard's worth."""
+    """Passages with their bytes. ``salt`` is 0 unless their anchor fills more than one shard."""
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "text"):
@@ -168,7 +169,7 @@ def _search_shard(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def _repeats_between_shards(findings: DataFrame, width: int, merge_bytes: int) -> DataFrame:
-    """Deal the runs' windows by hash into merges of bounded size. A part of a run is still sorted."""
+    """Deal the runs' windows by hash into merges of bounded size. Parts of a run stay sorted."""
     record = window_record(width)
     merges = (findings.agg(F.sum("run_bytes")).first()[0] or 0) // merge_bytes + 1
     multipliers = np.random.default_rng(0).integers(1 << 32, size=width, dtype=np.uint32)

@@ -24,8 +24,8 @@ def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
     """Add ``n_tokens``: how many tokens a byte-level BPE tokenizer (a ``.json`` file) gives.
 
     The string of an added token inside a text counts as one token, and none is put before or after
-    the text. Null and empty texts have none. Texts of any length are counted whole. Rows are counted
-    one by one, without a shuffle, so ids and repeated rows play no part.
+    the text. Null and empty texts have none. Texts of any length are counted whole. Rows are
+    counted one by one, without a shuffle, so ids and repeated rows play no part.
     """
     source = read_vocabulary(tokenizer)
     definition = json.loads(source)

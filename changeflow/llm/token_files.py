@@ -5,17 +5,16 @@ only once the manifest names it, so what a failed or repeated task leaves behind
 
 A shard is ``MAGIC`` followed by little-endian 64-bit numbers: the lengths of five sections, and
 then the sections. They are the document ids, the documents' token counts, and the ``offsets``,
-``words`` and ``escapes`` of ``PackedIds``. Documents without an id come first and have only a count.
+``words`` and ``escapes`` of ``PackedIds``. Documents without an id come first and have only a
+count.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from changeflow.llm.batches import Memo, Strings, offsets_of, rebatch, slices, v
 from changeflow.llm.prefix_sums import with_total_before
 from changeflow.llm.simple8b import PackedIds
 from changeflow.llm.vocabularies import BYTE_BPE, Chunker, read_vocabulary
+from changeflow.sources.change_files import task_file_system
 from changeflow.sources.files import Folder
 
 MAGIC = b"TOKS8B01"
@@ -81,12 +81,12 @@ def write_token_files(
 ) -> None:
     """Encode each whole text, append ``end_id``, and write all ids by ascending ``doc_id``.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library, which adds no special tokens here. A shard
-    is closed once it has ``shard_tokens`` ids, and no document spans two. The folder must not hold
-    a manifest yet. Executors write to it through ``pyarrow.fs``.
+    ``tokenizer`` is a file of the ``tokenizers`` library, which adds no special tokens here. A
+    shard is closed once it has ``shard_tokens`` ids, and no document spans two. The folder must not
+    hold a manifest yet. Executors write to it through ``pyarrow.fs``.
 
-    A null or empty text gives only the end id. Every row is written, repeated ones too. Rows without
-    an id come first, and rows with the same id are ordered by a hash of their text.
+    A null or empty text gives only the end id. Every row is written, repeated ones too. Rows
+    without an id come first, and rows with the same id are ordered by a hash of their text.
     """
     folder = Folder(docs.sparkSession, path).path
     source = read_vocabulary(tokenizer)
@@ -94,7 +94,7 @@ def write_token_files(
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        files, root = _open_folder(folder)
+        files, root = task_file_system(folder)
         files.create_dir(f"{root}/shards")
         shards = _encode(batches, chunker, Memo(_chunk_encoder(source)), end_id, shard_tokens)
         for number, shard in enumerate(shards):
@@ -102,13 +102,16 @@ def write_token_files(
             with files.open_output_stream(f"{root}/{name}") as stream:
                 shard.write(stream)
             sizes = {"n_documents": len(shard.n_tokens), "n_tokens": len(shard.ids)}
-            yield pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": name} | sizes])
+            entry = {"part": part, "number": number, "file": name} | sizes
+            yield pa.RecordBatch.from_pylist([entry])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     # As many ranges as input splits, since larger tasks meet more chunks that they already know.
     parts = max(texts.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
     order = (F.col("doc_id"), F.xxhash64("text"))
-    ordered = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Identical rows are told apart by their split, so that any number of them can spread out.
+    texts = texts.withColumn("split", F.spark_partition_id())
+    ordered = texts.repartitionByRange(parts, *order, "split").sortWithinPartitions(*order)
     ordered.mapInArrow(write_part, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -120,7 +123,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path).path
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_folder(folder)
+        files, root = task_file_system(folder)
         for batch in batches:
             for entry in batch.to_pylist():
                 with files.open_input_file(f"{root}/{entry['file']}") as stream:
@@ -138,20 +141,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _open_folder(qualified_path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(qualified_path, safe=":/@"))
-
-
 def _chunk_encoder(source: str) -> Callable[[Strings], pa.Array]:
-    """A function from chunks of text to their ids. It loads the tokenizer when first needed."""
-    tokenizer = None
+    """A function from chunks of text to their ids."""
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
     def encode(chunks: Strings) -> pa.Array:
-        nonlocal tokenizer
-        if tokenizer is None and len(chunks):
-            tokenizer = Tokenizer.from_str(source)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
         texts = chunks.to_arrow().cast(pa.large_string())
         encoded = [pa.array([], pa.large_list(pa.uint32()))]
         for part in slices(chunks.lengths, _BYTES_PER_CALL):

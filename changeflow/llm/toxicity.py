@@ -28,7 +28,7 @@ _UNSEEN_FALSE_MARKS = 20.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, the share of words it marks in clean and in toxic texts, and the odds of the latter."""
+    """A tagger, the share of words it marks in clean and in toxic texts, and the latter's odds."""
 
     tagger: Tagger
     clean_rate: float
@@ -38,8 +38,8 @@ class ToxicityModel:
     def document_scores(self, marks: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The probability that a text is toxic, from the sum of its words' marginals.
 
-        That sum is taken to be geometric around the rate of the text's class. Its wide spread lets a
-        short toxic passage in a long text count, while one doubtful word there does not.
+        That sum is taken to be geometric around the rate of the text's class. Its wide spread lets
+        a short toxic passage in a long text count, while one doubtful word there does not.
         """
         words = np.maximum(words, 1)
         length_factor = np.log((1 + self.clean_rate * words) / (1 + self.toxic_rate * words))
@@ -80,8 +80,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, and the ``spans`` of words that are more likely toxic than not.
 
     A span's ``start`` and ``end`` count characters from 0, the end excluded. Null and empty texts
-    have no spans and score about as the share of toxic labels. Texts of any length are tagged whole.
-    Rows are scored one by one, without a shuffle, so ids and repeated rows play no part.
+    have no spans and score about as the share of toxic labels. Texts of any length are tagged
+    whole. Rows are scored one by one, without a shuffle, so ids and repeated rows play no part.
     """
 
     def prepare():
@@ -138,7 +138,8 @@ def _fit_sample(sample: pa.Table, has_spans: bool, prior_odds: float) -> Toxicit
     tagger = Tagger.fit(sequences, marked)
 
     scores = tagger.word_scores(sequences.vocabulary)[sequences.tokens]
-    marginals, in_toxic = tagger.marginals(scores, words.bounds), toxic.repeat(np.diff(words.bounds))
+    marginals = tagger.marginals(scores, words.bounds)
+    in_toxic = toxic.repeat(np.diff(words.bounds))
     toxic_rate = (marginals[in_toxic].sum() + 1) / (in_toxic.sum() + 1)
     added = min(_UNSEEN_FALSE_MARKS, 0.01 * toxic_rate * (np.sum(~in_toxic) + 1))
     clean_rate = (marginals[~in_toxic].sum() + added) / (np.sum(~in_toxic) + 1)

@@ -25,7 +25,7 @@ _MAX_FRONTIER = 1 << 17
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, max_pair_rows: int) -> DataFrame:
-    """Links (``node``, ``root``) that connect the ``id`` of all ``fingerprint`` values within reach.
+    """Links (``node``, ``root``) that connect each ``id`` to those of close ``fingerprint``.
 
     Fingerprints must be distinct. Tasks reduce the pairs they find to a spanning forest, so a
     dense cluster gives as many links as it has members, not the square of that.
@@ -119,7 +119,7 @@ def _crowded_pairs(members: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _descend(members: DataFrame, depth: int, deeper: int, max_distance: int) -> DataFrame:
-    """Pair each member's child node with those children of the other node that are within budget."""
+    """Pair each member's child node with the other node's children that are within budget."""
     other = F.when(F.col("in_high") == 1, F.col("low")).otherwise(F.col("high"))
     partner = F.shiftleft(other, deeper - depth).bitwiseOR(F.col("branch"))
     branched = members.withColumn("branch", F.explode(F.lit(list(range(1 << deeper - depth)))))

@@ -24,7 +24,7 @@ Entry = tuple[int, int, bool, str]
 def judge_urls(
     pages: DataFrame, allow: Sequence[str], block: Sequence[str], *, block_unlisted: bool = False
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     A rule such as ``example.org/en/1`` fits that host and its subdomains, wherever the path starts
     with ``/en/1``. The longest rule that fits wins; on a tie the longer host, and then ``block``.

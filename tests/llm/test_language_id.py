@@ -58,9 +58,12 @@ def test_whole_text_decides_whatever_its_case_length_or_label(spark, model):
 
 def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     docs = documents(spark, enumerate(ODD_TEXTS))
-    for text, name, score in tuples_of(identify_languages(docs, model), "text", "lang_pred", "score"):
-        has_letter = any(map(str.isalpha, text or ""))
-        assert name in SYLLABLES and 0.5 <= score <= 1 if has_letter else (name, score) == ("und", 0)
+    found = tuples_of(identify_languages(docs, model), "text", "lang_pred", "score")
+    for text, name, score in found:
+        if any(map(str.isalpha, text or "")):
+            assert name in SYLLABLES and 0.5 <= score <= 1
+        else:
+            assert (name, score) == ("und", 0)
     assert tuples_of(keep_identified(docs, model)) == tuples_of(docs.where(r"text RLIKE '\\pL'"))
 
 
@@ -78,6 +81,7 @@ def test_tie_goes_to_the_language_that_sorts_first(spark):
 
 def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     known = {d["doc_id"]: d["lang"] for d in load(data_dir, "documents") if d["lang"] and d["text"]}
-    held_out = tuples_of(queries.languages(spark, data_dir).where("held_out"), "doc_id", "lang_pred")
+    predicted = queries.languages(spark, data_dir)
+    held_out = tuples_of(predicted.where("held_out"), "doc_id", "lang_pred")
     right = [known[doc_id] == name for doc_id, name in held_out if doc_id in known]
     assert len(right) > 150 and np.mean(right) > 0.98

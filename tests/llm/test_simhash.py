@@ -41,7 +41,8 @@ def clustered_fingerprints(count: int) -> list[int]:
     rng = random.Random(count)
     found = [0, 2**63, 2**64 - 1, *(rng.getrandbits(64) for _ in range(5))]
     while len(set(found)) < count:
-        found.append(rng.choice(found) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+        start, flipped = rng.choice(found), rng.sample(range(64), rng.randint(1, 5))
+        found.append(start ^ sum(1 << bit for bit in flipped))
     return sorted(set(found))
 
 
@@ -93,5 +94,6 @@ def test_odd_long_and_repeated_rows(spark):
 def test_query_agrees_with_comparing_all_pairs(spark, data_root):
     folder = f"{data_root}/sf0.001"
     hashed = {doc["doc_id"]: fingerprint_slowly(doc["text"]) for doc in load(folder, "documents")}
-    expected = [(key, f"{hashed[key]:016x}", root) for key, root in components_slowly(hashed, 3).items()]
+    roots = components_slowly(hashed, 3)
+    expected = [(key, f"{value:016x}", roots[key]) for key, value in hashed.items()]
     assert tuples_of(queries.near_copies(spark, folder)) == sorted(expected)

@@ -19,7 +19,8 @@ from changeflow.llm.suffix_arrays import SuffixArray, merge_windows, window_reco
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, load, tuples_of
 
-TEXTS = st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"abababab"]), max_size=25).map(b"".join))
+PIECES = st.sampled_from([b"\0", b"\xff", b"abababab"])
+TEXTS = st.lists(st.lists(PIECES, max_size=25).map(b"".join))
 
 
 def remove_slowly(rows, width: int) -> list[dict]:
@@ -60,7 +61,8 @@ def test_every_window_is_in_one_passage_and_equal_windows_share_an_anchor(texts,
         assert {anchors.setdefault(w, passage["anchor"]) for w in windows} == {passage["anchor"]}
         assert passage["recurs"] or len(set(windows)) == len(windows)
         places += [(passage["doc_id"], start) for start in starts]
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    counts = [len(text) - width + 1 for text in texts]
+    assert places == [(doc_id, at) for doc_id, count in enumerate(counts) for at in range(count)]
 
 
 def test_merged_run_keeps_the_earlier_place_of_each_window():

@@ -36,7 +36,8 @@ def model(spark):
     texts += [f"{prose(n, 2)} my lovely petunias bloom {with_insults(0)}" for n in range(60)]
     labels = [(n, int(not 40 <= n < 300)) for n in range(len(texts))]
     labels += [(0, 0), (0, 1), (400, None), (401, 0), (None, 1), (999, 1)]
-    docs = documents(spark, [*enumerate(texts), (1, texts[1]), (400, "x"), (401, None), (None, "y")])
+    odd_rows = [(1, texts[1]), (400, "x"), (401, None), (None, "y")]
+    docs = documents(spark, [*enumerate(texts), *odd_rows])
     return fit_toxicity_model(docs, frame_of(spark, labels, "doc_id bigint, toxic int"))
 
 
@@ -63,7 +64,8 @@ def test_spans_point_at_the_insults_even_at_the_end_of_a_long_text(spark, model)
 def test_clean_odd_and_repeated_rows_score_low(spark, model):
     texts = [*ODD_TEXTS, *["my lovely petunias bloom"] * 2, prose(999, 100_000)]
     found = tagged(spark, model, texts)
-    assert len(found) == len(texts) and all(0 <= score < 0.5 and not spans for score, spans in found)
+    assert len(found) == len(texts)
+    assert all(0 <= score < 0.5 and not spans for score, spans in found)
 
 
 def test_annotated_spans_are_used_as_token_labels(spark):

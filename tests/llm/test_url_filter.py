@@ -29,7 +29,7 @@ CASES = {
     "://tied.test/": ("tied.test", "/", "tied.test/"),
     "http://x.bare.test": ("x.bare.test", "", "Bare.test"),
     "http://b.c.test/xyz": ("b.c.test", "/xyz", "b.c.test/"),
-    "http://bare.test/a/very/long/path": ("bare.test", "/a/very/long/path", "test/a/very/long/path"),
+    "://bare.test/a/very/long/path": ("bare.test", "/a/very/long/path", "test/a/very/long/path"),
     "http://" + "a." * 50_000 + "org/": ("a." * 50_000 + "org", "/", "org/"),
 }
 
