@@ -123,10 +123,12 @@ def monitor(
 
     A folder of change files is watched likewise, in file_silences and file_warnings.
     """
-    stream, site = parquet_stream(spark, frames, FRAME_DDL, None, max_bytes), Warehouse(spark, warehouse)
+    site = Warehouse(spark, warehouse)
+    stream = parquet_stream(spark, frames, FRAME_DDL, max_bytes=max_bytes)
     feeds = {"": (monitors.frame_activity(stream), frame_silence)}
     if input_path:
-        feeds["file_"] = (monitors.file_activity(watch_lines(spark, input_path, max_bytes)), file_silence)
+        lines = watch_lines(spark, input_path, max_bytes)
+        feeds["file_"] = (monitors.file_activity(lines), file_silence)
 
     def watch(prefix: str) -> None:
         # The clock is read first, so that input which arrives meanwhile is not taken for silence.
@@ -176,7 +178,9 @@ def validate(
     specs = _specs(spark, registry, catalog, database)
     keys, report = {spec.name.fqn: spec.keys for spec in specs}, site.report(VALIDATIONS)
     sources = _sources(spark, source, source_options, keys, with_clock=as_of is None)
-    compared = validate_logs(spark, specs, sources, site.find_log, as_of, settling_time=settling_time)
+    compared = validate_logs(
+        spark, specs, sources, site.find_log, as_of, settling_time=settling_time
+    )
     report.replace(compared)
     _show(report.read())
     require_match(report.read())

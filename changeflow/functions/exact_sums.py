@@ -49,15 +49,17 @@ def total_of(sums: Column) -> Column:
     """
 
     def take_in(total: Column, group: Column) -> Column:
-        zeros = F.repeat(F.lit("0"), F.least((total.place - group.place) * _WIDTH, F.lit(40)).cast("int"))
-        shifted = F.concat(total.digits.cast("string"), zeros).try_cast("decimal(37,0)")
-        return F.when(shifted.isNull(), total).otherwise(_group(group.place, shifted + group.digits))
+        zeros = F.least((total.place - group.place) * _WIDTH, F.lit(40)).cast("int")
+        shifted = F.concat(total.digits, F.repeat(F.lit("0"), zeros)).try_cast("decimal(37,0)")
+        widened = _group(group.place, shifted + group.digits)
+        return F.when(shifted.isNull(), total).otherwise(widened)
 
     def as_double(total: Column) -> Column:
         return F.concat_ws("e", total.digits, total.place * _WIDTH).cast("double")
 
-    return F.aggregate(F.sort_array(sums, asc=False), _group(F.lit(0), F.lit(0)), take_in, as_double)
+    zero = _group(F.lit(0), F.lit(0))
+    return F.aggregate(F.sort_array(sums, asc=False), zero, take_in, as_double)
 
 
 def _group(place: Column, digits: Column) -> Column:
-    return F.struct(place.cast("bigint").alias("place"), digits.cast("decimal(38,0)").alias("digits"))
+    return F.struct(place, digits).cast("struct<place bigint, digits decimal(38,0)>")

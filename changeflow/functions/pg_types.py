@@ -68,7 +68,7 @@ OFFSET_TEXT = r"(Z|[+-]\d\d(:?\d\d(:\d\d)?)?)"
 ZONELESS_TEXT = DATE_TEXT + r"[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
 ZONED_TEXT = ZONELESS_TEXT + OFFSET_TEXT
 TIME_TEXT = rf"(([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?|24:00:00){OFFSET_TEXT}?"
-# An element of an array like {1,"a \"b\"",NULL}: quoted, or free of the characters that need quotes.
+# An element of an array like {1,"a \"b\"",NULL}: quoted, or with nothing that needs quotes.
 _ELEMENT_TEXT = r'"(?:[^"\\]++|\\[\s\S])*+"|[^,{}"\\]++'
 
 
@@ -101,7 +101,7 @@ def stored_schema(schema: StructType) -> StructType:
     """A source table's columns in the types that its change log stores them in."""
 
     def logged(field: StructField) -> DataType:
-        # Only a real is read as a float. JDBC reads a bare numeric with another scale than it reports.
+        # Only a real is read as a float. JDBC reads a bare numeric with a scale of its own choice.
         if field.dataType == FloatType():
             return stored_type("real")
         if field.dataType == DecimalType(38, 18) and field.metadata.get("scale", 0) != 18:
@@ -112,7 +112,7 @@ def stored_schema(schema: StructType) -> StructType:
 
 
 def warehouse_schema(type_names: Mapping[str, str]) -> StructType:
-    """A schema from type names like ``DECIMAL`` or ``ARRAY<INT64>``. Each field notes its ``dtype``."""
+    """A schema from names like ``DECIMAL`` or ``ARRAY<INT64>``. Each field notes its ``dtype``."""
     schema = StructType()
     for name, type_name in type_names.items():
         array = re.fullmatch(r"ARRAY<(\w+)>", type_name.upper())

@@ -51,7 +51,9 @@ def monthly_spending(grid: DataFrame) -> DataFrame:
     )
     # Every price has a group in place 0, so that place sees each sheet once.
     per_place = per_export.groupBy(*_GROUP, "place").agg(
-        F.sum("entries").alias("entries"), F.count("*").alias("sheets"), F.sum("digits").alias("digits")
+        F.sum("entries").alias("entries"),
+        F.count("*").alias("sheets"),
+        F.sum("digits").alias("digits"),
     )
     return (
         per_place.groupBy(*_GROUP)

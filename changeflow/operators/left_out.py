@@ -24,8 +24,9 @@ def fill_left_out(
     """Give some changes of a typed log the values that their ``UNCHANGED`` names stand for.
 
     A value comes from the row's earlier changes in ``history``, across key changes too, or from the
-    rows as they were at its ``start``. Names whose value is found nowhere stay listed. If the history
-    ``may_be_applied`` to those rows already, a row that it moves is also sought under its new key.
+    rows as they were at its ``start``. Names whose value is found nowhere stay listed. If the
+    history ``may_be_applied`` to those rows already, a row that it moves is also sought under its
+    new key.
     """
     names = left_out_columns(history)
     if not names:
@@ -60,7 +61,8 @@ def fill_left_out(
     values = F.map_from_entries(F.coalesce("__cf_found", F.array()))
     texts = {name: values[name] for name in names}
     if start is not None and may_be_applied:
-        filled = filled.join(stored.toDF("__cf_key", "__cf_cells"), key == F.col("__cf_key"), "left")
+        applied = stored.toDF("__cf_row", "__cf_cells")
+        filled = filled.join(applied, key == F.col("__cf_row"), "left")
         texts = {
             name: F.when(F.map_contains_key(values, name), text).otherwise(F.get("__cf_cells", n))
             for n, (name, text) in enumerate(texts.items())

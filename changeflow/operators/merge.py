@@ -43,7 +43,7 @@ def with_outgrown_keys_as_text(
 
 
 def widenings(stored: StructType, logged: StructType) -> dict[str, Column]:
-    """Conversions for the stored columns that their log holds as text, or as a double if numeric."""
+    """Conversions for the stored columns that their log holds as text, or as a double."""
     old_types, conversions = {field.name: field.dataType for field in stored}, {}
     for field in logged:
         old = old_types.get(field.name, field.dataType)

@@ -156,7 +156,7 @@ class OrderedScan:
         direction: Callable[[str], Column],
     ) -> DataFrame:
         """Add to rows that were scanned inside their slice what the slices before it hand on."""
-        aliases = {f"__cf_of_{number}": column(name) for number, name in enumerate([*group, _SLICE])}
+        aliases = {f"__cf_of_{n}": column(name) for n, name in enumerate([*group, _SLICE])}
         *group_aliases, slice_alias = aliases
         earlier_slices = (
             Window.partitionBy(*group_aliases)

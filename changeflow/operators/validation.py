@@ -22,7 +22,7 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_totals(
     rows: DataFrame, columns: Sequence[str], dtypes: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per column, from one scan: the ``total`` and ``value_count`` of its numeric form by ``dtypes``.
+    """Per column, the ``total`` and ``value_count`` of its numeric form by ``dtypes``, in one scan.
 
     ``unmeasured`` counts the values that have no such form. ``read_at`` is the latest ``READ_AT``.
     """
@@ -47,7 +47,9 @@ def column_totals(
     return summed.selectExpr("inline(summaries)", "row_count", "read_at")
 
 
-def compare_totals(source: DataFrame, log: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def compare_totals(
+    source: DataFrame, log: DataFrame, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
     """From two ``column_totals``, both averages and the finest scale at which they agree.
 
     A column matches if its exact averages round, half to even, to the same value at any scale from

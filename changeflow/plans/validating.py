@@ -66,7 +66,8 @@ def validate_logs(
     then looked up only after ``settling_time`` has passed since. For a copy, ``as_of`` gives it.
 
     There is one ``compare_totals`` row per registered column that the source has. Tables without a
-    key and empty sources are skipped, and a missing log counts as empty. A missing source is an error.
+    key and empty sources are skipped, and a missing log counts as empty. A missing source is an
+    error.
     """
 
     def read_source(spec: TableSpec) -> _Reading | None:
@@ -90,7 +91,8 @@ def validate_logs(
         log = logs(spec.name.fqn)
         if not spec.has_key_in(log):
             return None
-        replica = conform(spark.range(0) if log is None else state_at(log, spec.keys, instant), schema)
+        state = spark.range(0) if log is None else state_at(log, spec.keys, instant)
+        replica = conform(state, schema)
         labels = dict(zip(("db_name", "schema_name", "table_name", "as_of"), (*spec.name, instant)))
         return (
             compare_totals(totals, column_totals(replica, columns, spec.data_types))
@@ -111,7 +113,8 @@ def require_match(report: DataFrame) -> None:
     A column also fails if its two sides have unequally many values that no average can take in.
     """
     failed = report.where("NOT is_match OR source_unmeasured != log_unmeasured")
-    mismatches = collect_metadata(failed.withColumn("as_of", utc_text(F.col("as_of"))), "mismatches")
+    failed = failed.withColumn("as_of", utc_text(F.col("as_of")))
+    mismatches = collect_metadata(failed, "mismatched columns")
     for found in mismatches:
         logger.error(
             "%(db_name)s.%(schema_name)s.%(table_name)s.%(column_name)s averages %(source_avg)s in "

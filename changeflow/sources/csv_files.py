@@ -94,7 +94,7 @@ def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, Column]:
     """A filter on files for each line end. Spark's own detection would alter quoted line breaks."""
     file = F.col("_metadata.file_path")
     lines = spark.read.text(path, lineSep="\n").withColumn("place", F.monotonically_increasing_id())
-    headers = lines.groupBy(file).agg(F.min_by(F.col("value").endswith("\r"), "place").alias("crlf"))
+    headers = lines.groupBy(file).agg(F.expr(r"min_by(endswith(value, '\r'), place) AS crlf"))
     crlf = [name for name, _ in headers.where("crlf").collect()]
     return {"\n": ~file.isin(crlf), "\r\n": file.isin(crlf)} if crlf else {"\n": F.lit(True)}
 

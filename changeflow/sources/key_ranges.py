@@ -22,7 +22,9 @@ class KeyRange(NamedTuple):
     high: list
 
 
-def measure_ranges(rows: DataFrame, file: Column, keys: Sequence[str]) -> dict[str, KeyRange | None]:
+def measure_ranges(
+    rows: DataFrame, file: Column, keys: Sequence[str]
+) -> dict[str, KeyRange | None]:
     """The range of each file that the rows come from, or None where it cannot be told."""
     key = _leading_key(rows, keys)
     bounds = rows.groupBy(file).agg(F.min(key), F.max(key)).collect()
@@ -39,7 +41,8 @@ def parts_in_range(
     places = wanted.select(_leading_key(wanted, keys).alias("key"))
     key_type = places.schema["key"].dataType
     ladder = SortedValues([Row(*key_type.names)(*bound) for bound in bounds], key_type)
-    ranks = sorted(rank for (rank,) in places.select(ladder.rank(F.col("key"))).distinct().collect())
+    hit = places.select(ladder.rank(F.col("key"))).distinct()
+    ranks = sorted(rank for (rank,) in hit.collect())
 
     def is_hit(known: KeyRange) -> bool:
         first, last = (bisect_right(bounds, tuple(bound)) for bound in known)

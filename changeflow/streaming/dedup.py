@@ -23,8 +23,8 @@ def first_deliveries(
 
     A change is remembered until one committed more than ``lateness`` after it has been seen; copies
     that come later still are dropped, and ``dropped_as_late`` counts them. Unlike
-    ``dropDuplicates``, an aggregate folds copies together before the shuffle and picks the earliest.
-    It is emitted only by the batch that created it.
+    ``dropDuplicates``, an aggregate folds copies together before the shuffle and picks the
+    earliest. It is emitted only by the batch that created it.
     """
     # A watermark also drops rows that are exactly as late as its delay.
     delay = lateness + timedelta(seconds=1)

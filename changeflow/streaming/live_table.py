@@ -98,8 +98,8 @@ def start_following(
 ) -> StreamingQuery:
     """Keep a live table current with a stored log, by watching its version files.
 
-    So only committed changes are seen, each batch has the log's columns of its time, and rewrites of
-    the log are passed over. The live table itself records the last version that it has taken.
+    So only committed changes are seen, each batch has the log's columns of its time, and rewrites
+    of the log are passed over. The live table itself records the last version that it has taken.
     """
 
     def take(files: DataFrame, _: Delivery) -> None:

@@ -18,6 +18,7 @@ from changeflow.streaming.runner import start_batches
 TICK = timedelta(seconds=1)
 FRAME_SILENCE = timedelta(seconds=60)
 FILE_SILENCE = timedelta(seconds=600)
+_SILENCE_DDL = "source string, silent_from timestamp, silent_until timestamp"
 
 
 def start_lag_monitor(
@@ -34,7 +35,8 @@ def start_lag_monitor(
     """
 
     def append(batch: DataFrame, delivery: Delivery) -> None:
-        shares = batch.groupBy("source", F.window("send_time", f"{tick.total_seconds()} seconds")).agg(
+        window = F.window("send_time", f"{tick.total_seconds()} seconds")
+        shares = batch.groupBy("source", window).agg(
             F.count("*").alias("message_count"),
             F.max("data_start").alias("max_lsn"),
             F.max(begin_commit_ts()).alias("newest_commit_ts"),
@@ -128,39 +130,42 @@ def publish_warnings(
     """Warn of a source once for each ``threshold`` that it has been silent, up to ``now``.
 
     This reads what a silence monitor has recorded so far, and needs no further input. So it also
-    reports silences that are still going on, even if all sources are dead. The time of each source's
-    last warning is stored with the warnings, so that none is lost or repeated.
+    reports silences that are still going on, even if all sources are dead. The time of each
+    source's last warning is stored with the warnings, so that none is lost or repeated.
     """
-    stored, recorded = warnings.current() or Version(), gaps.current()
-    no_gaps = report_table(gaps.spark, [], "source string, silent_from timestamp")
-    silences, progress_made = [no_gaps.withColumn("silent_until", F.lit(now))], {}
-    if recorded:
-        unread = gaps.version_files.appended(stored.properties.get("gaps_read", 0), recorded.number)
-        silences.append(gaps.read(recorded, parts=unread).drop("file_name").distinct())
-        if silences[-1].where(F.col("silent_until") > now).isEmpty():
-            progress_made["gaps_read"] = recorded.number
+    stored, recorded = warnings.current() or Version(), gaps.current() or Version()
+    gaps_read, warned = stored.properties.get("gaps_read", 0), stored.properties.get("warned", {})
+    silences = [report_table(gaps.spark, [], _SILENCE_DDL)]
+    if unread := gaps.version_files.appended(gaps_read, recorded.number):
+        ended = gaps.read(recorded, parts=unread).drop("file_name").distinct()
+        silences.append(ended)
+        # A gap that ends after the clock's time has more warnings to give, and is read again.
+        if ended.where(F.col("silent_until") > now).isEmpty():
+            gaps_read = recorded.number
     if (last_seen := _last_seen(gaps, progress)).current():
         silences.append(last_seen.read().groupBy("source").agg(F.max("time").alias("silent_from")))
 
-    warned = stored.properties.get("warned", {})
+    marks = report_table(gaps.spark, warned.items(), "source string, warned bigint")
+    due = _warnings_due(union_all(silences).join(marks, "source", "left"), threshold, now)
+    newest = due.groupBy("source").agg(F.unix_micros(F.max("warned_at")))
+    reached = {"gaps_read": gaps_read, "warned": warned | dict(collect_metadata(newest, "sources"))}
+    if reached != stored.properties:
+        warnings.append(due, **reached)
+
+
+def _warnings_due(silences: DataFrame, threshold: timedelta, now: datetime) -> DataFrame:
+    """The multiples of a threshold into each silence, after ``warned`` and before its end."""
     step, start = threshold // MICROSECOND, F.unix_micros("silent_from")
-    last = F.unix_micros(F.least("silent_until", F.lit(now))) - 1
     since = F.greatest(start, "warned")
     first = since + step - F.pmod(since - start, step)
-    due = (
-        union_all(silences)
-        .join(report_table(gaps.spark, warned.items(), "source string, warned bigint"), "source", "left")
-        .withColumn("due", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))))
-        .select(
-            "source",
-            F.timestamp_micros("due").alias("warned_at"),
-            F.col("silent_from").alias("last_seen"),
-            F.expr("(due - unix_micros(silent_from)) div 1000000 AS silent_seconds"),
-        )
+    last = F.unix_micros(F.least("silent_until", F.lit(now))) - 1
+    due = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+    return silences.withColumn("due", due).select(
+        "source",
+        F.timestamp_micros("due").alias("warned_at"),
+        F.col("silent_from").alias("last_seen"),
+        F.expr("(due - unix_micros(silent_from)) div 1000000 AS silent_seconds"),
     )
-    newest = due.groupBy("source").agg(F.unix_micros(F.max("warned_at")))
-    if (newest := dict(collect_metadata(newest, "silent sources"))) or not stored.number:
-        warnings.append(due, warned=warned | newest, **progress_made)
 
 
 def _last_seen(gaps: Table, progress: str) -> Table:

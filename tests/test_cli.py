@@ -94,14 +94,14 @@ def test_whole_replications_and_reports(spark, run, site, warehouse, tmp_path):
     text = Warehouse(spark, str(tmp_path / "text")).main(ALL_TABLES).read()
     assert tuples_of(text, "cell_values") == [(["1", "changed"],), (["3", "third"],)]
 
-    monitor = "monitor --frames @frames --input @files --warehouse @warehouse --progress @monitoring"
+    monitor = "monitor --frames @frames --input @files --warehouse @warehouse --progress @watching"
     assert run(f"{monitor} --now 2024-01-01T01:00") == 0
     assert run(f"check-registry {site}") == 0
     reports = ("lag", "warnings", "registry_issues")
     assert not any(warehouse.report(name).read().isEmpty() for name in reports)
 
 
-def test_values_that_updates_leave_out_survive_the_whole_route(run, site, warehouse, table, tmp_path):
+def test_left_out_values_survive_the_whole_route(run, site, warehouse, table, tmp_path):
     def day(number: int, *messages: bytes) -> list[bytes]:
         return [made.begin(number, 760_000_000_000_000 + number * 86_400 * 10**6), *messages]
 
@@ -111,9 +111,10 @@ def test_values_that_updates_leave_out_survive_the_whole_route(run, site, wareho
     announcement = made.relation(1, "loan", [(1, "id", made.INT8, -1), (0, "notes", made.TEXT, -1)])
     inserts = (made.insert(1, [key, f"big {key}"]) for key in "123")
     first = [announcement, *day(1, *inserts, touch("1"), touch("7"))]
-    second = day(2, touch("1"), touch("4", "2"), touch("5", "4"), made.update(1, ["3", None]), touch("3"))
+    cleared = made.update(1, ["3", None])
+    second = day(2, touch("1"), touch("4", "2"), touch("5", "4"), cleared, touch("3"))
     frames = made.as_frames(first + second)
-    follow = f"follow --log {warehouse.log(LOAN).path} --key id --target @table --progress @following"
+    follow = f"follow --log {warehouse.log(LOAN).path} --key id --target @table --progress @follow"
     for batch, cutoff, expected in [
         (frames[: len(first)], "02", [(1, "big 1"), (2, "big 2"), (3, "big 3"), (7, None)]),
         (frames[len(first) :], "03", [(1, "big 1"), (3, None), (5, "big 2"), (7, None)]),

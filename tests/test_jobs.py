@@ -25,7 +25,12 @@ from changeflow.plans.merging import backfill, merge_slice, merge_tables
 from changeflow.plans.registry import TableSpec
 from changeflow.plans.replication import replicate_lines
 from changeflow.plans.sheet_loading import load_sheets
-from changeflow.plans.validating import SETTLING_TIME, ValidationFailed, require_match, validate_logs
+from changeflow.plans.validating import (
+    SETTLING_TIME,
+    ValidationFailed,
+    require_match,
+    validate_logs,
+)
 from changeflow.sources.table import Layout
 from tests.line_samples import line
 from tests.support import change, failing, frame_of, hour, log_of, tuples_of
@@ -164,7 +169,8 @@ def test_replication_takes_new_files_once_and_loses_no_odd_column_or_retyped_key
         lines = frame_of(spark, files, "file_name string, arrived_at timestamp, line string")
         replicate_lines(lines, [spec("t")], warehouse, hour(cutoff))
 
-    first, late, retyped = file(30, "integer", "7"), file(1, "integer", "8"), file(60, "text", '"A7"')
+    first, late = file(30, "integer", "7"), file(1, "integer", "8")
+    retyped = file(60, "text", '"A7"')
     replicate([first], 48)
     replicate([first, late, retyped], 72)
     assert warehouse.log(name).read().count() == 3

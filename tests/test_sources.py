@@ -101,12 +101,14 @@ def test_arrays_survive_a_csv_export(spark, tmp_path):
     texts, times = [*TEXTS, "NULL", "{a}"], [SPRING_FORWARD, None]
     ddl = "id bigint, texts array<string>, times array<timestamp>"
     rows = frame_of(spark, [(1, texts, times), (2, [], None), (3, [None], [])], ddl)
-    schema = warehouse_schema({"id": "INT64", "texts": "ARRAY<STRING>", "times": "array<timestamp>"})
+    types = {"id": "INT64", "texts": "ARRAY<STRING>", "times": "array<timestamp>"}
+    schema = warehouse_schema(types)
     assert_same_rows(read_csv(spark, export_csv(rows, str(tmp_path)), schema), rows)
 
 
 @pytest.mark.parametrize(
-    ("element", "field"), [("INT64", "{1,x}"), ("INT64", "{1,,2}"), ("JSON", "{1,[}"), ("BOOL", "t")]
+    ("element", "field"),
+    [("INT64", "{1,x}"), ("INT64", "{1,,2}"), ("JSON", "{1,[}"), ("BOOL", "t")],
 )
 def test_unfit_array_fails_the_read(spark, tmp_path, element, field):
     # The records are made up for the test, and are broken on purpose.
@@ -174,16 +176,18 @@ def test_database_table_is_read_once_in_even_ranges(spark):
 
 def test_text_keyed_table_is_split_by_its_own_key_and_then_takes_merges(spark, warehouse):
     name = f"db{uuid.uuid4().hex}"
-    connection = spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:memory:{name};create=true")
+    manager = spark._jvm.java.sql.DriverManager
+    connection = manager.getConnection(f"jdbc:derby:memory:{name};create=true")
     rows = ", ".join(f"('it''s {n}', 0.1, '01:02:03', 2.5)" for n in range(40))
     for statement in (
-        'CREATE TABLE "t" ("code" VARCHAR(9) PRIMARY KEY, "ratio" REAL, "at" TIME, "n" NUMERIC(9,2))',
+        'CREATE TABLE "t" ("code" VARCHAR(9) PRIMARY KEY, "ratio" REAL, "at" TIME, "n" DEC(9,2))',
         f'INSERT INTO "t" VALUES {rows}',
     ):
         connection.createStatement().execute(statement)
     connection.close()
 
-    source, table_fqn = (spark, "jdbc:derby:memory:{database}", {"numPartitions": "4"}, {}), f"{name}.APP.t"
+    source = (spark, "jdbc:derby:memory:{database}", {"numPartitions": "4"}, {})
+    table_fqn = f"{name}.APP.t"
     live = jdbc_tables(*source, with_clock=True)(table_fqn)
     ranges = tuples_of(live.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(READ_AT)))
     assert [size for _, size, _ in ranges] == [10, 11, 11, 8]
