@@ -30,16 +30,13 @@ def with_outgrown_keys_as_text(
     typed = [key for key in keys if changes.schema[key].dataType != StringType()]
     if not typed or AS_WRITTEN not in changes.columns:
         return changes
-    written = {key: F.col(AS_WRITTEN)[key] for key in typed}
-    counts = changes.agg(*map(F.count, written.values())).first()
     was_text = {field.name for field in stored if field.dataType == StringType()}
-    return changes.withColumns(
-        {
-            key: F.coalesce(written[key], value_text(column(key), changes.schema[key].dataType))
-            for key, count in zip(typed, counts)
-            if count or key in was_text
-        }
-    )
+    for key in typed:
+        written = F.col(AS_WRITTEN)[key]
+        if key in was_text or changes.where(written.isNotNull()).select(written).sort(1).first():
+            printed = value_text(column(key), changes.schema[key].dataType)
+            changes = changes.withColumn(key, F.coalesce(written, printed))
+    return changes
 
 
 def widenings(stored: StructType, logged: StructType) -> dict[str, Column]:

@@ -51,7 +51,7 @@ def test_stopped_write_leaves_the_table_as_it_was(spark, table):
         (hour(3), [3]),
     ]
     unused = [[path.split("/")[-2] for path in table.unused_paths(kept)] for kept in (2, 1)]
-    assert unused == [["data"], ["_versions", "data", "data"]]
+    assert unused == [["data"], ["data", "data"]]
 
 
 def test_delivery_is_taken_once_per_sender(spark, table):
@@ -107,7 +107,8 @@ def test_version_files_stay_small_and_old_ones_can_expire(spark, table, tmp_path
 
     for path in table.unused_paths():
         Path(urlparse(path).path).unlink()
-    assert sum(file.exists() for file in files) == 5
+    assert sum(file.exists() for file in files) == 12 and table.current() == version
+    min(files).unlink()
     reopened = Table(spark, table.path)
     assert reopened.current() == version and len(reopened.previous(version).parts) == 149
     assert [len(reopened.append(dated(spark, (2, 2))).parts) for _ in range(2)] == [151, 152]
