@@ -22,8 +22,10 @@ from changeflow.runtime import materialize, scratch_scope, union_all
 
 SPANS = "array<struct<start bigint, end bigint>>"
 
-# The sample shows too few false marks, since the tagger was fitted on it. So many are added.
+# The sample shows too few false marks, since the tagger was fitted on it. So many are added, but
+# in a small sample no more than this share of what toxic text of that length would have.
 _UNSEEN_FALSE_MARKS = 20.0
+_UNSEEN_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,24 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 5000, sample_bytes: int = 4 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    has_spans: bool = False,
+    sample_rows: int = 5000,
+    sample_bytes: int = 4 << 20,
 ) -> ToxicityModel:
     """Learn from ``labels``: a ``doc_id`` and whether it is ``toxic`` (0 or 1).
 
-    If ``labels`` has ``spans`` of characters, the words that begin in them are the toxic tokens.
-    Otherwise ``label_tokens`` infers these. The fit uses a sample, drawn by a hash, of at most
-    ``sample_rows`` whole texts and ``sample_bytes`` per class; the classes' odds count all labels.
+    With ``has_spans``, the toxic tokens are the words that begin in a label's ``spans`` of
+    characters. Otherwise ``label_tokens`` infers these. The fit uses a sample, drawn by a hash, of
+    at most ``sample_rows`` whole texts and ``sample_bytes`` per class; the classes' odds count all
+    labels.
 
     Null labels and labels without a document are ignored, and a document with several is toxic if
     any says so. Identical texts count once. Without toxic examples, no text scores above one half.
     """
-    spans = F.col("spans") if "spans" in labels.columns else F.lit(None)
+    spans = F.col("spans") if has_spans else F.lit(None)
     known = (
         labels.select("doc_id", F.col("toxic").cast("boolean"), spans.cast(SPANS).alias("spans"))
         .where("toxic IS NOT NULL")
@@ -73,7 +81,7 @@ def fit_toxicity_model(
         sizes = dict(known.groupBy("toxic").count().collect())
         sample = _draw_sample(docs, known, sample_rows, sample_bytes)
     prior_odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)
-    return _fit_sample(sample, "spans" in labels.columns, prior_odds)
+    return _fit_sample(sample, has_spans, prior_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,7 +149,7 @@ def _fit_sample(sample: pa.Table, has_spans: bool, prior_odds: float) -> Toxicit
     marginals = tagger.marginals(scores, words.bounds)
     in_toxic = toxic.repeat(np.diff(words.bounds))
     toxic_rate = (marginals[in_toxic].sum() + 1) / (in_toxic.sum() + 1)
-    added = min(_UNSEEN_FALSE_MARKS, 0.01 * toxic_rate * (np.sum(~in_toxic) + 1))
+    added = min(_UNSEEN_FALSE_MARKS, _UNSEEN_SHARE * toxic_rate * (np.sum(~in_toxic) + 1))
     clean_rate = (marginals[~in_toxic].sum() + added) / (np.sum(~in_toxic) + 1)
     if not marked.any():
         clean_rate = toxic_rate

@@ -38,7 +38,8 @@ def model(spark):
     labels += [(0, 0), (0, 1), (400, None), (401, 0), (None, 1), (999, 1)]
     odd_rows = [(1, texts[1]), (400, "x"), (401, None), (None, "y")]
     docs = documents(spark, [*enumerate(texts), *odd_rows])
-    return fit_toxicity_model(docs, frame_of(spark, labels, "doc_id bigint, toxic int"))
+    labels = frame_of(spark, labels, "doc_id bigint, toxic int")
+    return fit_toxicity_model(docs, labels.selectExpr("*", "'mine' AS spans", "'mine' AS text"))
 
 
 @pytest.mark.parametrize("lane", [1, 4, 128])
@@ -72,7 +73,8 @@ def test_annotated_spans_are_used_as_token_labels(spark):
     docs = documents(spark, [(n, f"é {n} you utter turnip, {prose(n, 30)}") for n in range(20)])
     spans = [(n, 1, [{"start": 8 + (n > 9), "end": 20 + (n > 9)}]) for n in range(20)]
     labels = frame_of(spark, spans, f"doc_id bigint, toxic int, spans {SPANS}")
-    ((_, found),) = tagged(spark, fit_toxicity_model(docs, labels), ["ka you utter turnip lo"])
+    model = fit_toxicity_model(docs, labels, has_spans=True)
+    ((_, found),) = tagged(spark, model, ["ka you utter turnip lo"])
     assert found == ["utter turnip"]
 
 
