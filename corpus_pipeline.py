@@ -5,6 +5,8 @@ but the last return rows of ``docs`` with their columns unchanged, whatever thos
 empty input gives an empty result, and texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.llm.decontamination import benchmark_matches, drop_contaminated
@@ -12,7 +14,15 @@ from changeflow.llm.language_id import keep_identified
 from changeflow.llm.mixing import mixed_documents
 from changeflow.llm.queries import export_tokens, language_model, read, training_mix
 from changeflow.llm.simhash import drop_near_duplicates, near_duplicates
-from changeflow.runtime import materialize, on_all_cores, scratch_path
+from changeflow.runtime import (
+    materialize,
+    on_all_cores,
+    scratch_path,
+    scratch_scope,
+    session_builder,
+)
+
+OUTPUT_SETTING = "spark.changeflow.tokenOutput"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +59,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to shared scratch space, and give each row's place and checksum in them.
+    """Write token files, and give each row's place and checksum in them.
 
-    Repeated rows are written one after the other. Null and empty texts give only the end id.
+    They go to the folder that ``OUTPUT_SETTING`` names, or else to shared scratch space. Repeated
+    rows are written one after the other. Null and empty texts give only the end id.
     """
-    return export_tokens(docs, scratch_path(spark, "tokens"))
+    output = spark.conf.get(OUTPUT_SETTING, None) or scratch_path(spark, "tokens")
+    return export_tokens(docs, output)
 
 
 STAGES = [
@@ -71,3 +83,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    arguments = parser.parse_args()
+    spark = session_builder("corpus").config(OUTPUT_SETTING, arguments.output).getOrCreate()
+    with scratch_scope(spark):
+        written = run(spark, arguments.tables)
+        written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
