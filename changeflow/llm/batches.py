@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
-MEMO_BYTES = 12 << 20
+MEMO_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,8 @@ class Words:
 class Memo:
     """Applies a costly function once per distinct string, remembering results between batches.
 
-    When ``MEMO_BYTES`` of strings are known, the later half is forgotten: frequent strings tend to
-    turn up first.
+    When strings and results fill ``MEMO_BYTES``, the later half is forgotten: frequent strings tend
+    to turn up first.
     """
 
     def __init__(self, compute: Callable[[Strings], pa.Array]):
@@ -87,8 +87,8 @@ class Memo:
         fresh = Strings.of(coded.dictionary[len(self._known) :])
         results = pa.concat_arrays([self._results, self._compute(fresh)])
         answer = results.take(coded.indices[len(self._known) :])
-        ends = Strings.of(coded.dictionary).offsets[1:]
-        kept = np.searchsorted(ends, MEMO_BYTES // 2) if np.any(ends > MEMO_BYTES) else len(ends)
+        is_full = coded.dictionary.nbytes + results.nbytes > MEMO_BYTES
+        kept = len(results) // 2 if is_full else len(results)
         self._known, self._results = coded.dictionary[:kept], results[:kept]
         return answer
 

@@ -27,14 +27,14 @@ _GROUPS = "key binary, rank bigint, group_size bigint"
 
 
 def exact_duplicates(
-    docs: DataFrame, *, keep_largest: bool = False, fan_in_bits: int = 2, run_rows: int = 250_000
+    docs: DataFrame, *, keep_largest: bool = False, max_levels: int = 3, run_rows: int = 250_000
 ) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Of identical texts the smallest id stays, or the largest with ``keep_largest``. Each merge takes
-    the runs of ``2 ** fan_in_bits`` partners and holds about ``run_rows`` records. Texts are read
-    once and never shuffled. An id gives way to another only after their equal digests have been
-    verified by both witnesses.
+    Of identical texts the smallest id stays, or the largest with ``keep_largest``. Each merge holds
+    about ``run_rows`` records. It takes the runs of four partners, or of as many more as keep the
+    trees within ``max_levels``. Texts are read once and never shuffled. An id gives way to another
+    only after their equal digests have been verified by both witnesses.
 
     A null text is empty. Repeated rows each count in ``group_size`` and share their result. A row
     without an id is kept as a group of its own.
@@ -48,7 +48,8 @@ def exact_duplicates(
     flip = -1 if keep_largest else 0
     ranked = keyed.dropna().select("key", F.col("doc_id").bitwiseXOR(flip).alias("rank"))
     nodes = max(-(-keyed.count() // run_rows), docs.sparkSession.sparkContext.defaultParallelism, 2)
-    groups = _merge_up(ranked, (nodes - 1).bit_length(), fan_in_bits)
+    bits = (nodes - 1).bit_length()
+    groups = _merge_up(ranked, bits, fan_in_bits=max(2, -(-bits // max_levels)))
 
     has_copies = F.col("doc_id").isNotNull() & F.col("rank").isNotNull()
     keep_id = F.when(has_copies, F.col("rank").bitwiseXOR(flip)).otherwise(F.col("doc_id"))

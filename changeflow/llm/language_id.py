@@ -29,9 +29,11 @@ from changeflow.llm.batches import (
 )
 from changeflow.llm.lattice import MAX_WORD_BYTES, Lattice, PieceTrie
 from changeflow.llm.vocabularies import MULTILINGUAL_PIECES, read_pieces
-from changeflow.runtime import collect_metadata, materialize, scratch_scope
+from changeflow.runtime import materialize, scratch_scope
 
 UNDETERMINED = "und"
+# The model goes to every task, and has four bytes per language and piece.
+MAX_LANGUAGES = 500
 
 # The shares of a language's own counts, of all languages' and of the uniform distribution in its
 # probabilities. The latter two keep one foreign word from ruling a language out.
@@ -62,8 +64,11 @@ def fit_language_model(
     the expected count of each piece in each language is collected. Rows whose language is null are
     ignored. ``vocabulary`` is a ``.tiktoken`` rank file.
     """
-    labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
-    sizes = dict(sorted(collect_metadata(labelled.groupBy("lang").count(), "languages")))
+    labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
+    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     trie = PieceTrie.of(piece for piece in read_pieces(vocabulary) if piece == piece.lower())
     counts = np.zeros((trie.size, len(sizes)))
     if sizes:

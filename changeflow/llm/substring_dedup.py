@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, *, width: int = 100, shard_bytes: int = 1 <<
             f"width must be {MIN_WIDTH} to {MAX_WIDTH}, and shard_bytes at most {MAX_SHARD_BYTES}"
         )
     texts = _one_text_per_id(docs)
-    passages = _passages_that_may_repeat(texts.dropna(), width, shard_bytes)
+    passages = _passages_that_may_repeat(texts.where("doc_id IS NOT NULL"), width, shard_bytes)
 
     def search_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
         for shard in rebatch(batches, "passage", shard_bytes):
@@ -195,7 +195,7 @@ def _repeats_between_shards(findings: DataFrame, width: int, merge_bytes: int) -
 
     runs = findings.where("run_bytes > 0").select("run")
     dealt = runs.mapInArrow(deal, "merge bigint, run binary")
-    dealt = dealt.repartition(merges, "merge").sortWithinPartitions("merge")
+    dealt = dealt.repartition("merge").sortWithinPartitions("merge")
     return dealt.mapInArrow(merge, "doc_id bigint, start int, end int")
 
 

@@ -19,7 +19,7 @@ def test_words_are_runs_of_letters_within_one_text(texts):
 
 
 def test_memo_computes_a_string_once_until_it_has_to_forget_it(monkeypatch):
-    monkeypatch.setattr(batches, "MEMO_BYTES", 8)
+    monkeypatch.setattr(batches, "MEMO_BYTES", 50)
     computed = []
 
     def lengths(strings: Strings) -> pa.Array:

@@ -12,8 +12,8 @@ from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, tuples_of
 
 
-@pytest.mark.parametrize(("keep", "fan_in_bits"), [(min, 1), (max, 3)])
-def test_every_tree_finds_the_same_groups(slicing_spark, keep, fan_in_bits):
+@pytest.mark.parametrize(("keep", "max_levels"), [(min, 1), (max, 3)])
+def test_every_tree_finds_the_same_groups(slicing_spark, keep, max_levels):
     rng, long = random.Random(0), prose(0, 100_000)
     texts = [*ODD_TEXTS * 2, long, long, long + "!", *["hot"] * 200, "Hot", "hot "]
     texts += [str(rng.randrange(150)) for _ in range(300)]
@@ -30,7 +30,7 @@ def test_every_tree_finds_the_same_groups(slicing_spark, keep, fan_in_bits):
     expected.append((None, None, 1, True, hashlib.sha256(b"hot").hexdigest()))
 
     docs = documents(slicing_spark, [*rows, (None, "hot")]).repartition(5)
-    found = exact_duplicates(docs, keep_largest=keep is max, fan_in_bits=fan_in_bits, run_rows=40)
+    found = exact_duplicates(docs, keep_largest=keep is max, max_levels=max_levels, run_rows=20)
     assert_same_rows(tuples_of(found), expected)
 
 
