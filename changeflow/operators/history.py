@@ -19,6 +19,7 @@ from changeflow.model import (
     payload_columns,
 )
 from changeflow.operators.chains import follow_links
+from changeflow.operators.left_out import fill_left_out
 from changeflow.operators.replay import (
     NEXT_TRUNCATE,
     first_copies,
@@ -34,7 +35,8 @@ from changeflow.runtime import materialize, union_all
 
 def row_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each version of a row, valid from its commit until the key's next change or a truncate."""
-    changes = with_next_truncate(keyed_changes(first_copies(log), keys), log)
+    changes = fill_left_out(keyed_changes(first_copies(log), keys), log, keys)
+    changes = with_next_truncate(changes, log)
     versions = (
         OrderedScan.of(changes, keys, POSITION, like=log)
         .running_total("__cf_version_no", sets_row().cast("bigint"))
@@ -66,7 +68,8 @@ def rows_across_cutoffs(
         return F.when(number < 0, 0).otherwise(number)
 
     known = slice_log(log, None, last)
-    changes = keyed_changes(known, keys).withColumn("first_cutoff", cutoff_of(F.col(COMMIT_TS)))
+    changes = fill_left_out(keyed_changes(known, keys), known, keys)
+    changes = changes.withColumn("first_cutoff", cutoff_of(F.col(COMMIT_TS)))
     superseded = F.lead("first_cutoff").over(
         Window.partitionBy(*map(quoted, keys)).orderBy("first_cutoff")
     )
@@ -104,7 +107,7 @@ def join_as_of(
         _next_truncate_ts().alias("truncated_ts"),
     )
     per_commit = last_per_key(keyed_changes(log, [key]), [key, COMMIT_TS], LOG_ORDER)
-    versions = with_next_truncate(per_commit, log)
+    versions = with_next_truncate(fill_left_out(per_commit, log, [key]), log)
     timeline = union_all([probes, as_timeline(versions, version.alias("version"))])
     return (
         OrderedScan.of(timeline, ["key"], ["time", "tie"], union_all([probes, as_timeline(log)]))

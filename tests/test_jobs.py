@@ -16,6 +16,7 @@ from changeflow.model import (
     UnknownTable,
     payload_columns,
 )
+from changeflow.operators.history import row_versions
 from changeflow.operators.replay import compact, state_at
 from changeflow.operators.sheets import GRID_DDL, CellRange
 from changeflow.operators.validation import column_totals, compare_totals
@@ -152,6 +153,7 @@ def test_left_out_value_survives_time_travel_compaction_and_a_lookback(spark, ta
     changes += [change("U", 30, id=2, **left_out), change("U", 50, id=2, **left_out)]
     log = log_of(spark, changes, f"{ROW}, {UNCHANGED} array<string>")
     assert tuples_of(state_at(compact(log, ["id"], hour(40)), ["id"], hour(72))) == [(2, "big")]
+    assert tuples_of(row_versions(log, ["id"]), "value") == [("big",)] * 3
     merge_slice(table, log, ["id"], hour(48))
     merge_slice(table, log, ["id"], hour(72), lookback=hour(24) - hour(0))
     assert tuples_of(table.read()) == [(2, "big")]
