@@ -17,7 +17,14 @@ from changeflow.operators.replay import state_at
 from changeflow.operators.validation import column_totals, compare_totals
 from changeflow.plans.loading import source_table
 from changeflow.plans.registry import TableSpec
-from changeflow.runtime import collect_metadata, in_parallel, materialize, report_table, union_all
+from changeflow.runtime import (
+    collect_metadata,
+    in_parallel,
+    materialize,
+    prepared,
+    report_table,
+    union_all,
+)
 from changeflow.sources.warehouse import TableLookup
 
 logger = logging.getLogger(__name__)
@@ -100,7 +107,7 @@ def validate_logs(
             .withColumns({name: F.lit(value) for name, value in labels.items()})
         )
 
-    readings = list(filter(None, in_parallel(spark, read_source, specs)))
+    readings = list(filter(None, in_parallel(prepared(spark), read_source, specs)))
     if live := [reading.instant for reading in readings if READ_AT in reading.schema.names]:
         wait_until(max(live) + settling_time)
     reports = [report for report in in_parallel(spark, compare, readings) if report is not None]

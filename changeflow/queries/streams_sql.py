@@ -35,3 +35,22 @@ SELECT db_name, lag(arrived_at) OVER (PARTITION BY db_name ORDER BY arrived_at)
        arrived_at AS silent_until, files AS files_after
 FROM arrivals QUALIFY epoch_us(silent_until) - epoch_us(silent_from) > 600000000
 """
+
+STREAM_SILENCE_WARNINGS = r"""
+WITH seen AS (
+    SELECT 'frames' AS feed, source, send_time AS last_seen, 60 AS step FROM wal_frames
+    UNION
+    SELECT 'files', split_part(file_name[43:], '.', 1), arrived_at, 600 FROM change_lines
+    WHERE regexp_full_match(file_name, '\d{20}-\d{20}-[^.]+\.[^.]+\.[^.]+\.json')
+), silences AS (
+    SELECT *, least(lead(last_seen) OVER (PARTITION BY feed, source ORDER BY last_seen),
+                    TIMESTAMPTZ '2024-02-02 00:00:00+00') AS ended
+    FROM seen
+)
+SELECT feed, source, last_seen + to_seconds(silent_seconds) AS warned_at, last_seen, silent_seconds
+FROM (
+    SELECT *, unnest(range(step, epoch(ended - last_seen)::BIGINT + step, step)) AS silent_seconds
+    FROM silences
+)
+WHERE warned_at < ended
+"""

@@ -24,7 +24,7 @@ from changeflow.functions.times import iso_text, wall_clock
 from changeflow.model import COMMIT_TS, MICROSECOND, SEND_TS, Delivery
 from changeflow.operators.lines import parse_lines, rejected_lines, typed_changes
 from changeflow.operators.schemas import newest_schema
-from changeflow.runtime import materialize
+from changeflow.runtime import materialize, prepared
 from changeflow.sources.files import Folder, escape_glob, file_stream
 from changeflow.sources.table import Table
 
@@ -52,7 +52,7 @@ def read_changes(spark: SparkSession, folder: str, table_fqn: str, rejects: Tabl
 
     Invalid lines become a new version of ``rejects``.
     """
-    parsed = materialize(parse_lines(read_lines(spark, folder, table_fqn)), "lines")
+    parsed = materialize(parse_lines(read_lines(prepared(spark), folder, table_fqn)), "lines")
     rejects.replace(rejected_lines(parsed))
     valid = parsed.where("problem IS NULL")
     return typed_changes(valid, newest_schema(valid), keep=["file_name"])
