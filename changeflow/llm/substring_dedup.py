@@ -118,7 +118,8 @@ def _passages_that_may_repeat(texts: DataFrame, width: int, shard_bytes: int) ->
         .select("anchor", F.ceil(F.col("bytes") / shard_bytes).alias("shards"))
     )
     salt = F.expr("if(shards > 1, 1 + pmod(xxhash64(doc_id, start), shards), 0)").alias("salt")
-    wanted = passages.join(shared, "anchor").groupBy("doc_id")
+    # Spark can split the join of a frequent anchor only if the other side is not an aggregate.
+    wanted = passages.join(_store(shared, "anchors"), "anchor").groupBy("doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("anchor", salt, "start", "length")).alias("wanted"))
     return texts.join(_store(wanted, "passages"), "doc_id").mapInArrow(
         _copy_passages, "anchor bigint, salt bigint, doc_id bigint, start int, passage binary"
