@@ -2,16 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column, quoted, row_of
 from changeflow.functions.pg_types import format_text, parse_text
-from changeflow.model import MESSAGE_ORDER, OP, POSITION, SEND_TS, UNCHANGED
+from changeflow.model import (
+    COMMIT_TS,
+    MESSAGE_ORDER,
+    OP,
+    ORDINAL,
+    POSITION,
+    SEND_TS,
+    TX_LSN,
+    UNCHANGED,
+)
 from changeflow.operators.chains import follow_links
 from changeflow.operators.skew import OrderedScan
 from changeflow.runtime import collect_metadata, materialize, union_all
 
+# The place in a log of the rows that were there before it.
+_BEFORE_ALL = (f"timestamp_micros({-(2**62)}) AS {COMMIT_TS}", f"0 AS {TX_LSN}", f"0 AS {ORDINAL}")
+
 
 def fill_left_out(
     wanted: DataFrame,
@@ -31,50 +43,26 @@ def fill_left_out(
     names = left_out_columns(history)
     if not names:
         return wanted
-    types = {name: history.schema[name].dataType for name in names}
+    types, key = {name: history.schema[name].dataType for name in names}, row_of(keys).alias("key")
     cells = F.array(*(format_text(column(name), types[name]) for name in names)).alias("cells")
-    key, sets_row = row_of(keys).alias("key"), F.col(OP).isin("I", "U")
-    row = F.struct(OP, key, cells, F.coalesce(UNCHANGED, F.array()).alias("unchanged"))
-    # Of a change's copies, one whose values have been filled in already says the most.
-    preference = F.struct(F.size(row["unchanged"]), SEND_TS)
-    messages = history.groupBy(*MESSAGE_ORDER).agg(
-        F.min_by(key, F.when(F.col(OP).isin("B", "D"), F.col(SEND_TS))).alias("cleared"),
-        F.min_by(row, F.when(sets_row, preference)).alias("row"),
-    )
-    messages = materialize(messages, "messages")
-    writes = messages.where("row IS NOT NULL").selectExpr(
-        *MESSAGE_ORDER, "row.*", "coalesce(cleared, row.key) AS old_key"
-    )
-    clears = messages.where("cleared IS NOT NULL AND NOT cleared <=> row.key").selectExpr(
-        *MESSAGE_ORDER, f"'D' AS {OP}", "cleared AS key", "array() AS unchanged"
-    )
-    if start is not None:
-        # These rows have no position, and a null sorts before every change.
-        stored = union_all([start, history.limit(0)]).select(key, cells)
-        writes = union_all([writes, stored.selectExpr("*", f"'I' AS {OP}", "array() AS unchanged")])
-    events = union_all([writes.withColumn("names", F.lit(names)), clears])
-    inherited = inherit_values(events.withColumn("table_fqn", F.lit("")), MESSAGE_ORDER)
-    entries = F.collect_list(F.struct("column_name", "value"))
-    found = inherited.where("found").groupBy(*POSITION).agg(entries.alias("__cf_found"))
+    stored = union_all([history.limit(0), start or history.limit(0)]).select(key, cells)
+    found = _found_values(_messages(history, key, cells), stored, names)
     filled = wanted.join(materialize(found, "left-out-values"), list(POSITION), "left")
 
     values = F.map_from_entries(F.coalesce("__cf_found", F.array()))
-    texts = {name: values[name] for name in names}
-    if start is not None and may_be_applied:
-        applied = stored.toDF("__cf_row", "__cf_cells")
+    fallbacks = F.array().cast("array<string>")
+    if may_be_applied:
+        applied, fallbacks = stored.toDF("__cf_row", "__cf_cells"), F.col("__cf_cells")
         filled = filled.join(applied, key == F.col("__cf_row"), "left")
-        texts = {
-            name: F.when(F.map_contains_key(values, name), text).otherwise(F.get("__cf_cells", n))
-            for n, (name, text) in enumerate(texts.items())
-        }
-    revised = {
-        name: F.when(F.array_contains(UNCHANGED, name), parse_text(text, types[name])).otherwise(
-            column(name)
-        )
-        for name, text in texts.items()
-    }
-    revised[UNCHANGED] = F.array_except(UNCHANGED, F.map_keys(values))
-    return filled.withColumns(revised).selectExpr(*map(quoted, wanted.columns))
+
+    def revised(place: int, name: str) -> Column:
+        is_found, is_left_out = F.map_contains_key(values, name), F.array_contains(UNCHANGED, name)
+        text = F.when(is_found, values[name]).otherwise(F.get(fallbacks, place))
+        return F.when(is_left_out, parse_text(text, types[name])).otherwise(column(name))
+
+    revisions = {name: revised(place, name) for place, name in enumerate(names)}
+    revisions[UNCHANGED] = F.array_except(UNCHANGED, F.map_keys(values))
+    return filled.withColumns(revisions).selectExpr(*map(quoted, wanted.columns))
 
 
 def left_out_columns(log: DataFrame) -> list[str]:
@@ -121,6 +109,42 @@ def inherit_values(events: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _messages(history: DataFrame, key: Column, cells: Column) -> DataFrame:
+    """Per message, the key that it ``cleared`` and the ``row`` that it set, if any."""
+    row = F.struct(OP, key, cells, F.coalesce(UNCHANGED, F.array()).alias("unchanged"))
+    # Of a change's copies, one whose values have been filled in already says the most.
+    preference = F.struct(F.size(row["unchanged"]), SEND_TS)
+    messages = history.groupBy(*MESSAGE_ORDER).agg(
+        F.min_by(key, F.when(F.col(OP).isin("B", "D"), F.col(SEND_TS))).alias("cleared"),
+        F.min_by(row, F.when(F.col(OP).isin("I", "U"), preference)).alias("row"),
+        F.max(F.size(UNCHANGED)).alias("most_left_out"),
+    )
+    return materialize(messages, "messages")
+
+
+def _found_values(messages: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per update, ``__cf_found``: pairs of a left-out column and the text of its value."""
+    writes = messages.where("row IS NOT NULL").selectExpr(
+        *MESSAGE_ORDER, "row.*", "coalesce(cleared, row.key) AS old_key", "most_left_out"
+    )
+    clears = messages.where("cleared IS NOT NULL AND NOT cleared <=> row.key").selectExpr(
+        *MESSAGE_ORDER, f"'D' AS {OP}", "cleared AS key", "array() AS unchanged"
+    )
+    first = stored.selectExpr("*", *_BEFORE_ALL, f"'I' AS {OP}", "array() AS unchanged")
+    writes = union_all([writes, first]).withColumn("names", F.lit(names))
+    events = union_all([writes, clears]).withColumn("table_fqn", F.lit(""))
+    from_copies = (
+        writes.where("most_left_out > size(unchanged)")
+        .selectExpr("*", "inline(arrays_zip(names, cells)) AS (column_name, value)")
+        .where("NOT array_contains(unchanged, column_name)")
+    )
+    return (
+        union_all([inherit_values(events, MESSAGE_ORDER).where("found"), from_copies])
+        .groupBy(*POSITION)
+        .agg(F.collect_list(F.struct("column_name", "value")).alias("__cf_found"))
+    )
+
+
 def _cells_ever_left_out(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per event and column, for just the columns that some event of the table left out."""
     tracked = events.selectExpr("table_fqn", "explode(unchanged) AS column_name").distinct()
