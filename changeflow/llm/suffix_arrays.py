@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from changeflow.llm.batches import Strings, eight_bytes, opens_run
+from changeflow.llm.batches import Strings, eight_bytes, opens_run, ranges
 
 # Two ranks and a position are sorted as one 64-bit number, which bounds a shard.
 _POSITION_BITS = 21
 MAX_SHARD_BYTES = 1 << _POSITION_BITS
+_LANE = 32
 
 
 @dataclass(frozen=True)
@@ -39,43 +40,49 @@ class SuffixArray:
             raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
         slots = suffixes = np.arange(len(text.data))
         room = np.repeat(offsets[1:] - 1, text.lengths) - slots
-        order, rank = np.empty_like(slots), np.empty(len(slots), np.int32)
+        rank = np.empty(len(slots), np.int32)
         keys, depth, last_symbol = _leading_symbols(text.data, room)
         while len(slots):
-            packed = np.sort(keys << _POSITION_BITS | suffixes)
-            keys, suffixes = packed >> _POSITION_BITS, packed & MAX_SHARD_BYTES - 1
+            keys <<= _POSITION_BITS
+            keys |= suffixes
+            keys.sort()
+            suffixes = keys & MAX_SHARD_BYTES - 1
+            keys >>= _POSITION_BITS
             opens = opens_run(keys)
             if last_symbol:
                 opens |= keys & last_symbol == 0
             groups = np.maximum.accumulate(slots * opens)
-            order[slots], rank[suffixes] = suffixes, groups
-            unsorted = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+            rank[suffixes] = groups
+            unsorted = ~(opens & np.append(opens[1:], True))
             slots, suffixes = slots[unsorted], suffixes[unsorted]
-            keys = groups[unsorted] << _POSITION_BITS | rank[suffixes + depth]
+            keys = groups[unsorted] << _POSITION_BITS | rank[depth:].take(suffixes)
             depth, last_symbol = 2 * depth, 0
+        order = np.empty(len(rank), np.int64)
+        order[rank] = np.arange(len(rank))
         return cls(text, room, order, rank)
 
     def common_prefixes(self, width: int) -> np.ndarray:
         """At each position with ``width`` bytes of room: how many of them the suffix before shares.
 
-        This is the algorithm of Kasai et al. (2001), run on all passages side by side. Moving on by
-        one position loses at most one byte of a match, so comparing resumes where it stopped.
+        This is the algorithm of Kasai et al. (2001), run on many short lanes of positions side by
+        side. Moving on by one position loses at most one byte of a match, so comparing resumes
+        where it stopped.
         """
         ahead, shared = eight_bytes(self.text.data), np.zeros(len(self.room), np.int32)
-        at, length = self.text.offsets[:-1], np.zeros(len(self.text), np.int64)
-        while (has_room := self.room[at] >= width).any():
-            at, length = at[has_room], length[has_room]
+        lanes = np.maximum((self.text.lengths - 1 - width) // _LANE + 1, 0)
+        at = np.repeat(self.text.offsets[:-1], lanes) + _LANE * ranges(0 * lanes, lanes)
+        length = np.zeros(len(at), np.int64)
+        for _ in range(_LANE):
             before = self.order[self.rank[at] - 1]
             limit = np.minimum(self.room[before], width)
-            growing = np.flatnonzero(length < limit)
-            while len(growing):
-                known = length[growing]
-                differing = ahead[at[growing] + known] ^ ahead[before[growing] + known]
-                equal_bytes = np.bitwise_count(~differing & differing - 1) >> 3
-                length[growing] = np.minimum(known + equal_bytes, limit[growing])
-                growing = growing[(equal_bytes == 8) & (known + 8 < limit[growing])]
-            shared[at] = length
-            at, length = at + 1, np.maximum(length - 1, 0)
+            gained = _equal_bytes(ahead, at + length, before + length, 1)
+            length += gained
+            more = np.flatnonzero((gained == 8) & (length < limit))
+            ours, theirs = at[more] + length[more], before[more] + length[more]
+            length[more] += _equal_bytes(ahead, ours, theirs, width // 8 + 1)
+            shared[at] = length = np.minimum(length, limit)
+            has_room = self.room[at] > width
+            at, length = at[has_room] + 1, np.maximum(length[has_room] - 1, 0)
         return shared
 
     def first_occurrences(self, width: int) -> np.ndarray:
@@ -109,6 +116,15 @@ def merge_windows(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(long, slots[~found], short[~found]), later
 
 
+def _equal_bytes(ahead: np.ndarray, ours: np.ndarray, theirs: np.ndarray, words: int) -> np.ndarray:
+    """How many bytes agree from each pair of positions on, within so many words of eight."""
+    steps = 8 * np.arange(words)
+    ours, theirs = (ahead[np.minimum(at[:, None] + steps, len(ahead) - 1)] for at in (ours, theirs))
+    differing = ours ^ theirs
+    equal = np.bitwise_count(~differing & differing - 1) >> 3
+    return np.where(equal < 8, steps + equal, 8 * words).min(axis=1)
+
+
 def _leading_symbols(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, int, int]:
     """Each suffix's first symbols as a number, how many they are, and the mask of the last one.
 
