@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from changeflow.llm.batches import Memo, Strings, per_text, sums_between, valid_text
-from changeflow.llm.vocabularies import (
-    BYTE_BPE,
-    Chunker,
-    read_vocabulary,
-    splits_like_byte_level_bpe,
-)
-
-_MODEL_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+from changeflow.llm.vocabularies import BYTE_BPE, Chunker, is_plain_byte_bpe, read_vocabulary
 
 
 def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
@@ -29,11 +22,10 @@ def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
     """
     source = read_vocabulary(tokenizer)
     definition = json.loads(source)
-    model = definition["model"]
-    is_plain_bpe = model["type"] == "BPE" and not any(map(model.get, _MODEL_OPTIONS))
-    if not (is_plain_bpe and splits_like_byte_level_bpe(definition)):
+    if not is_plain_byte_bpe(definition):
         raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer")
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merges = definition["model"]["merges"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
     ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
     added = sorted((token["content"] for token in definition["added_tokens"]), key=len)
     added_token = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")

@@ -9,6 +9,7 @@ then the sections. They are the document ids, the documents' token counts, and t
 count.
 """
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -33,6 +34,7 @@ MANIFEST = "part bigint, number bigint, file string, n_documents bigint, n_token
 _SECTIONS = 5
 _IDS_PER_BATCH = 1 << 20
 _BYTES_PER_CALL = 1 << 14
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ def write_token_files(
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         files, root = task_file_system(folder)
         files.create_dir(f"{root}/shards")
-        shards = _encode(batches, chunker, Memo(_chunk_encoder(source)), end_id, shard_tokens)
-        for number, shard in enumerate(shards):
+        ids_of = Memo(_chunk_encoder(source, chunker))
+        for number, shard in enumerate(_encode(batches, chunker, ids_of, end_id, shard_tokens)):
             name = f"shards/{part:06}-{number:05}-{attempt}.s8b"
             with files.open_output_stream(f"{root}/{name}") as stream:
                 shard.write(stream)
@@ -141,21 +143,29 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _chunk_encoder(source: str) -> Callable[[Strings], pa.Array]:
-    """A function from chunks of text to their ids."""
+def _chunk_encoder(source: str, chunker: Chunker) -> Callable[[Strings], pa.Array]:
+    """A function from chunks of text to their ids.
+
+    The library is faster on few long strings. So chunks are run together where that is safe, and
+    their ids told apart by the bytes that each stands for.
+    """
+    # Spark has given this task one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(chunks: Strings) -> pa.Array:
-        texts = chunks.to_arrow().cast(pa.large_string())
-        encoded = [pa.array([], pa.large_list(pa.uint32()))]
-        for part in slices(chunks.lengths, _BYTES_PER_CALL):
-            words = texts[part].tolist()
-            tokens = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1))
-            encoded.append(pa.LargeListArray.from_arrays(bounds, pa.array(tokens.ids, pa.uint32())))
-        return pa.concat_arrays(encoded)
+        joined = chunker.joined(chunks)
+        texts, encoded = joined.to_arrow().cast(pa.large_string()), [pa.array([], _ID_LISTS)]
+        for part in slices(joined.lengths, _BYTES_PER_CALL):
+            tokens = tokenizer.encode_batch_fast(texts[part].tolist(), add_special_tokens=False)
+            encoded.append(pa.array([encoding.ids for encoding in tokens], _ID_LISTS))
+        lists = pa.concat_arrays(encoded)
+        if len(lists) == len(chunks):
+            return lists
+        places = offsets_of(chunker.token_bytes[lists.values.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(places, chunks.offsets), lists.values)
 
     return encode
 

@@ -9,12 +9,14 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+from tokenizers.pre_tokenizers import ByteLevel
 
 from changeflow.llm.batches import Strings
 
 BYTE_BPE = "byte_bpe_50k.json"
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -32,15 +34,17 @@ def read_pieces(path: str) -> list[bytes]:
     return [base64.b64decode(line.split()[0]) for line in read_vocabulary(path).splitlines()]
 
 
-def splits_like_byte_level_bpe(definition: dict) -> bool:
-    """Whether a tokenizer does nothing to a text but find added tokens and split it into words."""
-    splitter = definition["pre_tokenizer"] or {}
+def is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether a tokenizer only finds added tokens, splits off words and merges their bytes."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, _MODEL_OPTIONS))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition["added_tokens"]
@@ -54,29 +58,43 @@ class Chunker:
 
     Chunks repeat far more often than texts do, so that each need be encoded only once. A byte-level
     tokenizer always ends a word where white space begins, and where ASCII punctuation follows a
-    letter or digit. For any other tokenizer, a chunk is a whole text.
+    letter or digit; ``token_bytes`` says how much text each of its ids stands for. For any other
+    tokenizer, a chunk is a whole text.
     """
 
     may_cut_between: np.ndarray
+    token_bytes: np.ndarray
 
     @classmethod
     def for_tokenizer(cls, source: str) -> "Chunker":
         definition, table = json.loads(source), np.zeros((256, 256), bool)
-        if splits_like_byte_level_bpe(definition):
-            table[ord("!") :, list(string.whitespace.encode())] = True
-            alphanumeric = (string.ascii_letters + string.digits).encode()
-            table[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
-            for token in definition["added_tokens"]:
-                for pair in pairwise(token["content"].encode()):
-                    table[pair] = False
-        return cls(table.ravel())
+        if not is_plain_byte_bpe(definition):
+            return cls(table.ravel(), np.zeros(0, np.int32))
+        table[ord("!") :, list(string.whitespace.encode())] = True
+        alphanumeric = (string.ascii_letters + string.digits).encode()
+        table[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
+        sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+        for token in definition["added_tokens"]:
+            content = token["content"].encode()
+            sizes[token["id"]] = len(content)
+            for pair in pairwise(content):
+                table[pair] = False
+        return cls(table.ravel(), np.bincount(list(sizes), list(sizes.values())).astype(np.int32))
 
     def __call__(self, texts: Strings) -> tuple[Strings, np.ndarray]:
         """The chunks, and the bounds of each text among them."""
-        data, cuts = texts.data, np.zeros(len(texts.data) + 1, bool)
+        cuts = self._cuts(texts.data)
+        cuts[texts.offsets] = True
+        offsets = np.flatnonzero(cuts)
+        return Strings(texts.data, offsets), np.searchsorted(offsets, texts.offsets)
+
+    def joined(self, chunks: Strings) -> Strings:
+        """Any chunks, run together wherever they could be cut apart again."""
+        return Strings(chunks.data, chunks.offsets[~self._cuts(chunks.data)[chunks.offsets]])
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = self.may_cut_between[data[:-1].astype(np.uint16) << 8 | data[1:]]
         after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
         cuts[after_wide] = ~np.isin(data[after_wide - 2], _INSIDE_WIDE_SPACE)
-        cuts[texts.offsets] = True
-        offsets = np.flatnonzero(cuts)
-        return Strings(data, offsets), np.searchsorted(offsets, texts.offsets)
+        return cuts
