@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.batches import Strings, opens_run, text_bytes
@@ -27,22 +27,26 @@ _GROUPS = "key binary, rank bigint, group_size bigint"
 
 
 def exact_duplicates(
-    docs: DataFrame, *, keep_largest: bool = False, max_levels: int = 3, run_rows: int = 250_000
+    docs: DataFrame,
+    *,
+    keep_largest: bool = False,
+    compare_texts: bool = True,
+    max_levels: int = 3,
+    run_rows: int = 250_000,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of identical texts the smallest id stays, or the largest with ``keep_largest``. Each merge holds
     about ``run_rows`` records. It takes the runs of four partners, or of as many more as keep the
-    trees within ``max_levels``. Texts are read once and never shuffled. An id gives way to another
-    only after their equal digests have been verified by both witnesses.
+    trees within ``max_levels``. At every level, an id gives way to another only after their equal
+    digests have been verified by both witnesses. ``compare_texts`` then confirms the groups byte
+    for byte and fails on a collision; without it, texts are read once and never shuffled.
 
     A null text is empty. Repeated rows each count in ``group_size`` and share their result. A row
     without an id is kept as a group of its own.
     """
-    text = text_bytes()
-    witnesses = (F.lpad(F.hex(value), 16, "0") for value in (F.length(text), F.xxhash64(text)))
-    key = F.unhex(F.concat(F.sha2(text, 256), *witnesses))
-    keyed = materialize(docs.select(F.col("doc_id").cast("bigint"), key.alias("key")), "digests")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    keyed = materialize(texts.select("doc_id", _key().alias("key")), "digests")
 
     # Flipping all bits reverses the order of ids, and flipping them again restores the id.
     flip = -1 if keep_largest else 0
@@ -53,13 +57,20 @@ def exact_duplicates(
 
     has_copies = F.col("doc_id").isNotNull() & F.col("rank").isNotNull()
     keep_id = F.when(has_copies, F.col("rank").bitwiseXOR(flip)).otherwise(F.col("doc_id"))
-    return join_spread(keyed, groups, ["key"], "left", spread_by=["doc_id"]).select(
+    verdicts = join_spread(keyed, groups, ["key"], "left", spread_by=["doc_id"]).select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.when(has_copies, F.col("group_size")).otherwise(1).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         F.lower(F.hex(F.substring("key", 1, 32))).alias("text_sha256"),
     )
+    if compare_texts:
+        verdicts = materialize(verdicts, "verdicts")
+        grouped = materialize(verdicts.where("group_size > 1").select("doc_id"), "copies")
+        variants = texts.join(grouped, "doc_id", "left_semi").select("text").distinct()
+        if collisions := variants.groupBy(_key()).count().where("count > 1").count():
+            raise ValueError(f"{collisions} digest(s) stand for more than one text")
+    return verdicts
 
 
 def merge_runs(records: np.ndarray) -> np.ndarray:
@@ -75,6 +86,11 @@ def merge_runs(records: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _key() -> Column:
+    witnesses = (F.lpad(F.hex(value), 16, "0") for value in (F.length("text"), F.xxhash64("text")))
+    return F.unhex(F.concat(F.sha2("text", 256), *witnesses))
+
+
 def _merge_up(ranked: DataFrame, bits: int, fan_in_bits: int) -> DataFrame:
     """The keys that occur more than once. Each exchange settles one digit of the node numbers."""
     first, *later = (

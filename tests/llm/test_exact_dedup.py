@@ -5,8 +5,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from changeflow.llm import queries, queries_sql
+from changeflow.llm import exact_dedup, queries, queries_sql
 from changeflow.llm.exact_dedup import exact_duplicates
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, tuples_of
@@ -34,6 +35,12 @@ def test_every_tree_finds_the_same_groups(slicing_spark, keep, max_levels):
     assert_same_rows(tuples_of(found), expected)
 
 
+def test_different_texts_with_one_key_are_noticed(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_key", lambda: F.lit(bytes(48)))
+    with pytest.raises(ValueError, match="more than one text"):
+        exact_duplicates(documents(spark, [(1, "one"), (2, "another")]))
+
+
 def test_query_returns_the_stated_rows(spark, data_dir, duck):
     duck.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
     assert_matches_sql(queries.exact_copies(spark, data_dir), duck, queries_sql.EXACT_COPIES)
