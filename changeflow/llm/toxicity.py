@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.batches import (
@@ -119,19 +119,23 @@ def _draw_sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: in
     drawn = union_all(
         known.where(known.toxic == toxic).orderBy("draw").limit(max_rows) for toxic in (False, True)
     )
-    size = F.octet_length("text")
-    so_far = Window.partitionBy("toxic").orderBy("draw", "text")
-    return (
+    texts = (
         docs.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .where(size <= max_bytes)
         .groupBy("toxic", "text")
-        .agg(F.min("draw").alias("draw"), F.max("spans").alias("spans"))
-        .withColumn("bytes", F.sum(size).over(so_far))
-        .where(F.col("bytes") <= max_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes", "ascending")])
+        .agg(F.max("spans").alias("spans"))
+        .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
     )
+    texts = materialize(texts.where(F.col("bytes") <= max_bytes), "sample")
+
+    def within_budget(toxic: bool) -> DataFrame:
+        own = texts.where(texts.toxic == toxic)
+        first = own.select("draw", "bytes").orderBy("draw").take(max_rows)
+        fitting = np.searchsorted(np.cumsum([row.bytes for row in first]), max_bytes, "right")
+        return own.where(own.draw <= first[fitting - 1].draw) if first else own
+
+    sample = union_all(map(within_budget, (False, True))).toArrow()
+    return sample.sort_by([("toxic", "ascending"), ("draw", "ascending")])
 
 
 def _fit_sample(sample: pa.Table, has_spans: bool, prior_odds: float) -> ToxicityModel:
