@@ -8,9 +8,6 @@ from changeflow.operators.left_out import inherit_values
 from changeflow.operators.replay import after_own_truncates, first_per_key, last_per_key, sets_row
 from changeflow.operators.wal.context import places_of
 from changeflow.operators.wal.frames import FRAME_KEY
-from changeflow.runtime import materialize
-
-_ROW_KEY = ["table_fqn", "key"]
 
 
 def with_key_places(relations: DataFrame, primary_keys: DataFrame) -> DataFrame:
@@ -35,23 +32,20 @@ def text_log(events: DataFrame) -> DataFrame:
 
 
 def current_rows(log: DataFrame) -> DataFrame:
-    """Replay a ``text_log``: one row per live key, with left-out values from the row before.
-
-    Only the history of keys that such a value can come from is searched. Complete rows bypass that.
-    """
+    """Replay a ``text_log``: one row per live key, with left-out values from the row before."""
     changes = after_own_truncates(log, "table_fqn").where("forall(key, part -> part IS NOT NULL)")
-    live = last_per_key(changes, _ROW_KEY, POSITION).where(sets_row())
-    live = materialize(live.select(*_ROW_KEY, *POSITION, "names", "cells", "unchanged"), "live")
-    leaves_out = F.expr(f"{OP} = 'U' AND size(unchanged) > 0")
-    moved = changes.where(leaves_out).where("key != other_key").select("table_fqn", "other_key")
-    sources = live.where(leaves_out).select(*_ROW_KEY).union(moved).distinct()
-    recovered = _recovered_cells(changes.join(materialize(sources, "keys"), _ROW_KEY, "left_semi"))
-    filled = live.where(leaves_out).join(recovered, ["table_fqn", *POSITION], "left")
-
-    shown = ("table_fqn", "key AS key_values", "names AS column_names")
-    cells = "transform(cells, (cell, n) -> coalesce(cell, recovered[n + 1]))"
-    complete = live.where(~leaves_out).selectExpr(*shown, "cells AS cell_values")
-    return complete.union(filled.selectExpr(*shown, cells))
+    filled = "transform(cells, (cell, n) -> coalesce(cell, recovered[n + 1]))"
+    return (
+        last_per_key(changes, ["table_fqn", "key"], POSITION)
+        .where(sets_row())
+        .join(_recovered_cells(changes), ["table_fqn", *POSITION], "left")
+        .selectExpr(
+            "table_fqn",
+            "key AS key_values",
+            "names AS column_names",
+            f"if(recovered IS NULL, cells, {filled}) AS cell_values",
+        )
+    )
 
 
 def _recovered_cells(changes: DataFrame) -> DataFrame:
