@@ -30,6 +30,8 @@ UNCHANGED = "__cf_unchanged"
 AS_WRITTEN = "__cf_as_written"
 # Rows from a live source may have the time on its clock when they were read.
 READ_AT = "__cf_read_at"
+# Where tables of one shape go through a job together, each row has the number of its own.
+MEMBER = "__cf_member"
 
 ENVELOPE = (
     StructType()
@@ -92,7 +94,7 @@ class UnknownTable(LookupError):
 
 def is_payload(name: str) -> bool:
     """Whether a change log's column is one of the table's own. Those may start with ``__`` too."""
-    return name not in (*ENVELOPE.names, COMMIT_DATE, UNCHANGED, AS_WRITTEN)
+    return name not in (*ENVELOPE.names, COMMIT_DATE, UNCHANGED, AS_WRITTEN, MEMBER)
 
 
 def payload_columns(log: DataFrame) -> list[str]:

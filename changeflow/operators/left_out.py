@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import column, quoted, row_of
+from changeflow.functions.columns import column, none_null, quoted, row_of
 from changeflow.functions.pg_types import format_text, parse_text
 from changeflow.model import (
     COMMIT_TS,
@@ -32,27 +32,31 @@ def fill_left_out(
     start: DataFrame | None = None,
     *,
     may_be_applied: bool = False,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Give some changes of a typed log the values that their ``UNCHANGED`` names stand for.
 
     A value comes from the row's earlier changes in ``history``, across key changes too, or from the
     rows as they were at its ``start``. Names whose value is found nowhere stay listed. If the
     history ``may_be_applied`` to those rows already, a row that it moves is also sought under its
-    new key.
+    new key. ``scope`` names those of the ``keys`` that tell the tables of a mixed log apart.
     """
     names = left_out_columns(history)
     if not names:
         return wanted
     types, key = {name: history.schema[name].dataType for name in names}, row_of(keys).alias("key")
     cells = F.array(*(format_text(column(name), types[name]) for name in names)).alias("cells")
-    stored = union_all([history.limit(0), start or history.limit(0)]).select(key, cells)
-    found = _found_values(_messages(history, key, cells), stored, names)
-    filled = wanted.join(materialize(found, "left-out-values"), list(POSITION), "left")
+    stored = union_all([history.limit(0), start or history.limit(0)]).select(key, cells, *scope)
+    effective = history.where(~F.col(OP).isin("I", "U") | none_null(keys))
+    order = [*MESSAGE_ORDER, *scope]
+    found = _found_values(_messages(effective, key, cells, order), stored, names, order)
+    filled = wanted.join(materialize(found, "left-out-values"), [*POSITION, *scope], "left")
 
     values = F.map_from_entries(F.coalesce("__cf_found", F.array()))
     fallbacks = F.array().cast("array<string>")
     if may_be_applied:
-        applied, fallbacks = stored.toDF("__cf_row", "__cf_cells"), F.col("__cf_cells")
+        applied = stored.selectExpr("key AS __cf_row", "cells AS __cf_cells")
+        fallbacks = F.col("__cf_cells")
         filled = filled.join(applied, key == F.col("__cf_row"), "left")
 
     def revised(place: int, name: str) -> Column:
@@ -109,12 +113,12 @@ def inherit_values(events: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _messages(history: DataFrame, key: Column, cells: Column) -> DataFrame:
+def _messages(history: DataFrame, key: Column, cells: Column, order: Sequence[str]) -> DataFrame:
     """Per message, the key that it ``cleared`` and the ``row`` that it set, if any."""
     row = F.struct(OP, key, cells, F.coalesce(UNCHANGED, F.array()).alias("unchanged"))
     # Of a change's copies, one whose values have been filled in already says the most.
     preference = F.struct(F.size(row["unchanged"]), SEND_TS)
-    messages = history.groupBy(*MESSAGE_ORDER).agg(
+    messages = history.groupBy(*order).agg(
         F.min_by(key, F.when(F.col(OP).isin("B", "D"), F.col(SEND_TS))).alias("cleared"),
         F.min_by(row, F.when(F.col(OP).isin("I", "U"), preference)).alias("row"),
         F.max(F.size(UNCHANGED)).alias("most_left_out"),
@@ -122,13 +126,15 @@ def _messages(history: DataFrame, key: Column, cells: Column) -> DataFrame:
     return materialize(messages, "messages")
 
 
-def _found_values(messages: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataFrame:
+def _found_values(
+    messages: DataFrame, stored: DataFrame, names: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Per update, ``__cf_found``: pairs of a left-out column and the text of its value."""
     writes = messages.where("row IS NOT NULL").selectExpr(
-        *MESSAGE_ORDER, "row.*", "coalesce(cleared, row.key) AS old_key", "most_left_out"
+        *order, "row.*", "coalesce(cleared, row.key) AS old_key", "most_left_out"
     )
     clears = messages.where("cleared IS NOT NULL AND NOT cleared <=> row.key").selectExpr(
-        *MESSAGE_ORDER, f"'D' AS {OP}", "cleared AS key", "array() AS unchanged"
+        *order, f"'D' AS {OP}", "cleared AS key", "array() AS unchanged"
     )
     first = stored.selectExpr("*", *_BEFORE_ALL, f"'I' AS {OP}", "array() AS unchanged")
     writes = union_all([writes, first]).withColumn("names", F.lit(names))
@@ -139,8 +145,8 @@ def _found_values(messages: DataFrame, stored: DataFrame, names: Sequence[str])
         .where("NOT array_contains(unchanged, column_name)")
     )
     return (
-        union_all([inherit_values(events, MESSAGE_ORDER).where("found"), from_copies])
-        .groupBy(*POSITION)
+        union_all([inherit_values(events, order).where("found"), from_copies])
+        .groupBy(*order, OP)
         .agg(F.collect_list(F.struct("column_name", "value")).alias("__cf_found"))
     )
 

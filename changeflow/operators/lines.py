@@ -114,7 +114,7 @@ def typed_changes(
 
 
 def landed_changes(
-    parsed: DataFrame, dtypes: Mapping[str, str], keys: Sequence[str] = ()
+    parsed: DataFrame, dtypes: Mapping[str, str], keys: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
     """``typed_changes`` with what typing would lose: ``UNCHANGED`` and ``AS_WRITTEN``.
 
@@ -136,6 +136,7 @@ def landed_changes(
 
     stored_as = F.from_json(F.lit(json.dumps(stored)), "map<string, string>")
     return _with_values(parsed, dtypes).select(
+        *keep,
         *ENVELOPE.names,
         *(F.col(f"value_{n}").alias(name) for n, name in enumerate(stored.values())),
         as_written.alias(AS_WRITTEN),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 # By default, a file stream passes over files a week older than the newest that it has seen.
 _ANY_AGE = "1000000d"
+TEMPORARY = "temporary-"
 
 
 class Folder:
@@ -40,20 +41,25 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
-        draft, target = self._child(f"_drafts/{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.move(draft, f"{self.path}/{name}")
+
+    def move(self, name: str, path: str) -> None:
+        """Move a file or subfolder to a new path on the same file system."""
+        target = self._new_path(path)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{path} was written by someone else")
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a new name and give its path. It is removed when the block ends."""
-        subfolder = self._child(f"temporary-{uuid.uuid4().hex}")
+        subfolder = self._child(f"{TEMPORARY}{uuid.uuid4().hex}")
         self._fs.mkdirs(subfolder)
         try:
             yield subfolder.toString()

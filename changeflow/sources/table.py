@@ -10,7 +10,7 @@ update rewrites only the files that hold a changed key.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import PurePosixPath
@@ -28,15 +28,14 @@ from pyspark.sql.types import (
 
 from changeflow.functions.columns import conform, quoted
 from changeflow.model import Delivery, LoadRefused, UnknownTable
-from changeflow.sources.files import Folder, escape_glob
+from changeflow.sources.files import TEMPORARY, Folder, escape_glob
 from changeflow.sources.key_ranges import KeyRange, measure_ranges, parts_in_range
 from changeflow.sources.versions import Layout, Version, VersionFiles
 
 DAY_TYPES = (DateType(), TimestampType(), TimestampNTZType())
 FILE_ROWS_SETTING = "spark.changeflow.fileRows"
 DEFAULT_FILE_ROWS = 1_000_000
-
-_LOAD = "__cf_load"
+LOAD = "__cf_load"
 
 
 class Table:
@@ -93,9 +92,7 @@ class Table:
     def read_days(self, first: date | None, last: date) -> DataFrame:
         """The rows of a span of days, with their day. Parts of other days are not even listed."""
         version = self.existing()
-        days = {part: day_of_part(part, version.layout) for part in version.parts}
-        inside = (part for part, day in days.items() if str(first or "") <= day <= str(last))
-        return self.read(version, parts=inside, with_day=True)
+        return self.read(version, parts=parts_of_days(version, first, last), with_day=True)
 
     def read_keys(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """The rows that have one of the keys. Files whose range holds none are not read."""
@@ -169,17 +166,64 @@ class Table:
         used = {f"data/{part}" for n in kept for part in self.version_files.load(n).parts}
         above_used = {str(folder) for part in used for folder in PurePosixPath(part).parents}
         unused, waiting = self.version_files.unused(kept), ["data"]
+        unused += self._folder.find(f"{TEMPORARY}*")
         while waiting:
             for name in self._folder.find(f"{escape_glob(waiting.pop())}/{{*=*,*.parquet}}"):
                 if name not in used:
                     (waiting if name in above_used else unused).append(name)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
+    def write_parts(self, rows: DataFrame, layout: Layout) -> dict[str, KeyRange | None]:
+        """Write rows to new parts and describe those. Nothing reads them before ``publish``."""
+        load, written = new_load(), Version(0, rows.schema, layout)
+        folders, keys = layout.folder_columns, layout.key_columns
+        if layout.day_column:
+            rows = rows.withColumn(layout.day_name, layout.day_of(rows))
+        if keys:
+            rows = rows.repartitionByRange(*map(quoted, [*folders, *keys]))
+        elif folders:
+            # Gathers a small folder's rows into one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *folders)
+        if order := [*folders, *(layout.cluster_columns or keys)]:
+            rows = rows.sortWithinPartitions(*map(quoted, order))
+        writer = rows.write.option("maxRecordsPerFile", file_rows(self.spark, layout))
+        writer.partitionBy(folders).parquet(f"{self.path}/data/{load}")
+        if keys:
+            return measure_ranges(self._scan(written, [load]), file_of_row(), keys)
+        return dict.fromkeys(self.folders_in(load, layout))
+
+    def folders_in(self, load: str, layout: Layout) -> list[str]:
+        """The parts that a write without key columns has made."""
+        leaves = "/".join(["data", load, *("*=*" for _ in layout.folder_columns)])
+        return [name.removeprefix("data/") for name in self._folder.find(leaves)]
+
+    def publish(
+        self,
+        base: Version,
+        schema: StructType,
+        written: Mapping[str, KeyRange | None],
+        replaced: Sequence[str],
+        delivery: Delivery | None,
+        properties: Mapping,
+    ) -> Version:
+        """Store the version after ``base``, with written parts in the place of replaced ones."""
+        gone = set(replaced)
+        following = Version(
+            number=base.number + 1,
+            schema=_widen(base.schema, schema),
+            layout=base.layout,
+            parts={part: keys for part, keys in base.parts.items() if part not in gone} | written,
+            appended=[] if replaced else list(written),
+            properties=base.properties | properties,
+            deliveries=base.deliveries | dict([delivery] if delivery else []),
+        )
+        return self.version_files.store(following)
+
     def _parts_holding(self, version: Version, keys: DataFrame) -> list[str]:
         candidates = _candidates(version, keys)
         if not candidates:
             return []
-        stored = self._scan(version, candidates).withColumn("__cf_file", _file_of_row())
+        stored = self._scan(version, candidates).withColumn("__cf_file", file_of_row())
         hits = stored.join(keys, keys.columns, "left_semi").select("__cf_file").distinct()
         files = [PurePosixPath(file) for (file,) in hits.collect()]
         holding = {str(path) for file in files for path in (file, file.parent)}
@@ -187,7 +231,7 @@ class Table:
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
         """The rows in some parts, together with the labels of their folder."""
-        labels = [StructField(_LOAD, StringType())]
+        labels = [StructField(LOAD, StringType())]
         if version.layout.day_column:
             labels.append(StructField(version.layout.day_name, DateType()))
         return (
@@ -196,27 +240,6 @@ class Table:
             .parquet(*(escape_glob(f"{self.path}/data/{part}") for part in parts))
         )
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, KeyRange | None]:
-        """Write rows to new parts and describe those."""
-        load, written = f"{_LOAD}={uuid.uuid4().hex}", Version(0, rows.schema, layout)
-        folders, keys = layout.folder_columns, layout.key_columns
-        if layout.day_column:
-            rows = rows.withColumn(layout.day_name, layout.day_of(rows))
-        if keys:
-            rows = rows.repartitionByRange(*map(quoted, [*folders, *keys]))
-        elif folders:
-            # Gathers a small folder's rows into one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *folders)
-        if order := [*folders, *(layout.cluster_columns or keys)]:
-            rows = rows.sortWithinPartitions(*map(quoted, order))
-        file_rows = self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)) if keys else 0
-        writer = rows.write.option("maxRecordsPerFile", file_rows).partitionBy(folders)
-        writer.parquet(f"{self.path}/data/{load}")
-        if keys:
-            return measure_ranges(self._scan(written, [load]), _file_of_row(), keys)
-        leaves = self._folder.find("/".join(["data", load, *("*=*" for _ in folders)]))
-        return dict.fromkeys(name.removeprefix("data/") for name in leaves)
-
     def _commit(
         self,
         base: Version,
@@ -225,18 +248,31 @@ class Table:
         delivery: Delivery | None,
         properties: dict,
     ) -> Version:
-        schema, gone = _widen(base.schema, rows.schema), set(replaced)
-        written = self._write(rows, base.layout)
-        following = Version(
-            number=base.number + 1,
-            schema=schema,
-            layout=base.layout,
-            parts={part: keys for part, keys in base.parts.items() if part not in gone} | written,
-            appended=[] if replaced else list(written),
-            properties=base.properties | properties,
-            deliveries=base.deliveries | dict([delivery] if delivery else []),
-        )
-        return self.version_files.store(following)
+        schema = _widen(base.schema, rows.schema)
+        written = self.write_parts(rows, base.layout)
+        return self.publish(base, schema, written, replaced, delivery, properties)
+
+
+def new_load() -> str:
+    """A name for the folder of one write."""
+    return f"{LOAD}={uuid.uuid4().hex}"
+
+
+def file_rows(spark: SparkSession, layout: Layout) -> int:
+    """The most rows that a file may have, or 0 for any number."""
+    limit = int(spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)))
+    return limit if layout.key_columns else 0
+
+
+def file_of_row() -> Column:
+    """The file that a scanned row comes from, named like a part."""
+    below_data = f"concat('{LOAD}=', substring_index(_metadata.file_path, '/{LOAD}=', -1))"
+    return F.expr(f"url_decode(replace({below_data}, '+', '%2B'))")
+
+
+def parts_of_days(version: Version, first: date | None, last: date) -> list[str]:
+    days = {part: day_of_part(part, version.layout) for part in version.parts}
+    return [part for part, day in days.items() if str(first or "") <= day <= str(last)]
 
 
 def day_of_part(part: str, layout: Layout) -> str:
@@ -251,11 +287,6 @@ def _candidates(version: Version, keys: DataFrame) -> list[str]:
     return parts_in_range(version.parts, keys, version.layout.key_columns)
 
 
-def _file_of_row() -> Column:
-    below_data = f"concat('{_LOAD}=', substring_index(_metadata.file_path, '/{_LOAD}=', -1))"
-    return F.expr(f"url_decode(replace({below_data}, '+', '%2B'))")
-
-
 def _widen(stored: StructType, arriving: StructType) -> StructType:
     for name in set(stored.names) & set(arriving.names):
         old_type, new_type = (schema[name].dataType.simpleString() for schema in (stored, arriving))

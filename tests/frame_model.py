@@ -1,5 +1,6 @@
 """What the frame queries should return, worked out one frame at a time in plain Python."""
 
+import json
 import struct
 from collections import defaultdict
 from dataclasses import dataclass, replace
@@ -296,9 +297,10 @@ class Capture:
                     )
             newest[key] = known
 
-    def wal_to_replica(self):
+    def _replayed(self, events: list[Event]) -> dict[str, dict[tuple, dict]]:
+        """Each keyed table's rows by key. Of a change's copies, the first in the list counts."""
         once = {}
-        for event in self.events:
+        for event in events:
             if self.keys[event.table]:
                 place = event.pick("__tx_lsn", "__m_ord").values()
                 once.setdefault((event.table, *place, event.op), event)
@@ -325,13 +327,43 @@ class Capture:
                         name: before.get(name) if cell["kind"] + event.op == "uU" else cell["value"]
                         for name, cell in event.image.items()
                     }
+        return tables
+
+    def wal_to_replica(self):
         return [
             {"table_fqn": table, "key_values": key}
             | {"column_names": list(row), "cell_values": list(row.values())}
-            for table, rows in tables.items()
+            for table, rows in self._replayed(self.events).items()
             for key, row in rows.items()
         ]
 
+    def wal_to_warehouse(self, registry: list[dict], cutoff: datetime):
+        fqn = "{db_name}.{schema_name}.{table_name}"
+        active = {fqn.format(**entry) for entry in registry if entry["is_active"]}
+        due = [e for e in self.events if e.table in active and e.frame["__tx_commit_ts"] <= cutoff]
+        columns = {(event.table, c["name"]): c for event in due for c in event.columns}
+        due.sort(key=lambda event: event.frame["send_time"])
+        for table, rows in self._replayed(due).items():
+            main_table = "{}.{}__{}".format(*table.split(".", 2))
+            for key, row in rows.items():
+                for name, text in row.items():
+                    target, value = self._stored_value(columns[table, name], text)
+                    if value is not None:
+                        yield (
+                            {"main_table": main_table, "key_values": key, "column_name": name}
+                            | dict.fromkeys([*VALUE_COLUMNS.values(), "json_value"])
+                            | {target: value}
+                        )
+
+    def _stored_value(self, column: dict, text: str | None) -> tuple[str, object]:
+        type_name = self.type_names[column["type_oid"]]
+        if "json" in type_name:
+            return "json_value", text and json.loads(text)
+        if type_name == "numeric" and column["modifier"] != -1:
+            dtype = "numeric({},{})".format(*divmod(column["modifier"] - 4, 1 << 16))
+            return "decimal_value", typed(text, dtype)
+        return VALUE_COLUMNS.get(type_name, "text_value"), typed(text, type_name)
+
     def stream_lag_metrics(self):
         commits = {(m["source"], m["seq"]): m["commit_ts"] for m in self.messages}
         ticks = defaultdict(list)
