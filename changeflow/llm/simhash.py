@@ -55,14 +55,16 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id names a component, and those without an id.
 
-    Of rows that agree in id and text, one stays.
+    Of rows that agree in id and text, one stays. Only the texts of repeated ids are compared.
     """
-    is_kept = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_kept")
+    is_kept = F.bool_or(F.expr("doc_id IS NULL OR doc_id = component_id")).alias("is_kept")
     verdicts = components.groupBy("doc_id").agg(is_kept, F.count("*").alias("rows"))
     exceptions = materialize(verdicts.where("NOT is_kept OR rows > 1"), "dropped")
-    kept = docs.join(exceptions.where("NOT is_kept").select("doc_id"), "doc_id", "left_anti")
-    if not exceptions.where("rows > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
+    same_id = docs["doc_id"].eqNullSafe(exceptions["doc_id"])
+    kept, repeated = docs.join(exceptions, same_id, "left_anti"), exceptions.where("is_kept")
+    if not repeated.isEmpty():
+        once = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.union(once)
     return kept.to(docs.schema)
 
 
